@@ -1,9 +1,9 @@
 """Warehouse types, chosen by the text after the last underscore of a column's name.
 
-A type gives two SQL expressions for a source column: the rule that a value breaks, if any, and
-the converted value. Spark's own casts cannot tell the first: they cut 48.5 down to 48, refuse
-'48.0', and accept '1e3'. The expressions are SQL text because a wide table needs hundreds of
-them, and text reaches the JVM in one call. They behave alike with ANSI mode on and off.
+For a source column, a type says whether a value fits, which rule it breaks if not, and what is
+stored. Spark's own casts cannot decide that: they cut 48.5 down to 48, refuse '48.0', and accept
+'1e3'. The expressions are SQL text because a wide table needs hundreds of them, and text reaches
+the JVM in one call. They behave alike with ANSI mode on and off.
 """
 
 from abc import ABC, abstractmethod
@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 
-from pyspark.sql.types import BooleanType, IntegralType, NumericType, StructField
+from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructField
 
 from starwright.errors import MissingSuffixError, UnknownSuffixError
 from starwright.functions.nulls import can_be_nan, present_sql
@@ -22,7 +22,7 @@ OUT_OF_RANGE = "out_of_range"
 NOT_WHOLE = "not_whole"
 
 NUMBER_TEXT = r"^ *-?[0-9]+(\.[0-9]+)? *\z"
-FRACTION_TEXT = r"\.0*[1-9]"
+WHOLE_NUMBER_TEXT = r"^ *-?[0-9]+(\.0+)? *\z"
 
 
 class ColumnType(ABC):
@@ -33,19 +33,29 @@ class ColumnType(ABC):
     def spark_type(self) -> str:
         """The Spark SQL type of stored values."""
 
-    @abstractmethod
-    def _rules(self, value: str, source: StructField) -> dict[str, str]:
-        """The condition that breaks each rule, in order of precedence."""
+    def fits(self, source: StructField) -> str:
+        """SQL for whether the value can be stored; never null."""
+        value = present_sql(source)
+        return f"({value} IS NULL OR {self._fits(value, source)})"
+
+    def broken_rule(self, source: StructField) -> str:
+        """SQL for the name of the rule that the value breaks; null if it fits."""
+        return f"IF({self.fits(source)}, NULL, {self._rule(present_sql(source), source)})"
 
     def converted(self, source: StructField) -> str:
-        """SQL for the stored value. It is meaningful only where no rule is broken."""
-        return f"try_cast({present_sql(source)} AS {self.spark_type})"
+        """SQL for the stored value. It is meaningful only where the value fits."""
+        return self._convert(present_sql(source), source)
 
-    def broken_rule(self, source: StructField) -> str:
-        """SQL for the name of the first rule that the value breaks; null if it fits."""
-        rules = self._rules(present_sql(source), source)
-        branches = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in rules.items())
-        return f"CASE {branches} END" if rules else "CAST(NULL AS STRING)"
+    def _fits(self, value: str, source: StructField) -> str:
+        return f"{self._convert(value, source)} IS NOT NULL"
+
+    @abstractmethod
+    def _convert(self, value: str, source: StructField) -> str:
+        """The stored form of a value. Unless `_fits` is overridden, null marks a misfit."""
+
+    @abstractmethod
+    def _rule(self, value: str, source: StructField) -> str:
+        """The rule that is broken by a value known not to fit."""
 
 
 @dataclass(frozen=True)
@@ -58,10 +68,14 @@ class Text(ColumnType):
     def spark_type(self) -> str:
         return "string"
 
-    def _rules(self, value: str, source: StructField) -> dict[str, str]:
-        if self.limit is None:
-            return {}
-        return {TOO_LONG: f"length(CAST({value} AS STRING)) > {self.limit}"}
+    def _fits(self, value: str, source: StructField) -> str:
+        return "true" if self.limit is None else f"length(string({value})) <= {self.limit}"
+
+    def _convert(self, value: str, source: StructField) -> str:
+        return f"string({value})"
+
+    def _rule(self, value: str, source: StructField) -> str:
+        return f"'{TOO_LONG}'"
 
 
 @dataclass(frozen=True)
@@ -74,23 +88,29 @@ class WholeNumber(ColumnType):
     def spark_type(self) -> str:
         return {32: "int", 64: "bigint"}[self.bits]
 
-    def converted(self, source: StructField) -> str:
-        return f"try_cast({self._exact(present_sql(source), source)} AS {self.spark_type})"
-
-    def _rules(self, value: str, source: StructField) -> dict[str, str]:
+    def _fits(self, value: str, source: StructField) -> str:
+        if _is_integer(source):
+            return self._within(f"bigint({value})")
+        return super()._fits(value, source)
+
+    def _convert(self, value: str, source: StructField) -> str:
+        if _is_integer(source):
+            return f"try_cast({value} AS {self.spark_type})"
+        if _is_fraction(source):
+            digits = f"try_cast({value} AS DECIMAL(20, 0))"
+        else:
+            digits = f"substring_index({value}, '.', 1)"
+        return f"IF({_is_whole(value, source)}, try_cast({digits} AS {self.spark_type}), NULL)"
+
+    def _rule(self, value: str, source: StructField) -> str:
+        if _is_integer(source):
+            return f"'{OUT_OF_RANGE}'"
+        within = self._within(f"try_cast({value} AS DECIMAL(38, 18))")
+        return _unless_misspelled(value, source, f"IF({within}, '{NOT_WHOLE}', '{OUT_OF_RANGE}')")
+
+    def _within(self, number: str) -> str:
         bound = 2 ** (self.bits - 1)
-        within = f"{self._exact(value, source)} BETWEEN {-bound} AND {bound - 1}"
-        return {
-            **_spelling_rule(value, source),
-            OUT_OF_RANGE: f"{value} IS NOT NULL AND ({within}) IS NOT TRUE",
-            **_fraction_rule(value, source),
-        }
-
-    @staticmethod
-    def _exact(value: str, source: StructField) -> str:
-        if isinstance(source.dataType, IntegralType):
-            return value
-        return f"try_cast({value} AS DECIMAL(38, 18))"
+        return f"({number} >= {-bound} AND {number} <= {bound - 1})"
 
 
 @dataclass(frozen=True)
@@ -104,15 +124,27 @@ class FixedPoint(ColumnType):
     def spark_type(self) -> str:
         return f"decimal({self.precision},{self.scale})"
 
-    def _rules(self, value: str, source: StructField) -> dict[str, str]:
-        suspect = f"{value} IS NOT NULL"
+    def _fits(self, value: str, source: StructField) -> str:
+        if not can_be_nan(source.dataType):
+            return super()._fits(value, source)
+        far_from_limit = f"abs({value}) < {10 ** (self.precision - self.scale) / 2}D"
+        return f"{far_from_limit} OR try_cast({value} AS {self.spark_type}) IS NOT NULL"
+
+    def _convert(self, value: str, source: StructField) -> str:
+        rounded = f"try_cast({value} AS {self.spark_type})"
         if can_be_nan(source.dataType):
-            # Making a decimal of a double is slow, so only values near the limit are tried.
-            suspect = f"abs({value}) > {10 ** (self.precision - self.scale) / 2}D"
-        return {
-            **_spelling_rule(value, source),
-            OUT_OF_RANGE: f"{suspect} AND {self.converted(source)} IS NULL",
-        }
+            # Spark makes a decimal of a double by printing it. If the double is the closest one to
+            # a decimal of at most 15 digits, as prices are, arithmetic gives the same much faster.
+            units = f"rint({value} * 1E{self.scale})"
+            exact = f"abs({units}) < 1E15 AND {units} / 1E{self.scale} = {value}"
+            scaled = f"CAST(bigint({units}) AS DECIMAL(15, 0)) * 1E-{self.scale}BD"
+            return f"IF({exact}, try_cast({scaled} AS {self.spark_type}), {rounded})"
+        if _is_integer(source) or _is_fraction(source):
+            return rounded
+        return f"IF({value} RLIKE r'{NUMBER_TEXT}', {rounded}, NULL)"
+
+    def _rule(self, value: str, source: StructField) -> str:
+        return _unless_misspelled(value, source, f"'{OUT_OF_RANGE}'")
 
 
 @dataclass(frozen=True)
@@ -123,16 +155,18 @@ class Flag(ColumnType):
     def spark_type(self) -> str:
         return "boolean"
 
-    def converted(self, source: StructField) -> str:
-        if _is_number(source):
-            return super().converted(source)
-        return f"{present_sql(source)} RLIKE '[1-9]'"
+    def _fits(self, value: str, source: StructField) -> str:
+        return _is_whole(value, source)
+
+    def _convert(self, value: str, source: StructField) -> str:
+        if _is_integer(source) or _is_fraction(source):
+            return f"boolean({value})"
+        return f"({value} RLIKE '[1-9]')"
 
-    def _rules(self, value: str, source: StructField) -> dict[str, str]:
-        rules = _spelling_rule(value, source)
+    def _rule(self, value: str, source: StructField) -> str:
         if can_be_nan(source.dataType):
-            rules[OUT_OF_RANGE] = f"abs({value}) = double('Infinity')"
-        return rules | _fraction_rule(value, source)
+            return f"IF(abs({value}) = double('Infinity'), '{OUT_OF_RANGE}', '{NOT_WHOLE}')"
+        return _unless_misspelled(value, source, f"'{NOT_WHOLE}'")
 
 
 # The type that each name suffix stands for. Dates stay text, readable or not.
@@ -171,17 +205,21 @@ def type_of(name: str, types: Mapping[str, ColumnType] = SUFFIX_TYPES) -> Column
     return types[suffix]
 
 
-def _is_number(source: StructField) -> bool:
-    return isinstance(source.dataType, (NumericType, BooleanType))
+def _is_integer(source: StructField) -> bool:
+    return isinstance(source.dataType, (IntegralType, BooleanType))
+
+
+def _is_fraction(source: StructField) -> bool:
+    return isinstance(source.dataType, FractionalType)
 
 
-def _spelling_rule(value: str, source: StructField) -> dict[str, str]:
-    return {} if _is_number(source) else {NOT_A_NUMBER: f"{value} NOT RLIKE r'{NUMBER_TEXT}'"}
+def _is_whole(value: str, source: StructField) -> str:
+    if _is_integer(source):
+        return "true"
+    return f"{value} % 1 = 0" if _is_fraction(source) else f"{value} RLIKE r'{WHOLE_NUMBER_TEXT}'"
 
 
-def _fraction_rule(value: str, source: StructField) -> dict[str, str]:
-    if isinstance(source.dataType, (IntegralType, BooleanType)):
-        return {}
-    if _is_number(source):
-        return {NOT_WHOLE: f"{value} % 1 != 0"}
-    return {NOT_WHOLE: f"{value} RLIKE r'{FRACTION_TEXT}'"}
+def _unless_misspelled(value: str, source: StructField, rule: str) -> str:
+    if _is_integer(source) or _is_fraction(source):
+        return rule
+    return f"IF({value} RLIKE r'{NUMBER_TEXT}', {rule}, '{NOT_A_NUMBER}')"

@@ -3,6 +3,7 @@
 from starwright.wholesale.sql import (
     FIRST_LOAD,
     LOAD_TIME,
+    RETURN_FITS,
     WITH_VIEWS,
     day_of,
     union_of,
@@ -256,3 +257,65 @@ SELECT o.* RENAME (sales_branch_code AS sales_branch_code_x, extracted_at AS ext
        s.* EXCLUDE (sales_staff_code)
            RENAME (sales_branch_code AS sales_branch_code_y, extracted_at AS extracted_at_y)
 FROM order_header o JOIN sales_staff s ON o.sales_staff_code = s.sales_staff_code"""
+
+SITES_WITH_ORIGIN_SQL = f"""{WITH_VIEWS}
+FROM sites JOIN (SELECT retailer_site_code, if(count(*) = 2, 'both', min(source_db)) AS found_in
+                 FROM site_rows GROUP BY retailer_site_code) USING (retailer_site_code)"""
+
+TARGETS_WITHOUT_RETAILER_NAME_SQL = "SELECT * EXCLUDE (retailer_name) FROM sales_target_data"
+
+TARGETS_WITH_NAMED_KEY_SQL = "SELECT * RENAME (id AS target_code) FROM sales_target_data"
+
+ORDERS_WITHOUT_DERIVABLE_COLUMNS_SQL = """
+SELECT * EXCLUDE (retailer_site_code, sales_branch_code) FROM order_header"""
+
+FLATTENED_RETAILERS_SQL = f"""{WITH_VIEWS}
+SELECT r.* EXCLUDE (trial219), h.label AS retailer_name, h.address1, h.address2, h.city, h.region,
+       h.postal_zone, h.country_code, h.phone, h.fax, h.segment_code, k.label AS retailer_type_en,
+       s.language AS segment_language, c.country_en, c.language AS country_language,
+       c.currency_name, c.flag_image, c.sales_territory_code, t.label AS territory_name_en
+FROM retailer r
+JOIN code_list h ON h.source_table = 'retailer_headquarters'
+                AND h.code IS NOT DISTINCT FROM r.retailer_codemr
+JOIN code_list k ON k.source_table = 'retailer_type'
+                AND k.code IS NOT DISTINCT FROM r.retailer_type_code
+JOIN code_list s ON s.source_table = 'retailer_segment'
+                AND s.code IS NOT DISTINCT FROM h.segment_code
+JOIN countries c ON c.country_code IS NOT DISTINCT FROM h.country_code
+JOIN code_list t ON t.source_table = 'sales_territory'
+                AND t.code IS NOT DISTINCT FROM c.sales_territory_code"""
+
+CONTACTS_WITH_FULL_NAME_SQL = """
+SELECT *, first_name || ' ' || last_name AS full_name FROM retailer_contact"""
+
+RENAMED_STAFF_SQL = """
+FROM sales_staff AS staff (
+    SALES_STAFF_id, FIRST_NAME_name, LAST_NAME_name, POSITION_name, WORK_PHONE_phone,
+    EXTENSION_number, FAX_phone, EMAIL_address, DATE_HIRED_date, SALES_BRANCH_id, MANAGER_id)"""
+
+VETTED_PRODUCTS_SQL = """
+SELECT product_number AS PRODUCT_id, introduction_date AS PRODUCT_INTRODUCTION_DATE_date,
+       production_cost AS PRODUCT_PRODUCTION_COST_money, margin AS PRODUCT_MARGIN_percentage,
+       product_image AS PRODUCT_image, language AS LANGUAGE_name, product_name AS PRODUCT_name,
+       description AS PRODUCT_description
+FROM product"""
+
+CONFORMED_ORDERS_SQL = """
+SELECT order_number AS ORDER_TABLE_id, retailer_name AS RETAILER_name,
+       retailer_contact_code AS RETAILER_CONTACT_id, sales_staff_code AS SALES_STAFF_id,
+       order_date AS ORDER_DATE_date, code AS ORDER_METHOD_id, label AS ORDER_METHOD_name,
+       extracted_at
+FROM order_header
+JOIN code_list ON source_table = 'order_method' AND code IS NOT DISTINCT FROM order_method_code"""
+
+ORDERS_WITH_OPEN_LINKS_SQL = f"""
+SELECT *, SALES_STAFF_id * 0 AS SK_SALES_STAFF_id, RETAILER_CONTACT_id * 0 AS SK_RETAILER_CONTACT_id
+FROM ({CONFORMED_ORDERS_SQL})"""
+
+STAMPED_RETURNS_SQL = f"""
+SELECT {LOAD_TIME} AS "Timestamp", * REPLACE (return_quantity::INTEGER AS return_quantity)
+FROM (FROM returned_item WHERE {RETURN_FITS})"""
+
+UNLINKED_TARGETS_SQL = f"""{WITH_VIEWS}
+SELECT * REPLACE (SALES_STAFF_id * 0 AS SK_SALES_STAFF_id, PRODUCT_id * 0 AS SK_PRODUCT_id)
+FROM stored_Sales_Target"""

@@ -1,15 +1,40 @@
-"""Single steps of a load, run on their own, to see what a step does to the data."""
+"""Single steps of a load, run on whole tables, to see what a step does to the data.
+
+When a stored table looks wrong, these show the rows between the source and the warehouse.
+"""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.functions.nulls import present_sql
-from starwright.operators.columns import null_missing
+from starwright.operators.columns import (
+    drop_required,
+    exclude_columns,
+    null_missing,
+    rename_columns,
+)
 from starwright.operators.joins import inner_join
+from starwright.operators.links import open_link
+from starwright.plans.incremental import incremental_load
+from starwright.plans.prepare import ReconciledSources, conform, gather, reconcile_source, stamp
+from starwright.storage.warehouse import Warehouse
 from starwright.wholesale.extracts import Extracts
+from starwright.wholesale.model import (
+    ORDERS,
+    RETAILER,
+    SALES_TARGET,
+    SITES,
+    WHOLESALE,
+    with_full_name,
+)
+from starwright.wholesale.schedule import LOAD_TIME
+from starwright.wholesale.schemas import SCRATCH_COLUMNS
+from starwright.wholesale.vocabulary import VOCABULARY
 
-# What the planning department types when a target has no retailer name.
+# The words that stand in for a retailer name in the sales targets.
 NO_NAME = ("", "NA", "N/A")
 
 
@@ -25,7 +50,88 @@ def targets_with_real_nulls(
     return null_missing(targets.selectExpr("*", f"{nulled} AS cells_nulled"), tokens)
 
 
+def sites_with_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reconciled shops, each with the database it was `found_in`: 'sales', 'crm' or 'both'."""
+    origin = "CASE WHEN crm IS NULL THEN 'sales' WHEN sales IS NULL THEN 'crm' ELSE 'both' END"
+    reconciliation = reconcile_source(SITES, Extracts(spark, source_dir).source)
+    return reconciliation.merged(F.expr(origin).alias("found_in"))
+
+
+def targets_without_retailer_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales targets less their redundant column, which has to be there."""
+    targets = Extracts(spark, source_dir).source(SALES_TARGET.source)
+    return drop_required(targets, SALES_TARGET.drop, SALES_TARGET.source)
+
+
+def targets_with_named_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales targets with `id` renamed to something that the shared vocabulary can know."""
+    targets = Extracts(spark, source_dir).source(SALES_TARGET.source)
+    return rename_columns(targets, SALES_TARGET.rename)
+
+
+def orders_without_derivable_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers less site and branch, and less any scratch column they may have."""
+    headers = Extracts(spark, source_dir).source(ORDERS.source)
+    return exclude_columns(headers, [*ORDERS.exclude, *SCRATCH_COLUMNS])
+
+
 def orders_with_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order row with every row of its seller, keeping both sides of clashing columns."""
     extracts = Extracts(spark, source_dir)
     return inner_join(extracts["order_header"], extracts["sales_staff"], "sales_staff_code")
+
+
+def flattened_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retailers after their five lookups, before anything is renamed or rejected."""
+    sources = ReconciledSources(WHOLESALE, [RETAILER], Extracts(spark, source_dir).source)
+    return gather(RETAILER, sources)
+
+
+def contacts_with_full_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contacts with the full name that the load derives for them."""
+    return with_full_name(Extracts(spark, source_dir)["retailer_contact"])
+
+
+def renamed_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staff under warehouse names; columns that the vocabulary lacks pass through."""
+    return VOCABULARY.rename(Extracts(spark, source_dir)["sales_staff"])
+
+
+def vetted_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with only the columns that the vocabulary lets into the warehouse."""
+    return VOCABULARY.keep_vetted(VOCABULARY.rename(Extracts(spark, source_dir)["product"]))
+
+
+def conformed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders once their columns have passed the width and name checks, values still raw."""
+    return conform(WHOLESALE, ORDERS, Extracts(spark, source_dir).source)
+
+
+def stamped_returns(
+    spark: SparkSession, source_dir: str, *, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """The returns that fit, in warehouse types and with the time of their load."""
+    return stamp(Extracts(spark, source_dir).validate("returned_item").typed(), load_time)
+
+
+def orders_with_open_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed orders with a placeholder link wherever they name a seller or a buyer."""
+    orders = conformed_orders(spark, source_dir)
+    for link in WHOLESALE.links_from(ORDERS.name):
+        orders = open_link(orders, link.column)
+    return orders
+
+
+def unlinked_targets(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    target: str | None = None,
+    load_time: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Create Sales_Target from its column suffixes and fill it, leaving its links open."""
+    warehouse = Warehouse(spark, target)
+    with incremental_load(WHOLESALE, warehouse, load_time) as load:
+        load.create(SALES_TARGET.name)
+        load.append(SALES_TARGET.name, Extracts(spark, source_dir).source)
+    return warehouse.read(SALES_TARGET.name)

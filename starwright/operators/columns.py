@@ -6,7 +6,7 @@ names are therefore matched exactly, in Python. Nothing in this module starts a
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -69,15 +69,24 @@ def null_missing(frame: DataFrame, tokens: Collection[str] = ()) -> DataFrame:
     )
 
 
+def computed_once(frame: DataFrame) -> DataFrame:
+    """The same rows, with later filters reading the columns instead of computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which is
+    costly when they parse text. It does not push a filter below a generator.
+    """
+    return frame.selectExpr("inline(array(struct(*)))")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
+    """All rows of one or more frames. With `pad`, a column that a frame lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=pad), frames)
 
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:

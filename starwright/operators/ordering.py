@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.session import input_bytes
 from starwright.storage.scratch import Scratch
 
 _ORIGIN = "_origin"
@@ -16,6 +17,10 @@ _PLACE = "_place"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
+# A run is made of at most this much stored input, and of less while there are idle cores.
+MAX_RUN_BYTES = 128 * 2**20
+MIN_RUN_BYTES = 512 * 2**10
+
 
 class SortedRows:
     """A table sorted across the cluster into consecutive runs, one per task.
@@ -33,9 +38,12 @@ class SortedRows:
         self, frame: DataFrame, order_by: Sequence[Column | str], scratch: Scratch
     ) -> None:
         place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
+        order = [*order_by, _ORIGIN]
+        runs = _run_count(frame)
         self._runs, seen = scratch.stage_measured(
             frame.withColumn(_ORIGIN, F.spark_partition_id())
-            .orderBy(*order_by, _ORIGIN)
+            .repartitionByRange(*([runs] if runs else []), *order)
+            .sortWithinPartitions(*order)
             .withColumns({_RUN: F.spark_partition_id(), _PLACE: place})
             .drop(_ORIGIN),
             last_run=F.max(_RUN),
@@ -74,3 +82,16 @@ def number_rows(
     """Add a column `name` that counts `after` + 1, `after` + 2, ... in the given order."""
     rows = SortedRows(frame, order_by, scratch)
     return rows.with_columns({name: rows.row_number() + after})
+
+
+def _run_count(frame: DataFrame) -> int | None:
+    """How many runs to make; None leaves it to Spark where the input is tiny or of unknown size.
+
+    Left to itself, Spark merges runs by their compressed size, which would bring a group of
+    copies back together in one task.
+    """
+    size = input_bytes(frame)
+    if size is None or size < 2 * MIN_RUN_BYTES:
+        return None
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(size // MAX_RUN_BYTES + 1, min(size // MIN_RUN_BYTES, cores))

@@ -32,10 +32,10 @@ class Reconciliation:
         """Every column with the value that either side has; null where the two conflict."""
         return [F.expr(f"{self._value(name)} AS {quoted(name)}") for name in self.columns]
 
-    def merged(self) -> DataFrame:
-        """One row per key without a conflict: the left columns, then the others by name."""
+    def merged(self, *extra: Column) -> DataFrame:
+        """One row per key without a conflict: the left columns, the others by name, and `extra`."""
         agreed = " AND ".join(["true", *(f"({self._differ(c)}) IS NOT TRUE" for c in self.shared)])
-        return self.pairs.where(agreed).select(quoted(self.key), *self.values())
+        return self.pairs.where(agreed).select(quoted(self.key), *self.values(), *extra)
 
     def conflicts(self) -> DataFrame:
         """The keys that `merged` leaves out, each with the whole row of both sides."""

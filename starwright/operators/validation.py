@@ -35,7 +35,10 @@ class Validation:
 
     def fits(self) -> Column:
         """True for a row that breaks no rule; never null."""
-        conditions = [f"({rule}) IS NULL" for rule in self._broken_rules().values()]
+        schema = self.frame.schema
+        conditions = [f"{READ_FAULT} IS NULL"] if READ_FAULT in schema.names else []
+        conditions += [f"{present_sql(schema[name])} IS NOT NULL" for name in self._required]
+        conditions += [kind.fits(schema[name]) for name, kind in self._types.items()]
         return F.expr(" AND ".join(conditions) or "true")
 
     def reasons(self) -> Column:
@@ -94,10 +97,17 @@ def require_none_rejected(rejected: DataFrame, table: str) -> None:
 
 
 def require_unique(frame: DataFrame, key: str, table: str = "table") -> DataFrame:
-    """Pass `frame` on if `key` is filled and different in every row."""
-    value = F.col(quoted(key))
-    uses = frame.groupBy(value.alias("value")).count()
-    repeated = uses.where("count > 1 OR value IS NULL").first()
-    if repeated is not None:
-        raise DuplicateKeyError(f"{table}.{key} is {repeated['value']} in {repeated['count']} rows")
+    """Pass `frame` on if the integer `key` is filled and different in every row.
+
+    Each key sets one bit in a word shared with its 63 neighbours, so dense keys are checked
+    exactly with a shuffle of a small fraction of the rows.
+    """
+    value = f"bigint({quoted(key)})"
+    words = frame.groupBy(F.expr(f"shiftright({value}, 6)")).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({value} & 63)))) AS keys"),
+    )
+    surplus = words.selectExpr("sum(rows - zeroifnull(keys))").first()[0]
+    if surplus:
+        raise DuplicateKeyError(f"{table}.{key} is null or repeated in {surplus} rows")
     return frame

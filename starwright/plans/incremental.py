@@ -8,13 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import wall_clock
 from starwright.operators.columns import union_all
 from starwright.operators.joins import lacking, matching
 from starwright.operators.links import is_unresolved
 from starwright.operators.validation import require_none_rejected
 from starwright.operators.versions import latest, new_or_changed
-from starwright.plans.model import LOAD_TIME_COLUMN, Link, Sources, StarModel, Table
+from starwright.plans.model import Link, Sources, StarModel, Table
 from starwright.plans.prepare import (
     KeyedTable,
     ReconciledSources,
@@ -22,6 +21,7 @@ from starwright.plans.prepare import (
     conform,
     rejected_table,
     resolve_links,
+    stamp,
 )
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -69,9 +69,7 @@ class Load:
         validation = self._model.vocabulary.validate(
             self._conform(table, sources), table.natural_key
         )
-        rejected = validation.rejected().select(
-            wall_clock(self._load_time).alias(LOAD_TIME_COLUMN), "*"
-        )
+        rejected = stamp(validation.rejected(), self._load_time)
         if rejected_table(name) in self._change:
             rejected = rejected.exceptAll(self._change.read(rejected_table(name)))
         self._set_aside(table, rejected)

@@ -122,6 +122,11 @@ def conform(model: StarModel, table: Table, sources: Sources) -> DataFrame:
     return keep_columns(renamed, dict.fromkeys([*table.columns, *carried]))
 
 
+def stamp(rows: DataFrame, load_time: datetime) -> DataFrame:
+    """Put the time of the load in front of every row. A load has one time, so it is repeatable."""
+    return rows.select(wall_clock(load_time).alias(LOAD_TIME_COLUMN), "*")
+
+
 def assign_keys(
     model: StarModel,
     table: Table,
@@ -143,7 +148,7 @@ def assign_keys(
     order.append(F.xxhash64(*conformed.columns))
     flagged = conformed.withColumn(_REJECTED, ~validation.fits())
     numbered = number_rows(flagged, [_REJECTED, *order], table.surrogate_key, scratch, after)
-    stamped = numbered.withColumn(LOAD_TIME_COLUMN, wall_clock(load_time))
+    stamped = stamp(numbered, load_time)
 
     rows = validation.typed(stamped.where(f"NOT {_REJECTED}"))
     for link in model.links_from(table.name):

@@ -1,5 +1,6 @@
 """Did the load account for every row? Join losses, open links and control totals."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from starwright.functions.numbers import total
 from starwright.loads.tables import load_tables
 from starwright.operators.columns import union_all
 from starwright.operators.joins import lookup
-from starwright.plans.inspection import awaited_keys, join_losses
+from starwright.plans.inspection import awaited_keys, join_losses, row_balance
 from starwright.plans.model import Link
 from starwright.plans.prepare import ReconciledSources, rejected_table
 from starwright.session import run_concurrently
@@ -25,6 +26,18 @@ def join_loss_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return losses.withColumn("lookup_name", F.substring_index("lookup_name", ".", -1))
 
 
+def star_row_balance(spark: SparkSession, source_dir: str, **options: Any) -> DataFrame:
+    """Build the star, and account per table for every source row: stored, rejected or lost.
+
+    Takes the keyword arguments of `load_tables`.
+    """
+    extracts = Extracts(spark, source_dir)
+    stored = load_tables(extracts, **options)
+    sources = ReconciledSources(WHOLESALE, WHOLESALE.tables, extracts.source)
+    balance = partial(row_balance, sources=sources, stored=stored)
+    return union_all(run_concurrently(spark, balance, WHOLESALE.tables))
+
+
 def unresolved_links(spark: SparkSession, source_dir: str, **options: Any) -> DataFrame:
     """Load the linked tables and list the natural keys that their links could not resolve.
 
@@ -69,8 +82,7 @@ def order_line_control_totals(spark: SparkSession, source_dir: str, **options: A
     counts = ("source_rows", "stored_rows", "rejected_rows")
     amounts = ("total_quantity", "revenue", "unlinked_revenue")
     return (
-        delivered.unionByName(kept, allowMissingColumns=True)
-        .unionByName(refused, allowMissingColumns=True)
+        union_all([delivered, kept, refused], pad=True)
         .groupBy("ORDER_DETAIL_id")
         .agg(
             F.max("extract_month").alias("extract_month"),

@@ -1,7 +1,6 @@
 """Audits of natural keys and of the references between sources."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.operators.columns import union_labelled
 from starwright.operators.integrity import check_reference, repeated_keys

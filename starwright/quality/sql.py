@@ -299,7 +299,7 @@ def _join_losses(table: str, source: str, *steps: tuple[str, ...]) -> list[str]:
 _COUNTRIES = "(SELECT *, country_code AS code FROM countries)"
 _SITES = "(SELECT *, retailer_site_code AS code FROM sites)"
 
-JOIN_LOSSES_SQL = WITH_VIEWS + union_of(
+_JOIN_LOSSES = union_of(
     _join_losses(
         "Product",
         "product",
@@ -332,6 +332,8 @@ JOIN_LOSSES_SQL = WITH_VIEWS + union_of(
     + _join_losses("Orders", "order_header", ("order_method", "s.order_method_code"))
 )
 
+JOIN_LOSSES_SQL = WITH_VIEWS + _JOIN_LOSSES
+
 UNRESOLVED_LINKS_SQL = WITH_VIEWS + union_of(
     [
         f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS natural_key,
@@ -360,3 +362,47 @@ SELECT order_detail_code, quantity, count(*) AS return_count,
        count(*) FILTER (return_day < order_day) AS early_returns
 FROM valid_returns JOIN lines USING (order_detail_code) LEFT JOIN current_orders USING (order_number)
 GROUP BY order_detail_code, quantity HAVING over_returned OR early_returns > 0"""
+
+_HEADERS = """('PRODUCT_NUMBER,YEAR,MONTH,EXPECTED_VOLUME', 'sales_forecast'),
+    ('INVENTORY_YEAR,INVENTORY_MONTH,PRODUCT_NUMBER,INVENTORY_COUNT', 'inventory_level')"""
+_IS_SKIPPED = f"(line_text = '' OR (line_text, feed) IN ({_HEADERS}))"
+
+_TABLE_SOURCES = {
+    "Product": "product",
+    "Sales_Staff": "sales_staff",
+    "Retailer": "retailer",
+    "Retailer_Contact": "retailer_contact",
+    "Course": _list("course"),
+    "Satisfaction_Type": _list("satisfaction_type"),
+    "Return_Reason": _list("return_reason"),
+    "Orders": "order_header",
+    "Order_Details": "order_details",
+    "Returns": "returned_item",
+    "Sales_Target": "sales_target_data",
+    "Sales_Forecast": f"csv_line WHERE feed = 'sales_forecast' AND NOT {_IS_SKIPPED}",
+    "Inventory_Level": f"csv_line WHERE feed = 'inventory_level' AND NOT {_IS_SKIPPED}",
+    "Training": "staff_record WHERE source_table = 'training'",
+    "Satisfaction": "staff_record WHERE source_table = 'satisfaction'",
+}
+
+ROW_BALANCE_SQL = f"{WITH_VIEWS}, losses AS ({_JOIN_LOSSES})\n" + union_of(
+    [
+        f"""SELECT '{table}' AS table_name, source_rows, lost_rows,
+                   source_rows - lost_rows - stored_rows AS rejected_rows, stored_rows,
+                   true AS balanced
+            FROM (SELECT (SELECT count(*) FROM {source}) AS source_rows,
+                         (SELECT count(*) FROM stored_{table}) AS stored_rows,
+                         coalesce(sum(rows_lost), 0)::BIGINT AS lost_rows
+                  FROM losses WHERE table_name = '{table}')"""
+        for table, source in _TABLE_SOURCES.items()
+    ]
+)
+
+FEED_FILES_SQL = f"""{WITH_VIEWS}
+SELECT feed, file_name, count(*) AS line_count, count(*) FILTER ({_IS_SKIPPED}) AS skipped,
+       count(*) FILTER (NOT {_IS_SKIPPED} AND w.line_no IS NULL) AS malformed,
+       count(w.line_no) FILTER (r.line_no IS NULL) AS unusable,
+       count(r.line_no) FILTER (m.line_no IS NULL) AS corrected, count(m.line_no) AS in_force
+FROM csv_line LEFT JOIN feed_rows w USING (feed, file_name, line_no)
+LEFT JOIN readings r USING (feed, file_name, line_no)
+LEFT JOIN monthly_readings m USING (feed, file_name, line_no) GROUP BY feed, file_name"""

@@ -1,5 +1,7 @@
 """Would the sources load? Their columns and values, held against the warehouse vocabulary."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from starwright.operators.columns import (
 )
 from starwright.operators.profile import filled_count, per_column
 from starwright.operators.validation import REASONS, Validation
+from starwright.operators.vocabulary import Vocabulary
 from starwright.sources.parquet import read_table
 from starwright.storage.warehouse import Warehouse
 from starwright.wholesale.extracts import (
@@ -23,6 +26,7 @@ from starwright.wholesale.extracts import (
     warehouse_names,
 )
 from starwright.wholesale.schemas import extract_schema
+from starwright.wholesale.vocabulary import WAREHOUSE_NAMES
 
 # The columns that arrive as text although the warehouse stores numbers.
 NUMBERS_AS_TEXT = {
@@ -32,20 +36,24 @@ NUMBERS_AS_TEXT = {
 }
 
 
-def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_columns(
+    spark: SparkSession, source_dir: str, *, names: Mapping[str, str] = WAREHOUSE_NAMES
+) -> DataFrame:
     """Per source column: its warehouse name, or that it is left out, and how much data it holds.
 
-    Stops if an extract lacks a declared column, has an extra one, or would use a name twice.
+    Stops if one of `names` has no suffix or an unknown one, or if an extract lacks a declared
+    column, has an extra one, or would use a warehouse name twice.
     """
+    vocabulary = Vocabulary(names)
 
     def examine(extract: str) -> DataFrame:
-        declared, names = extract_schema(extract).names, warehouse_names(extract)
+        declared, stored = extract_schema(extract).names, warehouse_names(extract, vocabulary)
         found = require_columns(read_table(spark, source_dir, extract), declared, extract)
         require_width(found, len(declared), extract)
-        require_distinct_names(list(names.values()))
+        require_distinct_names(list(stored.values()))
         return per_column(
             found,
-            warehouse_name=lambda f: f"'{names[f.name]}'" if f.name in names else "string(NULL)",
+            warehouse_name=lambda f: f"'{stored[f.name]}'" if f.name in stored else "string(NULL)",
             filled_cells=filled_count,
         ).selectExpr(
             "column_name",

@@ -5,13 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# What Spark reports for a source that has no size.
+UNKNOWN_SIZE = 2**63 - 1
+
 SETTINGS = {
     # Hot join keys are split by adaptive execution, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -37,6 +40,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def input_bytes(frame: DataFrame) -> int | None:
+    """The stored size of everything that a frame reads, if Spark knows it. No job is run."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return size if size < UNKNOWN_SIZE else None
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

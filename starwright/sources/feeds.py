@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwright.errors import MissingColumnError, MissingSourceError
 from starwright.functions.nulls import MISSING_TOKENS
 from starwright.functions.text import quoted
-from starwright.operators.columns import null_missing
+from starwright.operators.columns import computed_once, null_missing
 from starwright.operators.joins import lookup
 from starwright.operators.validation import READ_FAULT
 from starwright.storage.location import Location
@@ -67,17 +67,14 @@ def split_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     width = len(fields)
     well_shaped = f"size(parts) = {width} OR (size(parts) = {width + 1} AND parts[{width}] = '')"
-    # `explode` stops Spark from copying the split into every later filter on a field.
-    parts = lines.where(f"line_text != '' AND NOT {_is_header(fields)}").selectExpr(
-        "struct(*) AS line", "explode(array(split(line_text, ','))) AS parts"
-    )
+    data_lines = lines.where(f"line_text != '' AND NOT {_is_header(fields)}")
+    parts = computed_once(data_lines.selectExpr("struct(*) AS line", "split(line_text, ',') AS parts"))
     values = parts.selectExpr(
         "line",
         *(f"{_unquoted(f'get(parts, {i})')} AS {quoted(name)}" for i, name in enumerate(fields)),
         f"IF({well_shaped}, NULL, '{WRONG_FIELD_COUNT}') AS {READ_FAULT}",
     )
-    parsed = null_missing(values, MISSING_TOKENS).selectExpr("line.*", "* EXCEPT (line)")
-    return parsed.selectExpr("inline(array(struct(*)))")
+    return computed_once(null_missing(values, MISSING_TOKENS).selectExpr("line.*", "* EXCEPT (line)"))
 
 
 def _is_header(fields: Sequence[str]) -> str:

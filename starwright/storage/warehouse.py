@@ -57,6 +57,17 @@ class Snapshot:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def obsolete_paths(self) -> list[str]:
+        """Replaced or never published data under the tables' folders, for a retention job."""
+        obsolete = []
+        for name, table in self.tables.items():
+            parts, home = set(table["parts"]), self.root / name
+            partly_used = {part.partition("/")[0] for part in parts} - parts
+            entries = [f"{top}/{entry}" for top in partly_used for entry in (home / top).names()]
+            unused = {*home.names(), *entries} - partly_used - parts
+            obsolete += [f"{home.path}/{entry}" for entry in unused]
+        return sorted(obsolete)
+
 
 class Transaction(Snapshot):
     """Changes that are written at once and visible here, but published only together."""

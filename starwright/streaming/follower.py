@@ -7,11 +7,10 @@ adaptive handling of hot keys, which stateful stream operators do not.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.operators.columns import empty_frame
+from starwright.operators.columns import empty_frame, union_all
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Snapshot, Transaction, Warehouse
 from starwright.wholesale.extracts import Extracts
@@ -50,7 +49,7 @@ class Follower:
     def interleave(self, *extracts: str) -> DataFrame:
         """Several extracts as one stream, so that they advance together; see `rows_of`."""
         packed = (self.stream(name).selectExpr(f"struct(*) AS {name}") for name in extracts)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+        return union_all(packed, pad=True)
 
     def run(self, name: str, stream: DataFrame, apply: ApplyBatch) -> Snapshot:
         """Call `apply` on each batch, within a transaction, and return the state afterwards.

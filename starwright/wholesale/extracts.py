@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.columns import union_labelled
 from starwright.operators.validation import Validation
+from starwright.operators.vocabulary import Vocabulary
 from starwright.session import run_concurrently
 from starwright.sources.feeds import split_fields
 from starwright.sources.parquet import read_table, stream_table
@@ -66,14 +67,14 @@ def natural_key(extract: str) -> str:
     return extract_schema(extract).names[0]
 
 
-def warehouse_names(extract: str) -> dict[str, str]:
+def warehouse_names(extract: str, vocabulary: Vocabulary = VOCABULARY) -> dict[str, str]:
     """The warehouse name of each column of a keyed extract that has one."""
     sources = [name for name, table in DATABASE_TABLES.items() if table.extract == extract]
     columns = {column: column for column in extract_schema(extract).names}
     for table in WHOLESALE.tables:
         if table.source in sources:
             columns = {c: table.rename.get(c, c) for c in columns if c not in table.drop}
-    return {c: VOCABULARY.names[known] for c, known in columns.items() if known in VOCABULARY.names}
+    return {c: vocabulary.names[known] for c, known in columns.items() if known in vocabulary.names}
 
 
 def validate_extract(extract: str, rows: DataFrame) -> Validation:

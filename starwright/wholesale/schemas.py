@@ -61,6 +61,12 @@ FEEDS = {
     "inventory_level": ("inventory_year", "inventory_month", "product_number", "inventory_count"),
 }
 
+# The fields in which each feed gives the year, the month and the quantity.
+READING_FIELDS = {
+    "sales_forecast": ("year", "month", "expected_volume"),
+    "inventory_level": ("inventory_year", "inventory_month", "inventory_count"),
+}
+
 
 @cache
 def extract_schema(name: str) -> StructType:

@@ -8,22 +8,18 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import month_index, month_index_of, readable_date
 from starwright.functions.numbers import total
+from starwright.operators.columns import computed_once
 from starwright.operators.joins import lookup
 from starwright.operators.validation import Validation
 from starwright.operators.versions import latest
 from starwright.plans.prepare import reconcile_source
 from starwright.wholesale.extracts import Extracts, feed_fields, natural_key, validate_extract
 from starwright.wholesale.model import SITES
+from starwright.wholesale.schemas import READING_FIELDS
 from starwright.wholesale.vocabulary import VOCABULARY
 
 AMOUNT = "decimal(38,4)"
 
-# The year, month and quantity fields of each feed.
-_READING_FIELDS = {
-    "sales_forecast": ("year", "month", "expected_volume"),
-    "inventory_level": ("inventory_year", "inventory_month", "inventory_count"),
-}
-
 
 def current(extracts: Extracts, name: str) -> DataFrame:
     """The most recently extracted row of each key of a versioned extract, unvalidated."""
@@ -97,10 +93,9 @@ def validate_feed(csv_lines: DataFrame, feed: str) -> Validation:
 
 def readings(csv_lines: DataFrame, feed: str) -> DataFrame:
     """A feed's complete, well-formed lines for real months, with their place in the files."""
-    year, month, quantity = _READING_FIELDS[feed]
+    year, month, quantity = READING_FIELDS[feed]
     return (
-        validate_feed(csv_lines, feed)
-        .typed()
+        computed_once(validate_feed(csv_lines, feed).typed())
         .select("product_number", year, month, quantity, "file_name", "line_no")
         .dropna()
         .where(F.col(month).between(1, 12))
@@ -109,7 +104,7 @@ def readings(csv_lines: DataFrame, feed: str) -> DataFrame:
 
 def monthly_readings(extracts: Extracts, feed: str) -> DataFrame:
     """One reading per product and `month_no`: a later line corrects an earlier one."""
-    year, month, _ = _READING_FIELDS[feed]
+    year, month, _ = READING_FIELDS[feed]
     month_no = month_index(F.col(year), F.col(month))
     numbered = readings(extracts["csv_line"], feed).withColumn("month_no", month_no)
     place = ["file_name", "line_no"]
