@@ -48,7 +48,9 @@ def read_lines(
         )
     )
     numbered = lookup(lines, splits, ["file_name", "split"]).selectExpr(
-        "file_name", "place + shift AS line_no", "line_text"
+        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
+        "place + shift AS line_no",
+        "line_text",
     )
     headless = numbered.where("line_no = 1").where(~F.expr(_is_header(fields))).first()
     if headless is not None:

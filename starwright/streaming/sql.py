@@ -59,3 +59,7 @@ SELECT order_number, retailer_contact_code, extracted_at AS order_extracted_at,
 FROM current_orders
 LEFT JOIN (SELECT retailer_contact_code, min(extracted_at) AS contact_extracted_at
            FROM retailer_contact GROUP BY ALL) USING (retailer_contact_code)"""
+
+MALFORMED_STOCK_LINES_SQL = f"""{WITH_VIEWS}
+SELECT file_name, line_no FROM csv_line ANTI JOIN feed_rows USING (file_name, line_no)
+WHERE feed = 'inventory_level' AND line_text != '' AND line_text NOT LIKE 'INVENTORY_YEAR,%'"""
