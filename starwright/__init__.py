@@ -1,3 +1 @@
 """Build, audit and query star schemas with PySpark."""
-
-__version__ = "0.1.0"

@@ -34,6 +34,8 @@ HARMONICS = 2
 # Pulls trend and season towards flat as strongly as this many order lines would.
 CURVE_PRIOR_LINES = 20.0
 
+_PRODUCT_MONTH = ["product_number", "month"]
+
 
 def demand_forecast(
     spark: SparkSession,
@@ -58,7 +60,8 @@ def demand_forecast(
         )
         forecast = scratch.stage(forecast_demand(demand.where("month < 0"), months))
         month_start = F.add_months(F.lit(start.replace(day=1)), F.col("month")).alias("month_start")
-        change.replace(FORECAST, forecast.select("product_number", month_start, "forecast_quantity"))
+        dated = forecast.select("product_number", month_start, "forecast_quantity")
+        change.replace(FORECAST, dated)
         change.replace(FORECAST_ERROR, forecast_error(forecast, demand))
     log.info("demand forecast: %s", change.read(FORECAST_ERROR).first().asDict())
     return change.read(FORECAST)
@@ -75,7 +78,7 @@ def forecast_demand(history: DataFrame, months: int) -> DataFrame:
     grid = (
         history.groupBy("product_number", "product_line_code")
         .agg(F.explode(on_sale).alias("month"))
-        .join(recent.select("product_number", "month", "quantity"), ["product_number", "month"], "left")
+        .join(recent.select(*_PRODUCT_MONTH, "quantity"), _PRODUCT_MONTH, "left")
     )
     grid = optional_join(grid, _line_curves(recent, months), ["product_line_code", "month"])
 
@@ -94,7 +97,7 @@ def forecast_demand(history: DataFrame, months: int) -> DataFrame:
         .agg(F.expr("percentile_approx(sold / mean, 0.5) AS correction"))
     )
     return lookup(expected.where("month >= 0"), corrections, "size").selectExpr(
-        "product_number", "month", "greatest(mean * coalesce(correction, 1), 0) AS forecast_quantity"
+        *_PRODUCT_MONTH, "greatest(mean * coalesce(correction, 1), 0) AS forecast_quantity"
     )
 
 
@@ -108,7 +111,7 @@ def forecast_error(forecast: DataFrame, demand: DataFrame) -> DataFrame:
     )
     return (
         forecast.where(F.col("month") <= last_month)
-        .join(demand, ["product_number", "month"], "left")
+        .join(demand, _PRODUCT_MONTH, "left")
         .join(averages, "product_number", "left")
         .selectExpr(
             "count(*) AS forecasts",
@@ -131,9 +134,9 @@ def _line_curves(recent: DataFrame, months: int) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def fit(seen: pd.Series, quantities: pd.Series, line_counts: pd.Series) -> list:
-        rows = design[seen.to_numpy() - span[0]]
+        rows, log_demand = design[seen.to_numpy() - span[0]], np.log(quantities.to_numpy())
         weighted = rows.T * line_counts.to_numpy()
-        slopes = np.linalg.solve(weighted @ rows + penalty, weighted @ np.log(quantities.to_numpy()))
+        slopes = np.linalg.solve(weighted @ rows + penalty, weighted @ log_demand)
         return np.exp(design[:, 1:] @ slopes[1:]).tolist()
 
     return (

@@ -1,10 +1,11 @@
-"""The facts that the models are judged against, stated in DuckDB SQL over the extracts."""
+"""The facts that the models are measured against, stated in DuckDB SQL over the extracts."""
 
 from starwright.wholesale.sql import WITH_VIEWS
 
 HELD_OUT_DEMAND_SQL = f"""{WITH_VIEWS},
 known AS (
-    SELECT product_number, coalesce(sum(quantity) FILTER (order_day >= '2023-07-01'), 0) / 12 AS average
+    SELECT product_number,
+           coalesce(sum(quantity) FILTER (order_day >= '2023-07-01'), 0) / 12 AS average
     FROM dated_lines WHERE order_day < '2024-07-01' AND product_number IS NOT NULL GROUP BY ALL),
 sold AS (
     SELECT product_number, date_trunc('month', order_day)::DATE AS month_start, sum(quantity) AS n

@@ -15,21 +15,23 @@ def date_dimension(spark: SparkSession, source_dir: str, *, target: str | None =
     """Store Calendar: every day from the first to the last readable date, with its activity."""
     extracts = Extracts(spark, source_dir)
     orders = views.orders(extracts).selectExpr("order_day AS calendar_day", "true AS is_order")
-    returns = extracts["returned_item"].distinct().select(readable_date("return_date"), F.lit(False))
+    returns = extracts["returned_item"].distinct()
 
     with Scratch(spark) as scratch:
         activity = scratch.stage(
-            orders.union(returns)
+            orders.union(returns.select(readable_date("return_date"), F.lit(False)))
             .where("calendar_day IS NOT NULL")
             .groupBy("calendar_day")
-            .agg(F.expr("count_if(is_order) AS orders"), F.expr("count_if(NOT is_order) AS returns"))
+            .agg(
+                F.expr("count_if(is_order) AS orders"), F.expr("count_if(NOT is_order) AS returns")
+            )
         )
         # Readable dates have four-digit years, so there are fewer than four million days.
         days = activity.selectExpr("sequence(min(calendar_day), max(calendar_day)) AS days").select(
             F.explode("days").alias("calendar_day")
         )
         calendar = lookup(days, activity, "calendar_day").selectExpr(
-            "year(calendar_day) * 10000 + month(calendar_day) * 100 + day(calendar_day) AS date_key",
+            "int(replace(string(calendar_day), '-', '')) AS date_key",
             "calendar_day",
             "year(calendar_day) AS calendar_year",
             "quarter(calendar_day) AS calendar_quarter",

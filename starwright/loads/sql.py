@@ -124,7 +124,8 @@ newest AS (
     FROM versions GROUP BY ALL)
 SELECT row_number() OVER (ORDER BY loaded_in, ORDER_DETAIL_id) AS SK_ORDER_DETAIL_id,
        ORDER_DETAIL_id, PRODUCT_id,
-       coalesce(if(loaded_in = 1, after_first, NULL), after_second, PRODUCT_id * 0) AS SK_PRODUCT_id,
+       coalesce(if(loaded_in = 1, after_first, NULL), after_second, PRODUCT_id * 0)
+           AS SK_PRODUCT_id,
        loaded_in,
        CASE WHEN loaded_in = 1 AND after_first > 0 THEN 1 WHEN after_second > 0 THEN 2 END
            AS resolved_in
@@ -211,7 +212,8 @@ activity AS (
     SELECT calendar_day, count(*) FILTER (is_order) AS orders,
            count(*) FILTER (NOT is_order) AS returned
     FROM (SELECT order_day AS calendar_day, true AS is_order FROM current_orders
-          UNION ALL SELECT {day_of("return_date")}, false FROM (SELECT DISTINCT * FROM returned_item))
+          UNION ALL SELECT {day_of("return_date")}, false
+          FROM (SELECT DISTINCT * FROM returned_item))
     GROUP BY ALL),
 days AS (
     SELECT unnest(generate_series(min(calendar_day), max(calendar_day), INTERVAL 1 DAY))::DATE AS d
@@ -246,7 +248,8 @@ FROM (SELECT * REPLACE ({without_nan("l_quantity")} AS l_quantity,
       FROM lineitem)"""
 
 TARGETS_WITH_REAL_NULLS_SQL = f"""
-SELECT t.* REPLACE (if(t.retailer_name IN ('', 'NA', 'N/A'), NULL, t.retailer_name) AS retailer_name,
+SELECT t.* REPLACE (if(t.retailer_name IN ('', 'NA', 'N/A'), NULL, t.retailer_name)
+                        AS retailer_name,
                     {without_nan("t.sales_target")} AS sales_target),
        if(t.retailer_name IN ('', 'NA', 'N/A'), 1, 0) + if(isnan(t.sales_target), 1, 0)
            AS cells_nulled

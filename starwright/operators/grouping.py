@@ -50,7 +50,9 @@ def _contract(edges: DataFrame, scratch: Scratch) -> DataFrame:
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
         gathered = lookup(lifted, _lowest_neighbours(lifted, "high"), "high").selectExpr(
-            "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+            "IF(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low != lowest AS moved",
         )
         edges, seen = scratch.stage_measured(
             gathered.groupBy("high", "low").agg(F.max("moved").alias("moved")),

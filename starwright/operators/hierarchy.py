@@ -55,24 +55,29 @@ def subtree_totals(members: DataFrame, measures: Sequence[str], scratch: Scratch
 
 
 def ancestor_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` with every `ancestor`, itself included, and the least `distance` to it."""
+    """Each `node` with every `ancestor`, itself included, and the least `distance` to it.
+
+    In each pass a node takes over the known ancestors of its `furthest` known ancestor.
+    """
     steps = scratch.stage(_first_steps(members))
-    found = [steps.where("top != node").selectExpr("node", "top AS ancestor", "1 AS distance")]
-    span = 1
+    parents = steps.where("top != node")
+    found = [parents.selectExpr("node", "top AS ancestor", "1 AS distance", "true AS furthest")]
     while True:
         known = union_all(found)
-        furthest = found[-1].where(f"distance = {span}").selectExpr("node", "ancestor AS via")
+        jumps = found[-1].where("furthest").drop("furthest").toDF("node", "via", "span")
         further = (
-            inner_join(furthest, known.withColumnRenamed("node", "via"), "via")
+            inner_join(jumps, known.withColumnRenamed("node", "via"), "via")
             .where("ancestor != node")
-            .selectExpr("node", "ancestor", f"distance + {span} AS distance")
+            .selectExpr(
+                "node", "ancestor", "span + distance AS distance", "distance = span AS furthest"
+            )
             .join(known, ["node", "ancestor"], "anti")
         )
-        span *= 2
-        further, seen = scratch.stage_measured(further, longest=F.max("distance"))
+        further, seen = scratch.stage_measured(further, unfinished=F.count_if("furthest"))
         found.append(further)
-        if seen["longest"] != span:
-            return union_all([steps.selectExpr("node", "node AS ancestor", "0 AS distance"), *found])
+        if not seen["unfinished"]:
+            selves = steps.selectExpr("node", "node AS ancestor", "0 AS distance")
+            return selves.unionByName(union_all(found).drop("furthest"))
 
 
 def _first_steps(members: DataFrame) -> DataFrame:
@@ -92,46 +97,48 @@ def _climb(first_steps: DataFrame, measures: Sequence[str], scratch: Scratch) ->
     The result has `top` and `steps` (where the climb ended), the subtree sum of each measure,
     `endless`, `in_cycle`, and for nodes in a cycle its `lowest` node.
 
-    A node is `reached` in a pass if some climb stands on it after a full span. Tree nodes stop
-    being reached once the span exceeds their height, and cycle nodes never do. So when two passes
-    reach equally many nodes, exactly the cycles are left. Nodes that neither climb nor are
-    reached play no further part and leave the loop.
+    A node is `climbing` as long as no root has cut its climb short, so all such nodes have gone
+    equally far. A node is `reached` in a pass if one of them stands on it. Tree nodes stop being
+    reached once the climbs exceed their height, and cycle nodes never do. So when two passes reach
+    equally many nodes, exactly the cycles are left. Nodes that neither climb nor are reached play
+    no further part and leave the loop.
     """
     state = first_steps.selectExpr(
-        "node", "top", "bigint(top != node) AS steps", "node AS lowest", *measures
+        "node",
+        "top",
+        "top != node AS climbing",
+        "bigint(top != node) AS steps",
+        "node AS lowest",
+        *measures,
     )
-    settled = []
-    span, reached_before = 1, None
+    settled, reached_before = [], None
     while True:
         state, counts = scratch.stage_measured(
-            _double(state, span, measures),
+            _double(state, measures),
             reached=F.count_if("reached"),
             relabelled=F.expr("count_if(reached AND relabelled)"),
         )
-        span *= 2
         if counts["reached"] in (0, reached_before) and not counts["relabelled"]:
-            break
+            return union_all([state, *settled]).withColumnsRenamed(
+                {"reached": "in_cycle", "climbing": "endless"}
+            )
         reached_before = counts["reached"]
-        busy = F.expr(f"reached OR steps = {span}")
-        settled.append(state.where(~busy))
-        state = state.where(busy)
-    return union_all([state, *settled]).selectExpr(
-        "* EXCEPT (reached, relabelled)", "reached AS in_cycle", f"steps = {span} AS endless"
-    )
+        settled.append(state.where("NOT reached AND NOT climbing"))
+        state = state.where("reached OR climbing")
 
 
-def _double(state: DataFrame, span: int, measures: Sequence[str]) -> DataFrame:
-    """Extend every climb that has gone a full `span` by the climb of the node it stands on."""
-    climbing = f"steps = {span}"
-    onward = state.selectExpr("node AS top", "struct(top, steps, lowest) AS onward")
+def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Extend every unfinished climb by the climb of the node that it stands on."""
+    onward = state.selectExpr("node AS top", "struct(top, climbing, steps, lowest) AS onward")
     arrivals = (
-        state.where(climbing)
+        state.where("climbing")
         .groupBy(F.col("top").alias("node"))
         .agg(F.struct(F.count("*"), *(F.sum(m).alias(m) for m in measures)).alias("below"))
     )
-    return lookup(state.join(arrivals, "node", "left"), onward, "top", climbing).selectExpr(
+    return lookup(state.join(arrivals, "node", "left"), onward, "top", "climbing").selectExpr(
         "node",
         "coalesce(onward.top, top) AS top",
+        "onward.climbing IS TRUE AS climbing",
         "steps + zeroifnull(onward.steps) AS steps",
         "least(lowest, onward.lowest) AS lowest",
         *(f"{measure} + zeroifnull(below.{measure}) AS {measure}" for measure in measures),

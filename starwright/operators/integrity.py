@@ -39,7 +39,7 @@ def check_reference(
     Both sides are reduced to their distinct values before they meet.
     """
     uses = frame.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("uses"))
-    known = target.selectExpr(f"{target_column} AS value").distinct().selectExpr("*", "true AS known")
+    known = target.groupBy(F.col(target_column).alias("value")).agg(F.lit(True).alias("known"))
     orphan = "value IS NOT NULL AND known IS NULL"
     return uses.join(known, "value", "left").selectExpr(
         "zeroifnull(sum(uses)) AS row_count",

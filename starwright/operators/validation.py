@@ -21,9 +21,9 @@ REASONS = "reasons"
 
 
 class Validation:
-    """The rows of `frame`, judged by the `types` of its columns and by `required` columns.
+    """The rows of `frame`, checked against the `types` of its columns and its `required` columns.
 
-    Values are judged before they are converted, because a failed cast looks like a null.
+    Values are checked before they are converted, because a failed cast looks like a null.
     """
 
     def __init__(

@@ -24,7 +24,9 @@ class Vocabulary:
         self, names: Mapping[str, str], suffix_types: Mapping[str, ColumnType] = SUFFIX_TYPES
     ) -> None:
         self.names = MappingProxyType(dict(names))
-        self.types = MappingProxyType({name: type_of(name, suffix_types) for name in names.values()})
+        self.types = MappingProxyType(
+            {name: type_of(name, suffix_types) for name in names.values()}
+        )
 
     @classmethod
     def from_json(cls, path: str | Path) -> Vocabulary:
@@ -44,7 +46,7 @@ class Vocabulary:
         return keep_columns(frame, (name for name in frame.columns if name in self.types))
 
     def validate(self, frame: DataFrame, required: Collection[str] = ()) -> Validation:
-        """Judge every column that has a warehouse name, whether or not it is renamed yet."""
+        """Check every column that has a warehouse name, whether or not it is renamed yet."""
         stored_as = {column: self.warehouse_name(column) for column in frame.columns}
         types = {column: self.types[name] for column, name in stored_as.items() if name}
         return Validation(frame, types, required)

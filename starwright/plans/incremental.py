@@ -55,6 +55,7 @@ class Load:
         left open unless `link` is set.
         """
         table = self._model.table(name)
+        self.create(name)
         keyed = self._assign_keys(table, self._conform(table, sources))
         self._set_aside(table, keyed.rejected)
         self._append_linked(name, keyed.rows, self._model.links_from(name) if link else [])
@@ -139,12 +140,18 @@ class Load:
         return conform(self._model, table, reconciled)
 
     def _assign_keys(self, table: Table, conformed: DataFrame) -> KeyedTable:
-        self.create(table.name)
-        highest = self._change.read(table.name).agg(F.max(table.surrogate_key)).first()[0]
+        highest = self._highest_key(table)
         return assign_keys(
-            self._model, table, conformed, self._load_time, self._scratch, after=highest or 0
+            self._model, table, conformed, self._load_time, self._scratch, after=highest
         )
 
+    def _highest_key(self, table: Table) -> int:
+        """The highest key is at least the row count, so Parquet can skip nearly all the data."""
+        if not self._change.paths(table.name):
+            return 0
+        stored, key = self._change.read(table.name), F.col(table.surrogate_key)
+        return stored.where(key >= stored.count()).agg(F.max(key)).first()[0] or 0
+
     def _set_aside(self, table: Table, rejected: DataFrame) -> None:
         if self._strict:
             require_none_rejected(rejected, table.name)

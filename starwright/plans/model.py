@@ -117,7 +117,7 @@ class StarModel:
             _require_among([link.column], table.columns, table.name)
             _require_among([link.foreign_column], foreign.columns, foreign.name)
             if link_column(link.column) == table.surrogate_key:
-                raise ModelError(f"{table.surrogate_key} would be both key and link of {table.name}")
+                raise ModelError(f"{table.surrogate_key} is both key and link of {table.name}")
 
     @classmethod
     def from_json(cls, path: str | Path) -> StarModel:

@@ -170,7 +170,8 @@ FREQUENT_LINK_KEYS_SQL = union_of(
 REPEATED_KEYS_SQL = union_of(
     [
         f"""SELECT '{table}' AS table_name, {key} AS natural_key, count(*) AS row_count,
-                   count(DISTINCT t) AS distinct_rows, count(DISTINCT extracted_at) AS extract_count,
+                   count(DISTINCT t) AS distinct_rows,
+                   count(DISTINCT extracted_at) AS extract_count,
                    CASE WHEN distinct_rows = 1 THEN 'repeat'
                         WHEN distinct_rows > extract_count THEN 'clash' ELSE 'versions' END AS kind
             FROM {table} t WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
@@ -224,7 +225,8 @@ SITE_AGREEMENT_SQL = WITH_VIEWS + union_of(
     [
         f"""SELECT '{column}' AS column_name, count(*) FILTER (a = b) AS agreeing,
                    count(*) FILTER (a != b) AS conflicting,
-                   count(a) FILTER (b IS NULL) AS sales_only, count(b) FILTER (a IS NULL) AS crm_only,
+                   count(a) FILTER (b IS NULL) AS sales_only,
+                   count(b) FILTER (a IS NULL) AS crm_only,
                    count(*) FILTER (coalesce(a, b) IS NULL) AS neither, conflicting = 0 AS passed
             FROM (SELECT s.{column} AS a, c.{column} AS b FROM {_BOTH_SIDES})"""
         for column in SITE_COLUMNS
@@ -360,7 +362,8 @@ SELECT order_detail_code, quantity, count(*) AS return_count,
        coalesce(sum(return_quantity), 0)::BIGINT AS returned_quantity,
        coalesce(returned_quantity > quantity, false) AS over_returned,
        count(*) FILTER (return_day < order_day) AS early_returns
-FROM valid_returns JOIN lines USING (order_detail_code) LEFT JOIN current_orders USING (order_number)
+FROM valid_returns JOIN lines USING (order_detail_code)
+LEFT JOIN current_orders USING (order_number)
 GROUP BY order_detail_code, quantity HAVING over_returned OR early_returns > 0"""
 
 _HEADERS = """('PRODUCT_NUMBER,YEAR,MONTH,EXPECTED_VOLUME', 'sales_forecast'),

@@ -120,10 +120,8 @@ def number_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def convert(extract: str, column: str) -> DataFrame:
         own_suffix = suffix_of(warehouse_names(extract)[column])
-        spellings = extracts[extract].groupBy(F.col(column).alias("raw_value"))
-        validation = Validation(
-            spellings.agg(F.count("*").alias("occurrences")), {"raw_value": SUFFIX_TYPES[own_suffix]}
-        )
+        spellings = extracts[extract].groupBy(column).count().toDF("raw_value", "occurrences")
+        validation = Validation(spellings, {"raw_value": SUFFIX_TYPES[own_suffix]})
         value = F.when(validation.fits(), validation.converted("raw_value"))
         results = {
             f"as_{suffix}": (value if suffix == own_suffix else F.lit(None))

@@ -17,6 +17,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile's rank is off by at most the number of lines divided by this.
 QUANTILE_ACCURACY = 2000
 
+# Smaller amounts have at most 15 digits, all of which a double keeps.
+EXACT_AS_DOUBLE = 10**11
+
 
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank products by revenue: class A makes up its first 80%, B the next 15% and C the rest."""
@@ -32,7 +35,9 @@ def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     percent_before = (F.col("cumulative_revenue") - F.col("revenue")) * 100
     whole = F.lit(overall["revenue"])
     abc_class = (
-        F.when(percent_before < whole * 80, "A").when(percent_before < whole * 95, "B").otherwise("C")
+        F.when(percent_before < whole * 80, "A")
+        .when(percent_before < whole * 95, "B")
+        .otherwise("C")
     )
     return ranking.with_columns(
         {"place": ranking.row_number(), "cumulative_revenue": ranking.running_sum("revenue")}
@@ -63,7 +68,9 @@ def return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     returned = (
         lookup(returns, products, "product_number")
         .groupBy("product_line_code", "return_reason_code")
-        .agg(F.count("*").alias("return_count"), total("return_quantity").alias("returned_quantity"))
+        .agg(
+            F.count("*").alias("return_count"), total("return_quantity").alias("returned_quantity")
+        )
     )
     explained = lookup(returned, extracts.source("sales.return_reason"), "return_reason_code")
     return inner_join(explained, sold, "product_line_code").select(
@@ -80,22 +87,24 @@ def return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of line revenue per product line.
 
-    The sketch works on doubles, which cannot hold every amount. A second pass therefore replaces
-    each estimate by the exact revenue of the line that it stands for.
+    Each estimate is the revenue of a real line. The sketch works on doubles, so if an estimate is
+    too large for a double to pin down, a second pass fetches the amount that it stands for.
     """
     extracts = Extracts(spark, source_dir)
     lines = lookup(
         views.order_lines(extracts["order_details"]), views.products(extracts), "product_number"
     ).selectExpr("product_line_code", "revenue", "double(revenue) AS rough")
-    estimates = lines.groupBy("product_line_code").agg(
-        F.percentile_approx("rough", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
-    )
-    exact = (
-        F.expr(f"CAST(max(revenue) FILTER (WHERE rough = estimates[{i}]) AS {AMOUNT}) AS {name}")
-        for i, name in enumerate(QUANTILES)
-    )
-    return (
-        inner_join(lines, estimates, "product_line_code")
-        .groupBy("product_line_code")
-        .agg(F.count("*").alias("line_count"), *exact)
+    sketch = F.percentile_approx("rough", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("at")
+    estimates, seen = Scratch(spark).stage_measured(
+        lines.groupBy("product_line_code").agg(F.count("*").alias("line_count"), sketch),
+        too_large=F.expr(f"any(exists(at, value -> abs(value) >= {EXACT_AS_DOUBLE}))"),
     )
+    if seen["too_large"]:
+        exact = (f"max(revenue) FILTER (WHERE rough = at[{i}])" for i in range(len(QUANTILES)))
+        estimates = (
+            inner_join(lines, estimates, "product_line_code")
+            .groupBy("product_line_code", "line_count")
+            .agg(F.array(*map(F.expr, exact)).alias("at"))
+        )
+    amounts = (f"CAST(at[{i}] AS {AMOUNT}) AS {name}" for i, name in enumerate(QUANTILES))
+    return estimates.selectExpr("product_line_code", "line_count", *amounts)

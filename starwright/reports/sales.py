@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import month_index_of
 from starwright.functions.numbers import ratio, total
 from starwright.loads.tables import load_tables
+from starwright.operators.columns import union_all
 from starwright.operators.joins import lookup
 from starwright.operators.versions import latest
 from starwright.storage.warehouse import Snapshot
@@ -44,16 +45,13 @@ def sales_cube(star: Snapshot) -> DataFrame:
         )
     )
     sums = [total(name).alias(name) for name in ("line_count", "revenue")]
-    cells = lookup(sold, products, "SK_PRODUCT_id").groupBy("territory", "product_line").agg(*sums)
+    axes = ["territory", "product_line"]
+    cells = lookup(sold, products, "SK_PRODUCT_id").groupBy(*axes).agg(*sums)
     grain = F.expr("array('both', 'territory', 'product_line')[int(grouping_id())] AS grain")
-    subtotals = cells.groupingSets(
-        [["territory", "product_line"], ["territory"], ["product_line"]], "territory", "product_line"
-    ).agg(grain, *sums)
+    subtotals = cells.groupingSets([axes, ["territory"], ["product_line"]], *axes).agg(grain, *sums)
     # A grouping set gives no total for an empty star, and a plain aggregate does.
     overall = cells.agg(F.lit("total").alias("grain"), *sums)
-    return subtotals.unionByName(overall, allowMissingColumns=True).select(
-        "grain", "territory", "product_line", "line_count", "revenue"
-    )
+    return union_all([subtotals, overall], pad=True).select("grain", *axes, "line_count", "revenue")
 
 
 def monthly_product_line_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,13 +64,13 @@ def monthly_product_line_sales(spark: SparkSession, source_dir: str) -> DataFram
         .groupBy("product_number", F.trunc("order_day", "month").alias("month_start"))
         .agg(*sums)
     )
-    this_year = Window.partitionBy("product_line_code", F.year("month_start")).orderBy("month_start")
+    this_year = Window.partitionBy("product_line_code", F.year("month_start"))
     by_month = Window.partitionBy("product_line_code").orderBy(month_index_of("month_start"))
     return (
         lookup(per_product, views.products(extracts), "product_number")
         .groupBy("product_line_code", "month_start")
         .agg(*sums)
-        .withColumn("revenue_ytd", F.sum("revenue").over(this_year))
+        .withColumn("revenue_ytd", F.sum("revenue").over(this_year.orderBy("month_start")))
         .withColumn("revenue_year_before", F.sum("revenue").over(by_month.rangeBetween(-12, -12)))
     )
 

@@ -4,7 +4,8 @@ from starwright.wholesale.sql import WITH_VIEWS
 
 SALES_MART_SQL = f"""{WITH_VIEWS}
 SELECT order_detail_code, order_number, order_day, product_number, product_name,
-       n.label AS product_line, sales_staff_code, s.retailer_code, s.country_code, quantity, revenue,
+       n.label AS product_line, sales_staff_code, s.retailer_code, s.country_code,
+       quantity, revenue,
        (SELECT coalesce(sum(return_quantity), 0)::BIGINT FROM valid_returns r
         WHERE r.order_detail_code = l.order_detail_code) AS returned_quantity
 FROM lines l LEFT JOIN current_orders USING (order_number)
@@ -27,8 +28,8 @@ returned AS (
 FROM sold JOIN returned USING (order_number)"""
 
 SALES_CUBE_SQL = f"""{WITH_VIEWS}
-SELECT ['both', 'territory', 'product_line', 'total'][grouping(TERRITORY_name, PRODUCT_LINE_name) + 1]
-           AS grain,
+SELECT ['both', 'territory', 'product_line', 'total']
+           [grouping(TERRITORY_name, PRODUCT_LINE_name) + 1] AS grain,
        TERRITORY_name AS territory, PRODUCT_LINE_name AS product_line, count(*) AS line_count,
        coalesce(sum(QUANTITY_number * UNIT_SALE_PRICE_money), 0) AS revenue
 FROM (SELECT DISTINCT ON (ORDER_DETAIL_id) * FROM stored_Order_Details)
@@ -41,7 +42,8 @@ GROUP BY CUBE (TERRITORY_name, PRODUCT_LINE_name)"""
 MONTHLY_PRODUCT_LINE_SALES_SQL = f"""{WITH_VIEWS},
 months AS (
     SELECT product_line_code, date_trunc('month', order_day)::DATE AS month_start,
-           sum(revenue) AS revenue, coalesce(sum(quantity::INTEGER * (price - cost)), 0) AS gross_profit
+           sum(revenue) AS revenue,
+           coalesce(sum(quantity::INTEGER * (price - cost)), 0) AS gross_profit
     FROM dated_lines LEFT JOIN current_products USING (product_number) GROUP BY ALL)
 SELECT m.*, sum(m.revenue) OVER (PARTITION BY m.product_line_code, year(m.month_start)
                                  ORDER BY m.month_start) AS revenue_ytd,

@@ -55,14 +55,16 @@ def training_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shares of the survey answers, by year and number of courses taken in that year."""
     extracts = Extracts(spark, source_dir)
     person_year = ["year", "sales_staff_code"]
-    courses = extracts.source("staff.training").groupBy(*person_year).agg(
-        F.count_distinct("course_code").cast("int").alias("courses")
+    courses = (
+        extracts.source("staff.training")
+        .groupBy(*person_year)
+        .agg(F.count_distinct("course_code").cast("int").alias("courses"))
     )
     answers = extracts.source("staff.satisfaction").dropna().distinct()
     group = ["survey_year", "courses_taken"]
     counts = (
         lookup(answers, courses, person_year)
-        .selectExpr("year AS survey_year", "zeroifnull(courses) AS courses_taken", "satisfaction_type_code")
+        .selectExpr("*", "year AS survey_year", "zeroifnull(courses) AS courses_taken")
         .groupBy(*group, "satisfaction_type_code")
         .agg(F.count("*").alias("answer_count"))
     )

@@ -32,9 +32,10 @@ def inventory_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stock count: how many months it would last at the rate of the last three months."""
     extracts = Extracts(spark, source_dir)
     # A month's sales count towards that month and the two after it.
+    covered = F.expr(f"sequence(month_no, month_no + {COVER_MONTHS - 1})")
     recent_sales = (
         views.monthly_demand(extracts)
-        .withColumn("month_no", F.expr(f"explode(sequence(month_no, month_no + {COVER_MONTHS - 1}))"))
+        .withColumn("month_no", F.explode(covered))
         .groupBy(*_PRODUCT_MONTH)
         .agg(F.sum("quantity").alias("sold"))
     )

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build has more stages than the default cache holds, and would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -70,13 +70,14 @@ def split_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     width = len(fields)
     well_shaped = f"size(parts) = {width} OR (size(parts) = {width + 1} AND parts[{width}] = '')"
     data_lines = lines.where(f"line_text != '' AND NOT {_is_header(fields)}")
-    parts = computed_once(data_lines.selectExpr("struct(*) AS line", "split(line_text, ',') AS parts"))
-    values = parts.selectExpr(
+    parts = data_lines.selectExpr("struct(*) AS line", "split(line_text, ',') AS parts")
+    values = computed_once(parts).selectExpr(
         "line",
         *(f"{_unquoted(f'get(parts, {i})')} AS {quoted(name)}" for i, name in enumerate(fields)),
         f"IF({well_shaped}, NULL, '{WRONG_FIELD_COUNT}') AS {READ_FAULT}",
     )
-    return computed_once(null_missing(values, MISSING_TOKENS).selectExpr("line.*", "* EXCEPT (line)"))
+    parsed = null_missing(values, MISSING_TOKENS)
+    return computed_once(parsed.selectExpr("line.*", "* EXCEPT (line)"))
 
 
 def _is_header(fields: Sequence[str]) -> str:

@@ -11,7 +11,7 @@ from starwright.storage.warehouse import Snapshot, Transaction
 
 
 class Batch:
-    """Incoming rows, computed once, and the range of their non-null integer or text `key`."""
+    """Incoming rows, computed once, and the range of their `key`. A null key matches nothing."""
 
     def __init__(self, rows: DataFrame, key: str, scratch: Scratch) -> None:
         self.key = key

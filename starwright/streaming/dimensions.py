@@ -83,6 +83,6 @@ def _fold_stock(readings: DataFrame) -> DataFrame:
     in_order = ("inventory_year", "inventory_month", "file_name", "line_no", "inventory_count")
     return (
         readings.groupBy("product_number")
-        .agg(F.max(F.struct(*in_order)).alias("last"), F.sum("reading_count").alias("reading_count"))
-        .select("product_number", "last.*", "reading_count")
+        .agg(F.max(F.struct(*in_order)).alias("last"), F.sum("reading_count").alias("readings"))
+        .selectExpr("product_number", "last.*", "readings AS reading_count")
     )

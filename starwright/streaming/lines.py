@@ -4,10 +4,9 @@ from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.functions.numbers import total
-from starwright.operators.joins import lookup, matching
+from starwright.operators.joins import lookup
 from starwright.plans.build import StarBuild
 from starwright.plans.incremental import Load
 from starwright.plans.model import LOAD_TIME_COLUMN
@@ -105,12 +104,13 @@ def _match_batch(rows: DataFrame, change: Transaction, scratch: Scratch) -> None
     def affected(stored: DataFrame) -> DataFrame:
         return returns.find_in(stored).unionByName(lines.find_in(stored.where("NOT matched")))
 
-    to_price = returns.rows
+    unpriced = returns.rows
     if (stored := change.take_files(REFUND, affected)) is not None:
-        to_price = to_price.unionByName(stored.select(*to_price.columns)).distinct()
-    their_lines = matching(change.read(REFUNDABLE_LINE), to_price, code)
-    priced = lookup(to_price, their_lines, code, RETURN_WINDOW).selectExpr(
-        *to_price.columns,
+        unpriced = unpriced.unionByName(stored.select(*unpriced.columns)).distinct()
+    to_price = Batch(unpriced, code, scratch)
+    their_lines = to_price.find_in(change.read(REFUNDABLE_LINE))
+    priced = lookup(to_price.rows, their_lines, code, RETURN_WINDOW).selectExpr(
+        *unpriced.columns,
         "line_extracted_at IS NOT NULL AS matched",
         "product_number",
         f"CAST(return_quantity * unit_sale_price AS {AMOUNT}) AS refund",

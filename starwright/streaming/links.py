@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, matching
 from starwright.operators.versions import latest
 from starwright.storage.merge import Batch, merge
 from starwright.storage.scratch import Scratch
@@ -48,10 +48,11 @@ def _link_batch(rows: DataFrame, change: Transaction, scratch: Scratch) -> None:
         )
         return orders.find_in(stored).unionByName(outdated.drop("arrival"))
 
-    to_link = orders.rows
+    unlinked = orders.rows
     if (stored := change.take_files(BUYER_LINK, affected)) is not None:
-        to_link = _current(to_link.unionByName(stored.select(*to_link.columns)))
-    linked = lookup(to_link, change.read(BUYER_ARRIVAL), _BUYER).selectExpr(
+        unlinked = scratch.stage(_current(unlinked.unionByName(stored.select(*unlinked.columns))))
+    their_buyers = matching(change.read(BUYER_ARRIVAL), unlinked, _BUYER)
+    linked = lookup(unlinked, their_buyers, _BUYER).selectExpr(
         "*",
         f"""CASE WHEN {_BUYER} IS NULL THEN 'none'
                  WHEN contact_extracted_at IS NULL THEN 'unresolved'

@@ -15,7 +15,8 @@ REFUNDS_SQL = f"""{WITH_VIEWS}
 SELECT return_code, r.order_detail_code, return_quantity, l.extracted_at IS NOT NULL AS matched,
        product_number, (return_quantity * price)::DECIMAL(38,4) AS refund
 FROM valid_returns r LEFT JOIN lines l ON l.order_detail_code = r.order_detail_code
- AND r.extracted_at BETWEEN l.extracted_at - INTERVAL 60 DAY AND l.extracted_at + INTERVAL 180 DAY"""
+ AND r.extracted_at BETWEEN l.extracted_at - INTERVAL 60 DAY
+                        AND l.extracted_at + INTERVAL 180 DAY"""
 
 _PRODUCT_COLUMNS = [
     ("p.introduction_date", "PRODUCT_INTRODUCTION_DATE", "date"),
@@ -29,7 +30,7 @@ _PRODUCT_COLUMNS = [
 
 CURRENT_PRODUCTS_SQL = f"""
 SELECT DISTINCT ON (product_number) product_number AS PRODUCT_id,
-       {", ".join(f"{typed(c, suffix)} AS {name}_{suffix}" for c, name, suffix in _PRODUCT_COLUMNS)},
+       {", ".join(f"{typed(c, kind)} AS {name}_{kind}" for c, name, kind in _PRODUCT_COLUMNS)},
        product_type_code, extracted_at
 FROM product p WHERE {" AND ".join(fits(c, suffix) for c, _, suffix in _PRODUCT_COLUMNS)}
 ORDER BY product_number, extracted_at DESC"""
@@ -50,7 +51,8 @@ FROM readings WHERE feed = 'inventory_level'
 ORDER BY product, month_no DESC, file_name DESC, line_no DESC"""
 
 BUYER_LINKS_SQL = f"""{WITH_VIEWS}
-SELECT order_number, retailer_contact_code, extracted_at AS order_extracted_at, contact_extracted_at,
+SELECT order_number, retailer_contact_code, extracted_at AS order_extracted_at,
+       contact_extracted_at,
        CASE WHEN retailer_contact_code IS NULL THEN 'none'
             WHEN contact_extracted_at IS NULL THEN 'unresolved'
             WHEN contact_extracted_at > extracted_at THEN 'late' ELSE 'resolved' END AS link_state,

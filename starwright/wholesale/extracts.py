@@ -50,10 +50,11 @@ class Extracts:
         if table.part:
             marker, value = table.part
             rows = rows.where(F.col(marker) == value)
-        return rows.selectExpr(*(f"{held} AS {own}" for own, held in table.extract_columns().items()))
+        columns = table.extract_columns().items()
+        return rows.selectExpr(*(f"{held} AS {own}" for own, held in columns))
 
     def validate(self, name: str) -> Validation:
-        """A keyed extract, judged by the warehouse types of its columns."""
+        """A keyed extract, checked against the warehouse types of its columns."""
         return validate_extract(name, self[name])
 
     def report(self, names: Sequence[str], examine: Callable[[str], DataFrame]) -> DataFrame:
@@ -78,7 +79,7 @@ def warehouse_names(extract: str, vocabulary: Vocabulary = VOCABULARY) -> dict[s
 
 
 def validate_extract(extract: str, rows: DataFrame) -> Validation:
-    """Judge rows of a keyed extract: the key must be there, and every named column must fit."""
+    """Check rows of a keyed extract: the key must be there, and every named column must fit."""
     types = {column: VOCABULARY.types[name] for column, name in warehouse_names(extract).items()}
     return Validation(rows, types, [natural_key(extract)])
 

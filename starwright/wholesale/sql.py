@@ -4,7 +4,7 @@ Each package states its jobs' results in a module like this one, and the tests c
 `WITH_VIEWS` opens such a statement; DuckDB evaluates only the views that are used.
 """
 
-_TEXT_LIMITS = {"name": 80, "address": 80, "image": 60, "code": 40, "date": 30, "phone": 30, "char": 1}
+_TEXT_LIMITS = dict(name=80, address=80, image=60, code=40, date=30, phone=30, char=1)
 _NUMBER_TYPES = {
     "id": "BIGINT",
     "number": "INTEGER",

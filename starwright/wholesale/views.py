@@ -87,7 +87,7 @@ def products(extracts: Extracts) -> DataFrame:
 
 
 def validate_feed(csv_lines: DataFrame, feed: str) -> Validation:
-    """The lines of a feed, judged as well formed or not. Any field may be missing."""
+    """The lines of a feed, each well formed or not. Any field may be missing."""
     return VOCABULARY.validate(feed_fields(csv_lines, feed))
 
 

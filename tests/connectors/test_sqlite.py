@@ -23,7 +23,7 @@ def make_database(path, script):
 
 
 def test_values_survive_a_round_trip_and_the_files_stay_unchanged(spark, tmp_path):
-    schema = "n bigint, text string, x double, at timestamp_ntz, d decimal(19,4), day date, b binary"
+    schema = "n bigint, s string, x double, at timestamp_ntz, d decimal(19,4), day date, b binary"
     rows = [
         (2**63 - 1, "", 0.1, datetime(2024, 3, 10, 2, 30, 0, 1), Decimal("1.2346"), None, b"\x00"),
         (-(2**63), " O'Neil \"\U0001f600\"\n", float("inf"), None, None, date(1, 1, 1), None),
@@ -46,7 +46,10 @@ def test_ranges_cover_every_row_once_whatever_the_row_ids(spark, tmp_path):
     values = ", ".join(f"({key})" for key in keys)
     tables = {"sparse": "(k INTEGER PRIMARY KEY)", "dense": "(k INT)", "shadowed": "(rowid INT)"}
     tables["clustered"] = "(k INT PRIMARY KEY) WITHOUT ROWID"
-    script = "".join(f"CREATE TABLE {t} {c}; INSERT INTO {t} VALUES {values};" for t, c in tables.items())
+    script = "".join(
+        f"CREATE TABLE {table} {layout}; INSERT INTO {table} VALUES {values};"
+        for table, layout in tables.items()
+    )
     database = SqliteDatabase(spark, make_database(tmp_path / "x.db", script))
 
     assert database.read("dense", rows_per_task=3).rdd.getNumPartitions() == 3

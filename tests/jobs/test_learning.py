@@ -1,4 +1,4 @@
-"""The models, judged on data that they did not learn from."""
+"""The models, measured on data that they did not learn from."""
 
 import shutil
 
@@ -18,7 +18,8 @@ def folder(data_dir):
 
 
 def test_the_forecast_beats_the_twelve_month_average(spark, folder, warehouse):
-    forecast = demand.demand_forecast(spark, folder, target=warehouse.root.path).toArrow().to_pandas()
+    result = demand.demand_forecast(spark, folder, target=warehouse.root.path)
+    forecast = result.toArrow().to_pandas()
     truth = run_sql(sql.HELD_OUT_DEMAND_SQL, folder).to_pandas()
     both = truth.merge(forecast, on=["product_number", "month_start"])
     assert len(both) == len(truth) == len(forecast)
@@ -41,7 +42,8 @@ def test_return_risk_ranks_and_is_calibrated(spark, folder, warehouse):
     area = (ranks - returned * (returned + 1) / 2) / (returned * kept)
     assert area >= 0.65
     assert scores.return_probability.mean() == pytest.approx(scores.was_returned.mean(), rel=0.25)
-    assert warehouse.read(return_risk.QUALITY).first().area_under_roc == pytest.approx(area, abs=0.01)
+    reported = warehouse.read(return_risk.QUALITY).first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.01)
 
 
 def test_the_future_does_not_reach_the_models(spark, data_dir, tmp_path):

@@ -44,7 +44,8 @@ def test_job_matches_its_statement(spark, rough_dir, job):
 
 def test_key_counts_are_within_five_percent(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    estimates = {tuple(row[:3]): row[3] for row in profiles.key_count_estimates(spark, folder).collect()}
+    rows = profiles.key_count_estimates(spark, folder).collect()
+    estimates = {tuple(row[:3]): row.distinct_estimate for row in rows}
     exact = run_sql(sql.EXACT_KEY_COUNTS_SQL, folder).to_pylist()
     assert len(estimates) == len(exact)
     for *column, distinct in (row.values() for row in exact):

@@ -51,7 +51,8 @@ def test_quantiles_are_real_revenues_of_about_the_right_rank(spark, data_dir, ro
 
 def test_buyer_counts_are_within_five_percent(spark, data_dir, rough_dir):
     for folder in (rough_dir, str(data_dir / "sf0.1")):
-        estimates = {row.month_start: row for row in customers.active_buyers(spark, folder).collect()}
+        rows = customers.active_buyers(spark, folder).collect()
+        estimates = {row.month_start: row for row in rows}
         exact = run_sql(sql.EXACT_ACTIVE_BUYERS_SQL, folder).to_pylist()
         assert len(estimates) == len(exact)
         for month in exact:

@@ -29,7 +29,8 @@ def source_files(spark, rough_dir, tmp_path_factory):
     for name in DATABASE_TABLES:
         database, _, table = name.partition(".")
         table, rows = NAMES.get(name, table), extracts.source(name)
-        cells = rows.selectExpr(*(f"string({c})" if c == "extracted_at" else c for c in rows.columns))
+        as_stored = (f"string({c})" if c == "extracted_at" else c for c in rows.columns)
+        cells = rows.selectExpr(*as_stored)
         with closing(sqlite3.connect(folder / NAMES[database])) as connection, connection:
             connection.execute(f"CREATE TABLE {table} ({', '.join(rows.columns).upper()})")
             places = ", ".join("?" * len(rows.columns))

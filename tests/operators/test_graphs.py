@@ -53,7 +53,8 @@ def test_roots_depths_and_cycles(members, parents, scratch):
         beyond = parents[chain[-1]]
         if beyond in chain[:-1]:
             return node, None, None, "in_cycle" if beyond == node else "under_cycle"
-        return node, chain[-1], len(chain) - 1, "rooted" if beyond in (None, chain[-1]) else "broken"
+        status = "rooted" if beyond in (None, chain[-1]) else "broken"
+        return node, chain[-1], len(chain) - 1, status
 
     assert_rows(find_roots(members, scratch), map(describe, parents))
 

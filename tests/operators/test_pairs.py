@@ -36,7 +36,10 @@ def test_near_matches_miss_nothing(spark, max_edits, small_block):
         (code, chance.choice([1] * 20 + [2, None]), "".join(chance.choices(LETTERS, k=code % 25)))
         for code in range(100)
     ]
-    right = [(n, block, misspell(text, n % 5, chance)) for n, (_, block, text) in enumerate(left * 3)]
+    right = [
+        (code, block, misspell(text, code % 5, chance))
+        for code, (_, block, text) in enumerate(left * 3)
+    ]
     found = near_matches(
         frame(spark, "a int, block int, text string", [*left, (-1, 1, None)]),
         frame(spark, "b int, block int, text string", [*right, (-1, 1, None)]),

@@ -89,4 +89,5 @@ def test_merging_is_symmetric_and_a_table_merged_with_itself_is_unchanged(spark,
         for table in (one, other)
     )
     assert bag(reconcile(one, one, "code").merged()) == bag(one)
-    assert bag(reconcile(one, other, "code").merged()) == bag(reconcile(other, one, "code").merged())
+    forwards, backwards = reconcile(one, other, "code"), reconcile(other, one, "code")
+    assert bag(forwards.merged()) == bag(backwards.merged())

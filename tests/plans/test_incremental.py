@@ -62,10 +62,8 @@ def test_only_new_and_changed_rows_make_versions(spark, warehouse):
     for time, rows in [(MONDAY, {}), (TUESDAY, {"items": again}), (TUESDAY, {"items": again})]:
         with incremental_load(SHOP, warehouse, time) as load:
             load.append_changes("Item", sources(spark, **rows))
-    assert_rows(
-        warehouse.read("Item"),
-        [(1, MONDAY, 7, "ink"), (2, MONDAY, 8, "pen"), (3, TUESDAY, 8, "ink"), (4, TUESDAY, 9, "pen")],
-    )
+    first = [(1, MONDAY, 7, "ink"), (2, MONDAY, 8, "pen")]
+    assert_rows(warehouse.read("Item"), [*first, (3, TUESDAY, 8, "ink"), (4, TUESDAY, 9, "pen")])
     assert warehouse.read("rejected/Item").count() == 1
 
 
