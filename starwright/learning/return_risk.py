@@ -114,9 +114,11 @@ def _labelled_lines(extracts: Extracts) -> DataFrame:
         .distinct()
         .withColumn("returned", F.lit(True))
     )
-    lines = views.order_lines(extracts["order_details"]).join(returned, "order_detail_code", "left")
-    dated = lookup(lines, views.orders(extracts), "order_number").where("order_day IS NOT NULL")
-    return lookup(dated, views.products(extracts), "product_number").selectExpr(
+    details = extracts["order_details"]
+    lines = views.order_lines(details).join(returned, "order_detail_code", "left")
+    lines = lookup(lines, views.orders(extracts), "order_number", keys_like=details)
+    lines = lookup(lines, views.products(extracts), "product_number", keys_like=details)
+    return lines.where("order_day IS NOT NULL").selectExpr(
         "order_detail_code",
         "order_day",
         "returned IS NOT NULL AS was_returned",

@@ -83,7 +83,7 @@ def link_late_products(
     load_no = _load_number(load_times)
     products = warehouse.read("Product").select("SK_PRODUCT_id", load_no.alias("product_in"))
     lines = warehouse.read("Order_Details").withColumn("loaded_in", load_no)
-    return lookup(lines, products, "SK_PRODUCT_id").selectExpr(
+    return lookup(lines, products, "SK_PRODUCT_id", keys_like=lines).selectExpr(
         "SK_ORDER_DETAIL_id",
         "ORDER_DETAIL_id",
         "PRODUCT_id",

@@ -31,7 +31,8 @@ def order_retailer_star(
     sources = partial(read_table, spark, source_dir)
     StarBuild(StarModel.from_json(ORDER_STAR), sources, warehouse, load_time).run()
     retailers = warehouse.read("Retailer").drop("Timestamp", "RETAILER_id")
-    return lookup(warehouse.read("Orders").drop("Timestamp"), retailers, "SK_RETAILER_id")
+    orders = warehouse.read("Orders").drop("Timestamp")
+    return lookup(orders, retailers, "SK_RETAILER_id", keys_like=orders)
 
 
 def keyed_line_items(spark: SparkSession, source_dir: str) -> DataFrame:

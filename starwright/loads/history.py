@@ -49,10 +49,10 @@ def link_lines_as_of_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     Margins computed from this link use the production cost of the time. Versions that the
     dimension drops or rejects never come into force.
     """
-    extracts = Extracts(spark, source_dir)
+    extracts, scratch = Extracts(spark, source_dir), Scratch(spark)
     conformed = conform(WHOLESALE, PRODUCT, extracts.source)
     dimension = assign_keys(
-        WHOLESALE, PRODUCT, conformed, LOAD_TIME, Scratch(spark), carry=["extracted_at"]
+        WHOLESALE, PRODUCT, conformed, LOAD_TIME, scratch, carry=["extracted_at"]
     ).rows.selectExpr(
         "PRODUCT_id AS product_number",
         "extracted_at AS version_extracted_at",
@@ -63,10 +63,11 @@ def link_lines_as_of_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     versions = latest(dimension, ["product_number", "version_extracted_at"], "version")
     return as_of_lookup(
         views.order_lines(extracts["order_details"]),
-        lookup(versions, newest, "product_number"),
+        scratch.stage(lookup(versions, newest, "product_number", keys_like=dimension)),
         key="product_number",
         time="extracted_at",
         valid_from="version_extracted_at",
+        keys_like=extracts["order_details"],
     ).selectExpr(
         "order_detail_code",
         "product_number",

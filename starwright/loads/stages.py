@@ -78,7 +78,8 @@ def orders_without_derivable_columns(spark: SparkSession, source_dir: str) -> Da
 def orders_with_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order row with every row of its seller, keeping both sides of clashing columns."""
     extracts = Extracts(spark, source_dir)
-    return inner_join(extracts["order_header"], extracts["sales_staff"], "sales_staff_code")
+    headers = extracts["order_header"]
+    return inner_join(headers, extracts["sales_staff"], "sales_staff_code", keys_like=headers)
 
 
 def flattened_retailers(spark: SparkSession, source_dir: str) -> DataFrame:

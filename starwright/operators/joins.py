@@ -1,10 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-No side is broadcast by hint. Spark broadcasts a side whose size is below its threshold and
-shuffles the rest, and adaptive execution then splits a hot key over many tasks. It does so only
-if both sides come straight from a shuffle and nothing later relies on the join's partitioning;
-joining to a table that was just grouped by the same key silently defeats it. Null-safe equality
-shuffles on expressions of its own, which keeps that shape, so every join here uses it.
+No side is broadcast by hint: Spark broadcasts a side whose size is below its threshold. Beyond
+that, hot keys are handled in two ways.
+
+Adaptive execution splits a partition with many bytes, but only if both sides come straight from a
+shuffle and nothing later relies on the join's partitioning. Joining to a table that was just
+grouped by the same key silently defeats it. Null-safe equality shuffles on expressions of its own,
+which keeps the needed shape unless two such joins on one key follow each other directly.
+
+Similar rows compress so well that bytes understate them, so joins of large tables are also salted.
+For that, pass `keys_like`: a table that is cheap to scan and whose key column is distributed like
+the left side's, usually the stored table that the left side was made from.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,11 +25,15 @@ from starwright.operators.columns import (
     require_columns,
     require_distinct_names,
 )
+from starwright.operators.skew import SALT, hot_keys, salted
+from starwright.session import fits_broadcast
 
 Keys = str | Sequence[str]
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+def inner_join(
+    left: DataFrame, right: DataFrame, on: Keys, *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """One row per pair of rows with equal keys, where a null key equals a null key.
 
     The key appears once. Any other column that both sides have appears twice, ending in `_x`
@@ -33,14 +43,15 @@ def inner_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     clashing = set(left.columns).intersection(right.columns).difference(keys)
     left = rename_columns(left, {name: f"{name}_x" for name in clashing})
     right = rename_columns(right, {name: f"{name}_y" for name in clashing})
-    return _join(left, right, keys, "inner")
+    return _join(left, right, keys, "inner", keys_like=keys_like)
 
 
-def flatten(frame: DataFrame, lookups: Iterable[tuple[DataFrame, Keys]]) -> DataFrame:
-    """Inner-join a chain of lookups. A later key may come from an earlier lookup."""
+def flatten(frame: DataFrame, lookups: Iterable[tuple[DataFrame, str]]) -> DataFrame:
+    """Inner-join a chain of lookups to a source. A later key may come from an earlier lookup."""
+    flat = frame
     for table, on in lookups:
-        frame = inner_join(frame, table, on)
-    return frame
+        flat = inner_join(flat, table, on, keys_like=frame if on in frame.columns else None)
+    return flat
 
 
 def optional_join(
@@ -50,12 +61,20 @@ def optional_join(
     return _join(frame, table, key_list(on), "left", condition)
 
 
-def lookup(frame: DataFrame, table: DataFrame, on: Keys, condition: str = "true") -> DataFrame:
+def lookup(
+    frame: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    condition: str = "true",
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Add the columns of `table`, null where nothing matches. A null key matches nothing.
 
     At most one row of `table` may match a row by its key and the further SQL `condition`.
     """
-    return optional_join(frame, _filled(table, key_list(on)), on, condition)
+    keys = key_list(on)
+    return _join(frame, _filled(table, keys), keys, "left", condition, keys_like)
 
 
 def matching(frame: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
@@ -81,10 +100,19 @@ def _filled(table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: str = "true"
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    condition: str = "true",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     require_columns(left, keys, "the left side of the join")
     require_columns(right, keys, "the right side of the join")
+    if keys_like is not None and not fits_broadcast(right):
+        if pieces := hot_keys(keys_like, keys[0]):
+            left, right = salted(left, right, keys[0], pieces)
+            return _join(left, right, [*keys, SALT], how, condition).drop(SALT)
     twins = {key: f"_join_key_{place}" for place, key in enumerate(keys)}
     right = rename_columns(right, twins)
     require_distinct_names(left.columns + right.columns)

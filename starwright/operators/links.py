@@ -30,16 +30,24 @@ def is_unresolved(column: str) -> Column:
 
 
 def resolve_link(
-    frame: DataFrame, column: str, foreign: DataFrame, foreign_column: str, foreign_key: str
+    frame: DataFrame,
+    column: str,
+    foreign: DataFrame,
+    foreign_column: str,
+    foreign_key: str,
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Point every unresolved link of `column` to the newest `foreign` row with that value.
 
     Later versions get higher surrogate keys, so the newest is the one with the highest
-    `foreign_key`. No row is added or removed, and `foreign` may be `frame` itself.
+    `foreign_key`. No row is added or removed, and `foreign` may be `frame` itself. For
+    `keys_like`, see `joins`.
     """
     newest = foreign.groupBy(F.col(foreign_column).alias(column)).agg(
         F.max(foreign_key).alias(_TARGET)
     )
     link = link_column(column)
     resolved = F.coalesce(F.when(is_unresolved(column), F.col(_TARGET)), link)
-    return lookup(frame, newest, column).withColumn(link, resolved).drop(_TARGET)
+    with_target = lookup(frame, newest, column, keys_like=keys_like)
+    return with_target.withColumn(link, resolved).drop(_TARGET)

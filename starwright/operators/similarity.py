@@ -39,9 +39,12 @@ def near_matches(
     left_texts, right_texts = (
         side.select(*block, text).dropna().distinct() for side in (left, right)
     )
-    blocks = inner_join(
-        left_texts.groupBy(*block).count(), right_texts.groupBy(*block).count(), block
-    ).select(*block, (F.least("count_x", "count_y") > small_block).alias("_large"))
+    blocks = (
+        left_texts.groupBy(*block)
+        .agg(F.count("*").alias("_left"))
+        .join(right_texts.groupBy(*block).agg(F.count("*").alias("_right")), list(block))
+        .select(*block, (F.least("_left", "_right") > small_block).alias("_large"))
+    )
 
     shifts = product(range(-max_edits, max_edits + 1), repeat=max_edits)
     affordable = [growth for growth in shifts if sum(map(abs, growth)) <= max_edits]

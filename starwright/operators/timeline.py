@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import inner_join, lacking, lookup, matching
+from starwright.operators.joins import inner_join, lacking, lookup, matching, optional_join
 
 # Keys with more versions than this are matched by a sweep instead of by comparing intervals.
 FEW_VERSIONS = 32
 
 _DAY = "_day"
+_MOMENT = "_moment"
 
 
 def validity_periods(versions: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
@@ -63,47 +64,57 @@ def as_of_lookup(
     time: str,
     valid_from: str,
     few_versions: int = FEW_VERSIONS,
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each event the version of its key that was in force at its `time`, if any.
 
     `versions` holds one row per key and `valid_from`. An event is compared with at most
     `few_versions` intervals, in a single join. Keys with more versions get the same answer from a
-    sweep through time, whose cost does not depend on the product of the two sides.
+    sweep through time, whose cost does not depend on the product of the two sides. For
+    `keys_like`, see `joins`.
     """
-    crowded = versions.groupBy(key).count().where(F.col("count") > few_versions)
+    in_force = f"{valid_from} <= {time} AND (_until IS NULL OR {time} < _until)"
+    crowded = versions.groupBy(key).agg((F.count("*") > few_versions).alias("_crowded"))
+    crowded = crowded.where("_crowded")
     if crowded.isEmpty():
-        return _match_intervals(events, versions, key, time, valid_from)
-    quiet = lacking(events, crowded, key), lacking(versions, crowded, key)
-    busy = matching(events, crowded, key), matching(versions, crowded, key)
-    return _match_intervals(*quiet, key, time, valid_from).unionByName(
-        _match_by_sweep(*busy, key, time, valid_from)
+        intervals = _intervals(versions, key, valid_from)
+        return lookup(events, intervals, key, in_force, keys_like=keys_like).drop("_until")
+
+    # Events of crowded keys also join on their own time, which finds the sweep's one answer.
+    marked = (
+        lookup(events, crowded, key, keys_like=keys_like)
+        .withColumn(_MOMENT, F.when(F.col("_crowded"), F.col(time)))
+        .drop("_crowded")
+    )
+    answers = _intervals(lacking(versions, crowded, key), key, valid_from).unionByName(
+        _sweep(marked.select(key, _MOMENT), matching(versions, crowded, key), key, valid_from),
+        allowMissingColumns=True,
     )
+    matched = optional_join(marked, answers.dropna(subset=key), [key, _MOMENT], in_force)
+    return matched.drop("_until", _MOMENT)
 
 
-def _match_intervals(
-    events: DataFrame, versions: DataFrame, key: str, time: str, valid_from: str
-) -> DataFrame:
+def _intervals(versions: DataFrame, key: str, valid_from: str) -> DataFrame:
     until = F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from))
-    in_force = f"{valid_from} <= {time} AND (_until IS NULL OR {time} < _until)"
-    return lookup(events, versions.withColumn("_until", until), key, in_force).drop("_until")
+    return versions.withColumn("_until", until)
 
 
-def _match_by_sweep(
-    events: DataFrame, versions: DataFrame, key: str, time: str, valid_from: str
-) -> DataFrame:
-    starts = versions.select(key, F.col(valid_from).alias(time), valid_from)
+def _sweep(asked: DataFrame, versions: DataFrame, key: str, valid_from: str) -> DataFrame:
+    """The version in force at each distinct moment that is `asked` about."""
+    starts = versions.select(key, F.col(valid_from).alias(_MOMENT), valid_from)
     moments = (
-        starts.unionByName(events.select(key, time), allowMissingColumns=True)
-        .groupBy(key, time)
+        starts.unionByName(asked.dropna(), allowMissingColumns=True)
+        .groupBy(key, _MOMENT)
         .agg(F.max(valid_from).alias("_start"))
-        .withColumn(_DAY, F.to_date(time))
+        .withColumn(_DAY, F.to_date(_MOMENT))
     )
     earlier_days = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    start_today = F.max("_start").over(Window.partitionBy(key, _DAY).orderBy(time))
-    in_force = _with_day_context(
+    start_today = F.max("_start").over(Window.partitionBy(key, _DAY).orderBy(_MOMENT))
+    latest_starts = _with_day_context(
         moments, key, _start_before=F.max(F.max("_start")).over(earlier_days)
-    ).select(key, time, F.coalesce(start_today, "_start_before").alias(valid_from))
-    return lookup(events, lookup(in_force, versions, [key, valid_from]), [key, time])
+    ).select(key, _MOMENT, F.coalesce(start_today, "_start_before").alias(valid_from))
+    return inner_join(latest_starts, versions, [key, valid_from])
 
 
 def _with_day_context(rows: DataFrame, key: str, **context: Column) -> DataFrame:

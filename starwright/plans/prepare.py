@@ -163,9 +163,10 @@ def resolve_links(
     model: StarModel, rows: DataFrame, links: Iterable[Link], keyed: Sources
 ) -> DataFrame:
     """Resolve the given links of `rows` against the tables that `keyed` supplies."""
+    linked = rows
     for link in links:
-        foreign_key = model.table(link.foreign_table).surrogate_key
-        rows = resolve_link(
-            rows, link.column, keyed(link.foreign_table), link.foreign_column, foreign_key
+        foreign, key = keyed(link.foreign_table), model.table(link.foreign_table).surrogate_key
+        linked = resolve_link(
+            linked, link.column, foreign, link.foreign_column, key, keys_like=rows
         )
-    return rows
+    return linked

@@ -59,9 +59,10 @@ def underivable_order_columns(spark: SparkSession, source_dir: str) -> DataFrame
     sellers = views.current(extracts, "sales_staff").selectExpr(
         "sales_staff_code", "sales_branch_code AS seller_branch"
     )
-    orders = lookup(views.orders(extracts), buyers, "retailer_contact_code")
+    headers = extracts["order_header"]
+    orders = lookup(views.orders(extracts), buyers, "retailer_contact_code", keys_like=headers)
     return (
-        lookup(orders, sellers, "sales_staff_code")
+        lookup(orders, sellers, "sales_staff_code", keys_like=headers)
         .selectExpr(
             "order_number",
             """stack(2, 'retailer_site_code', retailer_site_code, buyer_site,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import readable_date
 from starwright.functions.numbers import total
-from starwright.operators.joins import inner_join, lookup, matching
+from starwright.operators.joins import inner_join, lookup
 from starwright.wholesale import views
 from starwright.wholesale.extracts import Extracts
 
@@ -16,11 +16,12 @@ def return_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     returns = views.returns(extracts["returned_item"]).select(
         "order_detail_code", "return_quantity", readable_date("return_date").alias("return_day")
     )
-    # Few lines come back, so the others are left out before repeats are removed.
-    returned = matching(extracts["order_details"], extracts["returned_item"], "order_detail_code")
-    lines = lookup(views.order_lines(returned), views.orders(extracts), "order_number")
+    # Few lines come back, so the others are left out before their orders are looked up.
+    codes = extracts["returned_item"].select("order_detail_code").distinct()
+    returned = views.order_lines(extracts["order_details"]).join(codes, "order_detail_code", "semi")
+    lines = lookup(returned, views.orders(extracts), "order_number")
     return (
-        inner_join(returns, lines, "order_detail_code")
+        inner_join(returns, lines, "order_detail_code", keys_like=extracts["returned_item"])
         .groupBy("order_detail_code", F.col("quantity").cast("bigint").alias("quantity"))
         .agg(
             F.count("*").alias("return_count"),

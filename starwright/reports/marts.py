@@ -30,8 +30,9 @@ def sales_mart(
     extracts = Extracts(spark, source_dir)
     line_names = extracts.source("sales.product_line")
     products = lookup(views.products(extracts), line_names, "product_line_code")
-    lines = lookup(_lines_with_returns(extracts), views.located_orders(extracts), "order_number")
-    mart = lookup(lines, products, "product_number").selectExpr(
+    orders, details = views.located_orders(extracts), extracts["order_details"]
+    lines = lookup(_lines_with_returns(extracts), orders, "order_number", keys_like=details)
+    mart = lookup(lines, products, "product_number", keys_like=details).selectExpr(
         "order_detail_code",
         "order_number",
         "order_day",

@@ -64,13 +64,22 @@ def return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("product_line_code")
         .agg(total("quantity").alias("sold_quantity"))
     )
-    returns = inner_join(views.returns(extracts["returned_item"]), lines, "order_detail_code")
+    sums = [total(name).alias(name) for name in ("return_count", "returned_quantity")]
+    per_line = (
+        views.returns(extracts["returned_item"])
+        .selectExpr("*", "1 AS return_count", "return_quantity AS returned_quantity")
+        .groupBy("order_detail_code", "return_reason_code")
+        .agg(*sums)
+    )
+    per_reason = (
+        inner_join(per_line, lines, "order_detail_code")
+        .groupBy("product_number", "return_reason_code")
+        .agg(*sums)
+    )
     returned = (
-        lookup(returns, products, "product_number")
+        lookup(per_reason, products, "product_number")
         .groupBy("product_line_code", "return_reason_code")
-        .agg(
-            F.count("*").alias("return_count"), total("return_quantity").alias("returned_quantity")
-        )
+        .agg(*sums)
     )
     explained = lookup(returned, extracts.source("sales.return_reason"), "return_reason_code")
     return inner_join(explained, sold, "product_line_code").select(
@@ -91,8 +100,9 @@ def line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     too large for a double to pin down, a second pass fetches the amount that it stands for.
     """
     extracts = Extracts(spark, source_dir)
+    details = extracts["order_details"]
     lines = lookup(
-        views.order_lines(extracts["order_details"]), views.products(extracts), "product_number"
+        views.order_lines(details), views.products(extracts), "product_number", keys_like=details
     ).selectExpr("product_line_code", "revenue", "double(revenue) AS rough")
     sketch = F.percentile_approx("rough", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("at")
     estimates, seen = Scratch(spark).stage_measured(

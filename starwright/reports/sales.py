@@ -30,14 +30,16 @@ def sales_cube(star: Snapshot) -> DataFrame:
 
     `grain` tells a name that is summed over from one that is unknown; both are null.
     """
-    lines = latest(star.read("Order_Details"), "ORDER_DETAIL_id", "SK_ORDER_DETAIL_id")
-    orders = latest(star.read("Orders"), "ORDER_TABLE_id", "SK_ORDER_TABLE_id")
+    details, headers = star.read("Order_Details"), star.read("Orders")
+    lines = latest(details, "ORDER_DETAIL_id", "SK_ORDER_DETAIL_id")
+    orders = latest(headers, "ORDER_TABLE_id", "SK_ORDER_TABLE_id")
     staff = star.read("Sales_Staff").selectExpr("SK_SALES_STAFF_id", "TERRITORY_name AS territory")
     products = star.read("Product").selectExpr("SK_PRODUCT_id", "PRODUCT_LINE_name AS product_line")
-    territories = lookup(orders, staff, "SK_SALES_STAFF_id").select("ORDER_TABLE_id", "territory")
+    orders = lookup(orders, staff, "SK_SALES_STAFF_id", keys_like=headers)
+    territories = orders.select("ORDER_TABLE_id", "territory")
 
     sold = (
-        lookup(lines, territories, "ORDER_TABLE_id")
+        lookup(lines, territories, "ORDER_TABLE_id", keys_like=details)
         .groupBy("territory", "SK_PRODUCT_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -49,6 +49,13 @@ def input_bytes(frame: DataFrame) -> int | None:
     return size if size < UNKNOWN_SIZE else None
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether all that a frame reads is below the session's broadcast threshold."""
+    size = input_bytes(frame)
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return size is not None and size <= settings.autoBroadcastJoinThreshold()
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -60,8 +60,10 @@ def daily_sales(spark: SparkSession, source_dir: str, **options: Any) -> DataFra
         lines = views.order_lines(rows).selectExpr(
             "order_detail_code", "order_number", "1L AS line_count", "quantity", "revenue"
         )
-        new_lines = Batch(lines, "order_detail_code", scratch).unseen(change, COUNTED_LINE)
-        additions = lookup(new_lines, orders, "order_number").select(*group, *sums)
+        batch = Batch(lines, "order_detail_code", scratch)
+        new_lines = batch.unseen(change, COUNTED_LINE)
+        dated = lookup(new_lines, orders, "order_number", keys_like=batch.rows)
+        additions = dated.select(*group, *sums)
         if DAILY_SALES in change:
             additions = additions.unionByName(change.read(DAILY_SALES))
         totals = additions.groupBy(*group).agg(*(total(name).alias(name) for name in sums))
@@ -108,8 +110,9 @@ def _match_batch(rows: DataFrame, change: Transaction, scratch: Scratch) -> None
     if (stored := change.take_files(REFUND, affected)) is not None:
         unpriced = unpriced.unionByName(stored.select(*unpriced.columns)).distinct()
     to_price = Batch(unpriced, code, scratch)
-    their_lines = to_price.find_in(change.read(REFUNDABLE_LINE))
-    priced = lookup(to_price.rows, their_lines, code, RETURN_WINDOW).selectExpr(
+    their_lines = scratch.stage(to_price.find_in(change.read(REFUNDABLE_LINE)))
+    paired = lookup(to_price.rows, their_lines, code, RETURN_WINDOW, keys_like=to_price.rows)
+    priced = paired.selectExpr(
         *unpriced.columns,
         "line_extracted_at IS NOT NULL AS matched",
         "product_number",

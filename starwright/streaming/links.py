@@ -51,8 +51,8 @@ def _link_batch(rows: DataFrame, change: Transaction, scratch: Scratch) -> None:
     unlinked = orders.rows
     if (stored := change.take_files(BUYER_LINK, affected)) is not None:
         unlinked = scratch.stage(_current(unlinked.unionByName(stored.select(*unlinked.columns))))
-    their_buyers = matching(change.read(BUYER_ARRIVAL), unlinked, _BUYER)
-    linked = lookup(unlinked, their_buyers, _BUYER).selectExpr(
+    their_buyers = scratch.stage(matching(change.read(BUYER_ARRIVAL), unlinked, _BUYER))
+    linked = lookup(unlinked, their_buyers, _BUYER, keys_like=unlinked).selectExpr(
         "*",
         f"""CASE WHEN {_BUYER} IS NULL THEN 'none'
                  WHEN contact_extracted_at IS NULL THEN 'unresolved'

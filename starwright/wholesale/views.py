@@ -58,14 +58,16 @@ def sites(extracts: Extracts) -> DataFrame:
 def located_orders(extracts: Extracts) -> DataFrame:
     """`orders` with the `retailer_code` and `country_code` of their site, null if unknown."""
     places = sites(extracts).select("retailer_site_code", "retailer_code", "country_code")
-    return lookup(orders(extracts), places, "retailer_site_code")
+    headers = extracts["order_header"]
+    return lookup(orders(extracts), places, "retailer_site_code", keys_like=headers)
 
 
 def dated_lines(extracts: Extracts, headers: DataFrame | None = None) -> DataFrame:
     """The order lines that have a day, with the columns of `headers`, by default `orders`."""
     headers = orders(extracts) if headers is None else headers
-    lines = order_lines(extracts["order_details"])
-    return lookup(lines, headers, "order_number").where("order_day IS NOT NULL")
+    details = extracts["order_details"]
+    lines = lookup(order_lines(details), headers, "order_number", keys_like=details)
+    return lines.where("order_day IS NOT NULL")
 
 
 def monthly_demand(extracts: Extracts) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starwright.errors import DuplicateColumnError, MissingColumnError
 from starwright.operators.joins import flatten, inner_join, lacking, lookup, matching
 from starwright.operators.links import is_unresolved, open_link, resolve_link
+from starwright.operators.skew import SALT, hot_keys
 from tests.support import assert_rows, bag, configured, executed_plan, frame
 
 
@@ -77,3 +78,26 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, many_ta
     }
     with configured(spark, small_scale):
         assert "skew=true" in executed_plan(join(facts, table, "key").groupBy("key").sum())
+
+
+@pytest.fixture
+def copies(spark):
+    """A third of the rows are copies with key 1, and a sixth are copies without a key."""
+    key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 != 1 THEN id % 6000 END AS key"
+    return spark.range(0, 90_000, 1, 32).selectExpr(key)
+
+
+@pytest.mark.parametrize("join", [inner_join, lookup])
+def test_salting_spreads_copies_and_changes_no_result(spark, many_tasks, copies, join):
+    table = frame(spark, "key bigint, label int", [(key, 0) for key in [None, *range(5000)]])
+    assert hot_keys(copies, "key").keys() == {1, None}
+
+    joined = join(copies, table, "key", keys_like=copies)
+    assert bag(joined) == bag(join(copies, table, "key"))
+    per_task = bag(joined.select("key", F.spark_partition_id()))
+    assert max(per_task.values()) < 15_000
+
+
+def test_a_table_that_is_broadcast_needs_no_salt(spark, copies):
+    table = frame(spark, "key bigint, label int", [(1, 0)])
+    assert SALT not in executed_plan(lookup(copies, table, "key", keys_like=copies))
