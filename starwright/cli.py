@@ -67,7 +67,9 @@ def _build(options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.target)
     with Scratch(spark) as scratch:
         sources = _sources(spark, options, scratch)
-        build = StarBuild(model, sources, warehouse, options.load_time, options.strict)
+        build = StarBuild(
+            model, sources, warehouse, options.load_time, options.strict, options.only
+        )
         if options.build_id:
             build.run_resumably(options.build_id)
         else:
@@ -81,8 +83,8 @@ def _deliver(options: argparse.Namespace) -> None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     database = JdbcDatabase(spark, options.url, properties, options.connections)
     stored = Warehouse(spark, options.target).snapshot()
-    for table in model.tables:
-        database.deliver(model, table.name, stored.read(table.name))
+    for name in options.only or [table.name for table in model.tables]:
+        database.deliver(model, name, stored.read(name))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -112,8 +114,7 @@ def _list_obsolete(options: argparse.Namespace) -> None:
 
 
 def _model(options: argparse.Namespace) -> StarModel:
-    model = StarModel.from_json(options.model) if options.model else WHOLESALE
-    return model.only(*options.only) if options.only else model
+    return StarModel.from_json(options.model) if options.model else WHOLESALE
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace, scratch: Scratch) -> Sources:
@@ -162,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (build, deliver):
         command.add_argument("--model", type=Path, help="JSON model (default: the wholesale star)")
-        command.add_argument("--only", nargs="+", metavar="TABLE", help="these and linked tables")
+        command.add_argument("--only", nargs="+", default=[], help="tables to take (default: all)")
 
     run = add("run", _run, "run one load, audit, report, stream or model")
     run.add_argument("job", help="a name from `starwright jobs`")

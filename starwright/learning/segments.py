@@ -30,13 +30,12 @@ def retailer_segments(
         .agg(
             F.count("*").alias("order_count"),
             F.sum("revenue").alias("revenue"),
-            F.max("order_day").alias("last_day"),
+            F.unix_date(F.max("order_day")).alias("last_day"),
         ),
         last_day=F.max("last_day"),
     )
-    retailers = totals.withColumn(
-        "recency_days", F.datediff(F.lit(overall["last_day"]).cast("date"), "last_day")
-    ).drop("last_day")
+    recency = F.lit(overall["last_day"]) - F.col("last_day")
+    retailers = totals.withColumn("recency_days", recency).drop("last_day")
     if overall["last_day"] is None:
         return retailers.withColumn("segment", F.lit(0))
 

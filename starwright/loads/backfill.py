@@ -2,20 +2,22 @@
 
 Each load brings the rows extracted since the one before and is published before the next begins.
 Unlike a full rebuild, this keeps a link on the version that was the newest when it was resolved.
+Each job takes the keyword arguments of `backfill`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import wall_clock
 from starwright.operators.joins import lookup
-from starwright.plans.incremental import incremental_load
-from starwright.plans.model import LOAD_TIME_COLUMN, StarModel, Table
-from starwright.storage.warehouse import Warehouse
+from starwright.plans.incremental import Load, incremental_load
+from starwright.plans.model import LOAD_TIME_COLUMN, Sources, StarModel, Table
+from starwright.storage.warehouse import Snapshot, Warehouse
 from starwright.wholesale.extracts import Extracts
 from starwright.wholesale.model import MANAGER_LINK, WHOLESALE
 from starwright.wholesale.schedule import LOAD_TIMES, split_into_loads
@@ -46,43 +48,53 @@ HISTORIES = StarModel(
 )
 
 
-def append_order_details(
-    spark: SparkSession,
-    source_dir: str,
+def backfill(
+    name: str,
+    model: StarModel,
+    extracts: Extracts,
+    steps: Callable[[Load, Sources], None],
     *,
     target: str | None = None,
     load_times: Sequence[datetime] = LOAD_TIMES,
-) -> DataFrame:
+    strict: bool = False,
+) -> Snapshot:
+    """Run `steps` once per load time. Loads that the named backfill has published are skipped."""
+    warehouse, note = Warehouse(extracts.spark, target), f"backfill/{name}"
+    for load_time, sources in split_into_loads(extracts.source, load_times):
+        if load_time.isoformat() > warehouse.snapshot().notes.get(note, ""):
+            with incremental_load(model, warehouse, load_time, strict=strict) as load:
+                steps(load, sources)
+                load.change.notes[note] = load_time.isoformat()
+    return warehouse.snapshot()
+
+
+def append_order_details(spark: SparkSession, source_dir: str, **options: Any) -> DataFrame:
     """Append order lines load by load. Keys continue, earlier rows stay, and links stay open."""
-    warehouse = Warehouse(spark, target)
-    for load_time, sources in split_into_loads(Extracts(spark, source_dir).source, load_times):
-        with incremental_load(WHOLESALE, warehouse, load_time) as load:
-            load.create("Order_Details")
-            load.append("Order_Details", sources)
-    return warehouse.read("Order_Details")
 
+    def steps(load: Load, sources: Sources) -> None:
+        load.create("Order_Details")
+        load.append("Order_Details", sources)
 
-def link_late_products(
-    spark: SparkSession,
-    source_dir: str,
-    *,
-    target: str | None = None,
-    load_times: Sequence[datetime] = LOAD_TIMES,
-) -> DataFrame:
+    stored = backfill("order_lines", WHOLESALE, Extracts(spark, source_dir), steps, **options)
+    return stored.read("Order_Details")
+
+
+def link_late_products(spark: SparkSession, source_dir: str, **options: Any) -> DataFrame:
     """Append products and order lines, and after each load link the lines whose product has come.
 
     Returns each line's keys, the load that brought it and the load that resolved its link.
     """
-    warehouse = Warehouse(spark, target)
-    for load_time, sources in split_into_loads(Extracts(spark, source_dir).source, load_times):
-        with incremental_load(WHOLESALE, warehouse, load_time) as load:
-            load.append("Product", sources)
-            load.relink()
-            load.append("Order_Details", sources, link=True)
-
-    load_no = _load_number(load_times)
-    products = warehouse.read("Product").select("SK_PRODUCT_id", load_no.alias("product_in"))
-    lines = warehouse.read("Order_Details").withColumn("loaded_in", load_no)
+
+    def steps(load: Load, sources: Sources) -> None:
+        load.append("Product", sources)
+        load.relink()
+        load.append("Order_Details", sources, link=True)
+
+    stored = backfill("linked_lines", WHOLESALE, Extracts(spark, source_dir), steps, **options)
+    times = F.array(*map(wall_clock, options.get("load_times", LOAD_TIMES)))
+    load_no = F.array_position(times, F.col(LOAD_TIME_COLUMN)).cast("int")
+    products = stored.read("Product").select("SK_PRODUCT_id", load_no.alias("product_in"))
+    lines = stored.read("Order_Details").withColumn("loaded_in", load_no)
     return lookup(lines, products, "SK_PRODUCT_id", keys_like=lines).selectExpr(
         "SK_ORDER_DETAIL_id",
         "ORDER_DETAIL_id",
@@ -93,42 +105,26 @@ def link_late_products(
     )
 
 
-def link_managers(
-    spark: SparkSession,
-    source_dir: str,
-    *,
-    target: str | None = None,
-    load_times: Sequence[datetime] = LOAD_TIMES,
-) -> DataFrame:
+def link_managers(spark: SparkSession, source_dir: str, **options: Any) -> DataFrame:
     """Append all staff versions, and after each load link them to managers in the same table."""
-    warehouse = Warehouse(spark, target)
-    for load_time, sources in split_into_loads(Extracts(spark, source_dir).source, load_times):
-        with incremental_load(HISTORIES, warehouse, load_time) as load:
-            load.append(REPORTING_LINE.name, sources)
-            load.relink()
-    return warehouse.read(REPORTING_LINE.name)
 
+    def steps(load: Load, sources: Sources) -> None:
+        load.append(REPORTING_LINE.name, sources)
+        load.relink()
 
-def append_retailer_changes(
-    spark: SparkSession,
-    source_dir: str,
-    *,
-    target: str | None = None,
-    load_times: Sequence[datetime] = LOAD_TIMES,
-) -> DataFrame:
+    stored = backfill("managers", HISTORIES, Extracts(spark, source_dir), steps, **options)
+    return stored.read(REPORTING_LINE.name)
+
+
+def append_retailer_changes(spark: SparkSession, source_dir: str, **options: Any) -> DataFrame:
     """Append only new and changed retailers, and mark the newest version of each as current."""
-    warehouse = Warehouse(spark, target)
-    for load_time, sources in split_into_loads(Extracts(spark, source_dir).source, load_times):
-        with incremental_load(HISTORIES, warehouse, load_time) as load:
-            load.append_changes(RETAILER_VERSION.name, sources)
 
-    versions = warehouse.read(RETAILER_VERSION.name)
+    def steps(load: Load, sources: Sources) -> None:
+        load.append_changes(RETAILER_VERSION.name, sources)
+
+    stored = backfill("retailers", HISTORIES, Extracts(spark, source_dir), steps, **options)
+    versions = stored.read(RETAILER_VERSION.name)
     newest = versions.groupBy("RETAILER_id").agg(F.max("SK_RETAILER_id").alias("newest"))
     return lookup(versions, newest, "RETAILER_id").selectExpr(
         *versions.columns, "SK_RETAILER_id = newest AS is_current"
     )
-
-
-def _load_number(load_times: Sequence[datetime]) -> Column:
-    times = F.array(*map(wall_clock, load_times))
-    return F.array_position(times, F.col(LOAD_TIME_COLUMN)).cast("int")

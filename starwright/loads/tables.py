@@ -19,10 +19,9 @@ def load_tables(
     load_time: datetime = LOAD_TIME,
     strict: bool = False,
 ) -> Snapshot:
-    """Replace the named tables, or all, together with the dimensions that they link to."""
+    """Replace the named tables, or all, and whatever it takes to keep the stored links right."""
     warehouse = Warehouse(extracts.spark, target)
-    model = WHOLESALE.only(*names) if names else WHOLESALE
-    StarBuild(model, extracts.source, warehouse, load_time, strict).run()
+    StarBuild(WHOLESALE, extracts.source, warehouse, load_time, strict, names).run()
     return warehouse.snapshot()
 
 

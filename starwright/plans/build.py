@@ -1,7 +1,7 @@
 """Rebuilding a star schema in full."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -31,7 +31,8 @@ class StarBuild:
 
     Every table passes its checks and gets its keys before the first one is written, so the order
     of tables does not matter. Conflicting keys and rejected rows are stored beside the tables;
-    with `strict`, either of them stops the build instead.
+    with `strict`, either of them stops the build instead. `only` restricts the build to some
+    tables and whatever `StarModel.rebuilt_with` adds to them.
     """
 
     model: StarModel
@@ -39,10 +40,11 @@ class StarBuild:
     warehouse: Warehouse
     load_time: datetime
     strict: bool = False
+    only: Collection[str] = ()
 
     def run(self) -> None:
         """Replace all tables together. If anything fails, the warehouse stays as it was."""
-        spark, tables = self.warehouse.spark, self.model.tables
+        spark, tables = self.warehouse.spark, self._tables()
         with Scratch(spark) as scratch:
             reconciled, keyed = self._prepare(tables, scratch)
             with self.warehouse.transaction() as change:
@@ -55,9 +57,10 @@ class StarBuild:
         Each table is published together with a note that names the build. Run again with the same
         `build_id` and sources, the build leaves those tables alone and links the others to their
         stored keys. Files that were written but not published never become part of a table.
+        Until the build is finished, older facts may stand beside newer dimensions.
         """
         spark, notes = self.warehouse.spark, self.warehouse.snapshot().notes
-        pending = [table for table in self.model.tables if notes.get(_note(table)) != build_id]
+        pending = [table for table in self._tables() if notes.get(_note(table)) != build_id]
         with Scratch(spark) as scratch:
             reconciled, keyed = self._prepare(pending, scratch)
             with self.warehouse.transaction() as change:
@@ -71,6 +74,11 @@ class StarBuild:
             run_concurrently(spark, publish, [table for table in pending if table.dimension])
             run_concurrently(spark, publish, [table for table in pending if not table.dimension])
 
+    def _tables(self) -> Sequence[Table]:
+        if not self.only:
+            return self.model.tables
+        return self.model.rebuilt_with(self.only, self.warehouse.snapshot())
+
     def _prepare(
         self, tables: Sequence[Table], scratch: Scratch
     ) -> tuple[ReconciledSources, dict[str, KeyedTable]]:

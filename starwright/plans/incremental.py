@@ -39,14 +39,14 @@ class Load:
         strict: bool = False,
     ) -> None:
         self._model = model
-        self._change = change
+        self.change = change
         self._load_time = load_time
         self._scratch = scratch
         self._strict = strict
 
     def create(self, name: str) -> None:
         """Create an empty table, typed by its column suffixes. An existing one is left alone."""
-        self._change.create(name, self._model.schema(name))
+        self.change.create(name, self._model.schema(name))
 
     def append(self, name: str, sources: Sources, *, link: bool = False) -> None:
         """Append every row that fits, with keys that continue after the highest stored one.
@@ -71,22 +71,22 @@ class Load:
             self._conform(table, sources), table.natural_key
         )
         rejected = stamp(validation.rejected(), self._load_time)
-        if rejected_table(name) in self._change:
-            rejected = rejected.exceptAll(self._change.read(rejected_table(name)))
+        if rejected_table(name) in self.change:
+            rejected = rejected.exceptAll(self.change.read(rejected_table(name)))
         self._set_aside(table, rejected)
 
         incoming = latest(validation.typed(), table.natural_key, table.order_by or table.columns)
-        current = latest(self._change.read(name), table.natural_key, table.surrogate_key)
+        current = latest(self.change.read(name), table.natural_key, table.surrogate_key)
         changed = new_or_changed(incoming, current, table.natural_key, table.columns)
-        self._change.append(name, self._assign_keys(table, changed).rows)
+        self.change.append(name, self._assign_keys(table, changed).rows)
 
     def infer_members(self, name: str) -> None:
         """Append a placeholder row, null but for its key, for every key that open links miss."""
         table = self._model.table(name)
         (key,) = table.natural_key
-        stored = self._change.read(name)
+        stored = self.change.read(name)
         awaited = union_all(
-            self._change.read(link.table)
+            self.change.read(link.table)
             .where(is_unresolved(link.column))
             .select(F.col(link.column).alias(key))
             for link in self._stored_links()
@@ -95,7 +95,7 @@ class Load:
         placeholders = stored.select(*table.columns).limit(0).unionByName(
             lacking(awaited.distinct(), stored, key), allowMissingColumns=True
         )
-        self._change.append(name, self._assign_keys(replace(table, order_by=()), placeholders).rows)
+        self.change.append(name, self._assign_keys(replace(table, order_by=()), placeholders).rows)
 
     def relink(self) -> None:
         """Resolve every open link whose row has arrived, in all stored tables.
@@ -113,30 +113,30 @@ class Load:
                 for link in links
             )
 
-        rows = self._change.take_files(name, resolvable)
+        rows = self.change.take_files(name, resolvable)
         if rows is not None:
             self._append_linked(name, rows, links)
 
     def _append_linked(self, name: str, rows: DataFrame, links: list[Link]) -> None:
         def with_keys(foreign: str) -> DataFrame:
-            stored = self._change.read(foreign)
+            stored = self.change.read(foreign)
             return stored.unionByName(rows) if foreign == name else stored
 
-        self._change.append(name, resolve_links(self._model, rows, links, with_keys))
+        self.change.append(name, resolve_links(self._model, rows, links, with_keys))
 
     def _known(self, link: Link) -> DataFrame:
-        foreign = self._change.read(link.foreign_table)
+        foreign = self.change.read(link.foreign_table)
         return foreign.select(F.col(link.foreign_column).alias(link.column))
 
     def _stored_links(self) -> list[Link]:
-        stored = self._change
+        stored = self.change
         return [k for k in self._model.links if k.table in stored and k.foreign_table in stored]
 
     def _conform(self, table: Table, sources: Sources) -> DataFrame:
         reconciled = ReconciledSources(self._model, [table], sources)
         if self._strict:
             reconciled.require_no_conflicts()
-        reconciled.store_conflicts(self._change)
+        reconciled.store_conflicts(self.change)
         return conform(self._model, table, reconciled)
 
     def _assign_keys(self, table: Table, conformed: DataFrame) -> KeyedTable:
@@ -147,15 +147,15 @@ class Load:
 
     def _highest_key(self, table: Table) -> int:
         """The highest key is at least the row count, so Parquet can skip nearly all the data."""
-        if not self._change.paths(table.name):
+        if not self.change.paths(table.name):
             return 0
-        stored, key = self._change.read(table.name), F.col(table.surrogate_key)
+        stored, key = self.change.read(table.name), F.col(table.surrogate_key)
         return stored.where(key >= stored.count()).agg(F.max(key)).first()[0] or 0
 
     def _set_aside(self, table: Table, rejected: DataFrame) -> None:
         if self._strict:
             require_none_rejected(rejected, table.name)
-        self._change.append(rejected_table(table.name), rejected)
+        self.change.append(rejected_table(table.name), rejected)
 
 
 @contextmanager

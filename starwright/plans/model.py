@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Container, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
@@ -161,17 +161,28 @@ class StarModel:
         types |= dict.fromkeys(self.link_columns(name), "bigint")
         return StructType.fromDDL(", ".join(f"{quoted(c)} {kind}" for c, kind in types.items()))
 
+    def rebuilt_with(self, names: Collection[str], stored: Container[str] = ()) -> list[Table]:
+        """The named tables, and those that must be built with them for all links to hold.
+
+        These are link targets that are not `stored` yet, and stored tables that link to a rebuilt
+        one, since rebuilding gives it new keys.
+        """
+        wanted = {self.table(name).name for name in names}
+        needed = set(wanted)
+        for link in self.links:
+            if link.table in wanted and link.foreign_table not in stored:
+                needed.add(link.foreign_table)
+            if link.foreign_table in wanted and link.table in stored:
+                needed.add(link.table)
+        if needed != wanted:
+            return self.rebuilt_with(needed, stored)
+        return [table for table in self.tables if table.name in wanted]
+
     def only(self, *names: str) -> StarModel:
         """The part of the model with the named tables and all that their links lead to."""
-        wanted = {self.table(name).name for name in names}
-        targets = {link.foreign_table for link in self.links if link.table in wanted}
-        if not targets <= wanted:
-            return self.only(*wanted, *targets)
-        return replace(
-            self,
-            tables=[table for table in self.tables if table.name in wanted],
-            links=[link for link in self.links if link.table in wanted],
-        )
+        tables = self.rebuilt_with(names)
+        links = [link for table in tables for link in self.links_from(table.name)]
+        return replace(self, tables=tables, links=links)
 
 
 def _require_among(columns: Sequence[str], known: Sequence[str] | Mapping, owner: str) -> None:

@@ -35,7 +35,7 @@ def load_order_details(spark: SparkSession, source_dir: str, **options: Any) ->
     follower = Follower(spark, source_dir, **options)
     if "Product" not in follower.warehouse.snapshot():
         sources = follower.extracts.source
-        StarBuild(WHOLESALE.only("Product"), sources, follower.warehouse, _now()).run()
+        StarBuild(WHOLESALE, sources, follower.warehouse, _now(), only=["Product"]).run()
 
     def append(rows: DataFrame, change: Transaction, scratch: Scratch) -> None:
         lines = Batch(WHOLESALE.vocabulary.rename(rows.distinct()), "ORDER_DETAIL_id", scratch)

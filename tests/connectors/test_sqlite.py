@@ -72,11 +72,12 @@ def test_absent_files_tables_and_columns_are_refused(spark, tmp_path):
 
 
 def test_a_cell_of_another_type_is_never_cut_to_fit(spark, tmp_path):
-    script = "CREATE TABLE t (n INTEGER); INSERT INTO t VALUES (1), (48.5);"
+    script = "CREATE TABLE t (n INTEGER, mixed); INSERT INTO t VALUES (1, 12), (48.5, '12');"
     database = SqliteDatabase(spark, make_database(tmp_path / "x.db", script))
     with pytest.raises(PySparkException, match="column n holds a value"):
         database.read("t").collect()
     assert_rows(database.read("t", StructType.fromDDL("n string")), [("1",), ("48.5",)])
+    assert_rows(database.read("t", StructType.fromDDL("mixed int")), [(12,), (12,)])
 
 
 def test_landing_finds_all_tables_and_a_second_run_replaces_them(tmp_path, warehouse):

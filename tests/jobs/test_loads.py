@@ -18,7 +18,7 @@ from starwright.loads import (
     tables,
 )
 from starwright.loads.current_orders import CURRENT_ORDER, merge_orders
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, assert_same_table, frame, run_sql
 
 STATEMENTS = {
     star.build_star: sql.STAR_SUMMARY_SQL,
@@ -71,8 +71,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, rough_dir, job):
-    assert_matches_sql(job(spark, rough_dir), STATEMENTS[job], rough_dir)
+def test_job_matches_its_statement(rough_results, rough_dir, job):
+    assert_same_table(rough_results[job].result(), run_sql(STATEMENTS[job], rough_dir))
 
 
 @pytest.mark.parametrize(
@@ -96,6 +96,12 @@ def test_targets_without_their_redundant_column_are_refused(spark, rough_dir, tm
         stages.unlinked_targets(spark, str(tmp_path))
 
 
+def test_a_backfill_that_is_run_again_appends_nothing(spark, rough_dir, warehouse):
+    backfill.append_order_details(spark, rough_dir, target=warehouse.root.path)
+    again = backfill.append_order_details(spark, rough_dir, target=warehouse.root.path)
+    assert_matches_sql(again, sql.APPENDED_DETAILS_SQL, rough_dir)
+
+
 def test_order_extracts_merge_in_any_order_and_any_number_of_times(spark, warehouse):
     def extract(*rows):
         dated = [(number, name, datetime(2024, 1, day)) for number, name, day in rows]

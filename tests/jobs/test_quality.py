@@ -12,7 +12,7 @@ from starwright.errors import (
 )
 from starwright.quality import completeness, feeds, keys, overlap, profiles, returns, sql, values
 from starwright.wholesale.vocabulary import WAREHOUSE_NAMES
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_same_table, run_sql
 
 STATEMENTS = {
     values.check_columns: sql.COLUMN_CHECK_SQL,
@@ -38,8 +38,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, rough_dir, job):
-    assert_matches_sql(job(spark, rough_dir), STATEMENTS[job], rough_dir)
+def test_job_matches_its_statement(rough_results, rough_dir, job):
+    assert_same_table(rough_results[job].result(), run_sql(STATEMENTS[job], rough_dir))
 
 
 def test_key_counts_are_within_five_percent(spark, data_dir):

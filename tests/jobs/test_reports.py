@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from starwright.reports import customers, marts, products, sales, sql, staff, stock
-from tests.support import assert_matches_sql, executed_plan, run_sql
+from tests.support import assert_matches_sql, assert_same_table, executed_plan, run_sql
 
 STATEMENTS = {
     marts.sales_mart: sql.SALES_MART_SQL,
@@ -29,8 +29,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, rough_dir, job):
-    assert_matches_sql(job(spark, rough_dir), STATEMENTS[job], rough_dir)
+def test_job_matches_its_statement(rough_results, rough_dir, job):
+    assert_same_table(rough_results[job].result(), run_sql(STATEMENTS[job], rough_dir))
 
 
 def test_quantiles_are_real_revenues_of_about_the_right_rank(spark, data_dir, rough_dir):

@@ -92,6 +92,18 @@ def test_a_stopped_build_resumes_without_redoing_or_keeping_anything(spark, ware
     assert_rows(warehouse.read("Sale"), sales_at(WEDNESDAY))
 
 
+def test_a_partial_build_keeps_stored_links_right(spark, warehouse):
+    StarBuild(SHOP, sources(spark), warehouse, MONDAY, only=["Item"]).run()
+    assert "Sale" not in warehouse.snapshot()
+
+    renumbered = sources(spark, items=[(8, 1, 1)])
+    StarBuild(SHOP, renumbered, warehouse, TUESDAY, only=["Sale"]).run()
+    assert_rows(warehouse.read("Sale"), sales_at(TUESDAY))
+
+    StarBuild(SHOP, renumbered, warehouse, WEDNESDAY, only=["Item"]).run()
+    assert_rows(warehouse.read("Sale").select("SK_ITEM_id"), [(1,), (0,), (None,), (0,)])
+
+
 def test_a_repeated_lookup_key_upsets_the_row_balance(spark, warehouse):
     item = replace(ITEM, lookups=[Lookup("north", on="kind")])
     doubled = sources(spark, north=[(1, "pen"), (1, "nib")])

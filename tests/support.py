@@ -37,8 +37,11 @@ def run_sql(sql, folder):
 
 
 def assert_matches_sql(result, sql, folder):
+    assert_same_table(result.toArrow(), run_sql(sql, folder))
+
+
+def assert_same_table(actual, expected):
     """The same columns, types and rows; doubles agree to eleven digits."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert _comparable(actual) == _comparable(expected)
 
