@@ -17,8 +17,8 @@ _PLACE = "_place"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
-# A run is made of at most this much stored input, and of less while there are idle cores.
-MAX_RUN_BYTES = 128 * 2**20
+# A run is made of about this much stored input, and of less while there are idle cores.
+RUN_BYTES = 128 * 2**20
 MIN_RUN_BYTES = 512 * 2**10
 
 
@@ -93,5 +93,7 @@ def _run_count(frame: DataFrame) -> int | None:
     size = input_bytes(frame)
     if size is None or size < 2 * MIN_RUN_BYTES:
         return None
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(size // MAX_RUN_BYTES + 1, min(size // MIN_RUN_BYTES, cores))
+    spark = frame.sparkSession
+    for_size = min(size // RUN_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for_cores = min(size // MIN_RUN_BYTES, spark.sparkContext.defaultParallelism)
+    return max(for_size, for_cores)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starwright.errors import ConflictError, TypeMismatchError
-from starwright.functions.text import quoted, text_literal
-from starwright.operators.columns import null_missing, require_columns
+from starwright.functions.text import quoted
+from starwright.operators.columns import null_missing, require_columns, union_all
 
 
 class Reconciliation:
@@ -19,22 +19,34 @@ class Reconciliation:
     def __init__(self, pairs: DataFrame) -> None:
         self.pairs = pairs
         self.key, self.left, self.right = pairs.columns
-        self._left_columns = self._columns_of(self.left)
-        self._right_columns = self._columns_of(self.right)
-        self.shared = [name for name in self._left_columns if name in self._right_columns]
-        self.columns = self._left_columns + sorted(set(self._right_columns) - set(self.shared))
+        self._left, self._right = self._columns_of(self.left), self._columns_of(self.right)
+        # The columns that both sides have, among them the key, and where their values differ.
+        self._differs = {
+            name: value != self._right[name]
+            for name, value in self._left.items()
+            if name in self._right
+        }
 
     def conflict_count(self) -> Column:
         """The number of columns in which a key has two different values."""
-        return F.expr(" + ".join(["0", *(f"IF({self._differ(c)}, 1, 0)" for c in self.shared)]))
+        return sum(F.when(differs, 1).otherwise(0) for differs in self._differs.values())
 
     def values(self) -> list[Column]:
-        """Every column with the value that either side has; null where the two conflict."""
-        return [F.expr(f"{self._value(name)} AS {quoted(name)}") for name in self.columns]
+        """Every column but the key, with the value that either side has; null on a conflict.
+
+        The left side's columns come first, then the others by name.
+        """
+        values = self._left | dict(sorted(self._right.items()))
+        for name, differs in self._differs.items():
+            either = F.coalesce(self._left[name], self._right[name])
+            values[name] = F.when(differs, None).otherwise(either)
+        return [value.alias(name) for name, value in values.items() if name != self.key]
 
     def merged(self, *extra: Column) -> DataFrame:
-        """One row per key without a conflict: the left columns, the others by name, and `extra`."""
-        agreed = " AND ".join(["true", *(f"({self._differ(c)}) IS NOT TRUE" for c in self.shared)])
+        """One row per key without a conflict: the key, its `values`, and any `extra` columns."""
+        agreed = F.lit(True)
+        for differs in self._differs.values():
+            agreed &= ~differs.eqNullSafe(True)
         return self.pairs.where(agreed).select(quoted(self.key), *self.values(), *extra)
 
     def conflicts(self) -> DataFrame:
@@ -43,64 +55,51 @@ class Reconciliation:
 
     def conflict_cells(self) -> DataFrame:
         """One row per key and `column_name` in conflict, with `<side>_value` as text."""
-        cells = ", ".join(
-            f"struct({text_literal(name)}, CAST({left} AS STRING), CAST({right} AS STRING), "
-            f"{self._differ(name)})"
-            for name in self.shared
-            for left, right in [self._cells(name)]
-        )
-        values = ", ".join(f"{quoted(f'{side}_value')} STRING" for side in (self.left, self.right))
-        layout = f"ARRAY<STRUCT<column_name STRING, {values}, differ BOOLEAN>>"
-        return (
-            self.pairs.dropna(subset=[quoted(self.left), quoted(self.right)])
-            .selectExpr(quoted(self.key), f"inline(CAST(array({cells}) AS {layout}))")
-            .where("differ")
-            .drop("differ")
-        )
+        cells = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                self._left[name].cast("string").alias(f"{self.left}_value"),
+                self._right[name].cast("string").alias(f"{self.right}_value"),
+                differs.alias("differs"),
+            )
+            for name, differs in self._differs.items()
+        ]
+        every_cell = self.pairs.select(quoted(self.key), F.inline(F.array(*cells)))
+        return every_cell.where("differs").drop("differs")
 
     def agreement(self) -> DataFrame:
         """Per shared column, the keys that agree, conflict, or have one value or none."""
-        counts = ", ".join(
-            f"struct({text_literal(name)}, count_if({left} = {right}), "
-            f"count_if({left} != {right}), count_if({left} IS NOT NULL AND {right} IS NULL), "
-            f"count_if({left} IS NULL AND {right} IS NOT NULL), "
-            f"count_if({left} IS NULL AND {right} IS NULL))"
-            for name in self.shared
-            for left, right in [self._cells(name)]
-        )
-        outcomes = ("agreeing", "conflicting", f"{self.left}_only", f"{self.right}_only", "neither")
-        fields = ", ".join(f"{quoted(outcome)} BIGINT" for outcome in outcomes)
-        layout = f"ARRAY<STRUCT<column_name STRING, {fields}>>"
         return (
-            self.pairs.selectExpr(f"CAST(array({counts}) AS {layout}) AS counts")
-            .selectExpr("inline(counts)")
-            .selectExpr("*", "conflicting = 0 AS passed")
+            self.pairs.agg(F.array(*map(self._count_outcomes, self._differs)).alias("counts"))
+            .select(F.inline("counts"))
+            .where(F.col("column_name") != self.key)
+            .withColumn("passed", F.col("conflicting") == 0)
         )
 
     def require_no_conflicts(self, table: str = "table") -> None:
         """Stop if the sides conflict anywhere, naming the first such column."""
-        failed = {row.column_name: row.conflicting for row in self.agreement().collect()}
-        for name in self.shared:
-            if failed[name]:
+        counts = self.pairs.agg(*map(F.count_if, self._differs.values())).first()
+        for name, keys in zip(self._differs, counts):
+            if keys:
                 raise ConflictError(
-                    f"{self.left} and {self.right} disagree on {table}.{name} "
-                    f"for {failed[name]} keys"
+                    f"{self.left} and {self.right} disagree on {table}.{name} for {keys} keys"
                 )
 
-    def _columns_of(self, side: str) -> list[str]:
-        return [name for name in self.pairs.schema[side].dataType.names if name != self.key]
-
-    def _cells(self, name: str) -> tuple[str, str]:
-        return f"{quoted(self.left)}.{quoted(name)}", f"{quoted(self.right)}.{quoted(name)}"
-
-    def _differ(self, name: str) -> str:
-        return " != ".join(self._cells(name))
+    def _columns_of(self, side: str) -> dict[str, Column]:
+        row = F.col(quoted(side))
+        return {name: row[name] for name in self.pairs.schema[side].dataType.names}
 
-    def _value(self, name: str) -> str:
-        left, right = self._cells(name)
-        if name in self.shared:
-            return f"IF({self._differ(name)}, NULL, coalesce({left}, {right}))"
-        return left if name in self._left_columns else right
+    def _count_outcomes(self, name: str) -> Column:
+        has_left, has_right = self._left[name].isNotNull(), self._right[name].isNotNull()
+        outcomes = {
+            "agreeing": ~self._differs[name],
+            "conflicting": self._differs[name],
+            f"{self.left}_only": has_left & ~has_right,
+            f"{self.right}_only": has_right & ~has_left,
+            "neither": ~has_left & ~has_right,
+        }
+        counts = (F.count_if(condition).alias(outcome) for outcome, condition in outcomes.items())
+        return F.struct(F.lit(name).alias("column_name"), *counts)
 
 
 def reconcile(
@@ -125,7 +124,7 @@ def stack_sides(left: DataFrame, right: DataFrame, key: str, sides: tuple[str, s
         null_missing(frame).selectExpr(quoted(key), f"struct(*) AS {quoted(side)}")
         for frame, side in zip((left, right), sides)
     ]
-    return packed[0].unionByName(packed[1], allowMissingColumns=True)
+    return union_all(packed, pad=True)
 
 
 def fold_sides(stacked: DataFrame) -> DataFrame:

@@ -85,16 +85,17 @@ class Load:
         table = self._model.table(name)
         (key,) = table.natural_key
         stored = self.change.read(name)
-        awaited = union_all(
+        awaited = [
             self.change.read(link.table)
             .where(is_unresolved(link.column))
             .select(F.col(link.column).alias(key))
             for link in self._stored_links()
             if (link.foreign_table, link.foreign_column) == (name, key)
-        )
-        placeholders = stored.select(*table.columns).limit(0).unionByName(
-            lacking(awaited.distinct(), stored, key), allowMissingColumns=True
-        )
+        ]
+        if not awaited:
+            return
+        unknown = lacking(union_all(awaited).distinct(), stored, key)
+        placeholders = union_all([stored.select(*table.columns).limit(0), unknown], pad=True)
         self.change.append(name, self._assign_keys(replace(table, order_by=()), placeholders).rows)
 
     def relink(self) -> None:
@@ -129,8 +130,11 @@ class Load:
         return foreign.select(F.col(link.foreign_column).alias(link.column))
 
     def _stored_links(self) -> list[Link]:
-        stored = self.change
-        return [k for k in self._model.links if k.table in stored and k.foreign_table in stored]
+        return [
+            link
+            for link in self._model.links
+            if link.table in self.change and link.foreign_table in self.change
+        ]
 
     def _conform(self, table: Table, sources: Sources) -> DataFrame:
         reconciled = ReconciledSources(self._model, [table], sources)

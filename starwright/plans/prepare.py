@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import wall_clock
@@ -20,7 +20,7 @@ from starwright.operators.joins import flatten
 from starwright.operators.links import open_link, resolve_link
 from starwright.operators.ordering import number_rows
 from starwright.operators.reconcile import Reconciliation, reconcile
-from starwright.operators.validation import READ_FAULT
+from starwright.operators.validation import READ_FAULT, Validation
 from starwright.plans.model import (
     LOAD_TIME_COLUMN,
     Input,
@@ -143,11 +143,9 @@ def assign_keys(
     The columns named in `carry` are kept after those of the stored layout.
     """
     validation = model.vocabulary.validate(conformed, table.natural_key)
-    order = [validation.converted(name) for name in (*table.natural_key, *table.order_by)]
-    # Rows that the declared order cannot tell apart must still get the same keys in every run.
-    order.append(F.xxhash64(*conformed.columns))
     flagged = conformed.withColumn(_REJECTED, ~validation.fits())
-    numbered = number_rows(flagged, [_REJECTED, *order], table.surrogate_key, scratch, after)
+    order = _key_order(table, validation)
+    numbered = number_rows(flagged, order, table.surrogate_key, scratch, after)
     stamped = stamp(numbered, load_time)
 
     rows = validation.typed(stamped.where(f"NOT {_REJECTED}"))
@@ -170,3 +168,14 @@ def resolve_links(
             linked, link.column, foreign, link.foreign_column, key, keys_like=rows
         )
     return linked
+
+
+def _key_order(table: Table, validation: Validation) -> list[Column]:
+    """Accepted rows in their declared order, then rejected rows."""
+    declared = [validation.converted(name) for name in (*table.natural_key, *table.order_by)]
+    rejected_last = F.col(_REJECTED)
+    if table.natural_key:
+        # Spark sorts much faster if the first column decides most comparisons, as a flag does not.
+        rejected_last = F.when(~F.col(_REJECTED), declared[0]).asc_nulls_last()
+    # Rows that the declared order cannot tell apart must still get the same keys in every run.
+    return [rejected_last, *declared, F.xxhash64(*validation.frame.columns)]

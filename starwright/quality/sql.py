@@ -1,6 +1,7 @@
 """What the audits return, stated in DuckDB SQL over the extracts."""
 
 from starwright.loads.sql import LINKS
+from starwright.wholesale.schemas import EXTRACTS
 from starwright.wholesale.sql import (
     SITE_COLUMNS,
     WITH_VIEWS,
@@ -10,44 +11,20 @@ from starwright.wholesale.sql import (
     union_of,
     without_nan,
 )
+from starwright.wholesale.vocabulary import WAREHOUSE_NAMES
 
-# The columns of each keyed extract in order, as `source name:warehouse name`.
-_LAYOUTS = {
-    "order_details": """order_detail_code:ORDER_DETAIL_id order_number:ORDER_TABLE_id
-        product_number:PRODUCT_id quantity:QUANTITY_number unit_cost:UNIT_COST_money
-        unit_price:UNIT_PRICE_money unit_sale_price:UNIT_SALE_PRICE_money extracted_at:""",
-    "order_header": """order_number:ORDER_TABLE_id retailer_name:RETAILER_name
-        retailer_site_code:RETAILER_SITE_id retailer_contact_code:RETAILER_CONTACT_id
-        sales_staff_code:SALES_STAFF_id sales_branch_code:SALES_BRANCH_id
-        order_date:ORDER_DATE_date order_method_code:ORDER_METHOD_id extracted_at:""",
-    "returned_item": """return_code:RETURNS_id return_date:RETURN_DATE_date
-        order_detail_code:ORDER_DETAIL_id return_reason_code:RETURN_REASON_id
-        return_quantity:RETURN_QUANTITY_number extracted_at:""",
-    "sales_target_data": """id:TARGET_id sales_staff_code:SALES_STAFF_id
-        sales_year:SALES_YEAR_number sales_period:SALES_PERIOD_number retailer_name:
-        product_number:PRODUCT_id sales_target:SALES_TARGET_number retailer_code:RETAILER_id""",
-    "product": """product_number:PRODUCT_id introduction_date:PRODUCT_INTRODUCTION_DATE_date
-        product_type_code: production_cost:PRODUCT_PRODUCTION_COST_money
-        margin:PRODUCT_MARGIN_percentage product_image:PRODUCT_image language:LANGUAGE_name
-        product_name:PRODUCT_name description:PRODUCT_description extracted_at:""",
-    "sales_staff": """sales_staff_code:SALES_STAFF_id first_name:FIRST_NAME_name
-        last_name:LAST_NAME_name position_en:POSITION_name work_phone:WORK_PHONE_phone
-        extension:EXTENSION_number fax:FAX_phone email:EMAIL_address date_hired:DATE_HIRED_date
-        sales_branch_code:SALES_BRANCH_id manager_code:MANAGER_id extracted_at:""",
-    "retailer": """retailer_code:RETAILER_id retailer_codemr:RETAILER_MR_id
-        company_name:COMPANY_name retailer_type_code:RETAILER_TYPE_id trial219: extracted_at:""",
-    "retailer_contact": """retailer_contact_code:RETAILER_CONTACT_id
-        retailer_site_code:RETAILER_SITE_id first_name:FIRST_NAME_name last_name:LAST_NAME_name
-        job_position_en:JOB_POSITION_name extension:EXTENSION_number fax:FAX_phone
-        e_mail:EMAIL_address gender:GENDER_char extracted_at:""",
-    "retailer_site": """retailer_site_code:RETAILER_SITE_id source_db: retailer_code:RETAILER_id
-        address1:ADDRESS1_address address2:ADDRESS2_address city:CITY_name region:REGION_name
-        postal_zone:POSTAL_ZONE_code country_code:COUNTRY_id
-        active_indicator:ACTIVE_INDICATOR_bool""",
-}
-_COLUMNS = {
-    table: dict(entry.split(":") for entry in layout.split()) for table, layout in _LAYOUTS.items()
-}
+
+def _warehouse_names(table: str) -> dict[str, str]:
+    """Each column of an extract with its warehouse name, or with empty text."""
+    names = dict(WAREHOUSE_NAMES)
+    if table == "sales_target_data":
+        names |= {"id": "TARGET_id", "retailer_name": ""}
+    columns = (declaration.split()[0] for declaration in EXTRACTS[table].split(","))
+    return {column: names.get(column, "") for column in columns}
+
+
+_UNKEYED = ("staff_record", "csv_line", "code_list")
+_COLUMNS = {table: _warehouse_names(table) for table in EXTRACTS if table not in _UNKEYED}
 _KEYS = {table: next(iter(columns)) for table, columns in _COLUMNS.items()}
 _FACTS = ("order_details", "order_header", "returned_item", "sales_target_data")
 _DOUBLES = ("unit_cost", "unit_price", "unit_sale_price", "sales_target")

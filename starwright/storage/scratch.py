@@ -49,7 +49,8 @@ class Scratch:
     def stage(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` once, as Parquet, and return it without its lineage."""
         path = self.new_path()
-        frame.write.parquet(path)
+        # Short-lived files do not repay the time it takes to build dictionaries for them.
+        frame.write.option("parquet.enable.dictionary", False).parquet(path)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
     def stage_measured(

@@ -65,7 +65,7 @@ class Snapshot:
             partly_used = {part.partition("/")[0] for part in parts} - parts
             entries = [f"{top}/{entry}" for top in partly_used for entry in (home / top).names()]
             unused = {*home.names(), *entries} - partly_used - parts
-            obsolete += [f"{home.path}/{entry}" for entry in unused]
+            obsolete += [f"{home.path}/{e}" for e in unused if f"{name}/{e}" not in self]
         return sorted(obsolete)
 
 

@@ -61,7 +61,10 @@ class Follower:
 
         def apply_once(batch: DataFrame, number: int) -> None:
             with Scratch(self.warehouse.spark) as scratch, self.warehouse.transaction() as change:
-                if note not in change.notes or number > change.notes[note]:
+                applied = change.notes.get(note, number - 1)
+                if number < applied:
+                    raise RuntimeError(f"the checkpoint of {name} is older than its stored tables")
+                if number > applied:
                     apply(batch, change, scratch)
                     change.notes[note] = number
 

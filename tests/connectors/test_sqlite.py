@@ -6,11 +6,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from starwright.errors import MissingColumnError, MissingSourceError
 from starwright.sinks.sqlite import write_sqlite
+from starwright.sources import sqlite_tasks
 from starwright.sources.landing import land_databases
 from starwright.sources.sqlite import SqliteDatabase
 from tests.support import assert_rows, configured, frame
@@ -80,6 +82,14 @@ def test_a_cell_of_another_type_is_never_cut_to_fit(spark, tmp_path):
     assert_rows(database.read("t", StructType.fromDDL("mixed int")), [(12,), (12,)])
 
 
+def test_a_file_that_is_not_on_a_mount_is_fetched_into_memory(tmp_path, monkeypatch):
+    make_database(tmp_path / "x.db", "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (2);")
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(sqlite_tasks, "_locate", lambda path: (store, path))
+    (table,) = sqlite_tasks.describe_tables("x.db")
+    assert (table["table"], table["columns"], table["last_rowid"]) == ("t", ("n",), 2)
+
+
 def test_landing_finds_all_tables_and_a_second_run_replaces_them(tmp_path, warehouse):
     shop = "CREATE TABLE site (id INTEGER PRIMARY KEY AUTOINCREMENT, [post.code] VARCHAR(9));"
     paths = {

@@ -1,6 +1,8 @@
 """Continuous loads give the same tables however the rows arrive, and survive a stop."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -73,3 +75,29 @@ def test_a_batch_that_is_delivered_again_counts_once(
     malformed = warehouse.read("rejected/Latest_Stock").select("file_name", "line_no")
     assert run_sql(sql.MALFORMED_STOCK_LINES_SQL, rough_dir).num_rows > 0
     assert_matches_sql(malformed, sql.MALFORMED_STOCK_LINES_SQL, rough_dir)
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, rough_dir, warehouse):
+    inbox = Path(warehouse.root.path).with_name("inbox")
+    send = open_inbox(rough_dir, inbox, ["product"])
+    waiting_room = inbox.with_name("waiting")
+    send(0, 1, 2)
+    (inbox / "product.parquet" / "part-2.parquet").rename(waiting_room)
+    options = {"target": warehouse.root.path, "every": "200 milliseconds"}
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while warehouse.snapshot().notes.get("stream/products") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(dimensions.current_products, spark, str(inbox), **options)
+        try:
+            wait_for_batch(0)
+            waiting_room.rename(inbox / "product.parquet" / "part-2.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), sql.CURRENT_PRODUCTS_SQL, rough_dir)
