@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import inner_join, lookup
+from starwright.operators.sizing import full_width
 from starwright.storage.scratch import Scratch
 
 # Baskets with more items than this are set aside where possible, and tiled otherwise.
@@ -34,8 +35,8 @@ def frequent_pairs(
     uses = contents.groupBy("item").agg(F.count("*").alias("baskets"))
 
     if basket_count and largest > large_basket:
-        large = sizes.where(F.col("size") > large_basket)
-        in_large = scratch.stage(inner_join(contents, large, "basket"))
+        large = scratch.stage(sizes.where(F.col("size") > large_basket))
+        in_large = scratch.stage(inner_join(contents, large, "basket", keys_like=contents))
         pairs = _count_around_large(contents, in_large, min_baskets, large_basket, scratch)
     else:
         pairs = _count_tiles(contents.selectExpr("*", "0 AS tile", "0 AS half", "0 AS set_aside"))
@@ -64,12 +65,17 @@ def _count_around_large(
         .groupBy("item")
         .agg(F.collect_list("basket").alias("aside"))
     )
-    remaining = (
-        lookup(contents, aside, "item")
-        .where("aside IS NULL OR NOT array_contains(aside, basket)")
-        .selectExpr("basket", "item", "zeroifnull(array_size(aside)) AS set_aside")
-    )
-    candidates = _count_tiles(_cut_into_tiles(remaining, tile_size)).where(
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return (
+            lookup(rows, aside, "item", keys_like=rows)
+            .where("aside IS NULL OR NOT array_contains(aside, basket)")
+            .selectExpr("basket", "item", "zeroifnull(array_size(aside)) AS set_aside")
+        )
+
+    group_count = F.ceil(F.count("*") / tile_size).alias("groups")
+    groups = scratch.stage(remaining(in_large).groupBy("basket").agg(group_count))
+    candidates = _count_tiles(_cut_into_tiles(remaining(contents), groups)).where(
         f"baskets_both + set_aside >= {min_baskets}"
     )
     for side in "ab":
@@ -77,34 +83,24 @@ def _count_around_large(
             candidates, aside.toDF(f"item_{side}", f"aside_{side}"), f"item_{side}"
         ).withColumn(f"aside_{side}", F.coalesce(f"aside_{side}", F.array()))
 
+    # A basket that both items set aside is shared. One that only one did may hold the other.
     probes = candidates.selectExpr(
-        "item_a",
-        "item_b",
+        "*",
         "baskets_both + array_size(array_intersect(aside_a, aside_b)) AS certain",
-        """inline_outer(concat(
-               transform(array_except(aside_a, aside_b), b -> struct(b AS basket, item_b AS item)),
-               transform(array_except(aside_b, aside_a), b -> struct(b AS basket, item_a AS item))
-           ))""",
-    )
-    settled = probes.where("basket IS NULL").withColumn("size", F.lit(None))
-    probed = lookup(probes.where("basket IS NOT NULL"), in_large, ["basket", "item"])
+        "explode_outer(array_except(aside_a, aside_b) || array_except(aside_b, aside_a)) AS basket",
+    ).withColumn("item", F.expr("IF(array_contains(aside_a, basket), item_b, item_a)"))
     return (
-        probed.unionByName(settled)
+        lookup(probes, in_large, ["basket", "item"])
         .groupBy("item_a", "item_b")
         .agg((F.max("certain") + F.count("size")).alias("baskets_both"))
     )
 
 
-def _cut_into_tiles(contents: DataFrame, tile_size: int) -> DataFrame:
-    """Hash a basket's items into groups of about `tile_size`; a tile is a pair of groups.
+def _cut_into_tiles(contents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Hash a basket's items into its number of `groups`, by default one; a tile is a pair of them.
 
     `half` is 0 in the tile of a single group. Elsewhere it is -1 or 1, by the item's group.
     """
-    groups = (
-        contents.groupBy("basket")
-        .agg(F.ceil(F.count("*") / tile_size).alias("groups"))
-        .where("groups > 1")
-    )
     return (
         lookup(contents, groups, "basket")
         .fillna(1, "groups")
@@ -121,7 +117,8 @@ def _cut_into_tiles(contents: DataFrame, tile_size: int) -> DataFrame:
 def _count_tiles(tiles: DataFrame) -> DataFrame:
     """Count, per pair of items, the tiles in which the two meet; that is once per basket."""
     return (
-        tiles.groupBy("basket", "tile")
+        tiles.repartition(full_width(tiles), "basket", "tile")
+        .groupBy("basket", "tile")
         .agg(F.collect_list(F.struct("item", "half", "set_aside")).alias("members"))
         .selectExpr("members", "explode(members) AS a")
         .selectExpr("a", "explode(members) AS b")

@@ -29,7 +29,7 @@ def tied_groups(
     grouped = lookup(values.select("high"), stars, "high").withColumn(
         "low", F.coalesce("low", "high")
     )
-    return lookup(grouped, sizes, "low").selectExpr(
+    return lookup(grouped, sizes, "low", keys_like=stars).selectExpr(
         f"high AS {key}", "low AS group_code", "coalesce(size, 1) AS group_size"
     )
 
@@ -46,7 +46,7 @@ def _contract(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Rewire edges, which point from `high` to `low`, until each points to its group's lowest."""
     edges = scratch.stage(edges)
     while True:
-        lifted = lookup(edges, _lowest_neighbours(edges, "low"), "low").selectExpr(
+        lifted = lookup(edges, _lowest_neighbours(edges, "low"), "low", keys_like=edges).selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
         gathered = lookup(lifted, _lowest_neighbours(lifted, "high"), "high").selectExpr(

@@ -25,7 +25,7 @@ def find_roots(members: DataFrame, scratch: Scratch) -> DataFrame:
     steps = scratch.stage(_first_steps(members))
     climbed = _climb(steps, [], scratch)
     dangling = steps.where("dangling").selectExpr("node AS top", "dangling")
-    return lookup(climbed, dangling, "top").selectExpr(
+    return lookup(climbed, dangling, "top", keys_like=climbed).selectExpr(
         "node",
         "IF(endless, NULL, top) AS root",
         "CAST(IF(endless, NULL, steps) AS INT) AS depth",
@@ -66,7 +66,7 @@ def ancestor_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
         known = union_all(found)
         jumps = found[-1].where("furthest").drop("furthest").toDF("node", "via", "span")
         further = (
-            inner_join(jumps, known.withColumnRenamed("node", "via"), "via")
+            inner_join(jumps, known.withColumnRenamed("node", "via"), "via", keys_like=jumps)
             .where("ancestor != node")
             .selectExpr(
                 "node", "ancestor", "span + distance AS distance", "distance = span AS furthest"
@@ -135,7 +135,8 @@ def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
         .groupBy(F.col("top").alias("node"))
         .agg(F.struct(F.count("*"), *(F.sum(m).alias(m) for m in measures)).alias("below"))
     )
-    return lookup(state.join(arrivals, "node", "left"), onward, "top", "climbing").selectExpr(
+    with_arrivals = state.join(arrivals, "node", "left")
+    return lookup(with_arrivals, onward, "top", "climbing", keys_like=state).selectExpr(
         "node",
         "coalesce(onward.top, top) AS top",
         "onward.climbing IS TRUE AS climbing",

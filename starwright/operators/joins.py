@@ -25,8 +25,8 @@ from starwright.operators.columns import (
     require_columns,
     require_distinct_names,
 )
+from starwright.operators.sizing import fits_broadcast
 from starwright.operators.skew import SALT, hot_keys, salted
-from starwright.session import fits_broadcast
 
 Keys = str | Sequence[str]
 

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.session import input_bytes
+from starwright.operators.sizing import full_width, input_bytes
 from starwright.storage.scratch import Scratch
 
 _ORIGIN = "_origin"
@@ -17,8 +17,7 @@ _PLACE = "_place"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
-# A run is made of about this much stored input, and of less while there are idle cores.
-RUN_BYTES = 128 * 2**20
+# Less stored input than this is not worth a run of its own.
 MIN_RUN_BYTES = 512 * 2**10
 
 
@@ -93,7 +92,4 @@ def _run_count(frame: DataFrame) -> int | None:
     size = input_bytes(frame)
     if size is None or size < 2 * MIN_RUN_BYTES:
         return None
-    spark = frame.sparkSession
-    for_size = min(size // RUN_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for_cores = min(size // MIN_RUN_BYTES, spark.sparkContext.defaultParallelism)
-    return max(for_size, for_cores)
+    return min(size // MIN_RUN_BYTES, full_width(frame))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import inner_join
+from starwright.operators.sizing import full_width
 
 # A block in which one side has no more texts than this is cheaper to compare directly.
 SMALL_BLOCK = 32
@@ -88,7 +89,8 @@ def _signatures(texts: DataFrame, text: str, growths: Sequence[tuple[int, ...]])
         pieces.append(f"substr({text}, 1 + {start} + _mask.shift[{piece}], {end} - {start})")
     signature = f"IF(_large, xxhash64({length}, _mask.hidden, {', '.join(pieces)}), 0)"
     return (
-        texts.withColumn("_mask", F.explode_outer(F.when(F.col("_large"), mask_list)))
+        texts.repartition(full_width(texts), *texts.columns)
+        .withColumn("_mask", F.explode_outer(F.when(F.col("_large"), mask_list)))
         .withColumn("_signature", F.expr(signature))
         .drop("_mask", "_large")
     )

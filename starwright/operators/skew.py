@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.text import quoted
-from starwright.session import input_bytes
+from starwright.operators.sizing import input_bytes, shuffle_partitions
 
 SALT = "_salt"
 
@@ -36,7 +36,7 @@ def hot_keys(frame: DataFrame, key: str) -> dict[Hashable, int]:
     )
     if not counts:
         return {}
-    per_task = counts[0].rows / int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = counts[0].rows / shuffle_partitions(frame)
     hot = (row for row in counts[1:] if row.rows > max(per_task, MIN_SAMPLED_ROWS))
     # Pieces land in partitions by hash, so they are cut small enough for a few to coincide.
     return {row.value: math.ceil(4 * row.rows / per_task) for row in hot}

@@ -56,34 +56,35 @@ def inventory_cover(spark: SparkSession, source_dir: str) -> DataFrame:
 def stockout_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each unbroken run of months in which a product was counted at zero or less.
 
-    Runs are first found within a year, among at most twelve rows. Only those that touch the turn
-    of a year then need to meet the product's other years.
+    A month's number less the empty months before it is constant within a run and in the month
+    that ends it. Runs are first found within a year, among at most twelve rows. Only those that
+    touch the turn of a year then need to meet the product's other years.
     """
-    counts = views.monthly_readings(Extracts(spark, source_dir), "inventory_level")
     in_year = Window.partitionBy("product_number", "inventory_year").orderBy("month_no")
     pieces = (
-        counts.where("inventory_count <= 0")
-        .withColumn("run", F.col("month_no") - F.row_number().over(in_year))
+        views.monthly_readings(Extracts(spark, source_dir), "inventory_level")
+        .withColumn("months", F.expr("int(inventory_count <= 0)"))
+        .withColumn("run", F.expr("month_no + months") - F.sum("months").over(in_year))
         .groupBy("product_number", "inventory_year", "run")
-        .agg(F.min("month_no").alias("first"), F.count("*").alias("months"))
+        .agg(
+            F.expr("min(month_no) AS month_no"),
+            F.expr("min(inventory_month) AS month"),
+            F.expr("sum(months) AS months"),
+            F.expr("any(inventory_count > 0) AS restocked"),
+        )
+        .where("months > 0 OR month = 1")
     )
-    at_turn = "pmod(first, 12) = 0 OR pmod(first + months, 12) = 0"
-    chain = Window.partitionBy("product_number", "alone").orderBy("first")
-    spells = (
-        pieces.withColumn("alone", F.expr(f"IF({at_turn}, NULL, first)"))
-        .withColumn("run", F.expr("first + months") - F.sum("months").over(chain))
+    over_years = Window.partitionBy("product_number", "alone").orderBy("month_no")
+    return (
+        pieces.withColumn("alone", F.expr("IF(month = 1 OR month + months = 13, NULL, month_no)"))
+        .withColumn("run", F.expr("month_no + months") - F.sum("months").over(over_years))
         .groupBy("product_number", "alone", "run")
         .agg(
             F.expr("min(inventory_year) AS start_year"),
-            F.expr("int(pmod(min(first), 12) + 1) AS start_month"),
+            F.expr("min_by(month, month_no) AS start_month"),
             F.expr("int(sum(months)) AS month_count"),
-            F.expr("max(first + months) AS month_no"),
+            F.expr("any(restocked) AS restocked"),
         )
-    )
-    return spells.join(counts, _PRODUCT_MONTH, "left").selectExpr(
-        "product_number",
-        "start_year",
-        "start_month",
-        "month_count",
-        "inventory_count IS NOT NULL AS restocked",
+        .where("month_count > 0")
+        .drop("alone", "run")
     )

@@ -1,11 +1,18 @@
 """The reports, compared with their SQL statements."""
 
+import random
 from bisect import bisect_left, bisect_right
 
 import pytest
 
 from starwright.reports import customers, marts, products, sales, sql, staff, stock
-from tests.support import assert_matches_sql, assert_same_table, executed_plan, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    executed_plan,
+    run_sql,
+    write_extract,
+)
 
 STATEMENTS = {
     marts.sales_mart: sql.SALES_MART_SQL,
@@ -62,6 +69,20 @@ def test_buyer_counts_are_within_five_percent(spark, data_dir, rough_dir):
                 assert estimate[name] == pytest.approx(month[name], rel=0.05, abs=2)
 
 
+def test_spells_run_across_years_and_end_at_gaps(spark, tmp_path):
+    chance = random.Random(12)
+    texts = [
+        f"{year},{month},{product},{int(chance.random() < product / 40)}"
+        for product in range(30)
+        for year in (-1, 0, 1, 2, 4)
+        for month in range(1, 13)
+        if chance.random() >= product % 3 / 10
+    ]
+    lines = [("stock.csv", line_no, "inventory_level", text) for line_no, text in enumerate(texts)]
+    write_extract(spark, tmp_path, "csv_line", lines)
+    assert_matches_sql(stock.stockout_spells(spark, tmp_path), sql.STOCKOUT_SPELLS_SQL, tmp_path)
+
+
 def test_rewriting_one_year_of_the_mart_leaves_the_others_untouched(spark, rough_dir, warehouse):
     marts.sales_mart(spark, rough_dir, target=warehouse.root.path)
     before = set(warehouse.snapshot().paths(marts.SALES_MART))

@@ -3,6 +3,8 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from starwright.storage.warehouse import Warehouse
 from starwright.streaming import dimensions, lines, links, sql
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, run_sql, write_extract
 
 # Each job with its statement and the extracts that it follows.
 STREAMS = {
@@ -55,6 +57,34 @@ def test_runs_and_batches_add_up_to_the_statement(spark, rough_dir, tmp_path, jo
     assert_matches_sql(result.drop("SK_ORDER_DETAIL_id"), statement, rough_dir)
 
 
+def test_a_waiting_return_is_priced_if_its_line_comes_within_the_window(spark, tmp_path):
+    sold, tick = datetime(2024, 4, 1, 2), timedelta(microseconds=1)
+    earliest, latest = sold - timedelta(days=60), sold + timedelta(days=180)
+    times = [earliest - tick, earliest, latest, latest + tick]
+    returns = [(code, None, 7, None, 3, at) for code, at in enumerate(times)]
+    write_extract(spark, tmp_path, "returned_item", returns)
+    options = {"target": str(tmp_path / "warehouse")}
+    assert_rows(lines.match_returns(spark, tmp_path, **options).select("matched"), [(False,)] * 4)
+
+    write_extract(spark, tmp_path, "order_details", [(7, 1, 1, 5, None, None, 1.00005, sold)])
+    refunds = lines.match_returns(spark, tmp_path, **options).select("return_code", "refund")
+    assert_rows(refunds, enumerate([None, Decimal("3.0003"), Decimal("3.0003"), None]))
+
+
+def test_a_waiting_order_follows_the_earliest_extract_of_its_buyer(spark, tmp_path):
+    def link_state():
+        result = links.track_buyer_links(spark, tmp_path, target=str(tmp_path / "warehouse"))
+        return result.select("link_state", "days_waited")
+
+    ordered = datetime(2024, 4, 1, 23)
+    write_extract(spark, tmp_path, "order_header", [(1, None, None, 7, *[None] * 4, ordered)])
+    assert_rows(link_state(), [("unresolved", None)])
+    for hours, expected in [(2, ("late", 1)), (0, ("resolved", 0))]:
+        contact = (7, *[None] * 8, ordered + timedelta(hours=hours))
+        write_extract(spark, tmp_path, "retailer_contact", [contact])
+        assert_rows(link_state(), [expected])
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_batch_that_is_delivered_again_counts_once(
     spark, rough_dir, warehouse, monkeypatch, published

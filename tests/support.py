@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starwright.wholesale.schemas import EXTRACTS
+
 
 def frame(spark, schema, rows):
     """A DataFrame of tuples, with a schema in DDL."""
@@ -18,6 +20,12 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def write_extract(spark, folder, name, rows):
+    """Add one file of rows to an extract."""
+    extract = frame(spark, EXTRACTS[name], rows).coalesce(1)
+    extract.write.parquet(f"{folder}/{name}.parquet", mode="append")
+
+
 def bag(result):
     """The rows of a DataFrame as tuples with their frequencies."""
     return Counter(tuple(row) for row in result.collect())
