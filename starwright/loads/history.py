@@ -61,13 +61,15 @@ def link_lines_as_of_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     newest = dimension.groupBy("product_number").agg(F.max("version").alias("newest"))
     versions = latest(dimension, ["product_number", "version_extracted_at"], "version")
+    details = extracts["order_details"]
     return as_of_lookup(
-        views.order_lines(extracts["order_details"]),
-        scratch.stage(lookup(versions, newest, "product_number", keys_like=dimension)),
+        views.order_lines(details).select("order_detail_code", "product_number", "extracted_at"),
+        lookup(versions, newest, "product_number", keys_like=dimension),
         key="product_number",
         time="extracted_at",
         valid_from="version_extracted_at",
-        keys_like=extracts["order_details"],
+        scratch=scratch,
+        keys_like=details,
     ).selectExpr(
         "order_detail_code",
         "product_number",

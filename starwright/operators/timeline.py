@@ -1,21 +1,30 @@
-"""Operators that follow a key through time.
+"""Operators that follow a key through time, given as timestamps without zone.
 
-A window over a key puts the key's whole history in one task. Here each key is cut into calendar
-days. One window runs within a day, and a second one, over one summary row per day, tells each
-day what came before and after it.
+A window over a key puts the key's whole history in one task. Here time is cut into slices that hold
+about equally many rows. One window runs within a key's slice, and a second one, over one summary
+row per slice, tells each slice what came before and after it.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.operators.columns import union_all
 from starwright.operators.joins import inner_join, lacking, lookup, matching, optional_join
+from starwright.operators.sizing import full_width
+from starwright.storage.scratch import Scratch
 
 # Keys with more versions than this are matched by a sweep instead of by comparing intervals.
 FEW_VERSIONS = 32
 
-_DAY = "_day"
+# Slices land in tasks by hash, so they are cut small enough for a few to coincide.
+SLICES_PER_TASK = 4
+MAX_SLICES = 10_000
+
+_SLICE = "_slice"
 _MOMENT = "_moment"
 
 
@@ -25,35 +34,35 @@ def validity_periods(versions: DataFrame, key: str, time: str, tracked: Sequence
     Returns the key, `period_no`, the tracked columns, `valid_from`, `valid_to` (exclusive, null
     for the last period) and `is_current`. Rows with the same key and time must be repeats.
     """
-    in_day = Window.partitionBy(key, _DAY).orderBy(time)
-    over_days = Window.partitionBy(key).orderBy(_DAY)
+    in_slice = Window.partitionBy(key, _SLICE).orderBy(time)
+    over_slices = Window.partitionBy(key).orderBy(_SLICE)
 
     states = (
-        versions.select(key, time, *tracked)
+        _sliced(versions.select(key, time, *tracked), time)
         .distinct()
-        .select(key, time, F.to_date(time).alias(_DAY), F.struct(*tracked).alias("_state"))
+        .select(key, time, _SLICE, F.struct(*tracked).alias("_state"))
     )
-    state_before = F.lag(F.max_by("_state", time)).over(over_days)
+    state_before = F.lag(F.max_by("_state", time)).over(over_slices)
     openings = (
-        _with_day_context(states, key, _state_before=state_before)
-        .withColumn("_previous", F.coalesce(F.lag("_state").over(in_day), "_state_before"))
+        _with_context(states, key, _state_before=state_before)
+        .withColumn("_previous", F.coalesce(F.lag("_state").over(in_slice), "_state_before"))
         .where("NOT _state <=> _previous")
     )
 
-    earlier_days = over_days.rowsBetween(Window.unboundedPreceding, -1)
-    periods = _with_day_context(
+    earlier = over_slices.rowsBetween(Window.unboundedPreceding, -1)
+    periods = _with_context(
         openings,
         key,
-        _opened_before=F.sum(F.count("*")).over(earlier_days),
-        _next_opening=F.lead(F.min(time)).over(over_days),
+        _opened_before=F.sum(F.count("*")).over(earlier),
+        _next_opening=F.lead(F.min(time)).over(over_slices),
     )
-    period_no = F.zeroifnull("_opened_before") + F.row_number().over(in_day)
+    period_no = F.zeroifnull("_opened_before") + F.row_number().over(in_slice)
     return periods.select(
         key,
         period_no.cast("int").alias("period_no"),
         "_state.*",
         F.col(time).alias("valid_from"),
-        F.coalesce(F.lead(time).over(in_day), "_next_opening").alias("valid_to"),
+        F.coalesce(F.lead(time).over(in_slice), "_next_opening").alias("valid_to"),
     ).withColumn("is_current", F.isnull("valid_to"))
 
 
@@ -63,8 +72,9 @@ def as_of_lookup(
     key: str,
     time: str,
     valid_from: str,
-    few_versions: int = FEW_VERSIONS,
+    scratch: Scratch,
     *,
+    few_versions: int = FEW_VERSIONS,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each event the version of its key that was in force at its `time`, if any.
@@ -74,24 +84,26 @@ def as_of_lookup(
     sweep through time, whose cost does not depend on the product of the two sides. For
     `keys_like`, see `joins`.
     """
+    versions = scratch.stage(versions.dropna(subset=key))
     in_force = f"{valid_from} <= {time} AND (_until IS NULL OR {time} < _until)"
-    crowded = versions.groupBy(key).agg((F.count("*") > few_versions).alias("_crowded"))
-    crowded = crowded.where("_crowded")
+    is_crowded = (F.count("*") > few_versions).alias("_crowded")
+    crowded = versions.groupBy(key).agg(is_crowded).where("_crowded")
     if crowded.isEmpty():
         intervals = _intervals(versions, key, valid_from)
         return lookup(events, intervals, key, in_force, keys_like=keys_like).drop("_until")
 
     # Events of crowded keys also join on their own time, which finds the sweep's one answer.
-    marked = (
+    crowded = scratch.stage(crowded)
+    marked = scratch.stage(
         lookup(events, crowded, key, keys_like=keys_like)
         .withColumn(_MOMENT, F.when(F.col("_crowded"), F.col(time)))
         .drop("_crowded")
     )
-    answers = _intervals(lacking(versions, crowded, key), key, valid_from).unionByName(
+    answers = [
+        _intervals(lacking(versions, crowded, key), key, valid_from),
         _sweep(marked.select(key, _MOMENT), matching(versions, crowded, key), key, valid_from),
-        allowMissingColumns=True,
-    )
-    matched = optional_join(marked, answers.dropna(subset=key), [key, _MOMENT], in_force)
+    ]
+    matched = optional_join(marked, union_all(answers, pad=True), [key, _MOMENT], in_force)
     return matched.drop("_until", _MOMENT)
 
 
@@ -104,20 +116,30 @@ def _sweep(asked: DataFrame, versions: DataFrame, key: str, valid_from: str) ->
     """The version in force at each distinct moment that is `asked` about."""
     starts = versions.select(key, F.col(valid_from).alias(_MOMENT), valid_from)
     moments = (
-        starts.unionByName(asked.dropna(), allowMissingColumns=True)
-        .groupBy(key, _MOMENT)
+        _sliced(union_all([starts, asked.dropna()], pad=True), _MOMENT)
+        .groupBy(key, _SLICE, _MOMENT)
         .agg(F.max(valid_from).alias("_start"))
-        .withColumn(_DAY, F.to_date(_MOMENT))
     )
-    earlier_days = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    start_today = F.max("_start").over(Window.partitionBy(key, _DAY).orderBy(_MOMENT))
-    latest_starts = _with_day_context(
-        moments, key, _start_before=F.max(F.max("_start")).over(earlier_days)
-    ).select(key, _MOMENT, F.coalesce(start_today, "_start_before").alias(valid_from))
+    earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    start_in_slice = F.max("_start").over(Window.partitionBy(key, _SLICE).orderBy(_MOMENT))
+    latest_starts = _with_context(
+        moments, key, _start_before=F.max(F.max("_start")).over(earlier)
+    ).select(key, _MOMENT, F.coalesce(start_in_slice, "_start_before").alias(valid_from))
     return inner_join(latest_starts, versions, [key, valid_from])
 
 
-def _with_day_context(rows: DataFrame, key: str, **context: Column) -> DataFrame:
-    """Add to each row windows over the aggregates of its key's days."""
-    days = rows.groupBy(key, _DAY).agg(*(value.alias(name) for name, value in context.items()))
-    return inner_join(rows, days, [key, _DAY])
+def _sliced(rows: DataFrame, time: str) -> DataFrame:
+    """Add each row's slice, which never falls as time goes on. Any such cut gives one result."""
+    ticks = F.expr(f"double(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01', {time}))")
+    timed = rows.withColumn("_ticks", ticks)
+    slices = min(SLICES_PER_TASK * full_width(rows), MAX_SLICES)
+    cuts = timed.approxQuantile("_ticks", [cut / slices for cut in range(1, slices)], 0.25 / slices)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    slicer = Bucketizer(splits=splits, inputCol="_ticks", outputCol=_SLICE, handleInvalid="keep")
+    return slicer.transform(timed).withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_ticks")
+
+
+def _with_context(rows: DataFrame, key: str, **context: Column) -> DataFrame:
+    """Add to each row windows over the aggregates of its key's slices."""
+    slices = rows.groupBy(key, _SLICE).agg(*(value.alias(name) for name, value in context.items()))
+    return inner_join(rows, slices, [key, _SLICE])

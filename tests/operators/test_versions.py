@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.operators.timeline import as_of_lookup, validity_periods
 from starwright.operators.versions import changed_cells, latest, latest_with_count, new_or_changed
-from tests.support import assert_rows, executed_plan, frame
+from tests.support import assert_rows, bag, executed_plan, frame
 
 VERSIONS = "key int, time int, a string"
 
@@ -64,8 +65,18 @@ def test_periods_match_a_walk_through_each_history(spark):
     assert_rows(validity_periods(versions, "key", "time", ["a"]), expected)
 
 
+def test_a_burst_of_versions_of_one_key_is_spread_over_tasks(spark, many_tasks):
+    burst = spark.range(20_000).selectExpr(
+        "1 AS key", "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2024-01-01') AS time", "id AS a"
+    )
+    periods = validity_periods(burst, "key", "time", ["a"])
+    per_task = bag(periods.select(F.spark_partition_id(), F.expr("period_no = a + 1")))
+    assert all(in_order for _, in_order in per_task) and per_task.total() == 20_000
+    assert max(per_task.values()) < 7_000
+
+
 @pytest.mark.parametrize("few_versions", [0, 5, 1000], ids=["sweep", "mixed", "intervals"])
-def test_as_of_lookup_matches_a_search_of_all_versions(spark, few_versions):
+def test_as_of_lookup_matches_a_search_of_all_versions(spark, scratch, few_versions):
     chance = random.Random(6)
     versions = [
         (key, at(hour), f"{key}/{hour}")
@@ -85,6 +96,7 @@ def test_as_of_lookup_matches_a_search_of_all_versions(spark, few_versions):
         "key",
         "time",
         "since",
-        few_versions,
+        scratch,
+        few_versions=few_versions,
     )
     assert_rows(found, [(*event, *in_force(*event)) for event in events])

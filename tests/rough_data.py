@@ -54,7 +54,8 @@ IDENTITIES = {
     "region": ["r_regionkey", "r_name"],
 }
 NEVER_NULL = {"extracted_at", "source_table", "feed", "l_orderkey"}
-WITHOUT_REPEATS = list(IDENTITIES)[10:]
+WITHOUT_REPEATS = {"sales_target_data", "csv_line", "code_list"}
+WITHOUT_REPEATS |= {"orders", "customer", "nation", "region"}
 FILES_PER_TABLE = 3
 
 
