@@ -6,16 +6,22 @@ import pytest
 
 
 @pytest.fixture(scope="module")
-def rough_results(request, spark, rough_dir):
-    """A finished future with the result of each `job` that the module's selected tests ask for."""
-    jobs = [
-        item.callspec.params["job"]
-        for item in request.session.items
-        if item.module is request.module and "rough_results" in item.fixturenames
-    ]
-
-    def run(job):
-        return job(spark, rough_dir).toArrow()
-
-    with ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(run, job) for job in jobs}
+def side_by_side(request):
+    """Calls `run` for the `job` of each selected test that uses a fixture; returns futures."""
+
+    def run_all(fixture, run):
+        jobs = [
+            item.callspec.params["job"]
+            for item in request.session.items
+            if item.module is request.module and fixture in item.fixturenames
+        ]
+        with ThreadPoolExecutor(6) as pool:
+            return {job: pool.submit(run, job) for job in jobs}
+
+    return run_all
+
+
+@pytest.fixture(scope="module")
+def rough_results(spark, rough_dir, side_by_side):
+    """Each job's result on the rough extracts."""
+    return side_by_side("rough_results", lambda job: job(spark, rough_dir).toArrow())

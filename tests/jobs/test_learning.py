@@ -1,12 +1,14 @@
 """The models, measured on data that they did not learn from."""
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starwright.learning import demand, return_risk, segments, sql
+from starwright.session import run_concurrently
 from starwright.wholesale import views
 from starwright.wholesale.extracts import Extracts
 from tests.support import assert_matches_sql, run_sql
@@ -57,7 +59,8 @@ def test_the_future_does_not_reach_the_models(spark, data_dir, tmp_path):
     extracts["order_details"].write.parquet(f"{tmp_path}/order_details.parquet")
 
     def same_answer(job, *ignored):
-        one, other = (sorted(job(spark, f).drop(*ignored).collect()) for f in (original, tmp_path))
+        results = run_concurrently(spark, partial(job, spark), [original, tmp_path])
+        one, other = (sorted(result.drop(*ignored).collect()) for result in results)
         assert [row[:-1] for row in one] == [row[:-1] for row in other]
         assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], rel=1e-4)
 
@@ -88,5 +91,6 @@ def test_extreme_values_give_usable_answers(spark, rough_dir):
         return_risk.return_risk: "return_probability BETWEEN 0 AND 1",
         segments.retailer_segments: "segment BETWEEN 0 AND 4",
     }
-    for job, usable in answers.items():
-        assert job(spark, rough_dir).selectExpr(f"every(({usable}) IS TRUE)").first()[0]
+    results = run_concurrently(spark, lambda job: job(spark, rough_dir), answers)
+    for result, usable in zip(results, answers.values()):
+        assert result.selectExpr(f"every(({usable}) IS TRUE)").first()[0]

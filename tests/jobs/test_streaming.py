@@ -40,18 +40,27 @@ def open_inbox(rough_dir, inbox, followed):
     return send
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_runs_and_batches_add_up_to_the_statement(spark, rough_dir, tmp_path, job):
-    statement, followed = STREAMS[job]
-    inbox, options = tmp_path / "inbox", {"target": str(tmp_path / "warehouse"), "batch_bytes": 1}
-    send = open_inbox(rough_dir, inbox, followed)
+@pytest.fixture(scope="module")
+def streamed(spark, rough_dir, tmp_path_factory, side_by_side):
+    """Each job's result before any file has come, and after two more runs with three batches."""
+    base = tmp_path_factory.mktemp("streams")
+
+    def run(job):
+        inbox, target = (base / job.__name__ / name for name in ("inbox", "warehouse"))
+        send = open_inbox(rough_dir, inbox, STREAMS[job][1])
+        results = []
+        for parts in [(), (2,), (0, 1)]:
+            send(*parts)
+            results.append(job(spark, str(inbox), target=str(target), batch_bytes=1))
+        return results[0], results[-1]
 
-    assert job(spark, str(inbox), **options).isEmpty()
-    send(2)
-    job(spark, str(inbox), **options)
-    send(0, 1)
-    result = job(spark, str(inbox), **options)
+    return side_by_side("streamed", run)
 
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_runs_and_batches_add_up_to_the_statement(streamed, rough_dir, job):
+    (statement, _), (at_start, result) = STREAMS[job], streamed[job].result()
+    assert at_start.isEmpty()
     if job is lines.load_order_details:
         assert_rows(result.select("SK_ORDER_DETAIL_id"), zip(range(1, result.count() + 1)))
     assert_matches_sql(result.drop("SK_ORDER_DETAIL_id"), statement, rough_dir)
