@@ -24,7 +24,7 @@ def tied_groups(
     """
     names = [f"tie_{place}" for place in range(len(ties))]
     values = scratch.stage(records.select(key, *ties).toDF("high", *names))
-    stars = _contract(union_all(_edges_of(values, name) for name in names), scratch)
+    stars = connected_components(union_all(_edges_of(values, name) for name in names), scratch)
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
     grouped = lookup(values.select("high"), stars, "high").withColumn(
         "low", F.coalesce("low", "high")
@@ -42,7 +42,7 @@ def _edges_of(values: DataFrame, tie: str) -> DataFrame:
     return edges.where("high != low").select("high", "low")
 
 
-def _contract(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Rewire edges, which point from `high` to `low`, until each points to its group's lowest."""
     edges = scratch.stage(edges)
     while True:

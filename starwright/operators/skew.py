@@ -1,45 +1,51 @@
 """Finding the hot keys of a join and spreading their rows over many tasks."""
 
 import math
+from collections import defaultdict
 from collections.abc import Hashable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from starwright.functions.text import quoted
 from starwright.operators.sizing import input_bytes, shuffle_partitions
 
 SALT = "_salt"
 
-MAX_HOT_KEYS = 20
 SAMPLE_BYTES = 16 * 2**20
+SAMPLE_BYTES_PER_PARTITION = 2**18
 MAX_SAMPLE_SHARE = 0.05
 
 # A key with fewer rows in the sample may look frequent by chance, and is too small to matter.
 MIN_SAMPLED_ROWS = 100
 
+# Tables lead with the columns that identify a row. Hashing all of them would prevent pruning.
+SALT_COLUMNS = 3
+
 
 def hot_keys(frame: DataFrame, key: str) -> dict[Hashable, int]:
-    """The keys that would fill more than one shuffle partition, and how many pieces each needs.
+    """Every key that would fill more than one shuffle partition, and how many pieces each needs.
 
-    They are estimated from a sample of the one column. A wrong estimate costs time, never rows.
+    There are fewer such keys than partitions. They are estimated from a sample of the one column,
+    and a wrong estimate costs time, never rows.
     """
-    size = input_bytes(frame)
-    share = min(MAX_SAMPLE_SHARE, SAMPLE_BYTES / size) if size else MAX_SAMPLE_SHARE
+    partitions, size = shuffle_partitions(frame), input_bytes(frame)
+    wanted = max(SAMPLE_BYTES, partitions * SAMPLE_BYTES_PER_PARTITION)
     counts = (
         frame.select(F.col(quoted(key)).alias("value"))
-        .sample(share, seed=0)
+        .sample(min(MAX_SAMPLE_SHARE, wanted / size) if size else MAX_SAMPLE_SHARE, seed=0)
         .rollup("value")
         .agg(F.grouping("value").alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(1 + MAX_HOT_KEYS)
+        .take(1 + partitions)
     )
     if not counts:
         return {}
-    per_task = counts[0].rows / shuffle_partitions(frame)
+    per_task = counts[0].rows / partitions
     hot = (row for row in counts[1:] if row.rows > max(per_task, MIN_SAMPLED_ROWS))
     # Pieces land in partitions by hash, so they are cut small enough for a few to coincide.
-    return {row.value: math.ceil(4 * row.rows / per_task) for row in hot}
+    return {row.value: 2 ** math.ceil(math.log2(3 * row.rows / per_task)) for row in hot}
 
 
 def salted(
@@ -47,13 +53,32 @@ def salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `SALT` column to join on. A hot key's left rows get one salt each, its right rows all.
 
-    The salt is taken from a row's input partition. That separates even identical rows and, unlike
-    a random number, comes out the same when a task is retried.
+    The salt is a hash of a row's leading columns and of its input partition. That separates the
+    rows of one partition as well as identical rows of many and, unlike a random number, comes out
+    the same when a task is retried.
     """
-    count = F.lit(1)
-    for value, needed in pieces.items():
-        count = F.when(F.col(quoted(key)).eqNullSafe(value), needed).otherwise(count)
+    count = _piece_count(F.col(quoted(key)), pieces)
+    plain = [
+        quoted(field.name)
+        for field in left.schema
+        if field.name != key
+        and isinstance(field.dataType, AtomicType)
+        and not isinstance(field.dataType, VariantType)
+    ]
+    row_hash = F.hash(F.spark_partition_id(), *plain[:SALT_COLUMNS])
     return (
-        left.withColumn(SALT, F.spark_partition_id() % count),
+        left.withColumn(SALT, F.pmod(row_hash, count)),
         right.withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1))),
     )
+
+
+def _piece_count(key: Column, pieces: dict[Hashable, int]) -> Column:
+    """Counts are powers of two, so a few set lookups serve any number of keys."""
+    keys_by_count = defaultdict(list)
+    for value, needed in pieces.items():
+        if value is not None:
+            keys_by_count[needed].append(value)
+    count = F.when(key.isNull(), pieces.get(None, 1))
+    for needed, values in keys_by_count.items():
+        count = count.when(key.isin(values), needed)
+    return count.otherwise(1)

@@ -48,15 +48,20 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> Location:
         """Add a small file to the folder. Readers see all of it or nothing."""
         pending = self / f"_{uuid4().hex}"
         stream = self._file_system.create(pending._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.rename_to(self / name)
+        return self / name
+
+    def create_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file to the folder; see `create_file`."""
+        self.create_file(name, text.encode())
 
     def rename_to(self, target: Location) -> None:
         """Rename a file. An existing target is never overwritten."""

@@ -6,7 +6,7 @@ import tempfile
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starwright.session import is_local
 from starwright.storage.location import OwnFolder
@@ -56,7 +56,7 @@ class Scratch:
     def stage_measured(
         self, frame: DataFrame, **aggregates: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
-        """Like `stage`, and also return aggregates that are computed during the same write."""
-        observation = Observation()
+        """Like `stage`, and also return aggregates, for which only their columns are read."""
+        staged = self.stage(frame)
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return self.stage(frame.observe(observation, *named)), observation.get
+        return staged, staged.agg(*named).first().asDict()
