@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from starwright.functions.text import quoted
 from starwright.llm.tasks import Block, annotate, carried, unused_name
-from starwright.llm.vantage_trees import HALVES, ShardTree, first_reachable
+from starwright.llm.vantage_trees import ShardTree
 from starwright.operators.grouping import connected_components
 from starwright.operators.joins import inner_join, lookup
 from starwright.operators.sizing import shuffle_partitions
@@ -125,19 +125,16 @@ def _links(distinct: DataFrame, count: int, radius: int, shard_size: int | None)
     even_share = count // shuffle_partitions(distinct)
     shard_size = shard_size or min(max(even_share, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
     sample = _sample(distinct, min(SAMPLED_PER_SHARD * count // shard_size, MAX_SAMPLE))
-    trees = [ShardTree(sample, half, radius, SAMPLED_PER_SHARD) for half in range(len(HALVES))]
+    tree = ShardTree(sample, radius, SAMPLED_PER_SHARD)
 
     def deal(batches: Iterator[Block]) -> Iterator[Block]:
         for batch in batches:
-            for half, tree in enumerate(trees):
-                for shards, points in tree.route(batch[0].to_numpy().view(np.uint64)):
-                    columns = [shards * len(trees) + half, points.view(np.int64)]
-                    yield pa.record_batch(columns, ["shard", "fingerprint"])
+            for shards, points in tree.route(batch[0].to_numpy().view(np.uint64)):
+                yield pa.record_batch([shards, points.view(np.int64)], ["shard", "fingerprint"])
 
     def search(shard: pa.Table) -> pa.Table:
-        half = shard["shard"][0].as_py() % len(HALVES)
         points = np.sort(shard["fingerprint"].to_numpy())
-        lowest = points[first_reachable(points.view(np.uint64), half, radius)]
+        lowest = points[tree.first_reachable(shard["shard"][0].as_py(), points.view(np.uint64))]
         return pa.table({"high": points[lowest < points], "low": lowest[lowest < points]})
 
     dealt = distinct.mapInArrow(deal, "shard long, fingerprint long")

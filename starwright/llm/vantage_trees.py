@@ -6,9 +6,10 @@ that overlap by `reach` therefore keep every such pair together, and nothing in
 to be compared with the other (Yianilos, 1993).
 
 Distances of unrelated fingerprints crowd around 32, so an overlap of 3 would copy 29% of them at
-every level. But a close pair differs in at most half the radius on one half of the bits. There is
-one tree per half, measuring mainly on that half, where the overlap is 1 and copies 14%. The work
-for n fingerprints then grows like n^1.2 instead of n^1.6.
+every level. But however the bits are halved, a close pair differs in at most half the radius on one
+of the halves. The root therefore forks into one tree per half, in which the overlap is 1 and copies
+14%, and the work for n fingerprints grows like n^1.2 instead of n^1.6. A crowd that agrees on the
+half being measured forks again, by the bits in which it still differs.
 """
 
 from collections.abc import Iterator
@@ -16,51 +17,55 @@ from typing import NamedTuple
 
 import numpy as np
 
-ALL_BITS = 2**64 - 1
-HALVES = (2**32 - 1, ALL_BITS - (2**32 - 1))
-
 LEAF_SIZE = 256
 TRIAL_POINTS = 1024
 TRIAL_VANTAGES = 3
 
-# The share of a node's pairs that its branches still hold after a good and a barely useful split.
-GOOD_SPLIT, USEFUL_SPLIT = 0.7, 0.95
+# The share of a node's pairs that its branches still hold after a split that ends the search for a
+# better one, after one that repays a fork, and after one that is barely worth making.
+GOOD_SPLIT, FAIR_SPLIT, USEFUL_SPLIT = 0.7, 0.82, 0.95
 
 
 class Split(NamedTuple):
-    """A ball around `vantage`, measured on the bits of `mask`."""
+    """Two overlapping ranges of distance from `vantage`, measured on the bits of `mask`."""
 
-    vantage: np.uint64
-    mask: np.uint64
-    bound: int
-    reach: int
+    vantage: int
+    mask: int
+    inner_max: int
+    outer_min: int
 
     def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which points go to the inner branch, and which to the outer. Some go to both."""
         distances = np.bitwise_count((points ^ self.vantage) & self.mask)
-        return distances <= self.bound + self.reach, distances > self.bound
+        return distances <= self.inner_max, distances >= self.outer_min
+
+
+# Sends every point to both branches.
+_FORK = Split(0, 0, 0, 0)
 
 
 class _Node(NamedTuple):
+    """A node answers for the close pairs of its members that are within reach on its `half`."""
+
     number: int
     members: np.ndarray
+    half: int
     split: Split | None
     inner_child: int
 
 
 class ShardTree:
-    """The top of one half's tree, grown on a sample. Its leaves are the shards that tasks search.
+    """The top of the tree, grown on a sample. Its leaves are the shards that tasks search.
 
-    The sample only balances the shards. Any tree keeps all close pairs of its half together.
+    The sample only balances the shards. Any tree keeps every close pair together in some shard.
     """
 
-    def __init__(self, sample: np.ndarray, half: int, radius: int, leaf_size: int) -> None:
-        forks = [node for node in _grow(sample, half, radius, leaf_size) if node.split]
-        self._splits = np.zeros((2 * len(forks) + 1, len(Split._fields)), np.uint64)
-        self._inner_child = np.zeros(len(self._splits), np.int64)
-        for node in forks:
-            self._splits[node.number] = node.split
-            self._inner_child[node.number] = node.inner_child
+    def __init__(self, sample: np.ndarray, radius: int, leaf_size: int) -> None:
+        nodes = sorted(node._replace(members=None) for node in _grow(sample, 0, radius, leaf_size))
+        self._radius = radius
+        self._halves = np.array([node.half for node in nodes], np.uint64)
+        self._splits = np.array([node.split or _FORK for node in nodes], np.uint64)
+        self._inner_child = np.array([node.inner_child if node.split else 0 for node in nodes])
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Shard numbers beside the points that belong to them, one level of the tree at a time."""
@@ -74,50 +79,63 @@ class ShardTree:
             nodes = np.concatenate([children[inner], children[outer] + 1])
             points = np.concatenate([points[inner], points[outer]])
 
+    def first_reachable(self, shard: int, points: np.ndarray) -> np.ndarray:
+        """For each point of a shard, the lowest position that a chain of close pairs leads to.
 
-def first_reachable(points: np.ndarray, half: int, radius: int) -> np.ndarray:
-    """For each point of a shard, the lowest position that a chain of close pairs leads to.
-
-    Pairs are merged as they are found, so a dense cluster takes no more memory than its points.
-    """
-    parents = np.arange(len(points))
-    for node in _grow(points, half, radius, LEAF_SIZE):
-        if node.split is None:
-            for first, second in _close_pairs(points[node.members], radius):
-                _unite(parents, node.members[first], node.members[second])
-    return _roots(parents, np.arange(len(points)))
+        Pairs are merged as they are found, so a dense cluster takes no more memory than its points.
+        """
+        parents = np.arange(len(points))
+        for node in _grow(points, int(self._halves[shard]), self._radius, LEAF_SIZE):
+            if node.split is None:
+                for first, second in _close_pairs(points[node.members], self._radius):
+                    _unite(parents, node.members[first], node.members[second])
+        return _roots(parents, np.arange(len(points)))
 
 
 def _grow(points: np.ndarray, half: int, radius: int, leaf_size: int) -> Iterator[_Node]:
     """The nodes of a tree, depth first. A node's children are numbered one after the other."""
-    pending, next_number = [(0, np.arange(len(points)))], 1
+    pending, next_number = [(0, np.arange(len(points)), half)], 1
     while pending:
-        number, members = pending.pop()
-        split = _best_split(points[members], half, radius) if len(members) > leaf_size else None
-        yield _Node(number, members, split, next_number)
+        number, members, half = pending.pop()
+        split, halves = None, (half, half)
+        if len(members) > leaf_size:
+            trial = points[members[:: len(members) // TRIAL_POINTS + 1]]
+            split = _best_split(trial, half, radius // 2, USEFUL_SPLIT)
+            if split is None:
+                halves = _halves(trial)
+                # Unlike a later fork, the root's has no better way to go.
+                enough = FAIR_SPLIT if half else USEFUL_SPLIT
+                if all(_best_split(trial, other, radius // 2, enough) for other in halves):
+                    split = _FORK
+        yield _Node(number, members, half, split, next_number)
         if split:
-            inner, outer = split.sides(points[members])
-            pending += [(next_number, members[inner]), (next_number + 1, members[outer])]
+            branches = (members[side] for side in split.sides(points[members]))
+            pending += zip((next_number, next_number + 1), branches, halves)
             next_number += 2
 
 
-def _best_split(points: np.ndarray, half: int, radius: int) -> Split | None:
-    """The split that leaves the fewest pairs. The other half helps where points agree on this."""
-    trial = points[:: len(points) // TRIAL_POINTS + 1]
-    best, fewest = None, USEFUL_SPLIT
-    for mask, reach in ((HALVES[half], radius // 2), (HALVES[1 - half], radius)):
-        for vantage in trial[len(trial) // 7 :: len(trial) // TRIAL_VANTAGES + 1]:
-            distances = np.bitwise_count((trial ^ vantage) & np.uint64(mask))
-            within = np.bincount(distances, minlength=33 + reach).cumsum() / len(trial)
-            pairs = within[reach:] ** 2 + (1 - within[:33]) ** 2
-            bound = int(pairs.argmin())
-            if pairs[bound] < fewest:
-                best, fewest = Split(vantage, np.uint64(mask), bound, reach), pairs[bound]
-            if fewest <= GOOD_SPLIT:
-                return best
+def _best_split(trial: np.ndarray, mask: int, reach: int, at_most: float) -> Split | None:
+    """The split that leaves the fewest pairs, if that share of them is below `at_most`."""
+    best = None
+    for vantage in trial[len(trial) // 7 :: len(trial) // TRIAL_VANTAGES + 1].tolist():
+        distances = np.bitwise_count((trial ^ vantage) & mask)
+        within = np.bincount(distances, minlength=65 + reach).cumsum() / len(trial)
+        pairs = within[reach:] ** 2 + (1 - within[:65]) ** 2
+        bound = int(pairs.argmin())
+        if pairs[bound] < at_most:
+            best, at_most = Split(vantage, mask, bound + reach, bound + 1), pairs[bound]
+        if at_most <= GOOD_SPLIT:
+            break
     return best
 
 
+def _halves(points: np.ndarray) -> tuple[int, int]:
+    """Two masks that share out all bits, taking turns from the most evenly divided bit on."""
+    ones = (points[:, None] >> np.arange(64, dtype=np.uint64) & 1).mean(axis=0)
+    bits = np.argsort(np.abs(ones - 0.5), stable=True).tolist()
+    return sum(1 << bit for bit in bits[::2]), sum(1 << bit for bit in bits[1::2])
+
+
 def _close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for start in range(0, len(points), LEAF_SIZE):
         rows = points[start : start + LEAF_SIZE]
