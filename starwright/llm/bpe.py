@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starwright.llm.byte_pairs import SHORT_WORD_BYTES, BytePairRules
-from starwright.llm.tasks import Block, annotate, carried, cut_blocks, tally
+from starwright.llm.tasks import Block, annotate, carried, cut_blocks, map_batches, tally
 from starwright.llm.tokenizer_files import read_definition
 from starwright.llm.transducer import Output, Transducer, Words, compile_transducer
 from starwright.operators.columns import keep_columns
@@ -113,7 +113,7 @@ def decode_ids(rows: DataFrame, codec: BpeCodec, *, keep: Sequence[str] = ("doc_
                 yield pa.record_batch([*block.select(kept).columns, decoded], [*kept, "decoded"])
 
     fields = [*(inputs.schema[name] for name in kept), StructField("decoded", StringType())]
-    return inputs.mapInArrow(work, StructType(fields))
+    return map_batches(inputs, work, StructType(fields))
 
 
 def _id_lists(outputs: Iterable[Output], words: int) -> pa.ListArray:

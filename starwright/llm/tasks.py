@@ -29,6 +29,19 @@ def texts_of(block: Block) -> list[str]:
     return [text.decode(errors="replace") if text else "" for text in encoded]
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[Block]], Iterable[Block]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for any column names; by itself it misreads a name with a dot."""
+    names = rows.columns
+
+    def under_own_names(batches: Iterator[Block]) -> Iterator[Block]:
+        yield from work(batch.rename_columns(names) for batch in batches)
+
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(names))))
+    return numbered.mapInArrow(under_own_names, schema)
+
+
 def map_task(
     docs: DataFrame, work: Callable[[Iterator[Block]], Iterable[Block]], schema: StructType | str
 ) -> DataFrame:
@@ -37,7 +50,7 @@ def map_task(
     Texts are never cut, so working memory follows the block size and the longest single text.
     """
     require_columns(docs, ["text"], "the documents")
-    return _spread(docs).mapInArrow(lambda batches: iter(work(_blocks(batches))), schema)
+    return map_batches(_spread(docs), lambda batches: work(_blocks(batches)), schema)
 
 
 def map_blocks(
