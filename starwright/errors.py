@@ -9,6 +9,10 @@ class MissingSourceError(CheckFailed):
     """A file, folder or table to be read does not exist."""
 
 
+class UnreadableSourceError(CheckFailed):
+    """A file exists, but reading it would fail or lose rows."""
+
+
 class MissingColumnError(CheckFailed):
     """A required column is absent."""
 

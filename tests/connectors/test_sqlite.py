@@ -1,5 +1,6 @@
 """Reading and writing SQLite files."""
 
+import shutil
 import sqlite3
 from contextlib import closing
 from datetime import date, datetime
@@ -10,13 +11,15 @@ from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from starwright.errors import MissingColumnError, MissingSourceError
+from starwright.errors import MissingColumnError, MissingSourceError, UnreadableSourceError
 from starwright.sinks.sqlite import write_sqlite
 from starwright.sources import sqlite_tasks
 from starwright.sources.landing import land_databases
-from starwright.sources.sqlite import SqliteDatabase
+from starwright.sources.sqlite import SqliteDatabase, with_raw_cells
 from tests.support import assert_rows, configured, frame
 
+TWO_ROWS = "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (2);"
+
 
 def make_database(path, script):
     with closing(sqlite3.connect(path)) as database:
@@ -82,12 +85,62 @@ def test_a_cell_of_another_type_is_never_cut_to_fit(spark, tmp_path):
     assert_rows(database.read("t", StructType.fromDDL("mixed int")), [(12,), (12,)])
 
 
-def test_a_file_that_is_not_on_a_mount_is_fetched_into_memory(tmp_path, monkeypatch):
-    make_database(tmp_path / "x.db", "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (2);")
-    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(sqlite_tasks, "_locate", lambda path: (store, path))
-    (table,) = sqlite_tasks.describe_tables("x.db")
-    assert (table["table"], table["columns"], table["last_rowid"]) == ("t", ("n",), 2)
+def test_unreadable_cells_come_back_as_they_were_written(spark, scratch, tmp_path):
+    script = """CREATE TABLE t (n, x, clean); CREATE TABLE u (n); INSERT INTO u VALUES (48);
+        INSERT INTO t VALUES ('48.0', 1e-7, 1), (48.5, '12,50', '2'), ('x21', ' 2.5', 3.0);"""
+    database = SqliteDatabase(spark, make_database(tmp_path / "x.db", script))
+    schemas = {"t": "n bigint, x double, clean bigint", "u": "n bigint"}
+    read = {name: database.read_leniently(name, StructType.fromDDL(s)) for name, s in schemas.items()}
+    tables = with_raw_cells({name: scratch.stage(rows) for name, rows in read.items()})
+    expected = [("48", "0.0000001", 1), ("48.5", "12,5", 2), ("x21", "2.5", 3)]
+    assert_rows(tables["t"].selectExpr("n", "trim(TRAILING '0' FROM x)", "clean"), expected)
+    assert_rows(tables["u"], [("48",)])
+
+
+def test_a_folder_is_read_whole_whatever_its_files_are_called(spark, tmp_path):
+    for name in ("a.sqlite", "b.db3", "c.SQLITE"):
+        make_database(tmp_path / name, f"PRAGMA journal_mode = PERSIST; {TWO_ROWS}")
+    (tmp_path / "new.db").touch()
+    assert SqliteDatabase(spark, str(tmp_path)).read("t").count() == 6
+    (tmp_path / "notes.txt").write_text("no database")
+    with pytest.raises(UnreadableSourceError, match="notes.txt is not a SQLite file"):
+        SqliteDatabase(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "script, message",
+    [
+        (f"PRAGMA journal_mode = WAL; {TWO_ROWS}", "committed rows in its -wal file"),
+        (f"PRAGMA synchronous = OFF; {TWO_ROWS} BEGIN; DELETE FROM t;", "middle of a transaction"),
+    ],
+)
+def test_a_copy_of_an_open_database_is_refused(spark, tmp_path_factory, script, message):
+    live, copy = (tmp_path_factory.mktemp(name) for name in ("live", "copy"))
+    with closing(sqlite3.connect(live / "x.db")) as database:
+        database.executescript(script)
+        shutil.copytree(live, copy, dirs_exist_ok=True)
+    with pytest.raises(UnreadableSourceError, match=message):
+        SqliteDatabase(spark, str(copy))
+    assert SqliteDatabase(spark, str(live)).read("t").count() == 2
+
+
+def test_a_remote_file_is_fetched_once_and_then_split(spark, tmp_path, monkeypatch):
+    locate, remote = sqlite_tasks._locate, tmp_path / "remote.db"
+
+    def as_if_remote(path):
+        local, name = locate(path)
+        return (fs.SubTreeFileSystem("/", local), name[1:]) if "remote.db" in name else (local, name)
+
+    monkeypatch.setattr(sqlite_tasks, "_locate", as_if_remote)
+    assert_rows(SqliteDatabase(spark, make_database(remote, TWO_ROWS)).read("t"), [(1,), (2,)])
+    monkeypatch.setattr(sqlite_tasks, "MAX_FETCHED_BYTES", 100)
+    with pytest.raises(UnreadableSourceError, match="name a shared mount"):
+        SqliteDatabase(spark, str(remote))
+
+    database = SqliteDatabase(spark, str(remote), mount=str(tmp_path / "mount"))
+    remote.unlink()
+    assert database.read("t", rows_per_task=1).rdd.getNumPartitions() == 2
+    assert_rows(database.read("t", rows_per_task=1), [(1,), (2,)])
 
 
 def test_landing_finds_all_tables_and_a_second_run_replaces_them(tmp_path, warehouse):
