@@ -1,13 +1,17 @@
 """How good the CSV files are that the depots send."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.columns import union_all
-from starwright.operators.versions import latest
-from starwright.wholesale import views
+from starwright.operators.columns import computed_once
+from starwright.operators.validation import Validation
+from starwright.sources.feeds import carries_data, parse_fields
 from starwright.wholesale.extracts import Extracts
 from starwright.wholesale.schemas import FEEDS, READING_FIELDS
+from starwright.wholesale.vocabulary import VOCABULARY
+
+# Both feeds have four fields, so their lines are split together and told apart afterwards.
+_PLACES = ("field_1", "field_2", "field_3", "field_4")
 
 
 def feed_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -15,35 +19,43 @@ def feed_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each line is `skipped` (a header or empty), `malformed`, `unusable` (a field is missing or the
     month is not real), `corrected` by a later line for the same product and month, or `in_force`.
+    The lines are read and parsed once.
     """
-    lines = Extracts(spark, source_dir)["csv_line"]
-    stages = [lines.selectExpr("feed", "file_name", "'sent' AS stage")]
-    for feed in FEEDS:
-        year, month, _ = READING_FIELDS[feed]
-        validation, readings = views.validate_feed(lines, feed), views.readings(lines, feed)
-        winners = latest(readings, ["product_number", year, month], ["file_name", "line_no"])
-        parsed = F.when(validation.fits(), "well_formed").otherwise("malformed")
-        stages += [
-            rows.select(F.lit(feed).alias("feed"), "file_name", stage.alias("stage"))
-            for rows, stage in [
-                (validation.frame, parsed),
-                (readings, F.lit("reading")),
-                (winners, F.lit("in_force")),
-            ]
-        ]
-    counts = ("sent", "malformed", "well_formed", "reading", "in_force")
+    lines = parse_fields(Extracts(spark, source_dir)["csv_line"], _PLACES)
+    fate = F.coalesce(*(_fate(lines, feed) for feed in FEEDS)).alias("fate")
+    counted = (
+        computed_once(lines.select("feed", "file_name", fate))
+        .groupBy("feed", "file_name", "fate.state", "fate.subject")
+        .agg(F.count("*").alias("lines"))
+    )
+    # Of the files that have a reading for a subject, the last holds the one line in force.
+    rivals = Window.partitionBy("feed", "subject", F.when(F.isnull("subject"), F.col("file_name")))
+    wins = F.isnotnull("subject") & F.max("file_name").over(rivals).eqNullSafe(F.col("file_name"))
     return (
-        union_all(stages)
+        counted.withColumn("wins", wins)
         .groupBy("feed", "file_name")
-        .agg(*(F.expr(f"count_if(stage = '{stage}') AS {stage}") for stage in counts))
-        .selectExpr(
-            "feed",
-            "file_name",
-            "sent AS line_count",
-            "sent - malformed - well_formed AS skipped",
-            "malformed",
-            "well_formed - reading AS unusable",
-            "reading - in_force AS corrected",
-            "in_force",
+        .agg(
+            F.expr("sum(lines) AS line_count"),
+            F.expr("sum(IF(state IS NULL, lines, 0)) AS skipped"),
+            F.expr("sum(IF(state = 'malformed', lines, 0)) AS malformed"),
+            F.expr("sum(IF(state = 'unusable', lines, 0)) AS unusable"),
+            F.expr("sum(IF(state = 'reading', lines, 0)) - count_if(wins) AS corrected"),
+            F.expr("count_if(wins) AS in_force"),
         )
     )
+
+
+def _fate(lines: DataFrame, feed: str) -> Column:
+    """For a data line of this feed: its `state` and, for a reading, its product and month."""
+    place_of = dict(zip(FEEDS[feed], _PLACES, strict=True))
+    types = {place: VOCABULARY.types[VOCABULARY.names[name]] for name, place in place_of.items()}
+    validation = Validation(lines, types)
+    product, year, month, quantity = (
+        validation.converted(place_of[name]) for name in ("product_number", *READING_FIELDS[feed])
+    )
+    usable = product.isNotNull() & year.isNotNull() & quantity.isNotNull() & month.between(1, 12)
+    fits = validation.fits()
+    state = F.when(~fits, "malformed").when(usable, "reading").otherwise("unusable")
+    subject = F.when(fits & usable, F.array(product, year, month))
+    judged = F.struct(state.alias("state"), subject.alias("subject"))
+    return F.when((F.col("feed") == feed) & carries_data(FEEDS[feed]), judged)

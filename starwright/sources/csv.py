@@ -46,6 +46,8 @@ def read_csv(
         as_text,
         header=True,
         escape='"',
+        # The default is NUL, which would vanish wherever it stands before a quote.
+        charToEscapeQuoteEscaping='"',
         multiLine=multiline,
         enforceSchema=False,
         mode="FAILFAST",

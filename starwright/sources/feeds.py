@@ -6,7 +6,7 @@ splittable, lets a later line correct an earlier one, and lets a rejected line b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.errors import MissingColumnError, MissingSourceError
@@ -52,25 +52,36 @@ def read_lines(
         "place + shift AS line_no",
         "line_text",
     )
-    headless = numbered.where("line_no = 1").where(~F.expr(_is_header(fields))).first()
+    headless = numbered.where("line_no = 1").where(~F.expr(_names_fields(fields))).first()
     if headless is not None:
         raise MissingColumnError(
             f"{headless.file_name} starts with {headless.line_text!r} "
             f"instead of the header {','.join(fields).upper()!r}"
         )
-    return numbered
+    # However a file spells its opening header, it goes on in the form that later steps skip.
+    text = F.when(F.col("line_no") == 1, ",".join(fields).upper()).otherwise(F.col("line_text"))
+    return numbered.withColumn("line_text", text)
 
 
 def split_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The lines that carry data, as in `parse_fields`. Empty lines and headers are skipped."""
+    return parse_fields(lines.where(carries_data(fields)), fields)
+
+
+def carries_data(fields: Sequence[str]) -> Column:
+    """False for an empty line and for the exact header. A look-alike is data, and is rejected."""
+    return ~F.col("line_text").isin("", ",".join(fields).upper())
+
+
+def parse_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add one text column per field, with enclosing quotes removed and missing words as null.
 
-    Empty lines and headers are skipped wherever they stand. One trailing comma is tolerated; any
-    other number of fields is reported in the `read_fault` column, which rejects the line.
+    One trailing comma is tolerated; any other number of fields is reported in the `read_fault`
+    column, which rejects the line.
     """
     width = len(fields)
     well_shaped = f"size(parts) = {width} OR (size(parts) = {width + 1} AND parts[{width}] = '')"
-    data_lines = lines.where(f"line_text != '' AND NOT {_is_header(fields)}")
-    parts = data_lines.selectExpr("struct(*) AS line", "split(line_text, ',') AS parts")
+    parts = lines.selectExpr("struct(*) AS line", "split(line_text, ',') AS parts")
     values = computed_once(parts).selectExpr(
         "line",
         *(f"{_unquoted(f'get(parts, {i})')} AS {quoted(name)}" for i, name in enumerate(fields)),
@@ -80,7 +91,7 @@ def split_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return computed_once(parsed.selectExpr("line.*", "* EXCEPT (line)"))
 
 
-def _is_header(fields: Sequence[str]) -> str:
+def _names_fields(fields: Sequence[str]) -> str:
     names = ",".join(f'"?\\Q{name}\\E"?' for name in fields)
     return f"line_text RLIKE r'(?i)^{names},?\\z'"
 

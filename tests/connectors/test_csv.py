@@ -15,6 +15,7 @@ from tests.support import assert_rows, configured, frame
 
 def test_awkward_text_survives_and_missing_words_become_null(spark, tmp_path):
     kept = [" x ", "a\r\nb", "a\rb", '"', '\\"', "a,b", "#x", "\U0001f600", "NA ", "y" * 50_000]
+    kept += ['a\0"b']
     time = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(text, 2**63 - 1, time) for text in [*kept, "", "N/A", "None", None]]
     table = frame(spark, "text string, n bigint, at timestamp_ntz", rows).repartition(3)
@@ -67,6 +68,14 @@ def test_fields_are_split_without_shifting(spark):
         "1": ("1", None, WRONG_FIELD_COUNT),
         "1,2,3": ("1", "2", WRONG_FIELD_COUNT),
         "1,2,,": ("1", "2", WRONG_FIELD_COUNT),
+        "a,b": ("a", "b", None),
+        '"A","B",': ("A", "B", None),
     }
-    lines = frame(spark, "line_text string", zip([*parsed, "", "A,B", '"A","B",']))
+    lines = frame(spark, "line_text string", zip([*parsed, "", "A,B"]))
     assert_rows(split_fields(lines, ["a", "b"]), [(line, *rest) for line, rest in parsed.items()])
+
+
+def test_a_file_may_spell_its_opening_header_in_its_own_way(spark, scratch, tmp_path):
+    (tmp_path / "x.csv").write_text('"a","b"\n1,2\n')
+    lines = read_lines(spark, str(tmp_path), ["a", "b"], scratch)
+    assert_rows(split_fields(lines, ["a", "b"]).select("a", "b"), [("1", "2")])
