@@ -17,6 +17,7 @@ from starwright.operators.profile import filled_count, per_column
 from starwright.operators.validation import REASONS, Validation
 from starwright.operators.vocabulary import Vocabulary
 from starwright.sources.parquet import read_table
+from starwright.session import run_concurrently
 from starwright.storage.warehouse import Warehouse
 from starwright.wholesale.extracts import (
     FACT_EXTRACTS,
@@ -99,19 +100,22 @@ def quarantine_facts(
     Returns the key and the failing columns of every quarantined row.
     """
     extracts = Extracts(spark, source_dir)
-    with Warehouse(spark, target).transaction() as change:
 
-        def split(extract: str) -> DataFrame:
-            validation = extracts.validate(extract)
-            change.replace(f"accepted/{extract}", validation.accepted())
-            change.replace(f"quarantine/{extract}", validation.rejected())
-            return change.read(f"quarantine/{extract}").selectExpr(
-                f"{natural_key(extract)} AS natural_key",
-                f"array_join({REASONS}.column_name, ',') AS failed_columns",
-                f"array_size({REASONS}) AS failed_count",
-            )
-
-        return extracts.report(FACT_EXTRACTS, split)
+    def split(extract: str) -> None:
+        validation = extracts.validate(extract)
+        change.replace(f"accepted/{extract}", validation.accepted())
+        change.replace(f"quarantine/{extract}", validation.rejected())
+
+    def failures(extract: str) -> DataFrame:
+        return change.read(f"quarantine/{extract}").selectExpr(
+            f"{natural_key(extract)} AS natural_key",
+            f"array_join({REASONS}.column_name, ',') AS failed_columns",
+            f"array_size({REASONS}) AS failed_count",
+        )
+
+    with Warehouse(spark, target).transaction() as change:
+        run_concurrently(spark, split, FACT_EXTRACTS)
+    return extracts.report(FACT_EXTRACTS, failures)
 
 
 def number_spellings(spark: SparkSession, source_dir: str) -> DataFrame:

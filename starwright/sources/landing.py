@@ -1,6 +1,7 @@
 """Copying whole operational databases into a warehouse, without knowing their tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +13,35 @@ from starwright.sources.sqlite import SqliteDatabase
 from starwright.storage.warehouse import Warehouse
 
 
-def land_databases(warehouse: Warehouse, paths: Mapping[str, str]) -> DataFrame:
+def land_databases(
+    warehouse: Warehouse, paths: Mapping[str, str], mount: str | None = None
+) -> DataFrame:
     """Store every table of the named SQLite databases as `<database>.<table>`.
 
     All tables replace their earlier copies together. Returns one row per table, measured on the
-    stored copy: `source_db`, `table_name`, `column_count`, `row_count` and `null_cells`.
+    stored copy: `source_db`, `table_name`, `column_count`, `row_count` and `null_cells`. For
+    `mount`, see `SqliteDatabase`.
     """
     spark = warehouse.spark
-    opened = run_concurrently(spark, lambda path: SqliteDatabase(spark, path), paths.values())
+    opened = run_concurrently(spark, partial(SqliteDatabase, spark, mount=mount), paths.values())
     databases = dict(zip(paths, opened))
     tables = [(name, table) for name, database in databases.items() for table in database.tables()]
 
-    with warehouse.transaction() as change:
+    def land(source: tuple[str, str]) -> None:
+        database, table = source
+        change.replace(f"{database}.{table}", databases[database].read(table))
+
+    def measure(source: tuple[str, str]) -> DataFrame:
+        database, table = source
+        landed = change.read(f"{database}.{table}")
+        return landed.select(
+            F.lit(database).alias("source_db"),
+            F.lit(table).alias("table_name"),
+            F.lit(len(landed.columns)).alias("column_count"),
+            F.count("*").alias("row_count"),
+            count_cells(landed.columns, "IS NULL").alias("null_cells"),
+        )
 
-        def land(source: tuple[str, str]) -> DataFrame:
-            database, table = source
-            change.replace(f"{database}.{table}", databases[database].read(table))
-            landed = change.read(f"{database}.{table}")
-            return landed.select(
-                F.lit(database).alias("source_db"),
-                F.lit(table).alias("table_name"),
-                F.lit(len(landed.columns)).alias("column_count"),
-                F.count("*").alias("row_count"),
-                count_cells(landed.columns, "IS NULL").alias("null_cells"),
-            )
-
-        return union_all(run_concurrently(spark, land, tables))
+    with warehouse.transaction() as change:
+        run_concurrently(spark, land, tables)
+    return union_all(run_concurrently(spark, measure, tables))

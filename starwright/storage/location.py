@@ -64,7 +64,8 @@ class Location:
         self.create_file(name, text.encode())
 
     def rename_to(self, target: Location) -> None:
-        """Rename a file. An existing target is never overwritten."""
+        """Rename a file or folder. An existing target is never overwritten."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"cannot rename {self.path} to {target.path}")
 

@@ -4,15 +4,19 @@ Overwriting Parquet in place loses the table if the job stops halfway. Here Spar
 to a new folder, and a small JSON manifest says which folders make up each table:
 
     <warehouse>/_manifests/0000000007.json
+    <warehouse>/_pending/<unique name>/part-*.parquet
     <warehouse>/<table>/<unique name>/part-*.parquet
 
-Adding the next manifest publishes a transaction. Nothing that was published is ever changed or
-removed, so running readers are undisturbed. A warehouse has one writing application at a time.
+A transaction writes under `_pending`. To publish, it moves its folders to their tables and adds the
+next manifest, so a job that dies leaves nothing among a table's files. Nothing that was published
+is ever changed or removed, so running readers are undisturbed. A warehouse has one writing
+application at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import threading
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -28,7 +32,9 @@ from starwright.storage.location import Location, OwnFolder
 from starwright.storage.scratch import Scratch
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PENDING = "_pending"
 _FILE = "_file"
+_UNIQUE_NAME = "[0-9a-f]{32}"
 
 
 class Snapshot:
@@ -45,37 +51,54 @@ class Snapshot:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders and files of a table, for tools other than Spark."""
-        if name not in self:
-            raise MissingSourceError(f"{self.root.path} has no table {name}")
-        return [f"{self.root.path}/{name}/{part}" for part in self.tables[name]["parts"]]
+        return [self._path(name, part) for part in self._parts(name)]
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
-        paths = self.paths(name)
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(name, self._parts(name))
 
     def obsolete_paths(self) -> list[str]:
-        """Replaced or never published data under the tables' folders, for a retention job."""
-        obsolete = []
-        for name, table in self.tables.items():
-            parts, home = set(table["parts"]), self.root / name
-            partly_used = {part.partition("/")[0] for part in parts} - parts
-            entries = [f"{top}/{entry}" for top in partly_used for entry in (home / top).names()]
-            unused = {*home.names(), *entries} - partly_used - parts
-            obsolete += [f"{home.path}/{e}" for e in unused if f"{name}/{e}" not in self]
-        return sorted(obsolete)
+        """Data that was replaced, dropped or never published, for a retention job."""
+        live = {path for name in self.tables for path in self.paths(name)}
+        around_live = {path.rsplit("/", up)[0] for path in live for up in (1, 2)}
+
+        def unused(folder: Location, is_data: bool) -> Iterator[str]:
+            for name in folder.names():
+                entry, inside_data = folder / name, is_data or re.fullmatch(_UNIQUE_NAME, name)
+                if entry.path in live:
+                    continue
+                if inside_data and entry.path not in around_live:
+                    yield entry.path
+                elif entry.is_folder():
+                    yield from unused(entry, bool(inside_data))
+
+        return sorted([*unused(self.root, False), *unused(self.root / PENDING, False)])
+
+    def _parts(self, name: str) -> list[str]:
+        if name not in self:
+            raise MissingSourceError(f"{self.root.path} has no table {name}")
+        return self.tables[name]["parts"]
+
+    def _path(self, name: str, part: str) -> str:
+        return f"{self.root.path}/{name}/{part}"
+
+    def _read(self, name: str, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        if not parts:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self._path(name, part) for part in parts))
 
 
 class Transaction(Snapshot):
-    """Changes that are written at once and visible here, but published only together."""
+    """Changes that are written at once and visible here, but published only together.
+
+    Publishing moves the new files, so a result that outlives the transaction is read afterwards.
+    """
 
     def __init__(self, base: Snapshot) -> None:
         super().__init__(base.root, dict(base.tables), dict(base.notes))
         self.base = base
-        self._written: list[OwnFolder] = []
+        self._pending: dict[str, OwnFolder] = {}
 
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table. An existing table is left alone."""
@@ -86,19 +109,23 @@ class Transaction(Snapshot):
         """Forget a table, whether or not it exists."""
         self.tables.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table, whether or not it exists."""
-        self._set(name, rows.schema, [self._write(name, rows).name])
+    def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Make `rows` the whole table, whether or not it exists. For `split_by`, see `append`."""
+        self._set(name, _stored_schema(rows, split_by), self._write(rows, split_by))
+
+    def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Add rows, creating the table if need be. Columns and types must be the table's.
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be. Columns and types must be the table's."""
-        self.create(name, rows.schema)
+        The column `split_by` is not stored, but rows that differ in it get separate folders.
+        """
+        added = _stored_schema(rows, split_by)
+        self.create(name, added)
         schema = StructType.fromJson(self.tables[name]["schema"])
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+        if {f.simpleString() for f in added} != {f.simpleString() for f in schema}:
             raise TypeMismatchError(
-                f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
+                f"{name} holds {schema.simpleString()}, not {added.simpleString()}"
             )
-        self._set(name, schema, [*self.tables[name]["parts"], self._write(name, rows).name])
+        self._set(name, schema, [*self.tables[name]["parts"], *self._write(rows, split_by)])
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Collection[int | None] | None = None
@@ -114,44 +141,61 @@ class Transaction(Snapshot):
             labels = {f"{column}={NULL_PARTITION if value is None else value}" for value in values}
             parts = self.tables[name]["parts"] if name in self else []
             kept = [part for part in parts if part.rpartition("/")[2] not in labels]
-        folder = self._write(name, rows, column)
-        written = [f"{folder.name}/{partition}" for partition in folder.names()]
-        self._set(name, rows.drop(column).schema, kept + written)
+        self._set(name, _stored_schema(rows, column), kept + self._write(rows, column))
 
-    def take_files(self, name: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """Take every file that holds a row chosen by `select` out of an unpartitioned table.
+    def take_files(
+        self, name: str, select: Callable[[DataFrame], DataFrame], skip: str | None = None
+    ) -> DataFrame | None:
+        """Take every file that holds a row chosen by `select` out of a table.
 
         Returns all rows of those files, or None if there is no such file. The caller appends
         them again as they should be, so an update costs only the files that it touches.
-        `select` filters or semi-joins the table and keeps its columns.
+        `select` filters or semi-joins the table and keeps its columns. Folders that were split
+        off under the label `skip`, as in `<column>=<value>`, are not even read.
         """
         parts = self.tables[name]["parts"] if name in self else []
-        if not parts:
+        searched = [part for part in parts if skip not in part.split("/")]
+        if not searched:
             return None
-        rows = self.read(name).withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -2))
-        taken = {row[_FILE] for row in select(rows).select(_FILE).distinct().collect()}
+        file = F.regexp_extract("_metadata.file_path", f".*/({_UNIQUE_NAME}/.*)", 1)
+        chosen = select(self._read(name, searched).withColumn(_FILE, file))
+        taken = {row[_FILE] for row in chosen.select(_FILE).distinct().collect()}
         if not taken:
             return None
-        opened = {file.partition("/")[0] for file in taken}.intersection(parts)
-        files = [f"{part}/{file}" for part in opened for file in (self.root / name / part).names()]
-        schema = rows.drop(_FILE).schema
-        self._set(name, schema, sorted({*parts, *files} - opened - taken))
-        paths = (f"{self.root.path}/{name}/{file}" for file in sorted(taken))
-        return self.spark.read.schema(schema).parquet(*paths)
+        opened = {file.rpartition("/")[0] for file in taken}.intersection(parts)
+        files = [
+            f"{part}/{file}"
+            for part in opened
+            for file in Location(self.spark, self._path(name, part)).names()
+        ]
+        rows = self._read(name, sorted(taken))
+        self._set(name, rows.schema, sorted({*parts, *files} - opened - taken))
+        return rows
 
     def discard(self) -> None:
-        """Remove the folders that this transaction wrote."""
-        for folder in self._written:
+        """Remove the folders that this transaction wrote and has not moved to a table."""
+        for folder in self._pending.values():
             folder.remove()
 
+    def move_to_tables(self) -> None:
+        """Move the new folders that tables use to those tables, and remove the others."""
+        for name, table in self.tables.items():
+            for top in self._pending.keys() & {part.partition("/")[0] for part in table["parts"]}:
+                self._pending.pop(top).rename_to(self.root / name / top)
+        self.discard()
+
+    def _path(self, name: str, part: str) -> str:
+        return super()._path(PENDING if part.partition("/")[0] in self._pending else name, part)
+
     def _set(self, name: str, schema: StructType, parts: list[str]) -> None:
         self.tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> OwnFolder:
-        folder = OwnFolder(self.spark, f"{self.root.path}/{name}")
-        self._written.append(folder)
-        rows.write.parquet(folder.path, partitionBy=partition_by)
-        return folder
+    def _write(self, rows: DataFrame, split_by: str | None) -> list[str]:
+        """Write a new folder and return the parts that it adds to a table."""
+        folder = OwnFolder(self.spark, f"{self.root.path}/{PENDING}")
+        self._pending[folder.name] = folder
+        rows.write.parquet(folder.path, partitionBy=split_by)
+        return [f"{folder.name}/{label}" for label in folder.names()] if split_by else [folder.name]
 
 
 class Warehouse:
@@ -200,6 +244,7 @@ class Warehouse:
             latest = self.snapshot()
             tables = _rebase(change.base.tables, change.tables, latest.tables)
             notes = _rebase(change.base.notes, change.notes, latest.notes)
+            change.move_to_tables()
             if (tables, notes) != (latest.tables, latest.notes):
                 manifest = json.dumps({"tables": tables, "notes": notes})
                 self._manifests.create_text(self._next_name(), manifest)
@@ -208,6 +253,10 @@ class Warehouse:
         return f"{self._next_version:010d}.json"
 
 
+def _stored_schema(rows: DataFrame, split_by: str | None) -> StructType:
+    return StructType([field for field in rows.schema if field.name != split_by])
+
+
 def _rebase(base: dict, changed: dict, latest: dict) -> dict:
     """Apply the difference between `base` and `changed` to `latest`."""
     touched = {name for name in base.keys() | changed.keys() if base.get(name) != changed.get(name)}

@@ -55,10 +55,13 @@ def test_creating_and_dropping_do_not_mind_whether_the_table_exists(spark, wareh
         change.create("t", spark.range(1).schema)
     assert_rows(warehouse.read("t"), [(1,)])
 
+    paths = warehouse.snapshot().paths("t")
+    Path(warehouse.root.path, "notes.txt").write_text("not the warehouse's own")
     with warehouse.transaction() as change:
         change.drop("t")
     with pytest.raises(MissingSourceError):
         warehouse.read("t")
+    assert warehouse.snapshot().obsolete_paths() == paths
 
 
 def test_appended_rows_need_the_types_of_the_table(spark, warehouse):
