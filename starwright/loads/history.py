@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starwright.operators.joins import lookup
 from starwright.operators.timeline import as_of_lookup, validity_periods
 from starwright.operators.versions import changed_cells, latest, latest_with_count
-from starwright.plans.prepare import assign_keys, conform
+from starwright.plans.keys import assign_keys
+from starwright.plans.prepare import conform
 from starwright.storage.scratch import Scratch
 from starwright.wholesale import views
 from starwright.wholesale.extracts import Extracts

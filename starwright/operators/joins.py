@@ -77,10 +77,13 @@ def lookup(
     return _join(frame, _filled(table, keys), keys, "left", condition, keys_like)
 
 
-def matching(frame: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+def matching(
+    frame: DataFrame, table: DataFrame, on: Keys, *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The rows of `frame` whose key occurs in `table`. A null key matches nothing."""
     keys = key_list(on)
-    return _join(frame, keep_columns(_filled(table, keys), keys).distinct(), keys, "semi")
+    known = keep_columns(_filled(table, keys), keys).distinct()
+    return _join(frame, known, keys, "semi", keys_like=keys_like)
 
 
 def lacking(frame: DataFrame, table: DataFrame, on: Keys) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.sizing import full_width, input_bytes
+from starwright.operators.sizing import TASK_BYTES, fits_broadcast, input_bytes
 from starwright.storage.scratch import Scratch
 
 _ORIGIN = "_origin"
@@ -18,7 +18,7 @@ _PLACE = "_place"
 _ROW_IN_PARTITION = 2**33 - 1
 
 # Less stored input than this is not worth a run of its own.
-MIN_RUN_BYTES = 512 * 2**10
+MIN_RUN_BYTES = 2**20
 
 
 class SortedRows:
@@ -31,23 +31,29 @@ class SortedRows:
     Rows that tie in `order_by` are sorted by the input partition they came from. That spreads
     even a huge group of copies over many runs and, unlike a random salt, gives the same runs when
     a task is retried. Results are repeatable if tied rows are interchangeable.
+
+    Sampling reads the input a second time, so a `costly` one is stored first.
     """
 
     def __init__(
-        self, frame: DataFrame, order_by: Sequence[Column | str], scratch: Scratch
+        self,
+        frame: DataFrame,
+        order_by: Sequence[Column | str],
+        scratch: Scratch,
+        *,
+        costly: bool = False,
     ) -> None:
-        place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
+        rows = frame.withColumn(_ORIGIN, F.spark_partition_id())
+        runs = run_count(rows)
+        if runs is None or (costly and runs > 1):
+            rows = scratch.stage(rows)
+            runs = run_count(rows)
         order = [*order_by, _ORIGIN]
-        runs = _run_count(frame)
-        self._runs, seen = scratch.stage_measured(
-            frame.withColumn(_ORIGIN, F.spark_partition_id())
-            .repartitionByRange(*([runs] if runs else []), *order)
-            .sortWithinPartitions(*order)
-            .withColumns({_RUN: F.spark_partition_id(), _PLACE: place})
-            .drop(_ORIGIN),
-            last_run=F.max(_RUN),
-        )
-        self._last_run = seen["last_run"]
+        rows = rows.repartitionByRange(runs, *order) if runs > 1 else rows.coalesce(1)
+        place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
+        placed = {_RUN: F.spark_partition_id(), _PLACE: place}
+        self._runs = scratch.stage(rows.sortWithinPartitions(*order).withColumns(placed).drop(_ORIGIN))
+        self._last_run = runs - 1
 
     def row_number(self) -> Column:
         """1 for the first row, and so on without gaps."""
@@ -65,8 +71,11 @@ class SortedRows:
     def _before_run(self, total: Column) -> Column:
         if not self._last_run:
             return F.lit(0)
-        per_run = self._runs.groupBy(_RUN).agg(total.alias("total"))
-        totals = {run: value or 0 for run, value in per_run.collect()}
+        per_run = self._runs.groupBy(_RUN).agg(total.alias("total"), F.count("*").alias("rows"))
+        measured = per_run.collect()
+        if any(run.rows > _ROW_IN_PARTITION for run in measured):
+            raise OverflowError("a sorted run has more rows than can be numbered")
+        totals = {run[_RUN]: run.total or 0 for run in measured}
         earlier = (totals.get(run, 0) for run in range(self._last_run))
         with localcontext(prec=MAX_PREC):
             offsets = ",".join(map(str, accumulate(earlier, initial=0)))
@@ -76,20 +85,27 @@ class SortedRows:
 
 
 def number_rows(
-    frame: DataFrame, order_by: Sequence[Column | str], name: str, scratch: Scratch, after: int = 0
+    frame: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    scratch: Scratch,
+    after: int = 0,
+    *,
+    costly: bool = False,
 ) -> DataFrame:
     """Add a column `name` that counts `after` + 1, `after` + 2, ... in the given order."""
-    rows = SortedRows(frame, order_by, scratch)
+    rows = SortedRows(frame, order_by, scratch, costly=costly)
     return rows.with_columns({name: rows.row_number() + after})
 
 
-def _run_count(frame: DataFrame) -> int | None:
-    """How many runs to make; None leaves it to Spark where the input is tiny or of unknown size.
+def run_count(frame: DataFrame) -> int | None:
+    """One run per `TASK_BYTES` of input, and enough to use all cores; None if the size is unknown.
 
     Left to itself, Spark merges runs by their compressed size, which would bring a group of
-    copies back together in one task.
+    copies back together in one task. Only what could be broadcast is ever sorted in one run.
     """
     size = input_bytes(frame)
-    if size is None or size < 2 * MIN_RUN_BYTES:
+    if size is None:
         return None
-    return min(size // MIN_RUN_BYTES, full_width(frame))
+    for_cores = min(size // MIN_RUN_BYTES, frame.sparkSession.sparkContext.defaultParallelism)
+    return max(size // TASK_BYTES + 1, for_cores, 1 if fits_broadcast(frame) else 2)

@@ -9,7 +9,7 @@ from starwright.errors import DuplicateKeyError, InvalidValueError
 from starwright.functions.nulls import present_sql
 from starwright.functions.suffixes import ColumnType
 from starwright.functions.text import quoted, text_literal
-from starwright.operators.columns import require_columns
+from starwright.operators.columns import require_columns, union_labelled
 
 MISSING_KEY = "missing_key"
 
@@ -54,6 +54,13 @@ class Validation:
         """A column in its warehouse type, or as it is if it has none."""
         return F.expr(self._converted_sql(name))
 
+    def without_misfits(self) -> dict[str, Column]:
+        """Each typed column's raw value, or null in place of one that does not fit."""
+        return {
+            name: F.when(F.expr(kind.fits(self.frame.schema[name])), F.col(quoted(name)))
+            for name, kind in self._types.items()
+        }
+
     def accepted(self) -> DataFrame:
         """The rows that fit, with their raw values."""
         return self.frame.where(self.fits())
@@ -97,17 +104,22 @@ def require_none_rejected(rejected: DataFrame, table: str) -> None:
 
 
 def require_unique(frame: DataFrame, key: str, table: str = "table") -> DataFrame:
-    """Pass `frame` on if the integer `key` is filled and different in every row.
+    """Pass `frame` on if the integer `key` is filled and different in every row."""
+    require_unique_keys({f"{table}.{key}": frame.select(quoted(key))})
+    return frame
+
+
+def require_unique_keys(columns: Mapping[str, DataFrame]) -> None:
+    """Like `require_unique`, for any number of named integer columns in one job.
 
     Each key sets one bit in a word shared with its 63 neighbours, so dense keys are checked
     exactly with a shuffle of a small fraction of the rows.
     """
-    value = f"bigint({quoted(key)})"
-    words = frame.groupBy(F.expr(f"shiftright({value}, 6)")).agg(
+    keys = union_labelled("name", {name: column.toDF("key") for name, column in columns.items()})
+    words = keys.groupBy("name", F.expr("shiftright(bigint(key), 6)")).agg(
         F.count("*").alias("rows"),
-        F.expr(f"bit_count(bit_or(shiftleft(1L, int({value} & 63)))) AS keys"),
+        F.expr("zeroifnull(bit_count(bit_or(shiftleft(1L, int(bigint(key) & 63))))) AS keys"),
     )
-    surplus = words.selectExpr("sum(rows - zeroifnull(keys))").first()[0]
-    if surplus:
-        raise DuplicateKeyError(f"{table}.{key} is null or repeated in {surplus} rows")
-    return frame
+    faults = words.where("rows > keys").groupBy("name").agg(F.expr("sum(rows - keys)")).collect()
+    if faults:
+        raise DuplicateKeyError("{} is null or repeated in {} rows".format(*min(faults)))

@@ -6,18 +6,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from starwright.operators.validation import require_none_rejected, require_unique
+from starwright.functions.text import quoted
+from starwright.operators.validation import require_none_rejected, require_unique_keys
+from starwright.plans.keys import KeyedTable, Keying, by_link_state
 from starwright.plans.model import Sources, StarModel, Table
-from starwright.plans.prepare import (
-    KeyedTable,
-    ReconciledSources,
-    assign_keys,
-    conform,
-    rejected_table,
-    resolve_links,
-)
+from starwright.plans.prepare import ReconciledSources, conform_all, rejected_table
 from starwright.session import run_concurrently, run_together
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -48,8 +41,8 @@ class StarBuild:
         with Scratch(spark) as scratch:
             reconciled, keyed = self._prepare(tables, scratch)
             with self.warehouse.transaction() as change:
-                stores = (partial(self._store, table, keyed, change) for table in tables)
-                run_together(spark, partial(reconciled.store_conflicts, change), *stores)
+                store_conflicts = partial(reconciled.store_conflicts, change)
+                run_together(spark, store_conflicts, partial(self._store, keyed, change))
 
     def run_resumably(self, build_id: str) -> None:
         """Publish table by table, dimensions first, so that a stopped build keeps its work.
@@ -60,7 +53,7 @@ class StarBuild:
         Until the build is finished, older facts may stand beside newer dimensions.
         """
         spark, notes = self.warehouse.spark, self.warehouse.snapshot().notes
-        pending = [table for table in self._tables() if notes.get(_note(table)) != build_id]
+        pending = [table for table in self._tables() if notes.get(_note(table.name)) != build_id]
         with Scratch(spark) as scratch:
             reconciled, keyed = self._prepare(pending, scratch)
             with self.warehouse.transaction() as change:
@@ -68,8 +61,8 @@ class StarBuild:
 
             def publish(table: Table) -> None:
                 with self.warehouse.transaction() as change:
-                    self._store(table, keyed, change)
-                    change.notes[_note(table)] = build_id
+                    self._store({table.name: keyed[table.name]}, change)
+                    change.notes[_note(table.name)] = build_id
 
             run_concurrently(spark, publish, [table for table in pending if table.dimension])
             run_concurrently(spark, publish, [table for table in pending if not table.dimension])
@@ -83,37 +76,32 @@ class StarBuild:
         self, tables: Sequence[Table], scratch: Scratch
     ) -> tuple[ReconciledSources, dict[str, KeyedTable]]:
         """Run the checks, cheapest first, and leave the keyed tables in the scratch folder."""
-        spark, model = self.warehouse.spark, self.model
-        reconciled = ReconciledSources(model, tables, self.sources)
-        conformed = run_concurrently(spark, lambda table: conform(model, table, reconciled), tables)
+        spark, model, kept = self.warehouse.spark, self.model, self.warehouse.snapshot()
+        reconciled = ReconciledSources(model, tables, self.sources, scratch)
+        conformed = conform_all(spark, model, tables, reconciled)
         if self.strict:
             reconciled.require_no_conflicts()
 
-        def key(pair: tuple[Table, DataFrame]) -> tuple[str, KeyedTable]:
-            table, rows = pair
-            keyed = assign_keys(model, table, rows, self.load_time, scratch)
-            if self.strict:
-                require_none_rejected(keyed.rejected, table.name)
-            return table.name, keyed
-
-        return reconciled, dict(run_concurrently(spark, key, zip(tables, conformed)))
-
-    def _store(self, table: Table, keyed: dict[str, KeyedTable], change: Transaction) -> None:
-        def with_keys(name: str) -> DataFrame:
-            return keyed[name].rows if name in keyed else change.read(name)
-
-        def store_rows() -> None:
-            rows, links = keyed[table.name].rows, self.model.links_from(table.name)
-            change.replace(table.name, resolve_links(self.model, rows, links, with_keys))
-            require_unique(change.read(table.name), table.surrogate_key, table.name)
-
-        def store_rejected() -> None:
-            change.replace(rejected_table(table.name), keyed[table.name].rejected)
-
-        run_together(change.spark, store_rows, store_rejected)
-        change.notes.pop(_note(table), None)
-        log.info("wrote %s", table.name)
-
-
-def _note(table: Table) -> str:
-    return f"built/{table.name}"
+        targets = {link.foreign_table for link in model.links if link.table in conformed}
+        stored = {name: kept.read(name) for name in targets if name not in conformed}
+        keyed = Keying(model, conformed, stored, self.load_time, scratch).run(model.links)
+        if self.strict:
+            for name in conformed:
+                require_none_rejected(keyed[name].rejected, name)
+        return reconciled, keyed
+
+    def _store(self, keyed: dict[str, KeyedTable], change: Transaction) -> None:
+        """Write the tables while their keys are checked. A fault in either publishes nothing."""
+        keys, writes, rejections = {}, [], []
+        for name, table in keyed.items():
+            key = self.model.table(name).surrogate_key
+            keys[f"{name}.{key}"] = table.rows.select(quoted(key))
+            writes.append(partial(change.replace, name, *by_link_state(self.model, name, table.rows)))
+            rejections.append(partial(change.replace, rejected_table(name), table.rejected))
+            change.notes.pop(_note(name), None)
+        run_together(change.spark, partial(require_unique_keys, keys), *writes, *rejections)
+        log.info("wrote %s", ", ".join(keyed))
+
+
+def _note(table: str) -> str:
+    return f"built/{table}"

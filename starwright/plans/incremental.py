@@ -1,31 +1,37 @@
-"""Growing a stored star schema load by load."""
+"""Growing and mending a stored star schema load by load."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.columns import union_all
-from starwright.operators.joins import lacking, matching
-from starwright.operators.links import is_unresolved
-from starwright.operators.validation import require_none_rejected
+from starwright.operators.columns import exclude_columns, keep_columns, union_all
+from starwright.operators.joins import inner_join, lacking, matching
+from starwright.operators.links import is_unresolved, open_link
+from starwright.operators.validation import REASONS, Validation, require_none_rejected
 from starwright.operators.versions import latest, new_or_changed
-from starwright.plans.model import Link, Sources, StarModel, Table
-from starwright.plans.prepare import (
-    KeyedTable,
-    ReconciledSources,
-    assign_keys,
-    conform,
-    rejected_table,
-    resolve_links,
-    stamp,
-)
+from starwright.plans.keys import SETTLED_ROWS, Keying, by_link_state, resolve_links
+from starwright.plans.model import LOAD_TIME_COLUMN, Link, Sources, StarModel, Table
+from starwright.plans.prepare import ReconciledSources, conform_all, rejected_table, stamp
+from starwright.session import run_concurrently, run_together
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Transaction, Warehouse
 
+# Gives new values for some columns of the rows that a validation holds.
+Repair = Callable[[Validation], dict[str, Column]]
+
+_ROW = "_row"
+_RANK = "_rank"
+
+
+def inferred_table(table: str) -> str:
+    """The name of the record of a table's placeholders: their keys, and whether `completed`."""
+    return f"inferred/{table}"
+
 
 class Load:
     """The steps of one incremental load. Each step sees what the earlier ones did."""
@@ -38,7 +44,7 @@ class Load:
         scratch: Scratch,
         strict: bool = False,
     ) -> None:
-        self._model = model
+        self.model = model
         self.change = change
         self._load_time = load_time
         self._scratch = scratch
@@ -46,43 +52,59 @@ class Load:
 
     def create(self, name: str) -> None:
         """Create an empty table, typed by its column suffixes. An existing one is left alone."""
-        self.change.create(name, self._model.schema(name))
+        self.change.create(name, self.model.schema(name))
 
-    def append(self, name: str, sources: Sources, *, link: bool = False) -> None:
-        """Append every row that fits, with keys that continue after the highest stored one.
+    def append(self, names: str | Collection[str], sources: Sources, *, link: bool = False) -> None:
+        """Append every row that fits to one table or several, creating those that are absent.
 
-        A natural key that is already stored becomes a new version. The links of the new rows are
-        left open unless `link` is set.
+        Keys continue after the highest stored one, and a natural key that is already stored becomes
+        a new version. All tables are checked before the first is written. The links of the new rows
+        are left open unless `link` is set.
         """
-        table = self._model.table(name)
-        self.create(name)
-        keyed = self._assign_keys(table, self._conform(table, sources))
-        self._set_aside(table, keyed.rejected)
-        self._append_linked(name, keyed.rows, self._model.links_from(name) if link else [])
+        with self._conformed([names] if isinstance(names, str) else names, sources) as conformed:
+            self._append_conformed(conformed, self.model.links if link else ())
 
     def append_changes(self, name: str, sources: Sources) -> None:
         """Append each key's newest fitting row, unless it equals the key's newest stored row.
 
         Unchanged re-extracts make no version, so running a load twice appends nothing.
         """
-        table = self._model.table(name)
+        table = self.model.table(name)
         self.create(name)
-        validation = self._model.vocabulary.validate(
-            self._conform(table, sources), table.natural_key
-        )
-        rejected = stamp(validation.rejected(), self._load_time)
-        if rejected_table(name) in self.change:
-            rejected = rejected.exceptAll(self.change.read(rejected_table(name)))
-        self._set_aside(table, rejected)
-
-        incoming = latest(validation.typed(), table.natural_key, table.order_by or table.columns)
-        current = latest(self.change.read(name), table.natural_key, table.surrogate_key)
-        changed = new_or_changed(incoming, current, table.natural_key, table.columns)
-        self.change.append(name, self._assign_keys(table, changed).rows)
+        with self._conformed([name], sources) as conformed:
+            validation = self._validate(table, conformed[name])
+            rejected = stamp(validation.rejected(), self._load_time)
+            if rejected_table(name) in self.change:
+                rejected = rejected.exceptAll(self.change.read(rejected_table(name)))
+            if self._strict:
+                require_none_rejected(rejected, name)
+            self.change.append(rejected_table(name), rejected)
+
+            newest = latest(validation.typed(), table.natural_key, table.order_by or table.columns)
+            current = latest(self.change.read(name), table.natural_key, table.surrogate_key)
+            changed = new_or_changed(newest, current, table.natural_key, table.columns)
+            self._append_fitting(table, changed)
+
+    def relink(self) -> None:
+        """Resolve every open link whose row has arrived, in all stored tables.
+
+        Settled rows are neither read nor rewritten, and a second call writes nothing.
+        """
+        links = self._stored_links()
+        # Linking changes no key, so the tables as they are now serve as targets throughout.
+        targets = {link.foreign_table: self.change.read(link.foreign_table) for link in links}
+
+        def relink_table(name: str) -> None:
+            own = [link for link in links if link.table == name]
+            rows = self.change.take_files(name, partial(_resolvable, own, targets), SETTLED_ROWS)
+            if rows is not None:
+                self._store(name, resolve_links(self.model, rows, own, targets.__getitem__))
+
+        run_concurrently(self.change.spark, relink_table, {link.table for link in links})
 
     def infer_members(self, name: str) -> None:
         """Append a placeholder row, null but for its key, for every key that open links miss."""
-        table = self._model.table(name)
+        table = self.model.table(name)
         (key,) = table.natural_key
         stored = self.change.read(name)
         awaited = [
@@ -96,71 +118,129 @@ class Load:
             return
         unknown = lacking(union_all(awaited).distinct(), stored, key)
         placeholders = union_all([stored.select(*table.columns).limit(0), unknown], pad=True)
-        self.change.append(name, self._assign_keys(replace(table, order_by=()), placeholders).rows)
+        added = self._append_fitting(replace(table, order_by=()), placeholders)
+        record = keep_columns(added, [table.surrogate_key, LOAD_TIME_COLUMN, key])
+        self.change.append(inferred_table(name), record.withColumn("completed", F.lit(False)))
 
-    def relink(self) -> None:
-        """Resolve every open link whose row has arrived, in all stored tables.
+    def complete_members(self, name: str, sources: Sources) -> None:
+        """Like `append`, but the earliest row for a placeholder fills it in instead of following it.
+
+        The placeholder keeps its key and load time, so the links that facts hold to it stay valid.
+        """
+        if inferred_table(name) not in self.change:
+            return self.append(name, sources)
+        table, record = self.model.table(name), self.change.read(inferred_table(name))
+        with self._conformed([name], sources) as conformed:
+            # Storing the rows makes their numbers permanent, so exactly one of several copies goes.
+            numbered = conformed[name].withColumn(_ROW, F.monotonically_increasing_id())
+            arrivals = self._scratch.stage(numbered)
+            in_order = Window.partitionBy(*table.natural_key).orderBy(*table.order_by, _ROW)
+            ranked = self._validate(table, arrivals).typed().withColumn(_RANK, F.rank().over(in_order))
+            earliest, awaited = ranked.where(f"{_RANK} = 1"), record.where("NOT completed")
+            fillings = self._scratch.stage(inner_join(earliest, awaited, table.natural_key))
+            self._append_conformed({name: lacking(arrivals, fillings, _ROW).drop(_ROW)}, ())
+
+        for link in self.model.links_from(name):
+            fillings = open_link(fillings, link.column)
+        self._overwrite(name, table.surrogate_key, fillings)
+        completed = fillings.withColumn("completed", F.lit(True))
+        self._overwrite(inferred_table(name), table.surrogate_key, completed)
+
+    def replay_rejected(self, name: str, repair: Repair) -> None:
+        """Check a table's rejected rows again after a `repair`, and append those that now fit.
+
+        They are keyed and linked like new rows and leave the rejected ones, so no row is ever loaded
+        twice. The others stay there with their raw values and reasons.
+        """
+        table, rejected = self.model.table(name), self.change.read(rejected_table(name))
+        raw = exclude_columns(rejected.withColumn(_ROW, F.struct("*")), [LOAD_TIME_COLUMN, REASONS])
+        repaired = self._scratch.stage(raw.withColumns(repair(self._validate(table, raw))))
+        validation = self._validate(table, repaired)
+        if not validation.accepted().isEmpty():
+            self._append_fitting(table, validation.accepted().drop(_ROW), self.model.links)
+            self.change.replace(rejected_table(name), validation.rejected().select(f"{_ROW}.*"))
+
+    def drop(self, names: Collection[str]) -> None:
+        """Drop tables with what was set aside for them. An absent table is ignored."""
+        for name in names:
+            for stored in (name, rejected_table(name), inferred_table(name)):
+                self.change.drop(stored)
+
+    def load_absent(self, sources: Sources) -> list[str]:
+        """Load the tables that are not stored, and return their names.
 
-        Only files that hold such a link are rewritten, so a second call writes nothing.
+        Their keys start at 1, so every stored link into them is resolved afresh, settled or not.
         """
-        stored_links = self._stored_links()
-        for name in dict.fromkeys(link.table for link in stored_links):
-            self._relink_table(name, [link for link in stored_links if link.table == name])
+        absent = [table.name for table in self.model.tables if table.name not in self.change]
+        self.append(absent, sources, link=True)
+        broken = [k for k in self.model.links if k.foreign_table in absent and k.table not in absent]
+        targets = {link.foreign_table: self.change.read(link.foreign_table) for link in broken}
+
+        def repair(name: str) -> None:
+            rows, own = self.change.read(name), [link for link in broken if link.table == name]
+            for link in own:
+                rows = open_link(rows, link.column)
+            rows = resolve_links(self.model, rows, own, targets.__getitem__)
+            self.change.replace(name, *by_link_state(self.model, name, rows))
+
+        run_concurrently(self.change.spark, repair, {link.table for link in broken})
+        return absent
+
+    @contextmanager
+    def _conformed(self, names: Collection[str], sources: Sources) -> Iterator[dict[str, DataFrame]]:
+        """The tables' conformed rows. Conflicts are set aside once the block has passed its checks."""
+        tables = list(map(self.model.table, names))
+        reconciled = ReconciledSources(self.model, tables, sources, self._scratch)
+        conformed = conform_all(self.change.spark, self.model, tables, reconciled)
+        if self._strict:
+            reconciled.require_no_conflicts()
+        yield conformed
+        reconciled.store_conflicts(self.change)
+
+    def _append_conformed(self, conformed: Mapping[str, DataFrame], links: Sequence[Link]) -> None:
+        writes = []
+        for name, keyed in self._keying(self.model, conformed).run(links).items():
+            if self._strict:
+                require_none_rejected(keyed.rejected, name)
+            writes.append(partial(self._store, name, keyed.rows))
+            writes.append(partial(self.change.append, rejected_table(name), keyed.rejected))
+        run_together(self.change.spark, *writes)
 
-    def _relink_table(self, name: str, links: list[Link]) -> None:
-        def resolvable(rows: DataFrame) -> DataFrame:
-            return union_all(
-                matching(rows.where(is_unresolved(link.column)), self._known(link), link.column)
-                for link in links
-            )
+    def _append_fitting(self, table: Table, rows: DataFrame, links: Sequence[Link] = ()) -> DataFrame:
+        """Append rows that are known to fit, in the order that `table` gives, and return them keyed."""
+        tables = [table if other.name == table.name else other for other in self.model.tables]
+        keying = self._keying(replace(self.model, tables=tables), {table.name: rows})
+        keyed = keying.run(links)[table.name].rows
+        self._store(table.name, keyed)
+        return keyed
 
-        rows = self.change.take_files(name, resolvable)
-        if rows is not None:
-            self._append_linked(name, rows, links)
+    def _keying(self, model: StarModel, conformed: Mapping[str, DataFrame]) -> Keying:
+        needed = {*conformed, *(k.foreign_table for k in model.links if k.table in conformed)}
+        filled = [name for name in needed if name in self.change and self.change.paths(name)]
+        stored = {name: self.change.read(name) for name in filled}
+        return Keying(model, conformed, stored, self._load_time, self._scratch)
 
-    def _append_linked(self, name: str, rows: DataFrame, links: list[Link]) -> None:
-        def with_keys(foreign: str) -> DataFrame:
-            stored = self.change.read(foreign)
-            return stored.unionByName(rows) if foreign == name else stored
+    def _store(self, name: str, rows: DataFrame) -> None:
+        self.create(name)
+        self.change.append(name, *by_link_state(self.model, name, rows))
 
-        self.change.append(name, resolve_links(self._model, rows, links, with_keys))
+    def _overwrite(self, name: str, key: str, rows: DataFrame) -> None:
+        """Put `rows` in the place of the stored rows with their keys."""
+        stored = self.change.take_files(name, lambda table: matching(table, rows, key))
+        if stored is not None:
+            others = lacking(stored, rows, key)
+            self.change.append(name, others.union(keep_columns(rows, stored.columns)))
 
-    def _known(self, link: Link) -> DataFrame:
-        foreign = self.change.read(link.foreign_table)
-        return foreign.select(F.col(link.foreign_column).alias(link.column))
+    def _validate(self, table: Table, rows: DataFrame) -> Validation:
+        return self.model.vocabulary.validate(rows, table.natural_key)
 
     def _stored_links(self) -> list[Link]:
         return [
             link
-            for link in self._model.links
+            for link in self.model.links
             if link.table in self.change and link.foreign_table in self.change
         ]
 
-    def _conform(self, table: Table, sources: Sources) -> DataFrame:
-        reconciled = ReconciledSources(self._model, [table], sources)
-        if self._strict:
-            reconciled.require_no_conflicts()
-        reconciled.store_conflicts(self.change)
-        return conform(self._model, table, reconciled)
-
-    def _assign_keys(self, table: Table, conformed: DataFrame) -> KeyedTable:
-        highest = self._highest_key(table)
-        return assign_keys(
-            self._model, table, conformed, self._load_time, self._scratch, after=highest
-        )
-
-    def _highest_key(self, table: Table) -> int:
-        """The highest key is at least the row count, so Parquet can skip nearly all the data."""
-        if not self.change.paths(table.name):
-            return 0
-        stored, key = self.change.read(table.name), F.col(table.surrogate_key)
-        return stored.where(key >= stored.count()).agg(F.max(key)).first()[0] or 0
-
-    def _set_aside(self, table: Table, rejected: DataFrame) -> None:
-        if self._strict:
-            require_none_rejected(rejected, table.name)
-        self.change.append(rejected_table(table.name), rejected)
-
 
 @contextmanager
 def incremental_load(
@@ -169,3 +249,14 @@ def incremental_load(
     """A load whose steps are published together when the block ends, or not at all."""
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as change:
         yield Load(model, change, load_time, scratch, strict)
+
+
+def _resolvable(links: list[Link], targets: Mapping[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """The rows with an open link whose target has arrived."""
+
+    def through(link: Link) -> DataFrame:
+        waiting = rows.where(is_unresolved(link.column))
+        known = targets[link.foreign_table].select(F.col(link.foreign_column).alias(link.column))
+        return matching(waiting, known, link.column, keys_like=waiting)
+
+    return union_all(map(through, links))

@@ -62,6 +62,7 @@ class Table:
         derive: Adds computed columns after the lookups.
         trace: Source columns that are not stored but help to find a rejected row.
         dimension: Whether the table is stored ahead of the facts.
+        comes_whole: Whether every extract repeats all rows, so that only a first load stores them.
     """
 
     name: str
@@ -76,6 +77,7 @@ class Table:
     derive: Callable[[DataFrame], DataFrame] | None = None
     trace: Sequence[str] = ()
     dimension: bool = False
+    comes_whole: bool = False
 
     @property
     def surrogate_key(self) -> str:

@@ -1,11 +1,10 @@
 """The steps between a source and a table that is ready to store. Nothing here is published."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starwright.functions.dates import wall_clock
 from starwright.operators.columns import (
@@ -17,33 +16,13 @@ from starwright.operators.columns import (
     require_width,
 )
 from starwright.operators.joins import flatten
-from starwright.operators.links import open_link, resolve_link
-from starwright.operators.ordering import number_rows
 from starwright.operators.reconcile import Reconciliation, reconcile
-from starwright.operators.validation import READ_FAULT, Validation
-from starwright.plans.model import (
-    LOAD_TIME_COLUMN,
-    Input,
-    Link,
-    Reconciled,
-    Sources,
-    StarModel,
-    Table,
-)
+from starwright.operators.validation import READ_FAULT
+from starwright.plans.model import LOAD_TIME_COLUMN, Input, Reconciled, Sources, StarModel, Table
 from starwright.session import run_concurrently
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Transaction
 
-_REJECTED = "_rejected"
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table's rows in their stored layout with links still open, and the rows it rejected."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
 
 def rejected_table(table: str) -> str:
     """The name under which the rows that a table rejected are stored."""
@@ -67,34 +46,49 @@ def reconcile_source(declared: Reconciled, sources: Sources) -> Reconciliation:
 
 
 class ReconciledSources:
-    """`sources`, extended by the merged rows of each reconciliation that `tables` read."""
+    """`sources`, extended by the merged rows of each reconciliation that `tables` read.
+
+    Given a `scratch` folder, a reconciliation is computed once, however many steps read it.
+    """
 
-    def __init__(self, model: StarModel, tables: Iterable[Table], sources: Sources) -> None:
+    def __init__(
+        self,
+        model: StarModel,
+        tables: Iterable[Table],
+        sources: Sources,
+        scratch: Scratch | None = None,
+    ) -> None:
         used = {part.source for table in tables for part in (table, *table.lookups)}
-        self._sources = sources
-        self._reconciliations = {
-            declared.name: reconcile_source(declared, sources)
-            for declared in model.reconciled
-            if declared.name in used
-        }
+        self._sources, self._scratch = sources, scratch
+        self._declared = {entry.name: entry for entry in model.reconciled if entry.name in used}
+        self._locks = {name: Lock() for name in self._declared}
+        self._lined_up: dict[str, Reconciliation] = {}
 
     def __call__(self, name: str) -> DataFrame:
-        if name in self._reconciliations:
-            return self._reconciliations[name].merged()
+        if name in self._declared:
+            return self._reconciliation(name).merged()
         return self._sources(name)
 
     def require_no_conflicts(self) -> None:
         """Stop at the first reconciliation whose sides conflict."""
-        for name, reconciliation in self._reconciliations.items():
-            reconciliation.require_no_conflicts(name)
+        for name in self._declared:
+            self._reconciliation(name).require_no_conflicts(name)
 
     def store_conflicts(self, change: Transaction) -> None:
         """Set the conflicting keys aside, with the rows of both sides."""
 
         def store(name: str) -> None:
-            change.replace(conflicts_table(name), self._reconciliations[name].conflicts())
+            change.replace(conflicts_table(name), self._reconciliation(name).conflicts())
 
-        run_concurrently(change.spark, store, self._reconciliations)
+        run_concurrently(change.spark, store, self._declared)
+
+    def _reconciliation(self, name: str) -> Reconciliation:
+        with self._locks[name]:
+            if name not in self._lined_up:
+                both = reconcile_source(self._declared[name], self._sources)
+                staged = self._scratch and Reconciliation(self._scratch.stage(both.pairs))
+                self._lined_up[name] = staged or both
+            return self._lined_up[name]
 
 
 def gather(table: Table, sources: Sources) -> DataFrame:
@@ -122,60 +116,14 @@ def conform(model: StarModel, table: Table, sources: Sources) -> DataFrame:
     return keep_columns(renamed, dict.fromkeys([*table.columns, *carried]))
 
 
+def conform_all(
+    spark: SparkSession, model: StarModel, tables: Sequence[Table], sources: Sources
+) -> dict[str, DataFrame]:
+    """The conformed rows of each table, by its name. A table of another shape stops them all."""
+    conformed = run_concurrently(spark, lambda table: conform(model, table, sources), tables)
+    return {table.name: rows for table, rows in zip(tables, conformed)}
+
+
 def stamp(rows: DataFrame, load_time: datetime) -> DataFrame:
     """Put the time of the load in front of every row. A load has one time, so it is repeatable."""
     return rows.select(wall_clock(load_time).alias(LOAD_TIME_COLUMN), "*")
-
-
-def assign_keys(
-    model: StarModel,
-    table: Table,
-    conformed: DataFrame,
-    load_time: datetime,
-    scratch: Scratch,
-    *,
-    after: int = 0,
-    carry: Iterable[str] = (),
-) -> KeyedTable:
-    """Validate, type and number conformed rows. Keys follow `after` in natural-key order.
-
-    Rejected rows are sorted behind all others, so one pass over the source yields both parts.
-    The columns named in `carry` are kept after those of the stored layout.
-    """
-    validation = model.vocabulary.validate(conformed, table.natural_key)
-    flagged = conformed.withColumn(_REJECTED, ~validation.fits())
-    order = _key_order(table, validation)
-    numbered = number_rows(flagged, order, table.surrogate_key, scratch, after)
-    stamped = stamp(numbered, load_time)
-
-    rows = validation.typed(stamped.where(f"NOT {_REJECTED}"))
-    for link in model.links_from(table.name):
-        rows = open_link(rows, link.column)
-    rejected = keep_columns(stamped.where(_REJECTED), [LOAD_TIME_COLUMN, *conformed.columns])
-    return KeyedTable(
-        keep_columns(rows, [*model.schema(table.name).names, *carry]), validation.rejected(rejected)
-    )
-
-
-def resolve_links(
-    model: StarModel, rows: DataFrame, links: Iterable[Link], keyed: Sources
-) -> DataFrame:
-    """Resolve the given links of `rows` against the tables that `keyed` supplies."""
-    linked = rows
-    for link in links:
-        foreign, key = keyed(link.foreign_table), model.table(link.foreign_table).surrogate_key
-        linked = resolve_link(
-            linked, link.column, foreign, link.foreign_column, key, keys_like=rows
-        )
-    return linked
-
-
-def _key_order(table: Table, validation: Validation) -> list[Column]:
-    """Accepted rows in their declared order, then rejected rows."""
-    declared = [validation.converted(name) for name in (*table.natural_key, *table.order_by)]
-    rejected_last = F.col(_REJECTED)
-    if table.natural_key:
-        # Spark sorts much faster if the first column decides most comparisons, as a flag does not.
-        rejected_last = F.when(~F.col(_REJECTED), declared[0]).asc_nulls_last()
-    # Rows that the declared order cannot tell apart must still get the same keys in every run.
-    return [rejected_last, *declared, F.xxhash64(*validation.frame.columns)]

@@ -156,6 +156,7 @@ RETAILER_CONTACT = Table(
 COURSE = Table(
     "Course",
     source="staff.course",
+    comes_whole=True,
     dimension=True,
     natural_key=("COURSE_id",),
     columns=("COURSE_id", "COURSE_description"),
@@ -164,6 +165,7 @@ COURSE = Table(
 SATISFACTION_TYPE = Table(
     "Satisfaction_Type",
     source="staff.satisfaction_type",
+    comes_whole=True,
     dimension=True,
     natural_key=("SATISFACTION_TYPE_id",),
     columns=("SATISFACTION_TYPE_id", "SATISFACTION_TYPE_description"),
@@ -172,6 +174,7 @@ SATISFACTION_TYPE = Table(
 RETURN_REASON = Table(
     "Return_Reason",
     source="sales.return_reason",
+    comes_whole=True,
     dimension=True,
     natural_key=("RETURN_REASON_id",),
     columns=("RETURN_REASON_id", "RETURN_REASON_description"),
@@ -231,6 +234,7 @@ RETURNS = Table(
 SALES_TARGET = Table(
     "Sales_Target",
     source="sales.sales_target_data",
+    comes_whole=True,
     rename={"id": "target_code"},
     drop=("retailer_name",),
     natural_key=("TARGET_id",),
@@ -248,6 +252,7 @@ SALES_TARGET = Table(
 SALES_FORECAST = Table(
     "Sales_Forecast",
     source="sales_forecast",
+    comes_whole=True,
     natural_key=("PRODUCT_id", "YEAR_number", "MONTH_number"),
     order_by=_BY_LINE,
     trace=("line_text",),
@@ -259,6 +264,7 @@ _STOCK_MONTH = ("PRODUCT_id", "INVENTORY_YEAR_number", "INVENTORY_MONTH_number")
 INVENTORY_LEVEL = Table(
     "Inventory_Level",
     source="inventory_level",
+    comes_whole=True,
     natural_key=_STOCK_MONTH,
     order_by=_BY_LINE,
     trace=("line_text",),
@@ -267,11 +273,19 @@ INVENTORY_LEVEL = Table(
 
 _COURSE_TAKEN = ("YEAR_number", "SALES_STAFF_id", "COURSE_id")
 
-TRAINING = Table("Training", source="staff.training", order_by=_COURSE_TAKEN, columns=_COURSE_TAKEN)
+TRAINING = Table(
+    "Training",
+    source="staff.training",
+    comes_whole=True,
+    order_by=_COURSE_TAKEN,
+    columns=_COURSE_TAKEN,
+)
 
 _ANSWER = ("YEAR_number", "SALES_STAFF_id", "SATISFACTION_TYPE_id")
 
-SATISFACTION = Table("Satisfaction", source="staff.satisfaction", order_by=_ANSWER, columns=_ANSWER)
+SATISFACTION = Table(
+    "Satisfaction", source="staff.satisfaction", comes_whole=True, order_by=_ANSWER, columns=_ANSWER
+)
 
 MANAGER_LINK = Link("Sales_Staff", "MANAGER_id", foreign_column="SALES_STAFF_id")
 

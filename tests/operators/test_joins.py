@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.errors import DuplicateColumnError, MissingColumnError
 from starwright.operators.joins import flatten, inner_join, lacking, lookup, matching
 from starwright.operators.links import is_unresolved, open_link, resolve_link
-from starwright.operators.skew import SALT, hot_keys
+from starwright.operators.skew import SALT, hot_keys, salted
 from tests.support import assert_rows, bag, configured, executed_plan, frame
 
 
@@ -98,6 +98,15 @@ def test_salting_spreads_copies_and_changes_no_result(spark, many_tasks, copies,
     assert max(per_task.values()) < 15_000
 
 
+def test_every_hot_key_is_salted_even_within_one_partition(spark):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id % 40 AS key", "id")
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        pieces = hot_keys(rows, "key")
+    left, _ = salted(rows, rows, "key", pieces)
+    assert len(pieces) == 40
+    assert_rows(left.groupBy("key").agg(F.count_distinct(SALT)), pieces.items())
+
+
 def test_a_table_that_is_broadcast_needs_no_salt(spark, copies):
     table = frame(spark, "key bigint, label int", [(1, 0)])
     assert SALT not in executed_plan(lookup(copies, table, "key", keys_like=copies))

@@ -7,7 +7,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.ordering import SortedRows, number_rows
+from starwright.operators import ordering
+from starwright.operators.ordering import SortedRows, number_rows, run_count
 from tests.support import assert_rows, frame
 
 
@@ -37,6 +38,17 @@ def test_a_huge_group_of_copies_is_spread_over_tasks(spark, scratch):
     assert_rows(numbered.selectExpr("min(key)", "max(key)"), [(1, 1_500_000)])
 
 
+def test_the_number_of_runs_follows_the_size_of_the_data(spark):
+    assert run_count(spark.range(10)) == 1
+    assert run_count(spark.range(10**13)) > 500_000
+
+
+def test_a_run_too_long_to_number_is_refused(spark, scratch, many_tasks, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROW_IN_PARTITION", 7)
+    with pytest.raises(OverflowError):
+        number_rows(spark.range(100), ["id"], "key", scratch)
+
+
 def test_running_sums_are_exact_across_tasks(spark, scratch, many_tasks):
     units = [10**33 + place for place in range(40)]
     rows = [(place, Decimal(f"{amount}E-4")) for place, amount in enumerate(units)] + [(40, None)]

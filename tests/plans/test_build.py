@@ -1,9 +1,13 @@
 """Full builds: what is stored, what is set aside, and what a failure leaves behind."""
 
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from starwright.errors import (
     ConflictError,
@@ -15,7 +19,7 @@ from starwright.errors import (
 from starwright.plans.build import StarBuild
 from starwright.plans.inspection import row_balance
 from starwright.plans.model import Link, Lookup
-from starwright.storage.warehouse import Transaction
+from starwright.storage.warehouse import PENDING, Transaction
 from tests.plans.shop import ITEM, MONDAY, SALE, SHOP, TUESDAY, WEDNESDAY, sources
 from tests.support import assert_rows
 
@@ -68,8 +72,8 @@ def test_a_source_of_another_shape_leaves_the_stored_tables_alone(spark, warehou
 def test_a_stopped_build_resumes_without_redoing_or_keeping_anything(spark, warehouse, monkeypatch):
     write = Transaction.replace
 
-    def die_after_writing_the_fact(change, name, rows):
-        write(change, name, rows)
+    def die_after_writing_the_fact(change, name, *rows):
+        write(change, name, *rows)
         if name == "Sale":
             raise SystemExit
 
@@ -77,7 +81,8 @@ def test_a_stopped_build_resumes_without_redoing_or_keeping_anything(spark, ware
         patch.setattr(Transaction, "replace", die_after_writing_the_fact)
         StarBuild(SHOP, sources(spark), warehouse, MONDAY).run_resumably("june")
     assert "Sale" not in warehouse.snapshot()
-    half_written = [str(path) for path in Path(warehouse.root.path, "Sale").iterdir()]
+    half_written = [str(path) for path in Path(warehouse.root.path, PENDING).iterdir()]
+    assert warehouse.snapshot().obsolete_paths() == sorted(half_written)
     dimension = warehouse.snapshot().paths("Item")
 
     StarBuild(SHOP, sources(spark, items=[]), warehouse, TUESDAY).run_resumably("june")
@@ -85,6 +90,8 @@ def test_a_stopped_build_resumes_without_redoing_or_keeping_anything(spark, ware
     assert_rows(finished.read("Sale"), sales_at(TUESDAY))
     assert finished.paths("Item") == dimension
     assert half_written and set(half_written) <= set(finished.obsolete_paths())
+    whole_folder = spark.read.parquet(f"{warehouse.root.path}/Sale", recursiveFileLookup=True)
+    assert_rows(whole_folder, sales_at(TUESDAY))
 
     StarBuild(SHOP, sources(spark), warehouse, WEDNESDAY).run_resumably("june")
     assert warehouse.snapshot() is finished
@@ -92,6 +99,40 @@ def test_a_stopped_build_resumes_without_redoing_or_keeping_anything(spark, ware
     assert_rows(warehouse.read("Sale"), sales_at(WEDNESDAY))
 
 
+def test_files_keep_key_ranges_of_their_own_when_links_are_shuffled(spark, warehouse, many_tasks):
+    sales = [(number, 7 + number % 2, "1") for number in range(200)]
+    StarBuild(SHOP, sources(spark, sales=sales), warehouse, MONDAY).run()
+    stored = warehouse.read("Sale")
+    assert_rows(stored, [(n + 1, MONDAY, n, item, 1, item - 5) for n, item, _ in sales])
+    ranges = stored.groupBy("_metadata.file_path").agg(F.min("SK_SALE_id"), F.max("SK_SALE_id"))
+    ranges = sorted(row[1:] for row in ranges.collect())
+    assert len(ranges) > 1 and all(one[1] < other[0] for one, other in pairwise(ranges))
+
+
+def test_a_reconciliation_is_computed_once(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted(name):
+        rows = sources(spark)(name)
+        return rows.mapInArrow(count, rows.schema) if name == "south" else rows
+
+    StarBuild(SHOP, counted, warehouse, MONDAY, strict=True).run()
+    assert rows_read.value == 1
+
+
+def test_a_build_leaves_the_session_fit_for_machine_learning(spark, warehouse):
+    StarBuild(SHOP, sources(spark), warehouse, MONDAY).run()
+    points = spark.range(4).select(
+        array_to_vector(F.array("id")).alias("features"), F.expr("double(id > 1) AS label")
+    )
+    assert len(LogisticRegression(maxIter=2).fit(points).transform(points).collect()) == 4
+
+
 def test_a_partial_build_keeps_stored_links_right(spark, warehouse):
     StarBuild(SHOP, sources(spark), warehouse, MONDAY, only=["Item"]).run()
     assert "Sale" not in warehouse.snapshot()

@@ -1,11 +1,13 @@
 """Incremental loads: continued keys, late links, changed versions and placeholders."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.errors import InvalidValueError
+from starwright.plans.build import StarBuild
 from starwright.plans.incremental import incremental_load
 from starwright.storage.warehouse import Transaction
-from tests.plans.shop import MONDAY, SHOP, TUESDAY, sources
+from tests.plans.shop import MONDAY, SHOP, TUESDAY, WEDNESDAY, sources
 from tests.support import assert_rows, bag
 
 
@@ -37,6 +39,16 @@ def test_late_rows_get_linked_and_settled_links_never_move(spark, loaded):
     assert loaded.snapshot() is settled
 
 
+def test_relinking_rewrites_no_settled_row(spark, warehouse):
+    StarBuild(SHOP, sources(spark), warehouse, MONDAY).run()
+    before = bag(warehouse.read("Sale").select("SALE_id", "_metadata.file_path"))
+    with incremental_load(SHOP, warehouse, TUESDAY) as load:
+        load.append("Item", sources(spark, items=[(9, 1, 1)]))
+        load.relink()
+    after = bag(warehouse.read("Sale").select("SALE_id", "_metadata.file_path"))
+    assert [sale for sale, _ in after - before] == [40]
+
+
 def test_a_stop_while_relinking_loses_no_row(spark, loaded, monkeypatch):
     def fail(*_):
         raise OSError
@@ -57,6 +69,35 @@ def test_placeholders_resolve_every_open_link(loaded):
     assert_rows(links(loaded), [(1, 10, 3), (2, 20, 2), (3, 30, None), (4, 40, 4)])
 
 
+def test_one_copy_of_the_earliest_row_completes_a_placeholder(spark, loaded):
+    with incremental_load(SHOP, loaded, TUESDAY) as load:
+        load.infer_members("Item")
+    with incremental_load(SHOP, loaded, WEDNESDAY) as load:
+        load.complete_members("Item", sources(spark, items=[(9, 2, 1), (9, 1, 2), (9, 1, 2)]))
+    expected = [(4, TUESDAY, 9, "ink"), (5, WEDNESDAY, 9, "ink"), (6, WEDNESDAY, 9, "pen")]
+    assert_rows(loaded.read("Item").where("SK_ITEM_id > 3"), expected)
+    assert_rows(loaded.read("inferred/Item"), [(4, TUESDAY, 9, True)])
+
+
+def test_repaired_rows_are_loaded_once_and_the_others_stay_as_they_were(spark, loaded):
+    with incremental_load(SHOP, loaded, MONDAY) as load:
+        load.append("Sale", sources(spark, sales=[(1, 7, "2 pcs"), (2, 7, "many pcs")]))
+    for time in (TUESDAY, WEDNESDAY):
+        with incremental_load(SHOP, loaded, time) as load:
+            units = F.substring_index("UNITS_number", " ", 1)
+            load.replay_rejected("Sale", lambda _: {"UNITS_number": units})
+    assert_rows(loaded.read("Sale").where("SK_SALE_id > 4"), [(5, TUESDAY, 1, 7, 2, 2)])
+    assert_rows(loaded.read("rejected/Sale").drop("reasons"), [(MONDAY, 2, 7, "many pcs")])
+
+
+def test_reloading_a_dimension_repairs_the_links_into_it(spark, loaded):
+    with incremental_load(SHOP, loaded, TUESDAY) as load:
+        load.drop(["Item", "Unknown"])
+        assert load.load_absent(sources(spark, items=[(9, 1, 1), (8, 1, 1)])) == ["Item"]
+        assert load.load_absent(sources(spark)) == []
+    assert_rows(links(loaded), [(1, 10, 1), (2, 20, 0), (3, 30, None), (4, 40, 2)])
+
+
 def test_only_new_and_changed_rows_make_versions(spark, warehouse):
     again = [(7, 3, 2), (8, 2, 1), (8, 3, 2), (9, 1, 1), (None, 1, 1)]
     for time, rows in [(MONDAY, {}), (TUESDAY, {"items": again}), (TUESDAY, {"items": again})]:
