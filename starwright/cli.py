@@ -1,4 +1,4 @@
-"""The command line: build a star, deliver it to a database, or run any other job."""
+"""The command line: build, grow or mend a star, deliver it to a database, or run any other job."""
 
 import argparse
 import importlib
@@ -15,7 +15,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import CheckFailed
+from starwright.loads.growth import append_extracts
 from starwright.plans.build import StarBuild
+from starwright.plans.incremental import incremental_load
 from starwright.plans.inspection import measure_tables
 from starwright.plans.model import Sources, StarModel
 from starwright.session import start_session
@@ -74,6 +76,31 @@ def _build(options: argparse.Namespace) -> None:
             build.run_resumably(options.build_id)
         else:
             build.run()
+    _show_tables(model, warehouse)
+
+
+def _append(options: argparse.Namespace) -> None:
+    spark, model = start_session(), _model(options)
+    warehouse = Warehouse(spark, options.target)
+    with Scratch(spark) as scratch:
+        sources = _sources(spark, options, scratch)
+        append_extracts(sources, warehouse, options.load_time, model=model, strict=options.strict)
+    _show_tables(model, warehouse)
+
+
+def _reload(options: argparse.Namespace) -> None:
+    spark, model = start_session(), _model(options)
+    warehouse = Warehouse(spark, options.target)
+    with (
+        Scratch(spark) as scratch,
+        incremental_load(model, warehouse, options.load_time, strict=options.strict) as load,
+    ):
+        load.drop(options.tables)
+        load.load_absent(_sources(spark, options, scratch))
+    _show_tables(model, warehouse)
+
+
+def _show_tables(model: StarModel, warehouse: Warehouse) -> None:
     figures = measure_tables(model, warehouse.snapshot())
     figures.select("table_name", "stored_rows", "links_unresolved").show(len(model.tables), False)
 
@@ -83,8 +110,9 @@ def _deliver(options: argparse.Namespace) -> None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     database = JdbcDatabase(spark, options.url, properties, options.connections)
     stored = Warehouse(spark, options.target).snapshot()
+    send = database.synchronise if options.changes else database.deliver
     for name in options.only or [table.name for table in model.tables]:
-        database.deliver(model, name, stored.read(name))
+        send(model, name, stored.read(name))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -120,34 +148,25 @@ def _model(options: argparse.Namespace) -> StarModel:
 def _sources(spark: SparkSession, options: argparse.Namespace, scratch: Scratch) -> Sources:
     if options.files:
         names = dict(pair.split("=", 1) for pair in options.name)
-        return read_source_files(spark, options.source, scratch, names)
+        return read_source_files(spark, options.source, scratch, names, options.mount)
     if options.model:
         return partial(read_table, spark, options.source)
     return Extracts(spark, options.source).source
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starwright", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    build = add("build", _build, "rebuild a star schema")
-    build.add_argument("source", help="folder of Parquet extracts")
-    build.add_argument("target", help="warehouse folder")
-    build.add_argument(
+def _add_load_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="folder of Parquet extracts")
+    command.add_argument("target", help="warehouse folder")
+    command.add_argument(
         "--load-time",
         type=datetime.fromisoformat,
         default=datetime.now(timezone.utc),
         help="time to stamp on every row (default: now, in UTC)",
     )
-    build.add_argument("--strict", action="store_true", help="stop at a conflict or rejected row")
-    build.add_argument("--build-id", help="publish table by table; the same id resumes the build")
-    build.add_argument("--files", action="store_true", help="read SQLite and CSV files instead")
-    build.add_argument(
+    command.add_argument("--strict", action="store_true", help="stop at a conflict or rejected row")
+    command.add_argument("--files", action="store_true", help="read SQLite and CSV files instead")
+    command.add_argument("--mount", help="with --files: a shared mount to copy remote databases to")
+    command.add_argument(
         "--name",
         action="append",
         default=[],
@@ -155,14 +174,34 @@ def _parser() -> argparse.ArgumentParser:
         help="with --files: another name for a database, feed or <database>.<table>",
     )
 
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starwright", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    build = add("build", _build, "rebuild a star schema")
+    append = add("append", _append, "add one load of new extracts to a stored star schema")
+    reload = add("reload", _reload, "drop and reload some tables, and repair the links into them")
+    for command in (build, append, reload):
+        _add_load_arguments(command)
+    build.add_argument("--build-id", help="publish table by table; the same id resumes the build")
+    reload.add_argument("tables", nargs="*", help="tables to drop; absent ones are loaded anyway")
+
     deliver = add("deliver", _deliver, "copy a stored star schema to a relational database")
     deliver.add_argument("target", help="warehouse folder")
     deliver.add_argument("url", help="JDBC address")
     deliver.add_argument("--properties", type=Path, help="JSON file of connection properties")
     deliver.add_argument("--connections", type=int, default=8, help="parallel connections")
+    deliver.add_argument("--changes", action="store_true", help="send only new rows and links")
 
-    for command in (build, deliver):
+    for command in (build, append, reload, deliver):
         command.add_argument("--model", type=Path, help="JSON model (default: the wholesale star)")
+    for command in (build, deliver):
         command.add_argument("--only", nargs="+", default=[], help="tables to take (default: all)")
 
     run = add("run", _run, "run one load, audit, report, stream or model")

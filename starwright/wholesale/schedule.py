@@ -13,6 +13,8 @@ from starwright.plans.model import Sources
 FIRST_LOAD = datetime(2024, 1, 1)
 LOAD_TIME = datetime(2025, 7, 1)
 LOAD_TIMES = (FIRST_LOAD, LOAD_TIME)
+YEARLY_LOAD_TIMES = (datetime(2023, 1, 1), *LOAD_TIMES)
+REPLAY_TIME = datetime(2025, 7, 2)
 
 
 def extracted_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

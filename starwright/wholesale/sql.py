@@ -351,6 +351,8 @@ keyed_staff AS ({_STAFF}),
 keyed_retailer AS ({_RETAILER}),
 keyed_contact AS ({_CONTACT}),
 keyed_details AS ({_DETAILS}),
+keyed_orders AS ({_ORDERS}),
+keyed_returns AS ({_RETURNS}),
 stored_Product AS ({_stored("keyed_product")}),
 stored_Sales_Staff AS ({_stored("keyed_staff", _TO_MANAGER)}),
 stored_Retailer AS ({_stored("keyed_retailer")}),
@@ -358,9 +360,9 @@ stored_Retailer_Contact AS ({_stored("keyed_contact", _link("RETAILER_id", "keye
 stored_Course AS ({_code_table("course")}),
 stored_Satisfaction_Type AS ({_code_table("satisfaction_type")}),
 stored_Return_Reason AS ({_code_table("return_reason")}),
-stored_Orders AS ({_stored(f"({_ORDERS})", _TO_SELLER, _TO_BUYER)}),
+stored_Orders AS ({_stored("keyed_orders", _TO_SELLER, _TO_BUYER)}),
 stored_Order_Details AS ({_stored("keyed_details", _TO_PRODUCT)}),
-stored_Returns AS ({_stored(f"({_RETURNS})")}),
+stored_Returns AS ({_stored("keyed_returns")}),
 stored_Sales_Target AS ({_stored(f"({_TARGETS})", _TO_SELLER, _TO_PRODUCT)}),
 stored_Sales_Forecast AS (SELECT *, {_TO_PRODUCT} FROM ({_FORECAST}) t),
 stored_Inventory_Level AS ({_INVENTORY}),

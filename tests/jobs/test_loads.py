@@ -11,7 +11,10 @@ from starwright.loads import (
     conformed,
     declared,
     delivery,
+    growth,
+    growth_sql,
     history,
+    repairs,
     sql,
     stages,
     star,
@@ -21,6 +24,12 @@ from starwright.loads.current_orders import CURRENT_ORDER, merge_orders
 from tests.support import assert_matches_sql, assert_rows, assert_same_table, frame, run_sql
 
 STATEMENTS = {
+    delivery.deliver_increments: growth_sql.DELIVERED_INCREMENTS_SQL,
+    delivery.deliver_star: growth_sql.DELIVERED_STAR_SQL,
+    growth.grow_star: growth_sql.GROWN_STAR_SQL,
+    growth.stale_links: growth_sql.STALE_LINKS_SQL,
+    repairs.load_and_replay: growth_sql.REPLAYED_ROWS_SQL,
+    repairs.complete_products: growth_sql.COMPLETED_PRODUCTS_SQL,
     star.build_star: sql.STAR_SUMMARY_SQL,
     star.load_linked_tables: sql.LINK_STATES_SQL,
     star.infer_products: sql.INFERRED_PRODUCTS_SQL,

@@ -1,5 +1,6 @@
 """Building the star from SQLite databases and CSV files, and from the command line."""
 
+import shutil
 import sqlite3
 from contextlib import closing
 from itertools import groupby
@@ -11,12 +12,15 @@ from starwright.errors import MissingSourceError
 from starwright.loads import sql
 from starwright.loads.declared import ORDER_STAR
 from starwright.loads.star import build_star_from_files
+from starwright.plans.build import StarBuild
 from starwright.sinks.jdbc import embedded_database
 from starwright.wholesale.extracts import Extracts
+from starwright.wholesale.files import read_source_files
 from starwright.wholesale.model import WHOLESALE
+from starwright.wholesale.schedule import LOAD_TIME
 from starwright.wholesale.schemas import DATABASE_TABLES, FEEDS
 from starwright.wholesale.sql import WITH_VIEWS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 NAMES = {database: f"{database}.sqlite" for database in ("sales", "staff", "crm")}
 NAMES["sales.sales_target_data"] = "Targets"
@@ -51,6 +55,24 @@ def test_passing_through_files_changes_no_stored_value(spark, source_files, roug
         assert_matches_sql(warehouse.read(table), f"{WITH_VIEWS} FROM stored_{table}", rough_dir)
 
 
+def test_cells_of_the_wrong_type_are_judged_one_by_one(spark, source_files, warehouse, scratch, tmp_path):
+    folder = shutil.copytree(source_files, tmp_path / "files")
+    with closing(sqlite3.connect(folder / NAMES["sales"])) as connection, connection:
+        # These order lines are made up for the test.
+        made_up = "(-901, '48.0'), (-902, 48.5), (-903, 'x21')"
+        connection.execute(f"INSERT INTO order_details (order_detail_code, quantity) VALUES {made_up}")
+    sources = read_source_files(spark, str(folder), scratch, NAMES)
+    StarBuild(WHOLESALE, sources, warehouse, LOAD_TIME, only=["Order_Details"]).run()
+
+    added = "ORDER_DETAIL_id BETWEEN -903 AND -901"
+    assert_rows(warehouse.read("Order_Details").where(added).select("QUANTITY_number"), [(48,)])
+    rejected = warehouse.read("rejected/Order_Details").where(added)
+    assert_rows(
+        rejected.selectExpr("QUANTITY_number", "inline(reasons)"),
+        [("48.5", "QUANTITY_number", "not_whole"), ("x21", "QUANTITY_number", "not_a_number")],
+    )
+
+
 @pytest.mark.parametrize("entry", ["crm", "staff.course"])
 def test_an_absent_source_stops_the_build_before_any_write(spark, source_files, tmp_path, entry):
     with pytest.raises(MissingSourceError):
@@ -66,6 +88,7 @@ def test_the_command_line_builds_and_delivers(spark, rough_dir, warehouse, capsy
 
     database = embedded_database(spark)
     assert main(["deliver", warehouse.root.path, database.url, "--only", "Returns"]) == 0
+    assert main(["deliver", warehouse.root.path, database.url, "--changes", "--only", "Returns"]) == 0
     assert_matches_sql(database.read(WHOLESALE, "Returns"), sql.RETURNS_SQL, rough_dir)
 
 
@@ -73,6 +96,12 @@ def test_the_command_line_builds_a_model_from_json(rough_dir, warehouse):
     assert main(["build", rough_dir, warehouse.root.path, "--model", str(ORDER_STAR)]) == 0
     assert warehouse.read("Orders").columns[-1] == "SK_RETAILER_id"
 
+    rows, arguments = warehouse.read("Orders").count(), [f"--model={ORDER_STAR}", rough_dir]
+    assert main(["append", *arguments, warehouse.root.path]) == 0
+    assert warehouse.read("Orders").count() == 2 * rows
+    assert main(["reload", *arguments, warehouse.root.path, "Orders"]) == 0
+    assert warehouse.read("Orders").count() == rows
+
 
 def test_the_command_line_lists_and_runs_jobs(spark, rough_dir, tmp_path, capsys):
     main(["jobs"])
