@@ -24,10 +24,11 @@ SPACE, LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL = KINDS = range(7)
 STOPS = ".!?…。！？؟।"
 PAUSES = ",;:'\"()-–—‘’“”«»，、；："
 
-# The bounds at which a measure is cut into the classes that get weights of their own.
+# The bounds at which a measure is cut into classes.
 SHARE_BOUNDS = (0.001, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.45, 0.6, 0.8)
 COUNT_BOUNDS = (2, 4, 8, 12, 20, 32, 64, 128, 256)
 WORD_LENGTH_BOUNDS = (2, 3, 4, 5, 6, 7, 8, 10, 14)
+BAND_CLASSES = 4
 SHORT_WORD = 3
 
 RESULT = "score double, lines array<struct<start: long, end: long, good: double>>"
@@ -120,7 +121,9 @@ def _assess(lines: _Lines, model: ChainModel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_context(features: np.ndarray, last: np.ndarray) -> np.ndarray:
-    return np.vstack([features, neighbours(features, last)])
+    """A line's own classes count in overlapping bands, so that an unseen one follows those near it."""
+    bands = ((features + shift) // BAND_CLASSES for shift in range(BAND_CLASSES))
+    return np.vstack([*bands, neighbours(features, last)])
 
 
 def _word_features(joined: JoinedTexts, line_at: np.ndarray, owners: np.ndarray) -> list:
