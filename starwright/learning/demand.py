@@ -6,6 +6,8 @@ Most products sell too rarely to show a season of their own, so the model has th
 2. A level per product: its demand since its first sale, relative to the curve.
 3. A correction from mean to median, learned per size of expected demand. The median minimizes
    absolute error, and lies well below the mean for a product that often sells nothing.
+
+Every part learns from all months of the history. A month weighs less the longer ago it is.
 """
 
 import logging
@@ -13,7 +15,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup, optional_join
@@ -28,9 +30,14 @@ FORECAST = "Demand_Forecast"
 FORECAST_ERROR = "Demand_Forecast_Error"
 
 FORECAST_START = date(2024, 7, 1)
-MEMORY_MONTHS = 36
 HARMONICS = 2
 
+# A month this long ago weighs half as much as the present one.
+HALF_WEIGHT_MONTHS = 36
+
+# The trend levels off at this distance, so that a stray ancient date cannot steer it.
+TREND_YEARS = 5
+
 # Pulls trend and season towards flat as strongly as this many order lines would.
 CURVE_PRIOR_LINES = 20.0
 
@@ -67,34 +74,40 @@ def demand_forecast(
     return change.read(FORECAST)
 
 
-def forecast_demand(history: DataFrame, months: int) -> DataFrame:
+def forecast_demand(
+    history: DataFrame, months: int, half_weight_months: float = HALF_WEIGHT_MONTHS
+) -> DataFrame:
     """The `forecast_quantity` of every product in `history` for `month` 0 to `months` - 1.
 
     `history` has `quantity` and `line_count` per `product_number` and `month`, where -1 is the
     last month known, and each product's `product_line_code`.
     """
-    recent = history.where(F.col("month") >= -MEMORY_MONTHS)
-    on_sale = F.sequence(F.greatest(F.min("month"), F.lit(-MEMORY_MONTHS)), F.lit(months - 1))
+    weight = 1 / (1 + F.pow(F.col("month") / half_weight_months, 2))
     grid = (
         history.groupBy("product_number", "product_line_code")
-        .agg(F.explode(on_sale).alias("month"))
-        .join(recent.select(*_PRODUCT_MONTH, "quantity"), _PRODUCT_MONTH, "left")
+        .agg(F.explode(F.sequence(F.min("month"), F.lit(months - 1))).alias("month"))
+        .join(history.select(*_PRODUCT_MONTH, "quantity"), _PRODUCT_MONTH, "left")
     )
-    grid = optional_join(grid, _line_curves(recent, months), ["product_line_code", "month"])
+    curves = _line_curves(history, months, weight)
+    grid = optional_join(grid, curves, ["product_line_code", "month"])
 
     # A past month is predicted from the product's other months only, as a future one has to be.
-    product = Window.partitionBy("product_number")
+    def in_other_months(value: Column) -> Column:
+        return F.sum(weight * value).over(Window.partitionBy("product_number")) - weight * value
+
     curve = F.coalesce("curve", F.lit(1.0))
     sold, exposure = F.zeroifnull("quantity"), F.when(F.col("month") < 0, curve).otherwise(0.0)
-    level = F.try_divide(F.sum(sold).over(product) - sold, F.sum(exposure).over(product) - exposure)
+    level = F.try_divide(in_other_months(sold), in_other_months(exposure))
     expected = grid.select(
         "product_number", "month", sold.alias("sold"), (level * curve).alias("mean")
     ).withColumn("size", F.expr("floor(2 * log2(mean))"))
 
+    # Ratios are rounded to steps of about 0.1%, so that a weighted median has few values to hold.
+    ratio = F.expr("expm1(round(log1p(greatest(sold / mean, 0)), 3))")
     corrections = (
         expected.where("month < 0 AND mean > 0")
         .groupBy("size")
-        .agg(F.expr("percentile_approx(sold / mean, 0.5) AS correction"))
+        .agg(F.percentile(ratio, 0.5, F.ceil(weight * 10**6)).alias("correction"))
     )
     return lookup(expected.where("month >= 0"), corrections, "size").selectExpr(
         *_PRODUCT_MONTH, "greatest(mean * coalesce(correction, 1), 0) AS forecast_quantity"
@@ -121,30 +134,31 @@ def forecast_error(forecast: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
-def _line_curves(recent: DataFrame, months: int) -> DataFrame:
+def _line_curves(history: DataFrame, months: int, weight: Column) -> DataFrame:
     """Each product line's relative `curve` per month, by ridge regression on log demand.
 
-    A line's group has at most `MEMORY_MONTHS` rows. Months weigh by their number of order lines.
+    A line's group has one row per month. Months weigh by their age and their number of order lines.
     """
-    span = np.arange(-MEMORY_MONTHS, months, dtype="int32")
-    years = span / 12
-    waves = [f(2 * np.pi * k * years) for k in range(1, HARMONICS + 1) for f in (np.sin, np.cos)]
-    design = np.column_stack([np.ones_like(years), years, *waves])
-    penalty = np.diag([0.0] + [CURVE_PRIOR_LINES] * (design.shape[1] - 1))
 
     @F.pandas_udf("array<double>")
-    def fit(seen: pd.Series, quantities: pd.Series, line_counts: pd.Series) -> list:
-        rows, log_demand = design[seen.to_numpy() - span[0]], np.log(quantities.to_numpy())
-        weighted = rows.T * line_counts.to_numpy()
+    def fit(seen: pd.Series, quantities: pd.Series, weights: pd.Series) -> list:
+        years = np.arange(seen.min(), months) / 12
+        angles = [2 * np.pi * harmonic * years for harmonic in range(1, HARMONICS + 1)]
+        waves = [*np.sin(angles), *np.cos(angles)]
+        trend = TREND_YEARS * np.tanh(years / TREND_YEARS)
+        design = np.column_stack([np.ones_like(years), trend, *waves])
+        penalty = np.diag([0.0] + [CURVE_PRIOR_LINES] * (design.shape[1] - 1))
+        rows, log_demand = design[seen.to_numpy() - seen.min()], np.log(quantities.to_numpy())
+        weighted = rows.T * weights.to_numpy()
         slopes = np.linalg.solve(weighted @ rows + penalty, weighted @ log_demand)
         return np.exp(design[:, 1:] @ slopes[1:]).tolist()
 
     return (
-        recent.groupBy("product_line_code", "month")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("line_count").alias("line_count"))
+        history.groupBy("product_line_code", "month")
+        .agg(F.sum("quantity").alias("quantity"), (F.sum("line_count") * weight).alias("weight"))
         .where("quantity > 0")
         .groupBy("product_line_code")
-        .agg(fit("month", "quantity", "line_count").alias("curves"))
-        .selectExpr("product_line_code", "posexplode(curves) AS (place, curve)")
-        .selectExpr("product_line_code", f"place - {MEMORY_MONTHS} AS month", "curve")
+        .agg(fit("month", "quantity", "weight").alias("curves"))
+        .selectExpr("*", "size(curves) AS span", "posexplode(curves) AS (place, curve)")
+        .selectExpr("product_line_code", f"{months} - span + place AS month", "curve")
     )

@@ -3,10 +3,12 @@
 import logging
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
@@ -22,16 +24,13 @@ QUALITY = "Return_Risk_Quality"
 
 SCORING_START = date(2024, 7, 1)
 
-# Codes are hashed into this many slots per category, so stray codes cannot widen the model.
-SLOTS = 64
-
 _PRICED = "unit_price > 0 AND unit_sale_price > 0"
 _DISCOUNT = "greatest(1 - double(unit_sale_price) / double(unit_price), -1)"
 
 # What is known of a line when it is ordered. Measures are rounded so that similar lines coincide.
 CATEGORIES = {
-    "product_line": f"zeroifnull(int(pmod(product_line_code, {SLOTS - 1})) + 1)",
-    "order_method": f"zeroifnull(int(pmod(order_method_code, {SLOTS - 1})) + 1)",
+    "product_line": "coalesce(string(product_line_code), 'none')",
+    "order_method": "coalesce(string(order_method_code), 'none')",
 }
 MEASURES = {
     "unpriced": f"IF({_PRICED}, 0D, 1D)",
@@ -54,9 +53,10 @@ def return_risk(
     """
     with Scratch(spark) as scratch, Warehouse(spark, target).transaction() as change:
         lines = scratch.stage(_labelled_lines(Extracts(spark, source_dir)))
-        probability = train(lines.where(F.col("order_day") < start), scratch)
-        scores = lines.where(F.col("order_day") >= start).select(
-            "order_detail_code", "was_returned", probability.alias("return_probability")
+        model = train(lines.where(F.col("order_day") < start), scratch)
+        probability = vector_to_array("probability")[1].alias("return_probability")
+        scores = model.transform(lines.where(F.col("order_day") >= start)).select(
+            "order_detail_code", "was_returned", probability
         )
         change.replace(SCORES, scores)
         change.replace(QUALITY, score_quality(change.read(SCORES)))
@@ -64,12 +64,13 @@ def return_risk(
     return change.read(SCORES)
 
 
-def train(lines: DataFrame, scratch: Scratch) -> Column:
-    """Fit a logistic regression of `was_returned`, and return its probability as an expression.
+def train(lines: DataFrame, scratch: Scratch) -> PipelineModel:
+    """Fit a logistic regression of `was_returned`, with a weight for every code that occurs.
 
     Lines with equal features are first counted together, so the solver's many passes run over a
     small weighted table instead of the lines. Half a line of each outcome is added, which keeps
-    the model defined when the history has one outcome only, or none.
+    the model defined when the history has one outcome only, or none. A code that is first seen
+    when scoring weighs nothing.
     """
     counted = lines.groupBy(*CATEGORIES, *MEASURES, F.expr("double(was_returned) AS label")).agg(
         F.expr("double(count(*)) AS weight")
@@ -77,21 +78,15 @@ def train(lines: DataFrame, scratch: Scratch) -> Column:
     prior = lines.sparkSession.range(2, numPartitions=1).selectExpr(
         "double(id) AS label", "0.5D AS weight"
     )
-    one_hot = (f"transform(sequence(0, {SLOTS - 1}), i -> double(i = {c}))" for c in CATEGORIES)
-    features = F.expr(f"concat({', '.join(one_hot)}, array({', '.join(MEASURES)}))")
-    cells = scratch.stage(counted.unionByName(prior, allowMissingColumns=True).fillna(0))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, maxIter=50).fit(
-        cells.withColumn("features", array_to_vector(features))
-    )
-
-    weights = model.coefficients.toArray().tolist()
-    log_odds = F.lit(model.intercept)
-    for category in CATEGORIES:
-        slots, weights = weights[:SLOTS], weights[SLOTS:]
-        log_odds += F.get(F.lit(slots), F.col(category))
-    for measure, weight in zip(MEASURES, weights, strict=True):
-        log_odds += F.col(measure) * weight
-    return 1 / (1 + F.exp(-log_odds))
+    cells = counted.unionByName(prior, allowMissingColumns=True).fillna(0).fillna("none")
+    indices, flags = ([f"{name}_{form}" for name in CATEGORIES] for form in ("index", "flags"))
+    steps = [
+        StringIndexer(inputCols=list(CATEGORIES), outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=flags),
+        VectorAssembler(inputCols=[*flags, *MEASURES], outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, maxIter=50),
+    ]
+    return Pipeline(stages=steps).fit(scratch.stage(cells))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:

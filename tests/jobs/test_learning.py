@@ -11,7 +11,7 @@ from starwright.learning import demand, return_risk, segments, sql
 from starwright.session import run_concurrently
 from starwright.wholesale import views
 from starwright.wholesale.extracts import Extracts
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, frame, run_sql
 
 
 @pytest.fixture
@@ -34,6 +34,30 @@ def test_the_forecast_beats_the_twelve_month_average(spark, folder, warehouse):
     assert reported == pytest.approx((len(both), model_error, average_error))
 
 
+def test_demand_of_long_ago_moves_the_forecast(spark):
+    rows = [
+        (product, month, early if month < -36 else 10, 1, 1)
+        for product, early in ((1, 10), (2, 100))
+        for month in range(-60, 0)
+    ]
+    columns = "product_number int, month int, quantity int, line_count int, product_line_code int"
+    forecast = demand.forecast_demand(frame(spark, columns, rows), 1).drop("month")
+    steady, once_popular = (quantity for _, quantity in sorted(forecast.collect()))
+    assert 5 < steady < 20 and once_popular != pytest.approx(steady, rel=0.01)
+
+
+def test_every_code_has_a_weight_of_its_own(spark, scratch):
+    lines = spark.range(400).selectExpr(
+        "string(1 + id % 2 * 63) AS product_line",
+        "'1' AS order_method",
+        *(f"0D AS {name}" for name in return_risk.MEASURES),
+        "id % 2 = 1 AS was_returned",
+    )
+    unseen = lines.limit(1).withColumn("order_method", F.lit("999"))
+    scored = return_risk.train(lines, scratch).transform(lines.union(unseen))
+    assert scored.where("prediction != double(was_returned)").isEmpty()
+
+
 def test_return_risk_ranks_and_is_calibrated(spark, folder, warehouse):
     result = return_risk.return_risk(spark, folder, target=warehouse.root.path)
     assert_matches_sql(result.drop("return_probability"), sql.HELD_OUT_RETURNS_SQL, folder)
