@@ -1,6 +1,6 @@
 """Which products carry the revenue, sell together, and come back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import ratio, total
@@ -56,33 +56,32 @@ def product_pairs(spark: SparkSession, source_dir: str, *, min_orders: int = 3)
 def return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product line and reason: the share of all units sold in that line that came back."""
     extracts = Extracts(spark, source_dir)
-    products = views.products(extracts)
-    lines = views.order_lines(extracts["order_details"])
-    per_product = lines.groupBy("product_number").agg(F.sum("quantity").alias("quantity"))
-    sold = (
-        lookup(per_product, products, "product_number")
-        .groupBy("product_line_code")
-        .agg(total("quantity").alias("sold_quantity"))
-    )
-    sums = [total(name).alias(name) for name in ("return_count", "returned_quantity")]
+    reasons = Window.partitionBy("order_detail_code").orderBy("return_reason_code")
     per_line = (
         views.returns(extracts["returned_item"])
-        .selectExpr("*", "1 AS return_count", "return_quantity AS returned_quantity")
         .groupBy("order_detail_code", "return_reason_code")
-        .agg(*sums)
+        .agg(
+            F.count("*").alias("return_count"), total("return_quantity").alias("returned_quantity")
+        )
+        .withColumn("is_further_reason", F.row_number().over(reasons) > 1)
     )
-    per_reason = (
-        inner_join(per_line, lines, "order_detail_code")
+    # The lines are read once. One that came back for several reasons counts as sold with the first.
+    sums = [total(name).alias(name) for name in ("sold", "return_count", "returned_quantity")]
+    per_product = (
+        views.order_lines(extracts["order_details"])
+        .join(per_line, "order_detail_code", "left")
+        .withColumn("sold", F.expr("IF(is_further_reason, 0, quantity)"))
         .groupBy("product_number", "return_reason_code")
         .agg(*sums)
     )
     returned = (
-        lookup(per_reason, products, "product_number")
+        lookup(per_product, views.products(extracts), "product_number")
         .groupBy("product_line_code", "return_reason_code")
         .agg(*sums)
+        .withColumn("sold_quantity", F.sum("sold").over(Window.partitionBy("product_line_code")))
+        .where("return_count > 0")
     )
-    explained = lookup(returned, extracts.source("sales.return_reason"), "return_reason_code")
-    return inner_join(explained, sold, "product_line_code").select(
+    return lookup(returned, extracts.source("sales.return_reason"), "return_reason_code").select(
         "product_line_code",
         "return_reason_code",
         F.col("return_description_en").alias("reason"),

@@ -2,6 +2,8 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -56,6 +58,15 @@ def test_quantiles_are_real_revenues_of_about_the_right_rank(spark, data_dir, ro
                 assert through >= (share - 0.002) * len(values) - 1
 
 
+def test_a_quantile_too_large_for_a_double_is_exact(spark, rough_dir, tmp_path):
+    for name in ("product", "code_list"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{rough_dir}/{name}.parquet")
+    line = (1, 1, None, 2_000_000_011, 0.0, 0.0, 123_456.7891, datetime(2024, 1, 1))
+    write_extract(spark, tmp_path, "order_details", [line])
+    (row,) = products.line_value_quantiles(spark, tmp_path).collect()
+    assert row.p50 == row.p99 == 2_000_000_011 * Decimal("123456.7891")
+
+
 def test_buyer_counts_are_within_five_percent(spark, data_dir, rough_dir):
     for folder in (rough_dir, str(data_dir / "sf0.1")):
         rows = customers.active_buyers(spark, folder).collect()
