@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import inner_join, lookup
-from starwright.operators.sizing import full_width
+from starwright.operators.sizing import fits_broadcast, full_width
 from starwright.storage.scratch import Scratch
 
 # Baskets with more items than this are set aside where possible, and tiled otherwise.
@@ -41,10 +41,8 @@ def frequent_pairs(
     else:
         pairs = _count_tiles(contents.selectExpr("*", "0 AS tile", "0 AS half", "0 AS set_aside"))
 
-    pairs = pairs.where(F.col("baskets_both") >= min_baskets)
-    for side in "ab":
-        pairs = lookup(pairs, uses.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    return pairs.selectExpr(
+    frequent = pairs.where(F.col("baskets_both") >= min_baskets)
+    return _for_both_items(frequent, uses, scratch).selectExpr(
         "item_a",
         "item_b",
         "baskets_both",
@@ -75,13 +73,12 @@ def _count_around_large(
 
     group_count = F.ceil(F.count("*") / tile_size).alias("groups")
     groups = scratch.stage(remaining(in_large).groupBy("basket").agg(group_count))
-    candidates = _count_tiles(_cut_into_tiles(remaining(contents), groups)).where(
+    candidates = _count_tiles(_cut_into_tiles(remaining(contents), groups, contents)).where(
         f"baskets_both + set_aside >= {min_baskets}"
     )
-    for side in "ab":
-        candidates = lookup(
-            candidates, aside.toDF(f"item_{side}", f"aside_{side}"), f"item_{side}"
-        ).withColumn(f"aside_{side}", F.coalesce(f"aside_{side}", F.array()))
+    candidates = _for_both_items(candidates, aside, scratch).withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("aside_a", "aside_b")}
+    )
 
     # A basket that both items set aside is shared. One that only one did may hold the other.
     probes = candidates.selectExpr(
@@ -96,13 +93,23 @@ def _count_around_large(
     )
 
 
-def _cut_into_tiles(contents: DataFrame, groups: DataFrame) -> DataFrame:
+def _for_both_items(pairs: DataFrame, per_item: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the value that `per_item` has for each item of a pair, as `<value>_a` and `<value>_b`."""
+    # Looking for popular items reads the pairs again, and they are too costly to count twice.
+    extended = pairs = pairs if fits_broadcast(per_item) else scratch.stage(pairs)
+    for side in "ab":
+        own = per_item.toDF(*(f"{name}_{side}" for name in per_item.columns))
+        extended = lookup(extended, own, f"item_{side}", keys_like=pairs)
+    return extended
+
+
+def _cut_into_tiles(contents: DataFrame, groups: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Hash a basket's items into its number of `groups`, by default one; a tile is a pair of them.
 
     `half` is 0 in the tile of a single group. Elsewhere it is -1 or 1, by the item's group.
     """
     return (
-        lookup(contents, groups, "basket")
+        lookup(contents, groups, "basket", keys_like=keys_like)
         .fillna(1, "groups")
         .selectExpr("*", "pmod(xxhash64(item), groups) AS own")
         .selectExpr("*", "explode(sequence(0, groups - 1)) AS other")

@@ -45,13 +45,14 @@ def subtree_totals(members: DataFrame, measures: Sequence[str], scratch: Scratch
     cycles = climbed.where("in_cycle").selectExpr("node", "lowest AS cycle")
     entries = climbed.where("endless").select("node", "top")
     cycle_totals = (
-        lookup(entries, cycles.withColumnRenamed("node", "top"), "top")
+        lookup(entries, cycles.withColumnRenamed("node", "top"), "top", keys_like=entries)
         .join(steps.select("node", *measures), "node")
         .groupBy("cycle")
         .agg(*(F.sum(measure).alias(measure) for measure in measures))
     )
     outside = climbed.where("NOT in_cycle").select("node", *measures)
-    return outside.unionByName(lookup(cycles, cycle_totals, "cycle").drop("cycle"))
+    inside = lookup(cycles, cycle_totals, "cycle", keys_like=cycles).drop("cycle")
+    return outside.unionByName(inside)
 
 
 def ancestor_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -84,7 +85,7 @@ def _first_steps(members: DataFrame) -> DataFrame:
     """Replace `parent` by `top`, which is the node itself for a root, and mark unknown parents."""
     known = members.selectExpr("node AS parent", "node AS known_parent")
     return (
-        lookup(members, known, "parent")
+        lookup(members, known, "parent", keys_like=members)
         .withColumn("top", F.coalesce("known_parent", "node"))
         .withColumn("dangling", F.expr("parent IS NOT NULL AND known_parent IS NULL"))
         .drop("parent", "known_parent")

@@ -18,8 +18,9 @@ def return_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     # Few lines come back, so the others are left out before their orders are looked up.
     codes = extracts["returned_item"].select("order_detail_code").distinct()
-    returned = views.order_lines(extracts["order_details"]).join(codes, "order_detail_code", "semi")
-    lines = lookup(returned, views.orders(extracts), "order_number")
+    details = extracts["order_details"]
+    returned = views.order_lines(details).join(codes, "order_detail_code", "semi")
+    lines = lookup(returned, views.orders(extracts), "order_number", keys_like=details)
     return (
         inner_join(returns, lines, "order_detail_code", keys_like=extracts["returned_item"])
         .groupBy("order_detail_code", F.col("quantity").cast("bigint").alias("quantity"))

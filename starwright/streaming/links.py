@@ -43,7 +43,8 @@ def _link_batch(rows: DataFrame, change: Transaction, scratch: Scratch) -> None:
 
     def affected(stored: DataFrame) -> DataFrame:
         arrivals = buyers.rows.withColumnRenamed("contact_extracted_at", "arrival")
-        outdated = lookup(buyers.near(stored), arrivals, _BUYER).where(
+        near = buyers.near(stored)
+        outdated = lookup(near, arrivals, _BUYER, keys_like=near).where(
             "arrival IS NOT NULL AND (contact_extracted_at <= arrival) IS NOT TRUE"
         )
         return orders.find_in(stored).unionByName(outdated.drop("arrival"))

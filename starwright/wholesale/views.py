@@ -1,6 +1,7 @@
 """The business terms that reports, audits and models share, each defined once.
 
-Views are lazy, so a job pays only for the columns and joins that it goes on to use.
+A job pays only for the columns and joins that it goes on to use. Building a view computes nothing,
+except that a join of two large tables samples its key column to find the hot keys.
 """
 
 from pyspark.sql import DataFrame

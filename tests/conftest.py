@@ -10,11 +10,11 @@ from starwright.session import start_session
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Warehouse
 from tests.rough_data import write_rough_copy
-from tests.support import configured
+from tests.support import MANY_TASKS, configured
 
 settings.register_profile(
     "spark",
-    max_examples=3,
+    max_examples=8,
     deadline=None,
     derandomize=True,
     database=None,
@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,9 +69,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def many_tasks(spark):
     """Keep small data spread over many tasks and shuffle every join, as happens at scale."""
-    overrides = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, overrides):
+    with configured(spark, MANY_TASKS):
         yield

@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from starwright.wholesale.schemas import EXTRACTS
 
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark, schema, rows):
     """A DataFrame of tuples, with a schema in DDL."""
