@@ -120,7 +120,7 @@ DELIVERED_STAR_SQL = WITH_VIEWS + union_of(
 )
 
 
-def _replayed(table: str, source: str, order: str, links: list[str], *cells: tuple[str, str]) -> str:
+def _replayed(table: str, source: str, order: str, links: list[str], *cells: tuple) -> str:
     """The outcome for each rejected row. `cells` are its values with their suffixes, key first."""
     repaired = ", ".join(f"{typed(*cell)} AS c{place}" for place, cell in enumerate(cells))
     fitting = " AND ".join([f"{cells[0][0]} IS NOT NULL", *(fits(*cell) for cell in cells)])
@@ -165,8 +165,8 @@ REPLAYED_ROWS_SQL = WITH_VIEWS + union_of(
             "sales_target_data",
             "",
             ["sales_staff_code", "product_number"],
-            *((name, "id") for name in ("id", "sales_staff_code", "product_number", "retailer_code")),
-            *((name, "number") for name in ("sales_year", "sales_period", without_nan("sales_target"))),
+            *((c, "id") for c in ("id", "sales_staff_code", "product_number", "retailer_code")),
+            *((c, "number") for c in ("sales_year", "sales_period", without_nan("sales_target"))),
         ),
     ]
 )

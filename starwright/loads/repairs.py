@@ -1,4 +1,4 @@
-"""Mending a stored star in place: reloading tables, replaying rejected rows, filling placeholders."""
+"""Mending a stored star: reloading tables, replaying rejected rows and filling placeholders."""
 
 from collections.abc import Collection
 from datetime import datetime
@@ -97,7 +97,8 @@ def load_and_replay(
 ) -> DataFrame:
     """Load lines, returns and targets, and then their rejected rows too, less the faulty values."""
     stored = load_tables(Extracts(spark, source_dir), *REPLAYED_FACTS, **options)
-    return replay_quarantine(Warehouse(spark, stored.root.path), REPLAYED_FACTS, replay_time, repair)
+    warehouse = Warehouse(spark, stored.root.path)
+    return replay_quarantine(warehouse, REPLAYED_FACTS, replay_time, repair)
 
 
 def complete_products(spark: SparkSession, source_dir: str, **options: Any) -> DataFrame:

@@ -52,7 +52,8 @@ class SortedRows:
         rows = rows.repartitionByRange(runs, *order) if runs > 1 else rows.coalesce(1)
         place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
         placed = {_RUN: F.spark_partition_id(), _PLACE: place}
-        self._runs = scratch.stage(rows.sortWithinPartitions(*order).withColumns(placed).drop(_ORIGIN))
+        rows = rows.sortWithinPartitions(*order).withColumns(placed)
+        self._runs = scratch.stage(rows.drop(_ORIGIN))
         self._last_run = runs - 1
 
     def row_number(self) -> Column:

@@ -96,7 +96,8 @@ class StarBuild:
         for name, table in keyed.items():
             key = self.model.table(name).surrogate_key
             keys[f"{name}.{key}"] = table.rows.select(quoted(key))
-            writes.append(partial(change.replace, name, *by_link_state(self.model, name, table.rows)))
+            rows, split_by = by_link_state(self.model, name, table.rows)
+            writes.append(partial(change.replace, name, rows, split_by))
             rejections.append(partial(change.replace, rejected_table(name), table.rejected))
             change.notes.pop(_note(name), None)
         run_together(change.spark, partial(require_unique_keys, keys), *writes, *rejections)

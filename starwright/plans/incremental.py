@@ -123,7 +123,7 @@ class Load:
         self.change.append(inferred_table(name), record.withColumn("completed", F.lit(False)))
 
     def complete_members(self, name: str, sources: Sources) -> None:
-        """Like `append`, but the earliest row for a placeholder fills it in instead of following it.
+        """Like `append`, but the earliest row for a placeholder fills it in and is not appended.
 
         The placeholder keeps its key and load time, so the links that facts hold to it stay valid.
         """
@@ -135,7 +135,8 @@ class Load:
             numbered = conformed[name].withColumn(_ROW, F.monotonically_increasing_id())
             arrivals = self._scratch.stage(numbered)
             in_order = Window.partitionBy(*table.natural_key).orderBy(*table.order_by, _ROW)
-            ranked = self._validate(table, arrivals).typed().withColumn(_RANK, F.rank().over(in_order))
+            typed = self._validate(table, arrivals).typed()
+            ranked = typed.withColumn(_RANK, F.row_number().over(in_order))
             earliest, awaited = ranked.where(f"{_RANK} = 1"), record.where("NOT completed")
             fillings = self._scratch.stage(inner_join(earliest, awaited, table.natural_key))
             self._append_conformed({name: lacking(arrivals, fillings, _ROW).drop(_ROW)}, ())
@@ -149,7 +150,7 @@ class Load:
     def replay_rejected(self, name: str, repair: Repair) -> None:
         """Check a table's rejected rows again after a `repair`, and append those that now fit.
 
-        They are keyed and linked like new rows and leave the rejected ones, so no row is ever loaded
+        They are keyed and linked like new rows and leave the rejected ones, so no row is loaded
         twice. The others stay there with their raw values and reasons.
         """
         table, rejected = self.model.table(name), self.change.read(rejected_table(name))
@@ -173,7 +174,8 @@ class Load:
         """
         absent = [table.name for table in self.model.tables if table.name not in self.change]
         self.append(absent, sources, link=True)
-        broken = [k for k in self.model.links if k.foreign_table in absent and k.table not in absent]
+        into_absent = (link for link in self.model.links if link.foreign_table in absent)
+        broken = [link for link in into_absent if link.table not in absent]
         targets = {link.foreign_table: self.change.read(link.foreign_table) for link in broken}
 
         def repair(name: str) -> None:
@@ -187,8 +189,10 @@ class Load:
         return absent
 
     @contextmanager
-    def _conformed(self, names: Collection[str], sources: Sources) -> Iterator[dict[str, DataFrame]]:
-        """The tables' conformed rows. Conflicts are set aside once the block has passed its checks."""
+    def _conformed(
+        self, names: Collection[str], sources: Sources
+    ) -> Iterator[dict[str, DataFrame]]:
+        """The tables' conformed rows. Conflicts are set aside once the block's checks pass."""
         tables = list(map(self.model.table, names))
         reconciled = ReconciledSources(self.model, tables, sources, self._scratch)
         conformed = conform_all(self.change.spark, self.model, tables, reconciled)
@@ -206,8 +210,10 @@ class Load:
             writes.append(partial(self.change.append, rejected_table(name), keyed.rejected))
         run_together(self.change.spark, *writes)
 
-    def _append_fitting(self, table: Table, rows: DataFrame, links: Sequence[Link] = ()) -> DataFrame:
-        """Append rows that are known to fit, in the order that `table` gives, and return them keyed."""
+    def _append_fitting(
+        self, table: Table, rows: DataFrame, links: Sequence[Link] = ()
+    ) -> DataFrame:
+        """Append rows that are known to fit, in the order that `table` gives; return them keyed."""
         tables = [table if other.name == table.name else other for other in self.model.tables]
         keying = self._keying(replace(self.model, tables=tables), {table.name: rows})
         keyed = keying.run(links)[table.name].rows

@@ -116,8 +116,11 @@ class Keying:
             return {}
         spark = next(iter(self.incoming.values())).sparkSession
         known = self.incoming.keys() | self.stored.keys()
-        links = [k for k in links if k.table in self.incoming and k.foreign_table in known]
-        shuffled = [k for k in links if k.table != k.foreign_table and self._is_large(k.foreign_table)]
+        links = [
+            link for link in links if link.table in self.incoming and link.foreign_table in known
+        ]
+        outward = (link for link in links if link.table != link.foreign_table)
+        shuffled = [link for link in outward if self._is_large(link.foreign_table)]
 
         # The largest tables start first, so that small ones fill the gaps.
         pending = sorted(self.incoming, key=lambda name: -(input_bytes(self.incoming[name]) or 0))

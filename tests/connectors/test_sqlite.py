@@ -90,7 +90,7 @@ def test_unreadable_cells_come_back_as_they_were_written(spark, scratch, tmp_pat
         INSERT INTO t VALUES ('48.0', 1e-7, 1), (48.5, '12,50', '2'), ('x21', ' 2.5', 3.0);"""
     database = SqliteDatabase(spark, make_database(tmp_path / "x.db", script))
     schemas = {"t": "n bigint, x double, clean bigint", "u": "n bigint"}
-    read = {name: database.read_leniently(name, StructType.fromDDL(s)) for name, s in schemas.items()}
+    read = {t: database.read_leniently(t, StructType.fromDDL(ddl)) for t, ddl in schemas.items()}
     tables = with_raw_cells({name: scratch.stage(rows) for name, rows in read.items()})
     expected = [("48", "0.0000001", 1), ("48.5", "12,5", 2), ("x21", "2.5", 3)]
     assert_rows(tables["t"].selectExpr("n", "trim(TRAILING '0' FROM x)", "clean"), expected)
@@ -129,7 +129,8 @@ def test_a_remote_file_is_fetched_once_and_then_split(spark, tmp_path, monkeypat
 
     def as_if_remote(path):
         local, name = locate(path)
-        return (fs.SubTreeFileSystem("/", local), name[1:]) if "remote.db" in name else (local, name)
+        store = fs.SubTreeFileSystem("/", local)
+        return (store, name[1:]) if "remote.db" in name else (local, name)
 
     monkeypatch.setattr(sqlite_tasks, "_locate", as_if_remote)
     assert_rows(SqliteDatabase(spark, make_database(remote, TWO_ROWS)).read("t"), [(1,), (2,)])

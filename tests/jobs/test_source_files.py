@@ -55,12 +55,15 @@ def test_passing_through_files_changes_no_stored_value(spark, source_files, roug
         assert_matches_sql(warehouse.read(table), f"{WITH_VIEWS} FROM stored_{table}", rough_dir)
 
 
-def test_cells_of_the_wrong_type_are_judged_one_by_one(spark, source_files, warehouse, scratch, tmp_path):
+def test_cells_of_the_wrong_type_are_judged_one_by_one(
+    spark, source_files, warehouse, scratch, tmp_path
+):
     folder = shutil.copytree(source_files, tmp_path / "files")
     with closing(sqlite3.connect(folder / NAMES["sales"])) as connection, connection:
         # These order lines are made up for the test.
         made_up = "(-901, '48.0'), (-902, 48.5), (-903, 'x21')"
-        connection.execute(f"INSERT INTO order_details (order_detail_code, quantity) VALUES {made_up}")
+        columns = "order_detail_code, quantity"
+        connection.execute(f"INSERT INTO order_details ({columns}) VALUES {made_up}")
     sources = read_source_files(spark, str(folder), scratch, NAMES)
     StarBuild(WHOLESALE, sources, warehouse, LOAD_TIME, only=["Order_Details"]).run()
 
@@ -87,8 +90,8 @@ def test_the_command_line_builds_and_delivers(spark, rough_dir, warehouse, capsy
     assert main([*build, "--load-time", "2025-07-01", "--build-id", "july"]) == 0
 
     database = embedded_database(spark)
-    assert main(["deliver", warehouse.root.path, database.url, "--only", "Returns"]) == 0
-    assert main(["deliver", warehouse.root.path, database.url, "--changes", "--only", "Returns"]) == 0
+    deliver = ["deliver", warehouse.root.path, database.url, "--only", "Returns"]
+    assert main(deliver) == main([*deliver, "--changes"]) == 0
     assert_matches_sql(database.read(WHOLESALE, "Returns"), sql.RETURNS_SQL, rough_dir)
 
 
