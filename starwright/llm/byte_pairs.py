@@ -49,7 +49,7 @@ class BytePairRules:
         self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
         as_bytes = {ord(symbol): byte for byte, symbol in symbols.items()}
-        spelled = {n: token.translate(as_bytes).encode("latin-1") for token, n in vocabulary.items()}
+        spelled = {n: text.translate(as_bytes).encode("latin-1") for text, n in vocabulary.items()}
         spelled |= {number: content for content, number in self.added_ids.items()}
         # One more, empty entry stands for the ids that the vocabulary lacks.
         spellings = [spelled.get(number, b"") for number in range(max(spelled) + 2)]
@@ -96,7 +96,8 @@ class BytePairRules:
         """The text of each list of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         unknown = len(self._spellings) - 1
-        tokens = Words.of(self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        entries = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        tokens = Words.of(self._spellings.take(entries))
         sizes = id_lists.value_lengths().fill_null(0).to_numpy()
         token_bounds = np.cumulative_sum(tokens.lengths, include_initial=True)
         pieces = np.split(tokens.data, token_bounds[np.cumsum(sizes)])[:-1]
@@ -181,4 +182,4 @@ def _require_plain_byte_level(settings: dict) -> None:
             for token in settings["added_tokens"]
         )
     ):
-        raise ValueError("only byte-level BPE without normalisation or further options is supported")
+        raise ValueError("only byte-level BPE without normalisation or other options is supported")

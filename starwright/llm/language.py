@@ -104,7 +104,9 @@ class LanguageModel:
             names.take(np.where(total > 0, main, len(self.languages))),
             certainty * letters.max(axis=1) / np.maximum(total, 1),
             joined.spans(
-                words.starts[np.roll(closes, 1)], words.ends[closes], lang=names.take(labels[closes])
+                words.starts[np.roll(closes, 1)],
+                words.ends[closes],
+                lang=names.take(labels[closes]),
             ),
         )
 

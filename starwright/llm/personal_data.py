@@ -68,7 +68,7 @@ class Policy:
 
 
 class _Terms:
-    """The words of some texts outside the given spans, as hashes of the word and its general form."""
+    """The words of some texts outside the given spans, as hashes of each and its general form."""
 
     def __init__(self, texts: list[str], policy: Policy, spans: Sequence[list[Span]] = ()) -> None:
         self.texts = joined = JoinedTexts(texts)
@@ -205,6 +205,7 @@ def _rewrite(text: str, spans: list[Span], policy: Policy) -> str:
     for kind, start, end in spans:
         if start >= reached:
             letters = text[start : min(start + policy.general_letters, end - 1)]
-            pieces += text[reached:start], f"{letters}*" if kind == GENERALISED else f"[{kind.upper()}]"
+            replacement = f"{letters}*" if kind == GENERALISED else f"[{kind.upper()}]"
+            pieces += text[reached:start], replacement
         reached = max(reached, end)
     return "".join([*pieces, text[reached:]])

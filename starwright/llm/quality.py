@@ -48,7 +48,7 @@ class _Lines:
         make_up = np.bincount(line_at * len(KINDS) + kinds, minlength=len(ends) * len(KINDS))
         make_up = make_up.reshape(-1, len(KINDS)).T
         # A carriage return or a space may stand between a line's last character and its line feed.
-        closing = np.where(kinds[ends - 1] == SPACE, kinds.take(ends - 2, mode="clip"), kinds[ends - 1])
+        closing = kinds.take(ends - 1 - (kinds[ends - 1] == SPACE), mode="clip")
         features = [
             *np.digitize(make_up / sizes, SHARE_BOUNDS),
             kinds[starts],
@@ -121,7 +121,7 @@ def _assess(lines: _Lines, model: ChainModel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_context(features: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A line's own classes count in overlapping bands, so that an unseen one follows those near it."""
+    """A line's own classes count in overlapping bands, so an unseen one follows those near it."""
     bands = ((features + shift) // BAND_CLASSES for shift in range(BAND_CLASSES))
     return np.vstack([*bands, neighbours(features, last)])
 

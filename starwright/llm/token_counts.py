@@ -30,7 +30,7 @@ REMEMBERED_CHARS = 2**22
 _WORDS_PER_CALL = 256
 
 # One character of each class that pre-tokenizers tell apart.
-_PROBES = ("a", "A", "1", ".", "'", "é", "́", "語")
+_PROBES = ("a", "A", "1", ".", "'", "é", "\u0301", "語")
 
 
 class _PreToken(NamedTuple):

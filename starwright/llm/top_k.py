@@ -60,9 +60,8 @@ class _Tile:
             raise OverflowError("inner products of these vectors may not fit in 64 bits")
         # Floating-point products are far faster, and exact while all sums are small integers.
         exact_type = np.float32 if bound < 2**23 else np.float64 if bound < 2**52 else np.int64
-        self._slices = list(
-            zip(*(np.array_split(side.astype(exact_type), slices, axis=1) for side in (left, right)))
-        )
+        parts = (np.array_split(side.astype(exact_type), slices, axis=1) for side in (left, right))
+        self._slices = list(zip(*parts))
 
     def listed(self) -> Iterator[pa.Table]:
         """Phase 1. Lists are one longer than k, because they may hold the query itself."""
@@ -208,7 +207,8 @@ def _numbered(vectors: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
 def _dealt(rows: DataFrame, their_tiles: Column, tiles: int) -> GroupedData:
     """A tile is much work for its bytes, so Spark is not left to merge partitions by size."""
     tasks = min(2 * tiles - 1, max(shuffle_partitions(rows), full_width(rows)))
-    return rows.withColumn("tile", F.explode(their_tiles)).repartition(tasks, "tile").groupBy("tile")
+    copies = rows.withColumn("tile", F.explode(their_tiles))
+    return copies.repartition(tasks, "tile").groupBy("tile")
 
 
 def _select(entries: _Entries, chosen: np.ndarray) -> _Entries:
@@ -218,5 +218,6 @@ def _select(entries: _Entries, chosen: np.ndarray) -> _Entries:
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     lists = vectors.combine_chunks()
     matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    filled = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[filled] = lists.flatten().to_numpy()
     return matrix

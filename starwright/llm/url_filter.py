@@ -19,7 +19,10 @@ from starwright.storage.scratch import Scratch
 ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, then the host, an optional port and the path.
-ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^:/?#\s]*)[^/?#]*([^?#]*)"
+ADDRESS = (
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^:/?#\s]*)[^/?#]*([^?#]*)"
+)
 NUMERIC_HOST = r"^(\[.*|[0-9.]+)$"
 
 # In microseconds: a slice of about 72 minutes, and an instant after the year 9999.
@@ -58,12 +61,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     next_slice = F.lead(F.min("valid_from")).over(Window.partitionBy(rule).orderBy("slice"))
     slices = changes.groupBy(*rule, "slice").agg(next_slice.alias("next_slice"))
-    next_change = F.lead("valid_from").over(Window.partitionBy(*rule, "slice").orderBy("valid_from"))
+    in_slice = Window.partitionBy(*rule, "slice").orderBy("valid_from")
+    next_change = F.lead("valid_from").over(in_slice)
+    blocked = F.col("strength") == len(ACTIONS)
     return (
         inner_join(changes, slices, [*rule, "slice"])
         .withColumn("valid_to", F.coalesce(next_change, "next_slice"))
         .where(F.col("strength") > 1)
-        .select(*rule, (F.col("strength") == len(ACTIONS)).alias("blocked"), "valid_from", "valid_to")
+        .select(*rule, blocked.alias("blocked"), "valid_from", "valid_to")
     )
 
 
@@ -141,7 +146,7 @@ def _parsed(frame: DataFrame, address: str, *carried: Column | str) -> DataFrame
         F.array_remove(F.split("host", r"\."), "")
     )
     resolved = """aggregate(steps, CAST(array() AS array<string>), (above, step) ->
-        IF(step = '..', slice(above, 1, greatest(size(above) - 1, 0)), array_append(above, step)))"""
+        IF(step = '..', slice(above, 1, greatest(size(above) - 1, 0)), above || array(step)))"""
     return (
         frame.select(F.struct(*carried).alias("carried"), host.alias("host"), path.alias("path"))
         .select("carried", labels.alias("labels"), steps.alias("steps"))
