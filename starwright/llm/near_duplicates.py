@@ -114,10 +114,11 @@ def drop_near_duplicates(
     firsts = groups.where("doc_id <=> component_id")
     chosen = firsts.groupBy("root").agg(F.min(identity).alias(identity)).select(identity)
     # Repeats are cut within each task before the one shuffle that the window and the join share.
+    # Spark would move a semi join ahead of that.
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     repeats = Window.partitionBy(identity).orderBy(F.xxhash64(others.cast("string")))
     single = named.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    return single.join(chosen, identity, "semi").drop(identity, place)
+    return single.join(chosen, identity).drop(identity, place)
 
 
 def _links(distinct: DataFrame, count: int, radius: int, shard_size: int | None) -> DataFrame:

@@ -57,7 +57,7 @@ class _Tile:
         left, right = _matrix(queries["vector"], width), _matrix(shard["vector"], width)
         bound = math.prod(np.linalg.norm(side, axis=1).max(initial=0) for side in (left, right))
         if bound >= SCORE_LIMIT:
-            raise OverflowError("inner products of these vectors may not fit in 64 bits")
+            self._require_scores_to_fit(np.abs(left, dtype=float), np.abs(right, dtype=float))
         # Floating-point products are far faster, and exact while all sums are small integers.
         exact_type = np.float32 if bound < 2**23 else np.float64 if bound < 2**52 else np.int64
         parts = (np.array_split(side.astype(exact_type), slices, axis=1) for side in (left, right))
@@ -92,6 +92,13 @@ class _Tile:
             entries = self._resolved(_select(entries, alive), unknown[:, alive])
             yield self._best(_select(entries, reaches(entries, entries.scores)))
 
+    def _require_scores_to_fit(self, left: np.ndarray, right: np.ndarray) -> None:
+        """A vector's product with itself may overflow, since it is never ranked."""
+        for chunk in self._chunks():
+            others = self._query_ids[chunk, None] != self._vec_ids
+            if (left[chunk] @ right.T >= SCORE_LIMIT)[others].any():
+                raise OverflowError("inner products of these vectors may not fit in 64 bits")
+
     def _chunks(self) -> list[np.ndarray]:
         count, step = len(self._query_ids), SCORES_AT_ONCE // len(self._vec_ids) + 1
         return np.split(np.arange(count), range(step, count, step))
@@ -103,7 +110,7 @@ class _Tile:
             partial = left[chunk] @ right.T
             cells = np.flatnonzero(partial >= thresholds[chunk, None].astype(partial.dtype))
             sent.append((cells, partial.ravel()[cells].astype(np.int64)))
-        pairs, _ = np.unique(np.concatenate([cells for cells, _ in sent]), return_counts=True)
+        pairs = np.unique(np.concatenate([cells for cells, _ in sent]))
         sums, unknown = np.zeros(len(pairs), np.int64), np.ones((len(sent), len(pairs)), bool)
         for missing, (cells, scores) in zip(unknown, sent):
             places = np.searchsorted(pairs, cells)

@@ -31,7 +31,7 @@ def test_results_equal_scoring_every_pair(spark, largest, slices):
 
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_rows_have_defined_results(spark, k):
-    usable = [(1, [-3, -4]), (2, [3]), (2, [3]), (2, [0, 9]), (3, []), (4, [5, 1, 1])]
+    usable = [(1, [-3, -4]), (2, [3]), (2, [3]), (2, [0, 9]), (3, []), (4, [5, 1, 1]), (7, [2**40])]
     rows = frame(spark, VECTORS, [*usable, (None, [9, 9]), (5, None), (6, [9, None])])
     clashing = rows.selectExpr("*", "0 AS row", "0 AS id", "0 AS tile", "0 AS score")
     assert_rows(top_inner_products(clashing, clashing, k), score_every_pair(usable, usable, k))
