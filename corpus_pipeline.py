@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.text import quoted
-from starwright.llm.bpe import compile_codec, decode_ids, encode_texts
+from starwright.llm.bpe import compile_codec, round_trip
 from starwright.llm.decontamination import drop_contaminated
 from starwright.llm.near_duplicates import drop_near_duplicates
 from starwright.llm.personal_data import sanitise
@@ -22,7 +22,7 @@ from starwright.storage.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, fitted on the folder's labels, rejects; null and blank texts too."""
+    """Drop null and blank texts, and what a classifier fitted on the folder's labels rejects."""
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
@@ -50,8 +50,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids` (none for a null text), and whether they decode to its text."""
     codec = compile_codec(docs, tokenizer_path(ENCODING_TOKENIZER))
     digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
-    encoded = encode_texts(docs.select("doc_id", "text", digest), codec, keep=["doc_id", "digest"])
-    return decode_ids(encoded, codec, keep=encoded.columns).select(
+    encoded = round_trip(docs.select("doc_id", "text", digest), codec, keep=["doc_id", "digest"])
+    return encoded.select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

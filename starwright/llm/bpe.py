@@ -116,6 +116,16 @@ def decode_ids(rows: DataFrame, codec: BpeCodec, *, keep: Sequence[str] = ("doc_
     return map_batches(inputs, work, StructType(fields))
 
 
+def round_trip(docs: DataFrame, codec: BpeCodec, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, with one Python worker per task instead of two."""
+
+    def describe(texts: list[str]) -> tuple:
+        ids = codec.encode(texts)
+        return ids, codec.rules.spell(ids)
+
+    return annotate(docs, describe, "ids array<int>, decoded string", keep)
+
+
 def _id_lists(outputs: Iterable[Output], words: int) -> pa.ListArray:
     nothing = Output(np.empty(0, np.intp), np.empty(0, np.intp))
     owners, ids = map(np.concatenate, zip(nothing, *outputs))

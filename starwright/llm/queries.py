@@ -8,7 +8,7 @@ result marks as `held_out`, so their accuracy can be measured on it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.bpe import compile_codec, decode_ids, encode_texts
+from starwright.llm.bpe import compile_codec, round_trip
 from starwright.llm.crf import ChainModel
 from starwright.llm.decontamination import find_contamination
 from starwright.llm.identifiers import KINDS
@@ -102,7 +102,7 @@ def encoding_digests(
     """Each document's number of BPE tokens, and SHA-256 digests of its ids and their decoding."""
     docs = read_table(spark, sf_dir, "documents")
     codec = compile_codec(docs, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
-    return decode_ids(encode_texts(docs, codec), codec, keep=["doc_id", "ids"]).select(
+    return round_trip(docs, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

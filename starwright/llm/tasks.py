@@ -1,5 +1,6 @@
 """Running numpy and Arrow code over a table's texts, a bounded block of rows at a time."""
 
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -37,6 +38,9 @@ def map_batches(
 
     def under_own_names(batches: Iterator[Block]) -> Iterator[Block]:
         yield from work(batch.rename_columns(names) for batch in batches)
+        # Spark keeps the worker for other tasks, and Arrow would keep its peak footprint with it.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     numbered = rows.toDF(*(f"column_{place}" for place in range(len(names))))
     return numbered.mapInArrow(under_own_names, schema)
