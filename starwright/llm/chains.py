@@ -3,7 +3,7 @@
 Both are recurrences from one position to the next. To keep numpy busy, the chain is cut into lanes
 that all advance together from a guessed state. A lane whose true starting state turns out to be
 another is run again. The result is exactly that of one pass from left to right and, since such
-chains soon forget how they began, usually takes two or three rounds.
+chains soon forget how they began, usually takes two or three sweeps.
 
 Chains of many texts lie end to end; `last` marks the positions at which one ends.
 """

@@ -125,7 +125,7 @@ def _links(distinct: DataFrame, count: int, radius: int, shard_size: int | None)
     """Links (`high`, `low`) that connect the same fingerprints as all close pairs do."""
     even_share = count // shuffle_partitions(distinct)
     shard_size = shard_size or min(max(even_share, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
-    sample = _sample(distinct, min(SAMPLED_PER_SHARD * count // shard_size, MAX_SAMPLE))
+    sample = _sample(distinct, count, min(SAMPLED_PER_SHARD * count // shard_size, MAX_SAMPLE))
     tree = ShardTree(sample, radius, SAMPLED_PER_SHARD)
 
     def deal(batches: Iterator[Block]) -> Iterator[Block]:
@@ -142,9 +142,9 @@ def _links(distinct: DataFrame, count: int, radius: int, shard_size: int | None)
     return dealt.groupBy("shard").applyInArrow(search, "high long, low long")
 
 
-def _sample(distinct: DataFrame, size: int) -> np.ndarray:
+def _sample(distinct: DataFrame, count: int, size: int) -> np.ndarray:
     """At most `size` fingerprints, or none if a single shard holds them all."""
     if size <= SAMPLED_PER_SHARD:
         return np.empty(0, np.uint64)
-    drawn = distinct.sample(min(size / distinct.count(), 1.0), seed=0).limit(size)
+    drawn = distinct.sample(min(size / count, 1.0), seed=0).limit(size)
     return drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)

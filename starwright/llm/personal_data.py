@@ -118,8 +118,8 @@ def sanitise(
     rows = with_text(docs, kept).select(F.struct(*map(quoted, kept)).alias("kept"), "text")
     scratch = Scratch(docs.sparkSession)
     holders = scratch.stage(_holders(rows, policy).withColumn("key", F.xxhash64("text")))
-    verdicts = _revealing_terms(holders, rows, policy, scratch)
-    judged = lookup(holders.drop("mentions"), verdicts, "key", keys_like=holders)
+    outcomes = _revealing_terms(holders, rows, policy, scratch)
+    checked = lookup(holders.drop("mentions"), outcomes, "key", keys_like=holders)
     types = to_arrow_schema(result).types
 
     def treat(block: Block) -> Block:
@@ -136,7 +136,7 @@ def sanitise(
     def without_entities(block: Block) -> Block:
         return block.filter([not policy.entities(text) for text in texts_of(block)])
 
-    treated = map_blocks(judged, treat, StructType([rows.schema["kept"], *result]))
+    treated = map_blocks(checked, treat, StructType([rows.schema["kept"], *result]))
     untouched = map_blocks(rows, without_entities, rows.schema).select("*", F.array())
     return treated.union(untouched).select("kept.*", *result.names)
 

@@ -1,4 +1,4 @@
-"""Judging web captures by the block and allow lists as they stood at fetch time.
+"""Checking web captures against the block and allow lists as they stood at fetch time.
 
 A list is a log of dated entries. Each holds until the next entry of that list for the same pattern,
 which makes validity intervals, and an as-of join finds the intervals that were open when a page was
@@ -29,7 +29,7 @@ NUMERIC_HOST = r"^(\[.*|[0-9.]+)$"
 SLICE_BITS = 32
 NEVER = 2**58
 
-VERDICT = ("blocked", "list_name", "rule", "valid_from", "valid_to")
+OUTCOME = ("blocked", "list_name", "rule", "valid_from", "valid_to")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -72,15 +72,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every row of `captures` (`url`, `fetched_at`, ...) with the columns of `VERDICT`.
+def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every row of `captures` (`url`, `fetched_at`, ...) with the columns of `OUTCOME`.
 
     Of the intervals open at fetch time, the one with the longest host decides, then the one with
     the longest path, then a block, then the last list by name. Scheme, user, port, query, fragment,
     the host's case, percent escapes and dot segments make no difference.
 
     A capture that no interval covers, or that lacks a host or a time, is not blocked and has nulls
-    in the other columns. Repeated rows stay. Columns named like those of `VERDICT` are replaced.
+    in the other columns. Repeated rows stay. Columns named like those of `OUTCOME` are replaced.
     """
     require_columns(captures, ["url", "fetched_at"], "the captures")
     scratch = Scratch(captures.sparkSession)
@@ -95,16 +95,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "cell", F.expr("shiftright(instant, cell_bits)")
     )
     near = inner_join(placed, cells, ["rule", "cell_bits", "cell"], keys_like=probes)
-    verdicts = (
+    outcomes = (
         near.where("instant >= opens AND instant < closes")
         .groupBy("url", "fetched_at")
-        .agg(F.max(F.struct("host_depth", "path_depth", *VERDICT)).alias("best"))
-        .select("url", "fetched_at", *(f"best.{name}" for name in VERDICT))
+        .agg(F.max(F.struct("host_depth", "path_depth", *OUTCOME)).alias("best"))
+        .select("url", "fetched_at", *(f"best.{name}" for name in OUTCOME))
     )
-    judged = lookup(
-        captures.drop(*VERDICT), scratch.stage(verdicts), ["url", "fetched_at"], keys_like=captures
+    checked = lookup(
+        captures.drop(*OUTCOME), scratch.stage(outcomes), ["url", "fetched_at"], keys_like=captures
     )
-    return judged.withColumn("blocked", F.coalesce("blocked", F.lit(False)))
+    return checked.withColumn("blocked", F.coalesce("blocked", F.lit(False)))
 
 
 def _in_cells(intervals: DataFrame) -> DataFrame:

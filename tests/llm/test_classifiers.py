@@ -125,5 +125,5 @@ def test_both_held_out_classes_are_recognised(spark, data_dir, query, label, fol
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for value in (0, 1):
-        verdicts = [r.predicted for r in rows if r.held_out and truth.get(r.doc_id) == value]
-        assert verdicts.count(value) / len(verdicts) > 0.93
+        outcomes = [r.predicted for r in rows if r.held_out and truth.get(r.doc_id) == value]
+        assert outcomes.count(value) / len(outcomes) > 0.93

@@ -4,7 +4,7 @@ import random
 import re
 from datetime import date, datetime, timedelta
 
-from starwright.llm.url_filter import ACTIONS, judge_captures, validity_intervals
+from starwright.llm.url_filter import ACTIONS, check_captures, validity_intervals
 from tests.support import assert_rows, executed_plan, frame
 
 ENTRIES = "list_name string, pattern string, action string, effective_at timestamp_ntz"
@@ -16,7 +16,7 @@ def day(number):
 
 
 def replay(entries, url, fetched_at):
-    """The verdict, from the last entry of each list and pattern up to the fetch."""
+    """The outcome, from the last entry of each list and pattern up to the fetch."""
     state = {}
     for name, pattern, action, at in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]))):
         if at <= fetched_at:
@@ -52,7 +52,7 @@ def test_entries_become_intervals(spark):
     )
 
 
-def test_verdicts_equal_a_replay_of_the_lists(spark, many_tasks):
+def test_outcomes_equal_a_replay_of_the_lists(spark, many_tasks):
     pick = random.Random(0)
     hosts = ["test", "a.test", "a.test", "a.test", "b.a.test", "ba.test", "c.b.a.test"]
     paths = ["", "", "/x", "/x/y", "/xy", "/x/y/z"]
@@ -64,13 +64,13 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, many_tasks):
     places = [place_and_time() for _ in range(300)]
     entries = [(pick.choice("pq"), pattern, pick.choice(ACTIONS), at) for pattern, at in places]
     captures = [place_and_time() for _ in range(900)] + [("a.test", day(-1)), ("a.test", day(9999))]
-    judged = judge_captures(frame(spark, CAPTURES, captures), frame(spark, ENTRIES, entries))
+    checked = check_captures(frame(spark, CAPTURES, captures), frame(spark, ENTRIES, entries))
     expected = [(*capture, *replay(entries, *capture)) for capture in captures]
-    assert_rows(judged.drop("valid_from", "valid_to"), expected)
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", executed_plan(judged))
+    assert_rows(checked.drop("valid_from", "valid_to"), expected)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", executed_plan(checked))
 
 
-def test_spellings_of_an_address_get_one_verdict(spark):
+def test_spellings_of_an_address_get_one_outcome(spark):
     patterns = ["bad.example/a b", "10.0.0.1", "[::1]"]
     entries = [("x", pattern, "block", date(2024, 3, 1)) for pattern in patterns]
     blocked = [
@@ -87,13 +87,13 @@ def test_spellings_of_an_address_get_one_verdict(spark):
     captures = frame(spark, CAPTURES, [row[:2] for row in rows])
     clashing = captures.selectExpr("*", "1 AS Blocked", "2 AS rule", "3 AS instant")
     dated = frame(spark, ENTRIES.replace("timestamp_ntz", "date"), entries)
-    judged = judge_captures(clashing, dated)
-    assert_rows(judged.where("instant = 3").select("url", "fetched_at", "blocked"), rows)
+    checked = check_captures(clashing, dated)
+    assert_rows(checked.where("instant = 3").select("url", "fetched_at", "blocked"), rows)
 
 
 def test_empty_tables(spark):
     captures = frame(spark, CAPTURES, [("a.test", day(0))])
-    unlisted = judge_captures(captures, frame(spark, ENTRIES, []))
+    unlisted = check_captures(captures, frame(spark, ENTRIES, []))
     assert_rows(unlisted, [("a.test", day(0), False, None, None, None, None)])
     entries = frame(spark, ENTRIES, [("x", "a.test", "block", day(0))])
-    assert judge_captures(captures.limit(0), entries).isEmpty()
+    assert check_captures(captures.limit(0), entries).isEmpty()
