@@ -8,12 +8,11 @@ import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from starwright.llm.crf import ChainModel, fit_chain_model, neighbours
 from starwright.llm.tasks import Block, annotate, map_blocks, texts_of, with_text
-from starwright.llm.text import JoinedTexts, ends_of_runs, pair_hashes
+from starwright.llm.text import JoinedTexts, ends_of_runs, pair_hashes, repeats
 from starwright.llm.training import Labelled, sample_runs
 
 MIN_SCORE = 0.3
@@ -53,7 +52,7 @@ class _Lines:
             *np.digitize(make_up / sizes, SHARE_BOUNDS),
             kinds[starts],
             closing,
-            _repeats(owners, joined.hashes(starts, ends)),
+            repeats(owners, joined.hashes(starts, ends)),
             *_word_features(joined, line_at, owners),
         ]
         filled = make_up[SPACE] < sizes
@@ -139,8 +138,8 @@ def _word_features(joined: JoinedTexts, line_at: np.ndarray, owners: np.ndarray)
     traits = (
         ends - starts <= SHORT_WORD,
         words == previous,
-        _repeats(lines, words),
-        _repeats(owners[lines], pair_hashes(previous, words)),
+        repeats(lines, words),
+        repeats(owners[lines], pair_hashes(previous, words)),
     )
     return [
         np.digitize(count, COUNT_BOUNDS),
@@ -150,11 +149,6 @@ def _word_features(joined: JoinedTexts, line_at: np.ndarray, owners: np.ndarray)
     ]
 
 
-def _repeats(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash has occurred earlier in its group."""
-    return pd.Series(pair_hashes(groups, hashes), copy=False).duplicated().to_numpy()
-
-
 def _kind(char: str) -> int:
     if char.isspace():
         return SPACE

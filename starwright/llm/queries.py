@@ -71,12 +71,16 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def quality_model(spark: SparkSession, sf_dir: str, max_docs: int = MAX_TRAINING_DOCS) -> ChainModel:
+def quality_model(
+    spark: SparkSession, sf_dir: str, max_docs: int = MAX_TRAINING_DOCS
+) -> ChainModel:
     """The line classifier, fitted on at most `max_docs` labelled documents."""
     return fit_quality(_training_examples(spark, sf_dir, "quality", QUALITY_FOLD, max_docs))
 
 
-def quality_scores(spark: SparkSession, sf_dir: str, max_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, sf_dir: str, max_docs: int = MAX_TRAINING_DOCS
+) -> DataFrame:
     """Each document's quality score and verdict (1: good)."""
     model = quality_model(spark, sf_dir, max_docs)
     scored = score_quality(read_table(spark, sf_dir, "documents"), model)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
@@ -76,6 +77,12 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) + second.astype(np.uint64, copy=False))
 
 
+def repeats(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has occurred earlier in its group."""
+    owned = pair_hashes(groups, hashes)
+    return pd.Series(owned.ravel(), copy=False).duplicated().to_numpy().reshape(owned.shape)
+
+
 def ends_of_runs(owners: np.ndarray) -> np.ndarray:
     """Which positions are the last of a run of equal, non-negative numbers."""
     return np.diff(owners, append=-1) != 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.crf import ChainModel, fit_chain_model, neighbours
 from starwright.llm.tasks import Block, annotate, tally, texts_of, with_text
-from starwright.llm.text import JoinedTexts, ends_of_runs, pair_hashes
+from starwright.llm.text import JoinedTexts, ends_of_runs, repeats
 from starwright.llm.training import Labelled, sample_runs
 
 RUN_WORDS = 12
@@ -160,8 +160,7 @@ def _toxic_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
     def once_per_text(texts: list[str]) -> pa.Array:
         words = _Words(texts)
         cues = words.cues()
-        again = pd.Series(pair_hashes(words.owners, cues).ravel()).duplicated().to_numpy()
-        return pa.array(cues.ravel()[~again].view(np.int64))
+        return pa.array(cues[~repeats(words.owners, cues)].view(np.int64))
 
     def holders(condition: str, name: str) -> DataFrame:
         return tally(labelled.where(condition), once_per_text, "long").toDF("cue", name)
