@@ -50,8 +50,8 @@ def find_contamination(
 
     `similarity` is the share of the item's distinct shingles that occur in an item-sized stretch
     of the document. A shingle weighs ln(1 + items / items that have it), so a template that many
-    items share counts little. `first_word` is where the best stretch begins, counted from 0; the
-    earliest on a tie. Words are runs of letters and digits, in lower case.
+    items share counts little. `first_word` is where the best stretch begins to agree, counted from
+    0; the earliest on a tie. Words are runs of letters and digits, in lower case.
 
     Every unchanged copy is found, and so is an edited one that keeps as long a run as replaced words
     must leave at `min_similarity`. Other copies are found if a window is within `radius` bits.
@@ -76,7 +76,7 @@ def find_contamination(
         # Staged, so that one share's broadcast is finished with before the next is built.
         found.append(scratch.stage(matches))
     return union_all(found).selectExpr(
-        "doc_id", "item_id", "best.similarity", "CAST(-best.lead AS long) AS first_word"
+        "doc_id", "item_id", "best.similarity", "-best.lead AS first_word"
     )
 
 
@@ -145,8 +145,9 @@ def _add_once(planes: list[list[str]]) -> list[list[str]]:
 
 def _shingled(texts: DataFrame, key: str, size: int) -> DataFrame:
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), NOT_IN_WORD), "")
-    firsts = f"sequence(1, greatest(size(words) - {size - 1}, 1))"
-    hashes = f"transform({firsts}, first -> xxhash64(slice(words, first, {size})))"
+    firsts = f"sequence(0, greatest(size(words) - {size}, 0))"
+    members = ", ".join(f"get(words, first + {skip})" for skip in range(size))
+    hashes = f"transform({firsts}, first -> xxhash64({members}))"
     return (
         with_text(texts, [key])
         .select(key, words.alias("words"))
@@ -216,15 +217,11 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _document_windows(shingled: DataFrame, widths: Iterable[int]) -> DataFrame:
-    places = ", ".join(
-        f"IF(size(shingles) < {width}, array(), transform("
-        f"sequence(0, size(shingles) - {width}, {STRIDES[width]}), "
-        f"place -> named_struct('place', place, 'width', {width})))"
-        for width in widths
-    )
-    # An inner generator would add a filter, into which Spark copies the splitting of the text.
-    listed = shingled.selectExpr("*", f"concat({places}) AS places")
-    return window_fingerprints(listed.selectExpr("doc_id", "shingles", "inline_outer(places)"))
+    sizes = ", ".join(f"struct({width} AS width, {STRIDES[width]} AS stride)" for width in widths)
+    places = "IF(size(shingles) < width, NULL, sequence(0, size(shingles) - width, stride))"
+    sized = shingled.selectExpr("*", f"inline(array({sizes}))")
+    windows = sized.selectExpr("doc_id", "shingles", "width", f"explode({places}) AS place")
+    return window_fingerprints(windows)
 
 
 def _similarities(candidates: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
@@ -235,7 +232,7 @@ def _similarities(candidates: DataFrame, items: DataFrame, min_similarity: float
     stretches = candidates.select(
         "doc_id",
         "item",
-        F.greatest(start, F.lit(0)).alias("first_word"),
+        low.alias("low"),
         F.slice("shingles", low + 1, start + F.col("length") + margin - low).alias("stretch"),
     )
 
@@ -245,4 +242,7 @@ def _similarities(candidates: DataFrame, items: DataFrame, min_similarity: float
     similarity = weight_of("array_intersect(g.members, stretch)") / weight_of("g.members")
     paired = stretches.join(F.broadcast(items.select("item", "item_id", "groups")), "item")
     scored = paired.withColumn("similarity", F.round(similarity, 9))
-    return scored.where(F.col("similarity") >= min_similarity)
+    first_shared = "get(array_intersect(stretch, flatten(groups.members)), 0)"
+    return scored.where(F.col("similarity") >= min_similarity).withColumn(
+        "first_word", F.expr(f"low + array_position(stretch, {first_shared}) - 1")
+    )
