@@ -19,9 +19,9 @@ from itertools import batched, count, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.tasks import unused_name, with_text
-from starwright.operators.columns import union_all
-from starwright.operators.joins import inner_join, lookup
+from starwright.llm.tasks import row_identity, unused_name, with_text
+from starwright.operators.columns import keep_columns, union_all
+from starwright.operators.joins import inner_join
 from starwright.storage.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -53,12 +53,13 @@ def find_contamination(
     items share counts little. `first_word` is where the best stretch begins to agree, counted from
     0; the earliest on a tie. Words are runs of letters and digits, in lower case.
 
-    Every unchanged copy is found, and so is an edited one that keeps as long a run as replaced words
+    Every unchanged copy is found. So is an edited one that keeps as long a run as replacing words
     must leave at `min_similarity`. Other copies are found if a window is within `radius` bits.
 
     Null texts and texts without words take no part. A text with fewer words than a shingle is one
-    shingle, so such an item matches only documents with exactly its words. Items with the same words
-    count once, under their smallest id. Rows that share a `doc_id`, null included, are reported once.
+    shingle, so such an item matches only documents with exactly its words. Items with the same
+    words count once, under their smallest id. Rows that share a `doc_id`, even a null one, are
+    reported once.
     """
     if not 0 < min_similarity <= 1 or not 0 <= radius < 64:
         raise ValueError("the similarity must lie in (0, 1] and the radius in 0..63")
@@ -83,14 +84,13 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The rows that hold no item, with all their columns; see `find_contamination`.
 
-    A row is judged by its own text, whatever its id. Clean repeated rows all stay.
+    A row's own text decides, even where ids repeat or are null. Clean repeated rows all stay.
     """
-    key, leaks = unused_name(docs, "text_key"), unused_name(docs, "leaks")
-    named = docs.withColumn(key, F.xxhash64("text", F.octet_length("text")))
-    matches = find_contamination(named.selectExpr(f"{key} AS doc_id", "text"), benchmark, **settings)
-    texts = matches.select(F.col("doc_id").alias(key), F.lit(True).alias(leaks)).distinct()
-    judged = lookup(named, Scratch(docs.sparkSession).stage(texts), key, keys_like=named)
-    return judged.where(F.col(leaks).isNull()).drop(key, leaks)
+    identity = unused_name(docs, "identity")
+    named = docs.withColumn(identity, row_identity())
+    texts = named.selectExpr(f"{identity} AS doc_id", "text")
+    leaking = find_contamination(texts, benchmark, **settings).selectExpr(f"doc_id AS {identity}")
+    return keep_columns(named.join(leaking, identity, "anti"), docs.columns)
 
 
 def window_fingerprints(windows: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,6 +93,11 @@ def with_text(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     return keep_columns(require_columns(docs, names, "the documents"), names)
 
 
+def row_identity() -> Column:
+    """A key, never null, that only rows with the same id and the same text share."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
 def unused_name(frame: DataFrame, wanted: str) -> str:
     """A name for a working column that clashes with none of the frame's."""
     taken = {name.lower() for name in frame.columns}

@@ -13,7 +13,7 @@ CLASHING = {
     name: f"'{name}'"
     for name in (
         *("score", "Spans", "fingerprint", "component_id", "root", "identity", "place", "key"),
-        *("ids", "n_tokens", "label", "shingles", "text_key", "leaks", "kept", "others", "a.b"),
+        *("ids", "n_tokens", "label", "shingles", "words", "block", "kept", "others", "a.b"),
     )
 } | {"extras": "map('k', 1)"}
 

@@ -27,7 +27,7 @@ PIECES = (
     *("a", "The", "ing", "e", "s", "ll", "7", "2024", "½", ".", "!!", "<", "|>", "=", "\x00"),
     *(" ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\u3000", "'", "'s", "'re", "'S"),
     *("<|endoftext|>", "<|startoftext|>", "<|endoftext", "İ", "Σ", "é", "語", "\U0001f600"),
-    *("́", "̸", "̖" * 45, "ᄒ", "ᅡ", "ᆫ", "ཱི", "\U000323b0"),
+    *("\u0301", "\u0338", "\u0316" * 45, "\u1112", "\u1161", "\u11ab", "\u0f73", "\U000323b0"),
     *("ab" * 70, " " * 90, "!" * 75),
 )
 
