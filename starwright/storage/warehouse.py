@@ -53,6 +53,10 @@ class Snapshot:
         """The Parquet folders and files of a table, for tools other than Spark."""
         return [self._path(name, part) for part in self._parts(name)]
 
+    def schema(self, name: str) -> StructType:
+        """The columns of a table."""
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         return self._read(name, self._parts(name))
@@ -83,7 +87,7 @@ class Snapshot:
         return f"{self.root.path}/{name}/{part}"
 
     def _read(self, name: str, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        schema = self.schema(name)
         if not parts:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(self._path(name, part) for part in parts))
@@ -120,7 +124,7 @@ class Transaction(Snapshot):
         """
         added = _stored_schema(rows, split_by)
         self.create(name, added)
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        schema = self.schema(name)
         if {f.simpleString() for f in added} != {f.simpleString() for f in schema}:
             raise TypeMismatchError(
                 f"{name} holds {schema.simpleString()}, not {added.simpleString()}"
