@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +27,14 @@ from xxhash import xxh64_intdigest
 from starwright.functions.text import quoted
 from starwright.llm.identifiers import Span, canonical, find_identifiers
 from starwright.llm.tasks import Block, carried, map_blocks, tally, texts_of, with_text
-from starwright.llm.text import JoinedTexts, pair_hashes
+from starwright.llm.text import JoinedTexts, repeats
 from starwright.operators.joins import inner_join, lookup
-from starwright.operators.sizing import fits_broadcast
 from starwright.storage.scratch import Scratch
 
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 
+FILTER_BITS = 2**25
+
 MENTIONS = "mentions array<struct<entity: long, terms: array<long>>>"
 RESULT = "sanitised string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -186,16 +186,26 @@ def _revealing_terms(
 
 
 def _term_counts(docs: DataFrame, pairs: DataFrame, policy: Policy) -> DataFrame:
-    """How many of all documents hold each term; at least for the terms of `pairs`."""
+    """How many of all documents hold each term of `pairs`.
+
+    A bitmap of fixed size spares tasks most other terms. One that slips through is merely counted.
+    """
+    slot = F.col("term").bitwiseAND(FILTER_BITS - 1)
+    cells = pairs.groupBy(F.shiftright(slot, 6).alias("place")).agg(
+        F.expr("bit_or(shiftleft(1L, int(term & 63))) AS bits")
+    )
+    places, bits = (column.to_numpy() for column in cells.toArrow().columns)
+    wanted = np.zeros(FILTER_BITS // 64, np.int64)
+    wanted[places] = bits
 
     def once_per_text(texts: list[str]) -> pa.Array:
         terms = _Terms(texts, policy)
-        owned = pair_hashes(terms.texts.owners(terms.starts), terms.hashes).ravel()
-        return pa.array(terms.hashes.ravel()[~pd.Series(owned).duplicated().to_numpy()])
+        passes = wanted[(terms.hashes & (FILTER_BITS - 1)) >> 6] >> (terms.hashes & 63) & 1 == 1
+        owners = np.broadcast_to(terms.texts.owners(terms.starts), passes.shape)[passes]
+        hashes = terms.hashes[passes]
+        return pa.array(hashes[~repeats(owners, hashes)])
 
     partial = tally(docs, once_per_text, "long").toDF("term", "count")
-    if fits_broadcast(pairs):
-        partial = partial.join(pairs.select("term"), "term", "semi")
     return partial.groupBy("term").agg(F.sum("count").alias("with_term"))
 
 
