@@ -109,10 +109,13 @@ def _deliver(options: argparse.Namespace) -> None:
     spark, model = start_session(), _model(options)
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     database = JdbcDatabase(spark, options.url, properties, options.connections)
-    stored = Warehouse(spark, options.target).snapshot()
-    send = database.synchronise if options.changes else database.deliver
-    for name in options.only or [table.name for table in model.tables]:
-        send(model, name, stored.read(name))
+    names = options.only or [table.name for table in model.tables]
+    if options.drop:
+        database.drop(names)
+    else:
+        stored = Warehouse(spark, options.target).snapshot()
+        send = database.synchronise if options.changes else database.deliver
+        send(model, {name: stored.read(name) for name in names})
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -197,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("url", help="JDBC address")
     deliver.add_argument("--properties", type=Path, help="JSON file of connection properties")
     deliver.add_argument("--connections", type=int, default=8, help="parallel connections")
-    deliver.add_argument("--changes", action="store_true", help="send only new rows and links")
+    mode = deliver.add_mutually_exclusive_group()
+    mode.add_argument("--changes", action="store_true", help="send only new rows and links")
+    mode.add_argument("--drop", action="store_true", help="only drop the tables from the database")
 
     for command in (build, append, reload, deliver):
         command.add_argument("--model", type=Path, help="JSON model (default: the wholesale star)")

@@ -93,6 +93,7 @@ def test_the_command_line_builds_and_delivers(spark, rough_dir, warehouse, capsy
     deliver = ["deliver", warehouse.root.path, database.url, "--only", "Returns"]
     assert main(deliver) == main([*deliver, "--changes"]) == 0
     assert_matches_sql(database.read(WHOLESALE, "Returns"), sql.RETURNS_SQL, rough_dir)
+    assert main([*deliver, "--drop"]) == 0 and database.create(WHOLESALE, "Returns")
 
 
 def test_the_command_line_builds_a_model_from_json(rough_dir, warehouse):
