@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starwright.operators.columns import union_all
 from starwright.operators.profile import count_cells
 from starwright.session import run_concurrently
-from starwright.sources.sqlite import SqliteDatabase
+from starwright.sources.sqlite import SqliteDatabase, with_raw_cells
+from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Warehouse
 
 
@@ -19,8 +20,8 @@ def land_databases(
     """Store every table of the named SQLite databases as `<database>.<table>`.
 
     All tables replace their earlier copies together. Returns one row per table, measured on the
-    stored copy: `source_db`, `table_name`, `column_count`, `row_count` and `null_cells`. For
-    `mount`, see `SqliteDatabase`.
+    stored copy: `source_db`, `table_name`, `column_count`, `row_count` and `null_cells`. A numeric
+    column that holds anything else is stored as text. For `mount`, see `SqliteDatabase`.
     """
     spark = warehouse.spark
     opened = run_concurrently(spark, partial(SqliteDatabase, spark, mount=mount), paths.values())
@@ -29,7 +30,8 @@ def land_databases(
 
     def land(source: tuple[str, str]) -> None:
         database, table = source
-        change.replace(f"{database}.{table}", databases[database].read(table))
+        rows = scratch.stage(databases[database].read_leniently(table))
+        change.replace(f"{database}.{table}", with_raw_cells({table: rows})[table])
 
     def measure(source: tuple[str, str]) -> DataFrame:
         database, table = source
@@ -42,6 +44,6 @@ def land_databases(
             count_cells(landed.columns, "IS NULL").alias("null_cells"),
         )
 
-    with warehouse.transaction() as change:
+    with Scratch(spark) as scratch, warehouse.transaction() as change:
         run_concurrently(spark, land, tables)
     return union_all(run_concurrently(spark, measure, tables))

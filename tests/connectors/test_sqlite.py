@@ -154,3 +154,9 @@ def test_landing_finds_all_tables_and_a_second_run_replaces_them(tmp_path, wareh
     assert_rows(land_databases(warehouse, paths), expected)
     assert_rows(land_databases(warehouse, paths), expected)
     assert warehouse.read("crm.site").dtypes == [("id", "bigint"), ("post.code", "string")]
+
+
+def test_landing_keeps_a_column_of_mixed_values_as_text(tmp_path, warehouse):
+    path = make_database(tmp_path / "x.db", f"{TWO_ROWS} INSERT INTO t VALUES ('x21');")
+    land_databases(warehouse, {"crm": path})
+    assert_rows(warehouse.read("crm.t"), [("1",), ("2",), ("x21",)])
