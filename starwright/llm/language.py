@@ -145,6 +145,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
             yield pa.record_batch(columns, ["lang", "feature", "count"])
 
     labelled = with_text(docs, ["lang"]).where("lang IS NOT NULL")
+    labelled = labelled.withColumn("lang", F.col("lang").cast("string"))
     partial = map_task(labelled, count, "lang string, feature long, count long")
     table = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
     table = table.sort_by("lang")

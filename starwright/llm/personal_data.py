@@ -115,7 +115,9 @@ def sanitise(
     """
     result = StructType.fromDDL(RESULT)
     kept = carried(keep, result.names)
-    rows = with_text(docs, kept).select(F.struct(*map(quoted, kept)).alias("kept"), "text")
+    # Packed away, kept columns cannot clash with working ones. Parquet takes no empty struct.
+    packed = F.struct(*map(quoted, kept)) if kept else F.lit(False)
+    rows = with_text(docs, kept).select(packed.alias("kept"), "text")
     scratch = Scratch(docs.sparkSession)
     holders = scratch.stage(_holders(rows, policy).withColumn("key", F.xxhash64("text")))
     outcomes = _revealing_terms(holders, rows, policy, scratch)
@@ -138,7 +140,8 @@ def sanitise(
 
     treated = map_blocks(checked, treat, StructType([rows.schema["kept"], *result]))
     untouched = map_blocks(rows, without_entities, rows.schema).select("*", F.array())
-    return treated.union(untouched).select("kept.*", *result.names)
+    unpacked = (F.col("kept")[name].alias(name) for name in kept)
+    return treated.union(untouched).select(*unpacked, *result.names)
 
 
 def _holders(rows: DataFrame, policy: Policy) -> DataFrame:

@@ -140,7 +140,7 @@ def cut_blocks(batch: Block, row_sizes: pa.Array) -> Iterator[Block]:
 
 def _blocks(batches: Iterable[Block]) -> Iterator[Block]:
     for batch in batches:
-        yield from cut_blocks(batch, pc.binary_length(batch["text"]))
+        yield from cut_blocks(batch, pc.binary_length(batch["text"].cast(pa.large_binary())))
 
 
 def _spread(docs: DataFrame) -> DataFrame:

@@ -37,13 +37,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
     one label, known by a shared MinHash, are thinned to one: a thousand copies of a text are not a
     thousand pieces of evidence about its words.
     """
+    usable = labels.select("doc_id", F.col("label").cast("boolean")).dropna()
+    (ids,) = usable.agg(F.approx_count_distinct("doc_id")).first()
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     chosen = (
-        labels.select("doc_id", F.col("label").cast("boolean"))
-        .dropna()
+        # Thinning first keeps the shuffle and the final sort as small as the sample.
+        usable.where(lot * ids <= 2 * max_docs + 100)
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(lot, "doc_id")
         .limit(max_docs)
     )
     examples = with_text(docs, ["doc_id"]).join(F.broadcast(chosen), "doc_id")

@@ -45,7 +45,10 @@ _FORK = Split(0, 0, 0, 0)
 
 
 class _Node(NamedTuple):
-    """A node answers for the close pairs of its members that are within reach on its `half`."""
+    """A node answers for its members' close pairs that are within half the radius on `half`.
+
+    The root's `half` has no bits, so it answers for all pairs.
+    """
 
     number: int
     members: np.ndarray
@@ -103,7 +106,7 @@ def _grow(points: np.ndarray, half: int, radius: int, leaf_size: int) -> Iterato
             split = _best_split(trial, half, radius // 2, USEFUL_SPLIT)
             if split is None:
                 halves = _halves(trial)
-                # Unlike a later fork, the root's has no better way to go.
+                # A fork doubles the work, so all but the root's must promise good splits.
                 enough = FAIR_SPLIT if half else USEFUL_SPLIT
                 if all(_best_split(trial, other, radius // 2, enough) for other in halves):
                     split = _FORK
