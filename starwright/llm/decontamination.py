@@ -6,15 +6,15 @@ radius agree on a whole block, and an equi-join on blocks finds them all (Manku
 match aligns the document with an item, and the exact weighted similarity there decides.
 
 A window of every item's own length at every word would be dozens of fingerprints per word. Lengths
-are therefore rounded down to a few widths, and a document's windows advance by a stride. Items are
-indexed at every offset, so a copy still holds a window with exactly an indexed fingerprint.
+are therefore rounded down to a ladder of widths, and a document's windows advance by a stride.
+Items are indexed at every offset, so a copy still holds a window with an indexed fingerprint.
 
 The corpus is read once per bounded share of the benchmark, and only verified matches are shuffled.
 """
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Collection
 from itertools import batched, count, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,24 @@ MAX_BROADCAST_SHINGLES = 500_000
 
 NOT_IN_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
-# Window widths in shingles, each with its stride. They are odd, so that no bit's vote is tied.
-STRIDES = {1: 1, 3: 2, 5: 4, 7: 5, 11: 6, 15: 7, 23: 8, 31: 10}
+MAX_VOTES = 31
+
+
+class WindowSize(NamedTuple):
+    """A window spans `width` shingles, of which every `step`-th votes, and advances by `stride`."""
+
+    width: int
+    stride: int
+    step: int = 1
+
+
+# Each has an odd number of votes, so that no bit is tied. The last two double from there on.
+WINDOW_SIZES = [WindowSize(*size) for size in ((1, 1), (3, 2), (5, 4), (7, 5), (11, 6), (15, 7))]
+WINDOW_SIZES += [
+    WindowSize((votes - 1) * 2**power + 1, stride * 2**power, 2**power)
+    for power in range(16)
+    for votes, stride in ((23, 8), (MAX_VOTES, 10))
+]
 
 
 def find_contamination(
@@ -94,14 +110,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
 
 def window_fingerprints(windows: DataFrame) -> DataFrame:
-    """Add the SimHash `fingerprint` of `width` hashes of `shingles` from `place` on.
+    """Add the SimHash `fingerprint` of every `step`-th of `width` `shingles` from `place` on.
 
     All 64 bits are counted at once, by a tree of full adders on whole words. Narrow windows are
     padded with as many words of ones as of zeros, so the majority is always the count's top bit.
     """
     carried, names = windows.columns, (f"bits_{number}" for number in count())
     frame = windows.withColumn("window", F.expr("slice(shingles, place + 1, width)"))
-    terms = [f"coalesce(get(window, {at}), {-(at % 2)}L)" for at in range(max(STRIDES))]
+    terms = [f"coalesce(get(window, {at} * step), {-(at % 2)}L)" for at in range(MAX_VOTES)]
     planes = [terms]  # The words in planes[k] each stand for 2**k votes.
     while any(len(plane) > 1 for plane in planes):
         # Every layer is a projection of its own, so that no adder's inputs are computed twice.
@@ -183,11 +199,13 @@ def _weighted_items(
 
 def _widest_window(run: Column) -> Column:
     """The largest width of which a whole window lies in `run` shingles, wherever they start."""
-    return reduce(
-        lambda narrower, size: F.when(run >= sum(size) - 1, size[0]).otherwise(narrower),
-        STRIDES.items(),
-        F.lit(1),
-    )
+    sizes = F.expr(_as_array(WINDOW_SIZES))
+    return F.array_max(F.filter(sizes, lambda size: size.width + size.stride - 1 <= run)).width
+
+
+def _as_array(sizes: Collection[WindowSize]) -> str:
+    structs = ("struct({} AS width, {} AS stride, {} AS step)".format(*size) for size in sizes)
+    return f"array({', '.join(structs)})"
 
 
 def _broadcast_shares(items: DataFrame, limit: int) -> list[tuple[DataFrame, list[int]]]:
@@ -203,25 +221,24 @@ def _broadcast_shares(items: DataFrame, limit: int) -> list[tuple[DataFrame, lis
         largest = max((row.shingles for row in measured), default=0)
         if largest <= limit:
             found = [(items.where(share == row.number), sorted(row.widths)) for row in measured]
-            return found or [(items, [max(STRIDES)])]
+            return found or [(items, [MAX_VOTES])]
         shares = shares * largest // limit + 1
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
     """The fingerprints of each item at every offset; the first offset where one repeats."""
-    windows = items.selectExpr("item", "length", "shingles", "explode(widths) AS width").selectExpr(
-        "*", "explode(sequence(0, length - width)) AS place"
-    )
+    sizes = f"filter({_as_array(WINDOW_SIZES)}, size -> array_contains(widths, size.width))"
+    sized = items.selectExpr("item", "length", "shingles", f"inline({sizes})")
+    windows = sized.selectExpr("*", "explode(sequence(0, length - width)) AS place")
     distinct = window_fingerprints(windows).groupBy("item", "length", "width", "fingerprint")
     return distinct.agg(F.min("place").alias("offset"))
 
 
-def _document_windows(shingled: DataFrame, widths: Iterable[int]) -> DataFrame:
-    sizes = ", ".join(f"struct({width} AS width, {STRIDES[width]} AS stride)" for width in widths)
+def _document_windows(shingled: DataFrame, widths: Collection[int]) -> DataFrame:
+    sizes = _as_array([size for size in WINDOW_SIZES if size.width in widths])
     places = "IF(size(shingles) < width, NULL, sequence(0, size(shingles) - width, stride))"
-    sized = shingled.selectExpr("*", f"inline(array({sizes}))")
-    windows = sized.selectExpr("doc_id", "shingles", "width", f"explode({places}) AS place")
-    return window_fingerprints(windows)
+    sized = shingled.selectExpr("*", f"inline({sizes})")
+    return window_fingerprints(sized.selectExpr("*", f"explode({places}) AS place"))
 
 
 def _similarities(candidates: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from starwright.llm import queries
 from starwright.llm.decontamination import (
-    STRIDES,
+    WINDOW_SIZES,
     close_windows,
     drop_contaminated,
     find_contamination,
@@ -50,12 +50,12 @@ def scan_every_stretch(texts, items):
 
 
 def test_a_window_fingerprint_is_the_majority_of_each_bit(spark):
-    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 40).tolist()
-    windows = [(hashes, place, width) for width in STRIDES for place in (0, 9)]
-    found = window_fingerprints(frame(spark, "shingles array<long>, place int, width int", windows))
-    for row in found.collect():
-        window = hashes[row.place : row.place + row.width]
-        bits = (b for b in range(64) if 2 * sum(h >> b & 1 for h in window) > row.width)
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 300).tolist()
+    windows = [(hashes, place, *size) for size in WINDOW_SIZES[:14] for place in (0, 9)]
+    columns = "shingles array<long>, place int, width int, stride int, step int"
+    for row in window_fingerprints(frame(spark, columns, windows)).collect():
+        votes = hashes[row.place : row.place + row.width : row.step]
+        bits = (b for b in range(64) if 2 * sum(h >> b & 1 for h in votes) > len(votes))
         assert row.fingerprint % 2**64 == sum(1 << b for b in bits)
 
 
@@ -98,7 +98,7 @@ def test_edited_copies_score_as_in_a_scan_of_every_stretch(spark, many_tasks):
     assert_rows(found.drop("first_word"), expected)
 
 
-def test_odd_rows_are_judged_by_their_own_text(spark):
+def test_odd_rows_go_or_stay_by_their_own_text(spark):
     ending = " ".join(ODD_ROWS[-1][1].split()[-30:])
     items = [None, "", "?", "Repeated row!", "repeated row", "row", "A row without an id", ending]
     docs, benchmark = odd_docs(spark), items_of(spark, items)
