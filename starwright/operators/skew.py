@@ -37,13 +37,14 @@ def hot_keys(frame: DataFrame, key: str) -> dict[Hashable, int]:
         .sample(min(MAX_SAMPLE_SHARE, wanted / size) if size else MAX_SAMPLE_SHARE, seed=0)
         .rollup("value")
         .agg(F.grouping("value").alias("is_total"), F.count("*").alias("rows"))
+        .where(F.col("rows") > MIN_SAMPLED_ROWS)
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(1 + partitions)
     )
     if not counts:
         return {}
     per_task = counts[0].rows / partitions
-    hot = (row for row in counts[1:] if row.rows > max(per_task, MIN_SAMPLED_ROWS))
+    hot = (row for row in counts[1:] if row.rows > per_task)
     # Pieces land in partitions by hash, so they are cut small enough for a few to coincide.
     return {row.value: 2 ** math.ceil(math.log2(3 * row.rows / per_task)) for row in hot}
 
