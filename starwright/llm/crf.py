@@ -74,7 +74,8 @@ def fit_chain_model(
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, switch_cost = point[-2:]
-        log_odds = np.append(point[:-2], 0.0)[codes].sum(axis=0) + prior_bias + bias
+        weights = np.append(point[:-2], 0.0)
+        log_odds = sum(weights[row] for row in codes) + prior_bias + bias
         log_odds = np.clip(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS)
         posterior = forward_backward(log_odds, last, switch_cost)
         surprise = posterior.log_partition - labels * log_odds + switches * switch_cost

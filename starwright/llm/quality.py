@@ -63,8 +63,8 @@ class _Lines:
 def fit_quality(examples: DataFrame, *, max_runs: int = MAX_RUNS) -> ChainModel:
     """Learn from `text` and `label` (true or 1: good), on at most `max_runs` runs of lines.
 
-    Lines take the label of their document. No document would then show a change of label, so the
-    runs are spliced into one chain in which good and bad stretches alternate at random.
+    Lines take the label of their document. No document would then show a change of label, so two
+    of every three runs are spliced into one chain, in which good and bad stretches meet at random.
 
     Null labels take no part. Without examples, the model gives every line the probability 1/2.
     """
@@ -76,7 +76,7 @@ def fit_quality(examples: DataFrame, *, max_runs: int = MAX_RUNS) -> ChainModel:
 
     labelled = with_text(examples, ["label"]).where("label IS NOT NULL")
     runs, _ = sample_runs(labelled, describe, RUN_LINES, max_runs)
-    last = ends_of_runs(np.zeros_like(runs.owners))
+    last = ends_of_runs(runs.owners * 2 // 3)
     return fit_chain_model(_in_context(runs.features, last), runs.labels, last)
 
 
