@@ -9,6 +9,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.errors import DuplicateColumnError, MissingColumnError, WidthError
@@ -69,6 +70,14 @@ def null_missing(frame: DataFrame, tokens: Collection[str] = ()) -> DataFrame:
     )
 
 
+def in_common_types(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames, with text in every shared column on whose type they disagree."""
+    other = dict(second.dtypes)
+    differing = (name for name, kind in first.dtypes if other.get(name, kind) != kind)
+    texts = {name: F.col(quoted(name)).cast("string") for name in differing}
+    return first.withColumns(texts), second.withColumns(texts)
+
+
 def computed_once(frame: DataFrame) -> DataFrame:
     """The same rows, with later filters reading the columns instead of computing them again.
 

@@ -10,7 +10,7 @@ from starwright.functions.text import quoted
 from starwright.operators.validation import require_none_rejected, require_unique_keys
 from starwright.plans.keys import KeyedTable, Keying, by_link_state
 from starwright.plans.model import Sources, StarModel, Table
-from starwright.plans.prepare import ReconciledSources, conform_all, rejected_table
+from starwright.plans.prepare import ReconciledSources, conform_all, inferred_table, rejected_table
 from starwright.session import run_concurrently, run_together
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -99,6 +99,7 @@ class StarBuild:
             rows, split_by = by_link_state(self.model, name, table.rows)
             writes.append(partial(change.replace, name, rows, split_by))
             rejections.append(partial(change.replace, rejected_table(name), table.rejected))
+            change.drop(inferred_table(name))
             change.notes.pop(_note(name), None)
         run_together(change.spark, partial(require_unique_keys, keys), *writes, *rejections)
         log.info("wrote %s", ", ".join(keyed))

@@ -9,14 +9,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.columns import exclude_columns, keep_columns, union_all
+from starwright.operators.columns import exclude_columns, in_common_types, keep_columns, union_all
 from starwright.operators.joins import inner_join, lacking, matching
 from starwright.operators.links import is_unresolved, open_link
 from starwright.operators.validation import REASONS, Validation, require_none_rejected
 from starwright.operators.versions import latest, new_or_changed
 from starwright.plans.keys import SETTLED_ROWS, Keying, by_link_state, resolve_links
 from starwright.plans.model import LOAD_TIME_COLUMN, Link, Sources, StarModel, Table
-from starwright.plans.prepare import ReconciledSources, conform_all, rejected_table, stamp
+from starwright.plans.prepare import (
+    ReconciledSources,
+    conform_all,
+    inferred_table,
+    rejected_table,
+    stamp,
+)
 from starwright.session import run_concurrently, run_together
 from starwright.storage.scratch import Scratch
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -28,11 +34,6 @@ _ROW = "_row"
 _RANK = "_rank"
 
 
-def inferred_table(table: str) -> str:
-    """The name of the record of a table's placeholders: their keys, and whether `completed`."""
-    return f"inferred/{table}"
-
-
 class Load:
     """The steps of one incremental load. Each step sees what the earlier ones did."""
 
@@ -75,10 +76,11 @@ class Load:
             validation = self._validate(table, conformed[name])
             rejected = stamp(validation.rejected(), self._load_time)
             if rejected_table(name) in self.change:
-                rejected = rejected.exceptAll(self.change.read(rejected_table(name)))
+                earlier = self.change.read(rejected_table(name))
+                rejected = DataFrame.exceptAll(*in_common_types(rejected, earlier))
             if self._strict:
                 require_none_rejected(rejected, name)
-            self.change.append(rejected_table(name), rejected)
+            self._set_aside(name, rejected)
 
             newest = latest(validation.typed(), table.natural_key, table.order_by or table.columns)
             current = latest(self.change.read(name), table.natural_key, table.surrogate_key)
@@ -207,7 +209,7 @@ class Load:
             if self._strict:
                 require_none_rejected(keyed.rejected, name)
             writes.append(partial(self._store, name, keyed.rows))
-            writes.append(partial(self.change.append, rejected_table(name), keyed.rejected))
+            writes.append(partial(self._set_aside, name, keyed.rejected))
         run_together(self.change.spark, *writes)
 
     def _append_fitting(
@@ -230,6 +232,16 @@ class Load:
         self.create(name)
         self.change.append(name, *by_link_state(self.model, name, rows))
 
+    def _set_aside(self, name: str, rejected: DataFrame) -> None:
+        """A raw column may be a number in one load and text in the next; it then becomes text."""
+        table = rejected_table(name)
+        if table in self.change:
+            stored = self.change.read(table)
+            rejected, earlier = in_common_types(rejected, stored)
+            if earlier.dtypes != stored.dtypes:
+                self.change.replace(table, earlier)
+        self.change.append(table, rejected)
+
     def _overwrite(self, name: str, key: str, rows: DataFrame) -> None:
         """Put `rows` in the place of the stored rows with their keys."""
         stored = self.change.take_files(name, lambda table: matching(table, rows, key))

@@ -78,6 +78,17 @@ def test_one_copy_of_the_earliest_row_completes_a_placeholder(spark, loaded):
     assert_rows(loaded.read("Item").where("SK_ITEM_id > 3"), expected)
     assert_rows(loaded.read("inferred/Item"), [(4, TUESDAY, 9, True)])
 
+    StarBuild(SHOP, sources(spark), loaded, WEDNESDAY).run()
+    assert "inferred/Item" not in loaded.snapshot()
+
+
+def test_rejected_rows_may_change_their_raw_type_between_loads(spark, warehouse):
+    sales = sources(spark, sales=[(1, 7, "2.5")])("sales")
+    for time, kind in ((MONDAY, "double"), (TUESDAY, "string"), (WEDNESDAY, "double")):
+        with incremental_load(SHOP, warehouse, time) as load:
+            load.append("Sale", lambda _: sales.withColumn("units", F.col("units").cast(kind)))
+    assert_rows(warehouse.read("rejected/Sale").select("UNITS_number"), [("2.5",)] * 3)
+
 
 def test_repaired_rows_are_loaded_once_and_the_others_stay_as_they_were(spark, loaded):
     with incremental_load(SHOP, loaded, MONDAY) as load:
