@@ -5,8 +5,10 @@ once and compiled into a transducer, and tasks merge only the words that it lack
 the speed, never the ids: they equal those of the `tokenizers` library.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import accumulate
 from uuid import uuid4
 
 import numpy as np
@@ -61,7 +63,7 @@ class BpeCodec:
 def compile_codec(
     docs: DataFrame, tokenizer_file: str, *, lexicon_words: int = LEXICON_WORDS
 ) -> BpeCodec:
-    """Count the words of all texts and compile the `lexicon_words` most frequent short ones.
+    """Count the words of all texts and compile the most frequent, at most `lexicon_words`.
 
     The lexicon is written to the shared folder, from which an executor that starts later fetches it
     too. The codec encodes any text, in this application; from an empty table it merges every word.
@@ -70,14 +72,7 @@ def compile_codec(
     definition = read_definition(spark, tokenizer_file)
     plain = BpeCodec(definition)
     added = {word: [number] for word, number in plain.rules.added_ids.items()}
-
-    def short_words(texts: list[str]) -> pa.Array:
-        words, _ = plain.rules.split(texts)
-        return words.filter(Words.of(words).lengths <= SHORT_WORD_BYTES).cast(pa.binary())
-
-    counts = tally(docs, short_words, "binary").groupBy("value").agg(F.sum("count").alias("count"))
-    top = counts.orderBy(F.desc("count"), "value").limit(lexicon_words).toArrow()
-    frequent = pa.array(top["value"].to_pylist(), pa.large_binary())
+    frequent = pa.array(_frequent_words(docs, plain, lexicon_words), pa.large_binary())
     merged = plain.rules.merge(Words.of(frequent), np.arange(len(frequent)))
     entries = dict(zip(frequent.to_pylist(), _id_lists(merged, len(frequent)).to_pylist()))
 
@@ -126,6 +121,27 @@ def round_trip(docs: DataFrame, codec: BpeCodec, *, keep: Sequence[str] = ("doc_
     return annotate(docs, describe, "ids array<int>, decoded string", keep)
 
 
+def _frequent_words(docs: DataFrame, codec: BpeCodec, limit: int) -> list[bytes]:
+    """The short words that repeat, from the lowest count on that admits no more than `limit`.
+
+    That count comes from a histogram. Sorting would send `limit` words per partition to one task.
+    """
+
+    def short_words(texts: list[str]) -> pa.Array:
+        words, _ = codec.rules.split(texts)
+        return words.filter(Words.of(words).lengths <= SHORT_WORD_BYTES).cast(pa.binary())
+
+    with Scratch(docs.sparkSession) as scratch:
+        uses = tally(docs, short_words, "binary").groupBy("value").agg(F.sum("count").alias("uses"))
+        repeated = scratch.stage(uses.where("uses > 1"))
+        histogram = repeated.groupBy("uses").count().orderBy(F.desc("uses")).take(limit)
+        admitted = bisect_right(list(accumulate(words for _, words in histogram)), limit)
+        if not admitted:
+            return []
+        frequent = repeated.where(F.col("uses") >= histogram[admitted - 1].uses)
+        return frequent.toArrow()["value"].to_pylist()
+
+
 def _id_lists(outputs: Iterable[Output], words: int) -> pa.ListArray:
     nothing = Output(np.empty(0, np.intp), np.empty(0, np.intp))
     owners, ids = map(np.concatenate, zip(nothing, *outputs))
