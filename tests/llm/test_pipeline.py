@@ -47,3 +47,10 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name):
     kept = STAGES[name](spark, with_clashing_columns(odd), folder).collect()
     assert len(kept) <= 7 if name in ("quality", "near_duplicates") else len(kept) == len(ODD_ROWS)
     assert not STAGES[name](spark, odd.limit(0), folder).collect()
+
+
+def test_a_run_ends_with_the_ids_of_distinct_documents(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    rows = corpus_pipeline.run(spark, folder).collect()
+    documents = len(stored(folder, "documents", "doc_id", "text"))
+    assert 0.6 * documents < len({tuple(row.ids) for row in rows}) == len(rows) < documents
