@@ -17,6 +17,7 @@ from starwright.llm.crf import ChainModel, fit_chain_model, neighbours
 from starwright.llm.tasks import Block, annotate, tally, texts_of, with_text
 from starwright.llm.text import JoinedTexts, ends_of_runs, repeats
 from starwright.llm.training import Labelled, sample_runs
+from starwright.operators.columns import union_all
 
 RUN_WORDS = 12
 MAX_RUNS = 16_000
@@ -65,19 +66,16 @@ def mark_toxic_words(examples: DataFrame, *, max_cues: int = MAX_CUES) -> DataFr
     """Turn a stored table of `text` and boolean `label` (true: toxic) into `text` and `spans`.
 
     A cue is a word or stem that is far more frequent in toxic documents than in the others, beyond
-    what chance explains; the `max_cues` best attested are used. They are marked in the toxic
-    documents, and nothing is marked in the others. Null labels take no part.
+    what chance explains. The toxic documents that have no cue are searched a second time, and there
+    a stem counts once per different form, which finds rarer insults. Each search takes at most
+    `max_cues`. Cues are marked in toxic documents only. Null labels take no part.
     """
-    labelled = with_text(examples, ["label"]).where("label IS NOT NULL")
-    cues = _toxic_cues(labelled, max_cues)
-
-    def describe(texts: list[str]) -> list:
-        words = _Words(texts)
-        marked = np.any([pd.Index(row).isin(cues) for row in words.cues()], axis=0)
-        return [words.texts.spans(words.starts[marked], words.ends[marked])]
-
-    toxic = annotate(labelled.where("label"), describe, SPANS, ["text"])
-    return toxic.unionByName(labelled.where("NOT label").select("text"), allowMissingColumns=True)
+    labelled = with_text(examples, ["label"])
+    toxic, clean = labelled.where("label"), labelled.where("NOT label").select("text")
+    cues = _toxic_cues(toxic, clean, max_cues, count_forms=False)
+    unexplained = _marked(toxic, cues).where("size(spans) = 0")
+    cues = np.append(cues, _toxic_cues(unexplained, clean, max_cues, count_forms=True))
+    return _marked(toxic, cues).unionByName(clean, allowMissingColumns=True)
 
 
 def fit_toxicity(examples: DataFrame, *, max_runs: int = MAX_RUNS) -> ChainModel:
@@ -150,34 +148,43 @@ def _text_scores(toxic: np.ndarray, owners: np.ndarray, texts: int) -> list[floa
     return [1 - np.sort(harmless)[:DECISIVE_WORDS].prod() for harmless in per_text]
 
 
-def _toxic_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
+def _marked(docs: DataFrame, cues: np.ndarray) -> DataFrame:
+    def describe(texts: list[str]) -> list:
+        words = _Words(texts)
+        marked = np.any([pd.Index(row).isin(cues) for row in words.cues()], axis=0)
+        return [words.texts.spans(words.starts[marked], words.ends[marked])]
+
+    return annotate(docs, describe, SPANS, ["text"])
+
+
+def _toxic_cues(toxic: DataFrame, clean: DataFrame, limit: int, *, count_forms: bool) -> np.ndarray:
     """The cues that pass a likelihood-ratio test, which is stricter for a larger sample."""
-    sizes = dict(labelled.groupBy("label").count().collect())
-    toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
-    if not (toxic and clean):
+    sizes = {"toxic": toxic.count(), "clean": clean.count()}
+    if not all(sizes.values()):
         return np.empty(0, np.uint64)
+    documents = sum(sizes.values())
 
     def once_per_text(texts: list[str]) -> pa.Array:
         words = _Words(texts)
         cues = words.cues()
-        return pa.array(cues[~repeats(words.owners, cues)].view(np.int64))
-
-    def holders(condition: str, name: str) -> DataFrame:
-        return tally(labelled.where(condition), once_per_text, "long").toDF("cue", name)
+        again = repeats(words.owners, cues)
+        counted = cues[:, ~again[0]] if count_forms else cues[~again]
+        return pa.array(counted.ravel().view(np.int64))
 
-    def surprise(name: str, documents: int) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * documents / (toxic + clean)
+    def surprise(name: str) -> Column:
+        expected = (F.col("toxic") + F.col("clean")) * sizes[name] / documents
         return F.col(name) * F.log(F.greatest(name, F.lit(1)) / expected)
 
+    sides = zip((toxic, clean), sizes)
+    counts = (tally(docs, once_per_text, "long").toDF("cue", name) for docs, name in sides)
     cues = (
-        holders("label", "toxic")
-        .unionByName(holders("NOT label", "clean"), allowMissingColumns=True)
+        union_all(counts, pad=True)
         .groupBy("cue")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("toxic", "clean")))
-        .where(F.col("toxic") / toxic >= MIN_LIFT * F.col("clean") / clean)
-        .withColumn("evidence", surprise("toxic", toxic) + surprise("clean", clean))
-        .where(F.col("evidence") >= math.log(toxic + clean) + 2)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sizes))
+        .where(F.col("toxic") > F.col("clean") * max(MIN_LIFT * sizes["toxic"] / sizes["clean"], 1))
+        .withColumn("evidence", surprise("toxic") + surprise("clean"))
+        .where(F.col("evidence") >= math.log(documents) + 2)
         .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
+        .limit(limit)
     )
     return cues.toArrow()["cue"].to_numpy().view(np.uint64)
