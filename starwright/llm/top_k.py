@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.text import places_in_runs
-from starwright.operators.sizing import full_width, shuffle_partitions
 from starwright.session import run_together
 from starwright.storage.scratch import Scratch
 
@@ -33,6 +32,7 @@ SLICES = 2
 TILE_COMPONENTS = 2**21
 SCORES_AT_ONCE = 2**20
 MIN_SHARD_ROWS = 2048
+MAX_TASKS = 2**16
 
 ENTRIES = "query_row long, query_id long, vec_id long, score long"
 
@@ -212,10 +212,9 @@ def _numbered(vectors: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
 
 
 def _dealt(rows: DataFrame, their_tiles: Column, tiles: int) -> GroupedData:
-    """A tile is much work for its bytes, so Spark is not left to merge partitions by size."""
-    tasks = min(2 * tiles - 1, max(shuffle_partitions(rows), full_width(rows)))
+    """A task per tile. Hashing would put two in one, and a tile is much work for its bytes."""
     copies = rows.withColumn("tile", F.explode(their_tiles))
-    return copies.repartition(tasks, "tile").groupBy("tile")
+    return copies.repartitionById(min(tiles, MAX_TASKS), "tile").groupBy("tile")
 
 
 def _select(entries: _Entries, chosen: np.ndarray) -> _Entries:
