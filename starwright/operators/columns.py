@@ -40,6 +40,14 @@ def require_distinct_names(names: Sequence[str]) -> None:
         raise DuplicateColumnError(f"more than one column would be named {shared}")
 
 
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the frames, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def keep_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by their literal names, in the order given."""
     return frame.selectExpr(*map(quoted, names))

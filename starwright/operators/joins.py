@@ -24,6 +24,7 @@ from starwright.operators.columns import (
     rename_columns,
     require_columns,
     require_distinct_names,
+    unused_name,
 )
 from starwright.operators.sizing import fits_broadcast
 from starwright.operators.skew import SALT, hot_keys, salted
@@ -114,9 +115,10 @@ def _join(
     require_columns(right, keys, "the right side of the join")
     if keys_like is not None and not fits_broadcast(right):
         if pieces := hot_keys(keys_like, keys[0]):
-            left, right = salted(left, right, keys[0], pieces)
-            return _join(left, right, [*keys, SALT], how, condition).drop(SALT)
-    twins = {key: f"_join_key_{place}" for place, key in enumerate(keys)}
+            salt = unused_name(SALT, left, right)
+            left, right = salted(left, right, keys[0], pieces, salt)
+            return _join(left, right, [*keys, salt], how, condition).drop(salt)
+    twins = {key: unused_name(f"_join_key_{place}", left, right) for place, key in enumerate(keys)}
     right = rename_columns(right, twins)
     require_distinct_names(left.columns + right.columns)
     equal = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items())

@@ -50,9 +50,9 @@ def hot_keys(frame: DataFrame, key: str) -> dict[Hashable, int]:
 
 
 def salted(
-    left: DataFrame, right: DataFrame, key: str, pieces: dict[Hashable, int]
+    left: DataFrame, right: DataFrame, key: str, pieces: dict[Hashable, int], salt: str = SALT
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a `SALT` column to join on. A hot key's left rows get one salt each, its right rows all.
+    """Add a `salt` column to join on. A hot key's left rows get one salt each, its right rows all.
 
     The salt is a hash of a row's leading columns and of its input partition. That separates the
     rows of one partition as well as identical rows of many and, unlike a random number, comes out
@@ -68,8 +68,8 @@ def salted(
     ]
     row_hash = F.hash(F.spark_partition_id(), *plain[:SALT_COLUMNS])
     return (
-        left.withColumn(SALT, F.pmod(row_hash, count)),
-        right.withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1))),
+        left.withColumn(salt, F.pmod(row_hash, count)),
+        right.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))),
     )
 
 

@@ -32,9 +32,9 @@ def salted_results(spark, rough_dir, side_by_side):
     """Each job's result when even the small hot keys of the rough extracts count as hot."""
     salted_keys = set()
 
-    def salted(left, right, key, pieces):
+    def salted(left, right, key, pieces, salt):
         salted_keys.add(key)
-        return skew.salted(left, right, key, pieces)
+        return skew.salted(left, right, key, pieces, salt)
 
     with configured(spark, MANY_TASKS), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MAX_SAMPLE_SHARE", 1.0)

@@ -98,6 +98,14 @@ def test_salting_spreads_copies_and_changes_no_result(spark, many_tasks, copies,
     assert max(per_task.values()) < 15_000
 
 
+def test_columns_named_like_working_ones_pass_through_a_salted_join(spark, many_tasks, copies):
+    rows = copies.selectExpr("key", "'coarse' AS _SALT", "7 AS _join_key_0")
+    table = frame(spark, "key bigint, _salt_ string", [(1, "fine")])
+    joined = inner_join(rows, table, "key", keys_like=rows)
+    assert joined.columns == ["key", "_SALT", "_join_key_0", "_salt_"]
+    assert bag(joined) == {(1, "coarse", 7, "fine"): 30_000}
+
+
 def test_every_hot_key_is_salted_even_within_one_partition(spark):
     rows = spark.range(0, 200_000, 1, 1).selectExpr("id % 40 AS key", "id")
     with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
