@@ -19,8 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.tasks import row_identity, unused_name, with_text
-from starwright.operators.columns import keep_columns, union_all
+from starwright.llm.tasks import row_identity, with_text
+from starwright.operators.columns import keep_columns, union_all, unused_name
 from starwright.operators.joins import inner_join
 from starwright.storage.scratch import Scratch
 
@@ -102,7 +102,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
     A row's own text decides, even where ids repeat or are null. Clean repeated rows all stay.
     """
-    identity = unused_name(docs, "identity")
+    identity = unused_name("identity", docs)
     named = docs.withColumn(identity, row_identity())
     texts = named.selectExpr(f"{identity} AS doc_id", "text")
     leaking = find_contamination(texts, benchmark, **settings).selectExpr(f"doc_id AS {identity}")

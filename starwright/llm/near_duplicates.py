@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starwright.functions.text import quoted
-from starwright.llm.tasks import Block, annotate, carried, row_identity, unused_name
+from starwright.llm.tasks import Block, annotate, carried, row_identity
 from starwright.llm.vantage_trees import ShardTree
+from starwright.operators.columns import unused_name
 from starwright.operators.grouping import connected_components
 from starwright.operators.joins import inner_join, lookup
 from starwright.operators.sizing import shuffle_partitions
@@ -106,7 +107,7 @@ def drop_near_duplicates(
 
     Where rows share that id, or a group has only null ids, a hash of their content decides.
     """
-    identity, place = unused_name(docs, "identity"), unused_name(docs, "place")
+    identity, place = unused_name("identity", docs), unused_name("place", docs)
     named = docs.withColumn(identity, row_identity())
     groups = near_duplicate_groups(
         named, shingle_words=shingle_words, max_distance=max_distance, keep=[identity]

@@ -98,14 +98,6 @@ def row_identity() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text"))
 
 
-def unused_name(frame: DataFrame, wanted: str) -> str:
-    """A name for a working column that clashes with none of the frame's."""
-    taken = {name.lower() for name in frame.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def tally(
     docs: DataFrame, values_of: Callable[[list[str]], pa.Array], value_type: str
 ) -> DataFrame:

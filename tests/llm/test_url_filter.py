@@ -86,6 +86,7 @@ def test_spellings_of_an_address_get_one_outcome(spark):
     rows = [(url, day(0), url in blocked) for url in blocked + passed] + [(blocked[0], None, False)]
     captures = frame(spark, CAPTURES, [row[:2] for row in rows])
     clashing = captures.selectExpr("*", "1 AS Blocked", "2 AS rule", "3 AS instant")
+    clashing = clashing.selectExpr("*", "4 AS _salt", "5 AS _join_key_0", "6 AS `a.b`")
     dated = frame(spark, ENTRIES.replace("timestamp_ntz", "date"), entries)
     checked = check_captures(clashing, dated)
     assert_rows(checked.where("instant = 3").select("url", "fetched_at", "blocked"), rows)
