@@ -53,6 +53,10 @@ class ModelError(CheckFailed):
     """The declaration of a star schema contradicts itself."""
 
 
+class RebuiltTableError(CheckFailed):
+    """A database holds a table's rows under keys that the warehouse has given out anew since."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table while this one was working on it."""
 
