@@ -3,7 +3,8 @@
 Masking an address is not enough if a rare name beside it points to the same person. Following
 Sánchez and Batet ("C-sanitized", 2016), an entity c carries the information IC(c) = -log P(c), and
 a term t reveals PMI(c; t) = log P(c, t) / (P(c) P(t)) of it. The probabilities are shares of all
-documents, and c and t occur together where t stands near c.
+documents, and c and t occur together where t stands near c. Every such pair is measured, even one
+that meets only once: a unique name beside a unique address reveals it fully.
 
 A term that reveals too much is generalised to its first letters. That form is measured in the same
 way, and if it still reveals too much the term is removed. Only the documents that hold an entity
@@ -45,8 +46,6 @@ class Policy:
 
     #: The share of an entity's information from which a term counts as revealing it.
     max_disclosure: float = 0.9
-    #: In how many documents a term must meet an entity; one meeting may be chance.
-    min_documents: int = 2
     #: How many words on each side of an entity stand near it.
     context_words: int = 10
     #: How many letters the general form of a term keeps.
@@ -173,8 +172,7 @@ def _revealing_terms(
         holders.groupBy("key", "mentions").count().select("key", "count", F.inline("mentions"))
     )
     meetings = mentions.select("key", "count", "entity", F.explode("terms").alias("term"))
-    together = meetings.groupBy("entity", "term").agg(F.sum("count").alias("together"))
-    pairs = scratch.stage(together.where(F.col("together") >= policy.min_documents))
+    pairs = scratch.stage(meetings.groupBy("entity", "term").agg(F.sum("count").alias("together")))
 
     with_entity = mentions.groupBy("entity").agg(F.sum("count").alias("with_entity"))
     counted = inner_join(pairs, with_entity, "entity", keys_like=pairs)

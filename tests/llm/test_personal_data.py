@@ -8,6 +8,7 @@ from collections import Counter
 
 from starwright.llm import queries
 from starwright.llm.identifiers import KINDS, find_identifiers
+from starwright.llm.near_duplicates import drop_near_duplicates
 from starwright.llm.personal_data import Policy, sanitise
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -64,10 +65,20 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     found = by_id(sanitise(numbered(spark, texts)))
     assert found[0].sanitised == "Ask Zo* of [REMOVED] 0 at [EMAIL], or zo*'s desk"
     assert [s.kind for s in found[0].spans] == ["generalised", "removed", "email", "generalised"]
-    assert found[63].sanitised == "Once only: Wilhelmina, [IP]"
+    assert found[63].sanitised == "[REMOVED] [REMOVED]: [REMOVED], [IP]"
     assert all((found[n].sanitised, found[n].spans) == (texts[n], []) for n in range(3, 63))
 
 
+def test_a_one_off_name_beside_a_one_off_address_is_treated_after_deduplication(spark):
+    # The person and the address are made up for the test.
+    texts = ["Write to Wilhelmina Qxford at wq@mail.example"] * 2
+    texts += [f"Write to Wim at {prose(n, 30)}" for n in range(20)]
+    found = by_id(sanitise(drop_near_duplicates(numbered(spark, texts))))
+    assert 1 not in found
+    assert found[0].sanitised == "Write to Wi* [REMOVED] at [EMAIL]"
+    assert all(found[n].sanitised == texts[n] for n in range(2, 22))
+
+
 def test_revealing_terms_are_those_that_counting_by_hand_gives(spark, many_tasks):
     pick, entities = random.Random(0), ["flu", "gout", "mumps"]
     docs = [prose(n, 12).split() for n in range(300)]
@@ -88,7 +99,7 @@ def test_revealing_terms_are_those_that_counting_by_hand_gives(spark, many_tasks
     def reveals(entity, term):
         mutual = math.log(together[entity, term] * len(docs) / holding[entity] / holding[term])
         information = math.log(len(docs) / holding[entity])
-        return together[entity, term] >= 2 and mutual >= 0.45 * information
+        return mutual >= 0.45 * information
 
     texts = list(map(" ".join, docs))
     policy = Policy(max_disclosure=0.45, context_words=4, protected_terms=["FLU", "gout", "mumps"])
