@@ -1,15 +1,15 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-Windows as long as the items slide over each document, and each gets the SimHash of its word
+Windows sized for the items slide over each document, and each gets the SimHash of its word
 shingles. The 64 bits are cut into one block more than the radius, so two fingerprints within the
 radius agree on a whole block, and an equi-join on blocks finds them all (Manku et al., 2007). Each
-match aligns the document with an item, and the exact weighted similarity there decides.
+match places an item in the document, and the exact similarity of the stretches around it decides.
 
-A window of every item's own length at every word would be dozens of fingerprints per word. Lengths
-are therefore rounded down to a ladder of widths, and a document's windows advance by a stride.
+Every copy that is similar enough keeps a run of the item's shingles whose least length is known.
+That length is rounded down to a ladder of widths, and a document's windows advance by a stride.
 Items are indexed at every offset, so a copy still holds a window with an indexed fingerprint.
 
-The corpus is read once per bounded share of the benchmark, and only verified matches are shuffled.
+The corpus is read once per bounded share of the benchmark, and only matching regions are shuffled.
 """
 
 from collections.abc import Collection
@@ -69,8 +69,8 @@ def find_contamination(
     items share counts little. `first_word` is where the best stretch begins to agree, counted from
     0; the earliest on a tie. Words are runs of letters and digits, in lower case.
 
-    Every unchanged copy is found. So is an edited one that keeps as long a run as replacing words
-    must leave at `min_similarity`. Other copies are found if a window is within `radius` bits.
+    Every copy that reaches `min_similarity` is found, whether words were replaced, inserted,
+    deleted or moved. A stretch is longer than its item by the share `1 - min_similarity`.
 
     Null texts and texts without words take no part. A text with fewer words than a shingle is one
     shingle, so such an item matches only documents with exactly its words. Items with the same
@@ -81,7 +81,7 @@ def find_contamination(
         raise ValueError("the similarity must lie in (0, 1] and the radius in 0..63")
     scratch = Scratch(docs.sparkSession)
     items = _weighted_items(benchmark, shingle_words, min_similarity, scratch)
-    shingled = _shingled(docs, "doc_id", shingle_words)
+    shingled = _words(docs, "doc_id").select("doc_id", _shingles(shingle_words).alias("shingles"))
     found = []
     for share, widths in _broadcast_shares(items, max_broadcast_shingles):
         candidates = close_windows(
@@ -159,25 +159,25 @@ def _add_once(planes: list[list[str]]) -> list[list[str]]:
     return added if added[-1] else added[:-1]
 
 
-def _shingled(texts: DataFrame, key: str, size: int) -> DataFrame:
+def _words(texts: DataFrame, key: str) -> DataFrame:
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), NOT_IN_WORD), "")
+    return with_text(texts, [key]).select(key, words.alias("words"))
+
+
+def _shingles(size: int) -> Column:
     firsts = f"sequence(0, greatest(size(words) - {size}, 0))"
     members = ", ".join(f"get(words, first + {skip})" for skip in range(size))
     hashes = f"transform({firsts}, first -> xxhash64({members}))"
-    return (
-        with_text(texts, [key])
-        .select(key, words.alias("words"))
-        .selectExpr(key, f"IF(size(words) = 0, array(), {hashes}) AS shingles")
-    )
+    return F.expr(f"IF(size(words) = 0, array(), {hashes})")
 
 
 def _weighted_items(
     benchmark: DataFrame, shingle_words: int, min_similarity: float, scratch: Scratch
 ) -> DataFrame:
     """The distinct items with their window widths, and their shingles grouped by weight."""
-    distinct = _shingled(benchmark, "item_id", shingle_words).groupBy("shingles")
+    distinct = _words(benchmark, "item_id").groupBy("words").agg(F.min("item_id").alias("item_id"))
     items, seen = scratch.stage_measured(
-        distinct.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("shingles")),
+        distinct.withColumns({"item": F.xxhash64("words"), "shingles": _shingles(shingle_words)}),
         items=F.count_if(F.size("shingles") > 0),
     )
     held = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
@@ -188,13 +188,39 @@ def _weighted_items(
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("weight", "members"))).alias("groups"))
     )
-    # A replaced word spoils `shingle_words` shingles, and the intact ones lie between such gaps.
     length = F.size("shingles")
-    gaps = F.floor(length * (1 - min_similarity) / shingle_words + 1e-9)
-    intact_run = F.ceil(length * min_similarity / (gaps + 1) - 1e-9)
-    widths = F.array_distinct(F.array(_widest_window(length), _widest_window(intact_run)))
-    sized = items.withColumns({"length": length, "widths": widths})
-    return scratch.stage(sized.join(groups, "item"))
+    # A margin on each side of a stretch leaves room for inserted words.
+    margin = F.ceil(length * (1 - min_similarity) / 2).cast("int")
+    sized = items.join(groups, "item").withColumns({"length": length, "span": length + 2 * margin})
+    sized = sized.withColumn("run", _intact_run(shingle_words, min_similarity)).drop("words")
+    return scratch.stage(sized.withColumn("width", _widest_window(F.col("run"))))
+
+
+def _intact_run(shingle_words: int, min_similarity: float) -> Column:
+    """How many shingles in a row every stretch that is similar enough shares with the item.
+
+    It holds at least as many shingles as it takes of the heaviest. Two runs can overlap only by
+    words that the item repeats, so between them lies a foreign shingle for each number of words,
+    below a shingle's, at which it repeats none. The stretch has room for only so many such gaps.
+    """
+    weights = "reverse(flatten(transform(groups, g -> array_repeat(g.weight, size(g.members)))))"
+    needed = _weight_of("g.members") * (min_similarity - 1e-9)
+
+    def take(state: Column, weight: Column) -> Column:
+        taken = state.taken + (state.missing > 0).cast("int")
+        return F.struct((state.missing - weight).alias("missing"), taken.alias("taken"))
+
+    start = F.struct(needed.alias("missing"), F.lit(0).alias("taken"))
+    fewest = F.greatest(F.aggregate(F.expr(weights), start, take).taken, F.lit(1))
+    foreign = F.lit(0)
+    for phrases in map(_shingles, range(1, shingle_words)):
+        foreign += (F.size(F.array_distinct(phrases)) == F.size(phrases)).cast("int")
+    gaps = F.floor((F.col("span") - fewest) / foreign)
+    return F.when(foreign > 0, F.ceil(fewest / (gaps + 1))).otherwise(1)
+
+
+def _weight_of(members: str) -> Column:
+    return F.expr(f"aggregate(groups, 0D, (sum, g) -> sum + g.weight * size({members}))")
 
 
 def _widest_window(run: Column) -> Column:
@@ -215,7 +241,7 @@ def _broadcast_shares(items: DataFrame, limit: int) -> list[tuple[DataFrame, lis
         share = F.pmod("item", F.lit(shares))
         sizes = items.groupBy(share.alias("number")).agg(
             (F.sum("length") - F.max("length")).alias("shingles"),
-            F.array_distinct(F.flatten(F.collect_set("widths"))).alias("widths"),
+            F.collect_set("width").alias("widths"),
         )
         measured = sizes.collect()
         largest = max((row.shingles for row in measured), default=0)
@@ -226,12 +252,11 @@ def _broadcast_shares(items: DataFrame, limit: int) -> list[tuple[DataFrame, lis
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """The fingerprints of each item at every offset; the first offset where one repeats."""
-    sizes = f"filter({_as_array(WINDOW_SIZES)}, size -> array_contains(widths, size.width))"
-    sized = items.selectExpr("item", "length", "shingles", f"inline({sizes})")
+    """The distinct fingerprints of each item, at every offset."""
+    sizes = f"filter({_as_array(WINDOW_SIZES)}, size -> size.width = width)"
+    sized = items.selectExpr("item", "length", "span", "shingles", f"inline({sizes})")
     windows = sized.selectExpr("*", "explode(sequence(0, length - width)) AS place")
-    distinct = window_fingerprints(windows).groupBy("item", "length", "width", "fingerprint")
-    return distinct.agg(F.min("place").alias("offset"))
+    return window_fingerprints(windows).select("item", "span", "width", "fingerprint").distinct()
 
 
 def _document_windows(shingled: DataFrame, widths: Collection[int]) -> DataFrame:
@@ -242,24 +267,28 @@ def _document_windows(shingled: DataFrame, widths: Collection[int]) -> DataFrame
 
 
 def _similarities(candidates: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """The candidates that hold enough of their item. A margin leaves room for inserted words."""
-    start = F.col("place") - F.col("offset")
-    margin = F.ceil(F.col("length") * (1 - min_similarity) / 2).cast("int")
-    low = F.greatest(start - margin, F.lit(0))
-    stretches = candidates.select(
-        "doc_id",
-        "item",
-        low.alias("low"),
-        F.slice("shingles", low + 1, start + F.col("length") + margin - low).alias("stretch"),
-    )
-
-    def weight_of(members: str) -> Column:
-        return F.expr(f"aggregate(groups, 0D, (sum, g) -> sum + g.weight * size({members}))")
+    """The stretches around the candidates that hold enough of their item.
 
-    similarity = weight_of("array_intersect(g.members, stretch)") / weight_of("g.members")
-    paired = stretches.join(F.broadcast(items.select("item", "item_id", "groups")), "item")
-    scored = paired.withColumn("similarity", F.round(similarity, 9))
-    first_shared = "get(array_intersect(stretch, flatten(groups.members)), 0)"
-    return scored.where(F.col("similarity") >= min_similarity).withColumn(
-        "first_word", F.expr(f"low + array_position(stretch, {first_shared}) - 1")
+    Nearby windows share a region that covers all their stretches. It is searched once, and only if
+    it holds enough as a whole.
+    """
+    tile = F.expr("place - place % span")
+    low = F.greatest(tile - F.col("span"), F.lit(0))
+    region = F.slice("shingles", low + 1, tile + 2 * F.col("span") - low)
+    regions = candidates.select("doc_id", "item", "span", low.alias("low"), region.alias("region"))
+    weighted = F.broadcast(items.select("item", "item_id", "groups"))
+
+    def share_in(shingles: str) -> Column:
+        held = _weight_of(f"array_intersect(g.members, {shingles})")
+        return F.round(held / _weight_of("g.members"), 9)
+
+    enough = regions.join(weighted, "item").where(share_in("region") >= min_similarity)
+    distinct = enough.select(regions.columns).distinct().join(weighted, "item")
+    firsts = "filter(sequence(0, size(region) - 1), at -> array_contains(shared, region[at]))"
+    stretches = (
+        distinct.withColumn("shared", F.expr("flatten(groups.members)"))
+        .selectExpr("*", f"explode({firsts}) AS first")
+        .selectExpr("*", "slice(region, first + 1, span) AS stretch", "low + first AS first_word")
     )
+    scored = stretches.withColumn("similarity", share_in("stretch"))
+    return scored.where(F.col("similarity") >= min_similarity)

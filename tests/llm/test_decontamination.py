@@ -98,6 +98,30 @@ def test_edited_copies_score_as_in_a_scan_of_every_stretch(spark, many_tasks):
     assert_rows(found.drop("first_word"), expected)
 
 
+def test_inserted_deleted_and_repeated_words_score_as_in_a_scan_of_every_stretch(spark):
+    # The items and their corrupted copies are made up for the test.
+    pick, template = random.Random(1), prose("template", 30)
+    items = [prose(size, size) for size in (15, 24, 25, 26, 27, 40, 45, 59)]
+    items += [f"{template} {prose(-0.5 - n, 14)}" for n in range(6)]
+    items += [" ".join(pick.choices("abcd", k=40))]
+    copies = []
+    for words in map(str.split, items):
+        for at in range(1, len(words)):
+            head, tail = words[:at], words[at:]
+            copies += [head + ["added"] * size + tail for size in (1, 9)]
+            copies += [head + tail[1:], head + head[-1 - at % 4 :] + tail, tail + head]
+            scattered = list(words)
+            for place in pick.sample(range(len(words)), 3):
+                scattered.insert(place, scattered[place])
+            copies.append(scattered)
+    texts = [f"{prose('a', n % 11)} {' '.join(w)} {prose('z', 9)}" for n, w in enumerate(copies)]
+
+    expected = list(scan_every_stretch(texts, items))
+    assert len(texts) / 2 < len(expected) < len(texts)
+    found = find_contamination(numbered(spark, texts), items_of(spark, items))
+    assert_rows(found.drop("first_word"), expected)
+
+
 def test_odd_rows_go_or_stay_by_their_own_text(spark):
     ending = " ".join(ODD_ROWS[-1][1].split()[-30:])
     items = [None, "", "?", "Repeated row!", "repeated row", "row", "A row without an id", ending]
