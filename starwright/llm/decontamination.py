@@ -72,28 +72,32 @@ def find_contamination(
     Every copy that reaches `min_similarity` is found, whether words were replaced, inserted,
     deleted or moved. A stretch is longer than its item by the share `1 - min_similarity`.
 
-    Null texts and texts without words take no part. A text with fewer words than a shingle is one
-    shingle, so such an item matches only documents with exactly its words. Items with the same
-    words count once, under their smallest id. Rows that share a `doc_id`, even a null one, are
+    Null texts and texts without words take no part. An item with fewer words than a shingle is one
+    shingle, found wherever its words stand in a row. Items with the same words count once in the
+    weights, and each of their ids is reported. Rows that share a `doc_id`, even a null one, are
     reported once.
     """
     if not 0 < min_similarity <= 1 or not 0 <= radius < 64:
         raise ValueError("the similarity must lie in (0, 1] and the radius in 0..63")
     scratch = Scratch(docs.sparkSession)
-    items = _weighted_items(benchmark, shingle_words, min_similarity, scratch)
-    shingled = _words(docs, "doc_id").select("doc_id", _shingles(shingle_words).alias("shingles"))
+    named = scratch.stage(_words(benchmark, "item_id").withColumn("item", F.xxhash64("words")))
+    items = _weighted_items(named, shingle_words, min_similarity, scratch)
     found = []
-    for share, widths in _broadcast_shares(items, max_broadcast_shingles):
+    for share, size, widths in _broadcast_shares(items, max_broadcast_shingles):
+        shingled = _words(docs, "doc_id").select("doc_id", _shingles(size).alias("shingles"))
         candidates = close_windows(
             _document_windows(shingled, widths), _item_windows(share), radius
         )
         verified = _similarities(candidates, share, min_similarity)
         best = F.max(F.struct("similarity", (-F.col("first_word")).alias("lead"))).alias("best")
-        matches = verified.groupBy("doc_id", "item_id").agg(best)
+        matches = verified.groupBy("doc_id", "item").agg(best)
         # Staged, so that one share's broadcast is finished with before the next is built.
         found.append(scratch.stage(matches))
-    return union_all(found).selectExpr(
-        "doc_id", "item_id", "best.similarity", "-best.lead AS first_word"
+    by_id = union_all(found).join(named.select("item", "item_id").distinct(), "item")
+    return (
+        by_id.groupBy("doc_id", "item_id")
+        .agg(F.max("best").alias("best"))
+        .selectExpr("doc_id", "item_id", "best.similarity", "-best.lead AS first_word")
     )
 
 
@@ -172,12 +176,13 @@ def _shingles(size: int) -> Column:
 
 
 def _weighted_items(
-    benchmark: DataFrame, shingle_words: int, min_similarity: float, scratch: Scratch
+    named: DataFrame, shingle_words: int, min_similarity: float, scratch: Scratch
 ) -> DataFrame:
     """The distinct items with their window widths, and their shingles grouped by weight."""
-    distinct = _words(benchmark, "item_id").groupBy("words").agg(F.min("item_id").alias("item_id"))
+    distinct = named.select("item", "words").distinct()
+    size = F.least(F.size("words"), F.lit(shingle_words))
     items, seen = scratch.stage_measured(
-        distinct.withColumns({"item": F.xxhash64("words"), "shingles": _shingles(shingle_words)}),
+        distinct.withColumns({"shingle_words": size, "shingles": _shingles(shingle_words)}),
         items=F.count_if(F.size("shingles") > 0),
     )
     held = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
@@ -234,20 +239,23 @@ def _as_array(sizes: Collection[WindowSize]) -> str:
     return f"array({', '.join(structs)})"
 
 
-def _broadcast_shares(items: DataFrame, limit: int) -> list[tuple[DataFrame, list[int]]]:
-    """Shares of the items that were measured to be within the limit, and the widths they use."""
-    shares = 1
+def _broadcast_shares(items: DataFrame, limit: int) -> list[tuple[DataFrame, int, list[int]]]:
+    """Shares of the items measured to be within the limit, with their shingle size and widths."""
+    shares, size = 1, F.col("shingle_words")
     while True:
         share = F.pmod("item", F.lit(shares))
-        sizes = items.groupBy(share.alias("number")).agg(
+        sizes = items.groupBy(share.alias("number"), size).agg(
             (F.sum("length") - F.max("length")).alias("shingles"),
             F.collect_set("width").alias("widths"),
         )
         measured = sizes.collect()
         largest = max((row.shingles for row in measured), default=0)
         if largest <= limit:
-            found = [(items.where(share == row.number), sorted(row.widths)) for row in measured]
-            return found or [(items, [MAX_VOTES])]
+            found = [
+                (items.where((share == number) & (size == words)), words, sorted(widths))
+                for number, words, _, widths in measured
+            ]
+            return found or [(items, SHINGLE_WORDS, [MAX_VOTES])]
         shares = shares * largest // limit + 1
 
 
@@ -276,7 +284,7 @@ def _similarities(candidates: DataFrame, items: DataFrame, min_similarity: float
     low = F.greatest(tile - F.col("span"), F.lit(0))
     region = F.slice("shingles", low + 1, tile + 2 * F.col("span") - low)
     regions = candidates.select("doc_id", "item", "span", low.alias("low"), region.alias("region"))
-    weighted = F.broadcast(items.select("item", "item_id", "groups"))
+    weighted = F.broadcast(items.select("item", "groups"))
 
     def share_in(shingles: str) -> Column:
         held = _weight_of(f"array_intersect(g.members, {shingles})")

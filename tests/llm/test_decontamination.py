@@ -122,12 +122,20 @@ def test_inserted_deleted_and_repeated_words_score_as_in_a_scan_of_every_stretch
     assert_rows(found.drop("first_word"), expected)
 
 
+def test_short_items_are_found_inside_texts_under_all_their_ids(spark):
+    items = ["red kite", "Red, kite!", "over the old mill"]
+    texts = ["we saw a red kite over the old mill", "the kite is red over the mill", "red"]
+    found = find_contamination(numbered(spark, texts), items_of(spark, items))
+    assert_rows(found, [(0, 0, 1.0, 3), (0, 1, 1.0, 3), (0, 2, 1.0, 5)])
+
+
 def test_odd_rows_go_or_stay_by_their_own_text(spark):
     ending = " ".join(ODD_ROWS[-1][1].split()[-30:])
     items = [None, "", "?", "Repeated row!", "repeated row", "row", "A row without an id", ending]
     docs, benchmark = odd_docs(spark), items_of(spark, items)
     found = find_contamination(docs, benchmark)
-    assert_rows(found, [(5, 3, 1.0, 0), (None, 6, 1.0, 0), (7, 7, 1.0, 49_970)])
+    short = [(5, 3, 1.0, 0), (5, 4, 1.0, 0), (5, 5, 1.0, 1), (None, 5, 1.0, 1)]
+    assert_rows(found, [*short, (None, 6, 1.0, 0), (7, 7, 1.0, 49_970)])
 
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
