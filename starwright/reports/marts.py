@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import readable_date
 from starwright.operators.joins import lookup
+from starwright.operators.sizing import in_bounded_tasks, shuffle_partitions
+from starwright.operators.skew import one_per_key
 from starwright.storage.warehouse import Warehouse
 from starwright.wholesale import views
 from starwright.wholesale.extracts import Extracts
@@ -53,7 +55,11 @@ def sales_mart(
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per known order, even without lines, with the sums of its lines and returns."""
+    """One row per known order, even without lines, with the sums of its lines and returns.
+
+    An order is first summed in shares that have no product in common, so that their product counts
+    add up and a huge order is spread over many tasks.
+    """
     extracts = Extracts(spark, source_dir)
     sums = {
         "quantity": "quantity",
@@ -62,9 +68,11 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         "returned_quantity": "returned_quantity",
         "refund": "returned_quantity * unit_sale_price",
     }
-    per_order = (
-        _lines_with_returns(extracts)
-        .groupBy("order_number")
+    lines = _lines_with_returns(extracts).where("order_number IS NOT NULL")
+    share = F.pmod(F.xxhash64("product_number"), F.lit(shuffle_partitions(lines)))
+    per_share = (
+        in_bounded_tasks(lines.withColumn("share", share), "order_number", "share")
+        .groupBy("order_number", "share")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("product_number").alias("product_count"),
@@ -72,10 +80,20 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
             F.max("last_return_day").alias("last_return_day"),
         )
     )
-    known = extracts["order_header"].select("order_number").distinct()
+    figures = ("line_count", "product_count", *sums)
+    per_order = (
+        in_bounded_tasks(per_share, "order_number")
+        .groupBy("order_number")
+        .agg(
+            *(F.sum(name).alias(name) for name in figures),
+            F.max("last_return_day").alias("last_return_day"),
+        )
+    )
+    numbers = extracts["order_header"].select("order_number")
+    known = one_per_key(numbers, "order_number", keys_like=numbers)
     return known.join(per_order, "order_number", "left").selectExpr(
         "order_number",
-        *(f"zeroifnull({name}) AS {name}" for name in ("line_count", "product_count", *sums)),
+        *(f"zeroifnull({name}) AS {name}" for name in figures),
         "last_return_day",
     )
 

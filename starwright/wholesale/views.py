@@ -1,7 +1,7 @@
 """The business terms that reports, audits and models share, each defined once.
 
 A job pays only for the columns and joins that it goes on to use. Building a view computes nothing,
-except that a join of two large tables samples its key column to find the hot keys.
+except that joining or deduplicating large tables samples the key column to find the hot keys.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from starwright.functions.dates import month_index, month_index_of, readable_dat
 from starwright.functions.numbers import total
 from starwright.operators.columns import computed_once
 from starwright.operators.joins import lookup
+from starwright.operators.skew import one_per_key
 from starwright.operators.validation import Validation
 from starwright.operators.versions import latest
 from starwright.plans.prepare import reconcile_source
@@ -33,7 +34,8 @@ def order_lines(order_details: DataFrame) -> DataFrame:
     Revenue is quantity times the rounded price paid, and 0 if either is missing.
     """
     validation = validate_extract("order_details", order_details)
-    lines = validation.typed(validation.accepted().dropDuplicates(["order_detail_code"]))
+    distinct = one_per_key(validation.accepted(), "order_detail_code", keys_like=order_details)
+    lines = validation.typed(distinct)
     return lines.withColumn("revenue", F.expr("coalesce(quantity * unit_sale_price, 0)"))
 
 
