@@ -5,6 +5,7 @@ import pytest
 from starwright.operators.sizing import input_bytes
 from starwright.plans import keys
 from starwright.plans.build import StarBuild
+from starwright.sources.feeds import read_lines
 from starwright.storage.scratch import Scratch
 from tests.plans.shop import MONDAY, SHOP, sources
 from tests.support import assert_rows
@@ -58,3 +59,10 @@ def test_a_large_table_is_split_by_link_state_in_two_passes(spark, warehouse, mo
 
     StarBuild(SHOP, sources(spark, sales=[(40, 9, "1")]), warehouse, MONDAY).run()
     assert_rows(link_states(warehouse), [(1, 0, "open")])
+
+
+def test_the_copy_of_a_feed_spends_nothing_on_line_numbers(spark, tmp_path, scratch, staged):
+    feed = tmp_path / "sales.csv"
+    feed.write_text("ITEM,UNITS\n" + "7,1\n" * SALES)
+    assert read_lines(spark, str(feed), ["item", "units"], scratch).count() == SALES + 1
+    assert sum(size for _, size in staged) < SALES
