@@ -14,7 +14,7 @@ from starwright.operators.joins import inner_join, lacking, matching
 from starwright.operators.links import is_unresolved, open_link
 from starwright.operators.validation import REASONS, Validation, require_none_rejected
 from starwright.operators.versions import latest, new_or_changed
-from starwright.plans.keys import SETTLED_ROWS, Keying, by_link_state, resolve_links
+from starwright.plans.keys import SETTLED_ROWS, Keying, by_link_state, resolve_links, write_passes
 from starwright.plans.model import LOAD_TIME_COLUMN, Link, Sources, StarModel, Table
 from starwright.plans.prepare import (
     ReconciledSources,
@@ -100,7 +100,8 @@ class Load:
             own = [link for link in links if link.table == name]
             rows = self.change.take_files(name, partial(_resolvable, own, targets), SETTLED_ROWS)
             if rows is not None:
-                self._store(name, resolve_links(self.model, rows, own, targets.__getitem__))
+                rows = resolve_links(self.model, rows, own, targets.__getitem__)
+                self.change.append(name, *by_link_state(self.model, name, rows))
 
         run_concurrently(self.change.spark, relink_table, {link.table for link in links})
 
@@ -230,7 +231,8 @@ class Load:
 
     def _store(self, name: str, rows: DataFrame) -> None:
         self.create(name)
-        self.change.append(name, *by_link_state(self.model, name, rows))
+        for part in write_passes(self.model, name, rows):
+            self.change.append(name, *part)
 
     def _set_aside(self, name: str, rejected: DataFrame) -> None:
         """A raw column may be a number in one load and text in the next; it then becomes text."""

@@ -5,9 +5,10 @@ import pytest
 from starwright.operators.sizing import input_bytes
 from starwright.plans import keys
 from starwright.plans.build import StarBuild
+from starwright.plans.incremental import incremental_load
 from starwright.sources.feeds import read_lines
 from starwright.storage.scratch import Scratch
-from tests.plans.shop import MONDAY, SHOP, sources
+from tests.plans.shop import MONDAY, SHOP, TUESDAY, sources
 from tests.support import assert_rows
 
 SALES = 100_000
@@ -66,3 +67,16 @@ def test_the_copy_of_a_feed_spends_nothing_on_line_numbers(spark, tmp_path, scra
     feed.write_text("ITEM,UNITS\n" + "7,1\n" * SALES)
     assert read_lines(spark, str(feed), ["item", "units"], scratch).count() == SALES + 1
     assert sum(size for _, size in staged) < SALES
+
+
+def test_rows_appended_in_two_passes_are_linked_later(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keys, "RUN_BYTES", 0)
+    with incremental_load(SHOP, warehouse, MONDAY) as load:
+        load.append(["Item", "Sale"], sources(spark), link=True)
+    assert len({path.rpartition("/")[0] for path in warehouse.snapshot().paths("Sale")}) == 2
+
+    with incremental_load(SHOP, warehouse, TUESDAY) as load:
+        load.append("Item", sources(spark, items=[(9, 1, 1)]))
+        load.relink()
+    links = enumerate([3, 2, None, 4], start=1)
+    assert_rows(link_states(warehouse), [(*link, "settled") for link in links])
