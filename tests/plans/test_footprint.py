@@ -1,5 +1,7 @@
 """How often, and how compactly, a load writes the rows of a table."""
 
+from dataclasses import replace
+
 import pytest
 
 from starwright.operators.sizing import input_bytes
@@ -8,8 +10,8 @@ from starwright.plans.build import StarBuild
 from starwright.plans.incremental import incremental_load
 from starwright.sources.feeds import read_lines
 from starwright.storage.scratch import Scratch
-from tests.plans.shop import MONDAY, SHOP, TUESDAY, sources
-from tests.support import assert_rows
+from tests.plans.shop import ITEM, MONDAY, SALE, SHOP, TUESDAY, sources
+from tests.support import assert_rows, configured
 
 SALES = 100_000
 
@@ -80,3 +82,22 @@ def test_rows_appended_in_two_passes_are_linked_later(spark, warehouse, monkeypa
         load.relink()
     links = enumerate([3, 2, None, 4], start=1)
     assert_rows(link_states(warehouse), [(*link, "settled") for link in links])
+
+
+def test_links_to_a_wide_table_with_few_keys_stay_out_of_the_sort(
+    spark, warehouse, scratch, staged
+):
+    notes = (f"md5(string(id * 20 + {n})) note_{n}" for n in range(20))
+    wide = spark.range(500).selectExpr("int(id + 8) item", "1 version", "1 kind", *notes)
+    items = scratch.stage(wide)
+    item = replace(ITEM, order_by=items.columns[3:])
+
+    def with_wide_items(name):
+        return items if name == "items" else sources(spark)(name)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": input_bytes(items) // 2}):
+        StarBuild(replace(SHOP, tables=[SALE, item]), with_wide_items, warehouse, MONDAY).run()
+    sorted_sales = [columns for columns, _ in staged if "SALE_id" in columns]
+    assert ["SK_ITEM_id" in columns for columns in sorted_sales] == [False]
+    settled = [(1, 1, "settled"), (3, None, "settled"), (4, 2, "settled")]
+    assert_rows(link_states(warehouse), [*settled, (2, 0, "open")])
