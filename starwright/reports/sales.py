@@ -10,6 +10,7 @@ from starwright.functions.numbers import ratio, total
 from starwright.loads.tables import load_tables
 from starwright.operators.columns import union_all
 from starwright.operators.joins import lookup
+from starwright.operators.sizing import is_broadcast
 from starwright.operators.versions import latest
 from starwright.storage.warehouse import Snapshot
 from starwright.wholesale import views
@@ -31,22 +32,20 @@ def sales_cube(star: Snapshot) -> DataFrame:
     `grain` tells a name that is summed over from one that is unknown; both are null.
     """
     details, headers = star.read("Order_Details"), star.read("Orders")
-    lines = latest(details, "ORDER_DETAIL_id", "SK_ORDER_DETAIL_id")
+    priced = details.withColumn("revenue", F.expr("QUANTITY_number * UNIT_SALE_PRICE_money"))
+    lines = latest(priced, "ORDER_DETAIL_id", "SK_ORDER_DETAIL_id")
     orders = latest(headers, "ORDER_TABLE_id", "SK_ORDER_TABLE_id")
     staff = star.read("Sales_Staff").selectExpr("SK_SALES_STAFF_id", "TERRITORY_name AS territory")
     products = star.read("Product").selectExpr("SK_PRODUCT_id", "PRODUCT_LINE_name AS product_line")
     orders = lookup(orders, staff, "SK_SALES_STAFF_id", keys_like=headers)
     territories = orders.select("ORDER_TABLE_id", "territory")
 
-    sold = (
-        lookup(lines, territories, "ORDER_TABLE_id", keys_like=details)
-        .groupBy("territory", "SK_PRODUCT_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.expr("sum(QUANTITY_number * UNIT_SALE_PRICE_money) AS revenue"),
-        )
-    )
+    located = lookup(lines, territories, "ORDER_TABLE_id", keys_like=details)
+    sold = located.selectExpr("territory", "SK_PRODUCT_id", "1L AS line_count", "revenue")
     sums = [total(name).alias(name) for name in ("line_count", "revenue")]
+    if not is_broadcast(products):
+        # Sums per product are many, so they pay only if the lines would be shuffled instead.
+        sold = sold.groupBy("territory", "SK_PRODUCT_id").agg(*sums)
     axes = ["territory", "product_line"]
     cells = lookup(sold, products, "SK_PRODUCT_id").groupBy(*axes).agg(*sums)
     grain = F.expr("array('both', 'territory', 'product_line')[int(grouping_id())] AS grain")
