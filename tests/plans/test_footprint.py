@@ -8,6 +8,7 @@ from starwright.operators.sizing import input_bytes
 from starwright.plans import keys
 from starwright.plans.build import StarBuild
 from starwright.plans.incremental import incremental_load
+from starwright.plans.prepare import ReconciledSources
 from starwright.sources.feeds import read_lines
 from starwright.storage.scratch import Scratch
 from tests.plans.shop import ITEM, MONDAY, SALE, SHOP, TUESDAY, sources
@@ -101,3 +102,10 @@ def test_links_to_a_wide_table_with_few_keys_stay_out_of_the_sort(
     assert ["SK_ITEM_id" in columns for columns in sorted_sales] == [False]
     settled = [(1, 1, "settled"), (3, None, "settled"), (4, 2, "settled")]
     assert_rows(link_states(warehouse), [*settled, (2, 0, "open")])
+
+
+def test_the_copy_of_a_reconciliation_spends_little_on_its_keys(spark, scratch, staged):
+    kinds = spark.range(SALES).selectExpr("int(id) kind", "'pen' label")
+    reconciled = ReconciledSources(SHOP, [ITEM], lambda side: kinds, scratch)
+    assert reconciled("kinds").where("label = 'pen'").count() == SALES
+    assert sum(size for _, size in staged) < 3 * SALES
