@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from starwright.operators import ordering
 from starwright.operators.sizing import input_bytes
 from starwright.plans import keys
 from starwright.plans.build import StarBuild
@@ -109,3 +110,27 @@ def test_the_copy_of_a_reconciliation_spends_little_on_its_keys(spark, scratch,
     reconciled = ReconciledSources(SHOP, [ITEM], lambda side: kinds, scratch)
     assert reconciled("kinds").where("label = 'pen'").count() == SALES
     assert sum(size for _, size in staged) < 3 * SALES
+
+
+def test_only_rejected_rows_take_their_trace_through_the_sort(spark, warehouse, staged):
+    sales = spark.range(SALES).selectExpr(
+        "int(id) sale", "7 item", "IF(id = 5, 'many', '1') units", "md5(string(id)) receipt"
+    )
+    model = replace(SHOP, tables=[replace(SALE, trace=["receipt"]), ITEM])
+
+    def with_receipts(name):
+        return sales if name == "sales" else sources(spark)(name)
+
+    StarBuild(model, with_receipts, warehouse, MONDAY).run()
+    assert warehouse.read("Sale").count() == SALES - 1
+    rejected = warehouse.read("rejected/Sale").select("SALE_id", "receipt")
+    assert_rows(rejected, [(5, sales.where("sale = 5").first().receipt)])
+    assert sum(size for _, size in staged) < SALES
+
+
+def test_a_compact_copy_is_sorted_in_as_many_runs_as_its_source(spark, scratch, monkeypatch):
+    source = scratch.stage(spark.range(SALES))
+    monkeypatch.setattr(ordering, "RUN_BYTES", input_bytes(source) // 3)
+    numbered = ordering.number_rows(source, ["id"], "key", scratch, costly=True)
+    assert len(numbered.inputFiles()) == ordering.run_count(source) == 4
+    assert numbered.where("key = id + 1").count() == SALES
